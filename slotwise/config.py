@@ -6,8 +6,11 @@ the same run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass, replace
 from datetime import date, timedelta
+from typing import TypeVar
+
+Settings = TypeVar("Settings")
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,24 @@ class Config:
         return date_range(self.first_event_date, self.last_event_date)
 
 
+def with_setting(settings: Settings, assignment: str) -> Settings:
+    """A copy with one field changed by text such as ``thresholds.over_pacing=1.2``."""
+    path, _, text = assignment.partition("=")
+    name, _, rest = path.partition(".")
+    if name not in vars(settings):
+        raise ValueError(f"{name!r} is not one of {', '.join(vars(settings))}")
+    current = getattr(settings, name)
+    if is_dataclass(current):
+        value = with_setting(current, f"{rest}={text}")
+    elif rest:
+        raise ValueError(f"{name!r} has no fields")
+    elif current is None or isinstance(current, date):
+        value = date.fromisoformat(text)
+    else:
+        value = type(current)(text)
+    return replace(settings, **{name: value})
+
+
 def date_range(first: date, last: date) -> list[date]:
     """The days from ``first`` to ``last``, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

@@ -164,10 +164,10 @@ def _settle(state: DataFrame, campaigns: _Side, zones: _Side, sweeps: int) -> So
 
     # What a campaign still lacks it asks of its zones in proportion to the worth of their spare room.
     appeal = F.least("spare", plan) * weight
-    lacking = clip(plan - F.col("load"), low=0.0)
-    edges = campaigns.with_totals(edges, {"load": F.sum(amount), "appeal": F.sum(appeal)}).withColumns(
-        {"amount": campaigns.shrink_to_limit(), "request": lacking * ratio(appeal, "appeal", 0.0)}
-    )
+    request = clip(plan - F.col("load"), low=0.0) * ratio(appeal, "appeal", 0.0)
+    edges = campaigns.with_totals(
+        edges, {"load": F.sum(amount), "appeal": F.sum(appeal)}
+    ).withColumns({"amount": campaigns.shrink_to_limit(), "request": F.least(request, "spare")})
     granted = clip(ratio(capacity - F.col("load"), "requested", 0.0), 0.0, 1.0)
     edges = zones.with_totals(edges, {"load": F.sum(amount), "requested": F.sum("request")})
 

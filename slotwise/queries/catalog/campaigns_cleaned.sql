@@ -4,8 +4,9 @@ WITH filled AS (
         lower(revenue_type) AS revenue_type,
         lower(goal_type) AS goal_type,
         coalesce(creative_type, 'image') AS creative_type,
-        coalesce(nullif(planned_impression, 'nan'::DOUBLE), 0) AS planned_impression,
-        coalesce(nullif(flight_impression_capping, 'nan'::DOUBLE), 0) AS flight_impression_capping)
+        if(NOT isnan(planned_impression), planned_impression, 0) AS planned_impression,
+        if(NOT isnan(flight_impression_capping), flight_impression_capping, 0)
+            AS flight_impression_capping)
     FROM campaign_placements
 )
 SELECT filled.*,

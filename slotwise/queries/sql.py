@@ -6,14 +6,21 @@ statements that its ``-- needs:`` line names. All are written for ``DEFAULT_CONF
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from pathlib import Path
 
+_FOLDER = Path(__file__).parent
 _NEEDS = "-- needs:"
 
 
-def sql_for(name: str) -> str:
-    """One self-contained statement over the raw tables."""
-    statements: dict[str, str] = {}
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return any(_FOLDER.glob(f"*/{name}.sql"))
+
+
+def sql_for(name: str, replacing: Mapping[str, str] | None = None) -> str:
+    """One self-contained statement over the raw tables, with other SQL for some steps if given."""
+    statements = dict(replacing or {})
     _gather(name, statements)
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in statements.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
@@ -23,7 +30,7 @@ def _gather(name: str, statements: dict[str, str]) -> None:
     """Add a statement after those that it needs."""
     if name in statements:
         return
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
+    (path,) = _FOLDER.glob(f"*/{name}.sql")
     text = path.read_text(encoding="utf-8")
     for line in text.splitlines():
         if line.startswith(_NEEDS):

@@ -29,16 +29,20 @@ def read_sources(spark: SparkSession, source: str) -> RawTables:
     Each ``NAME.parquet`` is a file or a folder. Where the log is partitioned by ``dt``, uploads
     outside a run's period are never opened.
     """
-    if source.startswith(DATABASE_PREFIX):
-        database = source.removeprefix(DATABASE_PREFIX)
-        return RawTables(
-            lambda name: spark.table(f"{database}.{name}").select(column_names(RAW_SCHEMAS[name]))
-        )
-    return RawTables(
-        lambda name: spark.read.schema(RAW_SCHEMAS[name]).parquet(
-            join_path(source, f"{name}.parquet")
-        )
-    )
+
+    def open_table(name: str) -> DataFrame:
+        if source.startswith(DATABASE_PREFIX):
+            rows = spark.table(f"{source.removeprefix(DATABASE_PREFIX)}.{name}")
+        else:
+            rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name))
+        return rows.selectExpr(*column_names(RAW_SCHEMAS[name]))
+
+    return RawTables(open_table)
+
+
+def table_path(source: str, name: str) -> str:
+    """Where a raw table lies in a source folder."""
+    return join_path(source, f"{name}.parquet")
 
 
 def read_log(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotwise.sources.files import join_path
-from slotwise.sources.raw import DATABASE_PREFIX, read_log
+from slotwise.sources.raw import DATABASE_PREFIX, read_log, table_path
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.sources.scratch import scratch_folder
 
@@ -47,7 +47,7 @@ def replay(spark: SparkSession, source: str, batches: int = 3) -> LogStream:
     A batch is made of whole files, so a log with too few of them is first copied into smaller ones.
     """
     log = read_log(spark, source)
-    folder, files = join_path(source, "ad_events.parquet"), len(log.inputFiles())
+    folder, files = table_path(source, "ad_events"), len(log.inputFiles())
     if files < batches or source.startswith(DATABASE_PREFIX):
         folder = scratch_folder(spark, "landing")
         log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(folder)

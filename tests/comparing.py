@@ -50,11 +50,15 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -
 
 
 def _order(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    exact = ["" if _is_measure(value) else repr(value) for value in row]
+    return exact, [value for value in row if _is_measure(value)]
 
 
 def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
+    if _is_measure(got) and _is_measure(wanted):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    return repr(got) == repr(wanted)
+
+
+def _is_measure(value: object) -> bool:
+    return isinstance(value, float) and not math.isnan(value)
