@@ -139,7 +139,8 @@ def _plan(spark: SparkSession, options: Options, config: Config) -> None:
 
 def _refresh(spark: SparkSession, options: Options, config: Config) -> None:
     """Curate, train and plan in order, resuming after the last finished job."""
-    refresh(spark, options.source, options.workspace, config, options.format, not options.start_over)
+    resume = not options.start_over
+    refresh(spark, options.source, options.workspace, config, options.format, resume)
 
 
 def _backfill(spark: SparkSession, options: Options, config: Config) -> None:

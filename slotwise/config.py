@@ -88,7 +88,7 @@ class Config:
     # table with one row per day, and every window over the days of one zone or campaign.
     first_event_date: date = date(2025, 1, 1)
     last_event_date: date = date(2026, 12, 31)
-    # An advertiser is real if a snapshot in this span says so; without an end, all later ones count.
+    # An advertiser is real if a snapshot in this span says so. The span may have no end.
     first_advertiser_snapshot: date = date(2025, 1, 1)
     last_advertiser_snapshot: date | None = None
     # Campaigns ending earlier are history; those ending later are placeholders without a target.

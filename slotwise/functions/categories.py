@@ -37,7 +37,8 @@ REVENUE_CODES = {"paid": 2, "partner": 1}
 def look_up(key: Column | str, table: Mapping[str, object], default: object) -> Column:
     """The entry of a short literal table; ``default`` for null and unlisted keys."""
     key = as_column(key)
-    return F.coalesce(*(F.when(key == name, value) for name, value in table.items()), F.lit(default))
+    entries = (F.when(key == name, value) for name, value in table.items())
+    return F.coalesce(*entries, F.lit(default))
 
 
 def is_video(campaign_type: Column | str) -> Column:

@@ -23,7 +23,7 @@ def or_default(value: Column | str, default: float | str) -> Column:
 
 
 def clip(value: Column | str, low: float | None = None, high: float | None = None) -> Column:
-    """The value limited to ``low``..``high``. Unlike ``greatest`` and ``least``, null stays null."""
+    """The value limited to ``low``..``high``. Null stays null, unlike with ``least``."""
     clipped = value = as_column(value)
     if high is not None:
         clipped = F.when(value > high, high).otherwise(clipped)

@@ -62,7 +62,7 @@ class Booster:
         MLlib cannot continue an ensemble, so one that was still improving is refitted at twice
         the length.
         """
-        trees = self._first_attempt
+        trees = min(_USUAL_BEST_SIZE + self.settings.patience, self.settings.max_trees)
         while True:
             model = self.fit(train, trees)
             if model.ensemble is None:
@@ -75,31 +75,18 @@ class Booster:
                 return _first_trees(train.sparkSession, model, size)
             trees = min(2 * trees, self.settings.max_trees)
 
-    def fit_with_trials(
-        self, rows: DataFrame, trials: Sequence[tuple[DataFrame, DataFrame]]
-    ) -> tuple[TreeModel, list[TreeModel]]:
-        """Fit on all ``rows``, with as many trees as did best on average in the trials.
+    def run_trials(self, trials: Sequence[tuple[DataFrame, DataFrame]]) -> list[TreeModel]:
+        """:meth:`fit_until_no_gain` for several pairs of training and validation rows at once."""
+        fits = [partial(self.fit_until_no_gain, *trial) for trial in trials]
+        return run_together(trials[0][0].sparkSession, *fits) if trials else []
 
-        A trial is a pair of training and validation rows; the trials' models are returned too. All
-        fits run side by side.
-        """
-        model, *trial_models = run_together(
-            rows.sparkSession,
-            partial(self.fit, rows, self._first_attempt),
-            *(partial(self.fit_until_no_gain, *trial) for trial in trials),
-        )
-        sizes = [trial.size for trial in trial_models if trial.size]
-        size = math.ceil(mean(sizes)) if sizes else model.size
-        if size > model.size:
-            model = self.fit(rows, size)
-        return _first_trees(rows.sparkSession, model, size), trial_models
-
-    @property
-    def _first_attempt(self) -> int:
-        return min(_USUAL_BEST_SIZE + self.settings.patience, self.settings.max_trees)
+    def size_after(self, trials: Sequence[TreeModel]) -> int:
+        """The number of trees for a fit that holds nothing out: what did best on average."""
+        sizes = [trial.size for trial in trials if trial.size]
+        return math.ceil(mean(sizes)) if sizes else min(_USUAL_BEST_SIZE, self.settings.max_trees)
 
     def _in_fixed_order(self, rows: DataFrame, count: int) -> DataFrame:
-        """Rows are sampled by position, so a rerun or a recomputed partition needs the same order."""
+        """Rows are sampled by position, so a rerun or a lost partition needs the same order."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
             min(cores, math.ceil(count / _LEAST_PARTITION_ROWS)),

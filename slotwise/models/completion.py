@@ -28,20 +28,21 @@ MAX_PREDICTED_RATIO = 5.0
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """Snapshots with their folds, their out-of-fold predictions, and the model fitted on them all."""
+    """Snapshots with their folds, their out-of-fold predictions, and the best number of trees."""
 
     folded: DataFrame
     predictions: DataFrame
-    model: TreeModel
+    trees: int
 
 
 def cross_validate(features: DataFrame, config: Config) -> CrossValidation:
-    """Predict each fold of campaigns with a model of the other folds, and fit the final model.
+    """Predict each fold of campaigns with a model of the other folds.
 
     A single campaign has no other folds to learn from, so it gets no predictions.
     """
     folded, trials = _fold_trials(features, config)
-    model, fold_models = _booster(config).fit_with_trials(folded, trials)
+    booster = _booster(config)
+    fold_models = booster.run_trials(trials)
     held_out = [
         fold_model.predict(validation)
         for fold_model, (_, validation) in zip(fold_models, trials, strict=True)
@@ -54,14 +55,18 @@ def cross_validate(features: DataFrame, config: Config) -> CrossValidation:
         clip(predicted, 0.0, MAX_PREDICTED_RATIO).alias("predicted_ratio"),
         predicted.alias("unlimited_ratio"),
     )
-    return CrossValidation(folded, predictions, model)
-
-
-def fit_completion_model(features: DataFrame, config: Config) -> TreeModel:
-    """Fit on all snapshots without a full cross-validation; one fold decides the number of trees."""
-    folded, trials = _fold_trials(features, config)
-    model, _ = _booster(config).fit_with_trials(folded, trials[:1])
-    return model
+    return CrossValidation(folded, predictions, booster.size_after(fold_models))
+
+
+def fit_completion_model(
+    features: DataFrame, config: Config, trees: int | None = None
+) -> TreeModel:
+    """Fit on all snapshots. Unless cross-validation has found ``trees``, one fold decides it."""
+    booster = _booster(config)
+    if trees is None:
+        _, trials = _fold_trials(features, config)
+        trees = booster.size_after(booster.run_trials(trials[:1]))
+    return booster.fit(features, trees)
 
 
 def predict_completion(model: TreeModel, live_features: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ LABEL = "target"
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Boosted trees over named features. ``ensemble`` is None if there was nothing to learn from."""
+    """Boosted trees over named features. ``ensemble`` is None if there were no training rows."""
 
     features: tuple[str, ...] = ()
     ensemble: GBTRegressionModel | None = None
@@ -37,13 +37,13 @@ class TreeModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain from all splits, ranked from the greatest."""
-        shares = [] if self.ensemble is None else self.ensemble.featureImportances.toArray().tolist()
+        shares = self.ensemble.featureImportances.toArray().tolist() if self.size else []
         ranked = sorted(zip(self.features, shares, strict=True), key=lambda it: (-it[1], it[0]))
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. The feature list is valid only once the trees are whole."""
+        """Replace the model in ``folder``. The feature list is valid only once all is written."""
         write_note(spark, _feature_list(folder), None)
         if self.ensemble is not None:
             self.ensemble.write().overwrite().save(join_path(folder, "trees"))

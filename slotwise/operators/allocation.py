@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from slotwise.config import Pricing, Thresholds
 from slotwise.functions.numeric import clip, or_default, ratio, round_to
 from slotwise.operators.joins import splittable_join
-from slotwise.operators.pricing import solve
+from slotwise.operators.pricing import EDGE_KEY, solve
 from slotwise.sources.scratch import materialize
 from slotwise.sources.tables import literal_table
 
 # Even a zone that delivers nothing keeps a little worth, so that it is used last rather than never.
 LEAST_ZPR = 0.01
 
-EDGE_KEY = ["campaign_id", "zone_name"]
 _QUALITY_SCHEMA = "status string, value double, upper_bound double, gap double, sweeps int"
 
 
@@ -64,11 +63,12 @@ def allocate(edges: DataFrame, pricing: Pricing) -> Allocation:
         solution = solve(edges, pricing)
         amounts = edges.join(solution.edges.drop("margin"), EDGE_KEY, "left").fillna(0.0, "amount")
         status = "solved" if solution.gap <= pricing.target_gap else "approximate"
-        quality = (status, solution.value, solution.bound, solution.gap, solution.sweeps)
+        figures = (status, solution.value, solution.bound, solution.gap, solution.sweeps)
     else:
         amounts, status = equal_split(edges), "fallback"
-        quality = (status, None, None, None, 0)
-    return Allocation(amounts, status, literal_table(edges.sparkSession, [quality], _QUALITY_SCHEMA))
+        figures = (status, None, None, None, 0)
+    quality = literal_table(edges.sparkSession, [figures], _QUALITY_SCHEMA)
+    return Allocation(amounts, status, quality)
 
 
 def equal_split(edges: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def shadow_prices(edges: DataFrame, pricing: Pricing) -> DataFrame:
     That is the most any planned campaign would pay for it while keeping its margin elsewhere.
     """
     edges = materialize(edges, "edges")
-    margins = solve(edges, pricing).edges.groupBy("campaign_id").agg(F.max("margin").alias("margin"))
+    solution = solve(edges, pricing)
+    margins = solution.edges.groupBy("campaign_id").agg(F.max("margin").alias("margin"))
     competes = F.col("planned_daily") > 0
     bid = F.when(competes, F.col("weight") - or_default("margin", 0.0))
     return (
@@ -119,7 +120,7 @@ def allocation_report(amounts: DataFrame) -> DataFrame:
 def campaign_feasibility(
     amounts: DataFrame, campaigns: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
-    """How much of each campaign's daily plan the rounded amounts cover; all of it without a plan."""
+    """How much of each campaign's daily plan the rounded amounts cover; 100% without a plan."""
     totals = amounts.groupBy("campaign_id").agg(
         F.max("planned_daily").alias("plan"), F.sum(round_to("amount", 2)).alias("allocated")
     )

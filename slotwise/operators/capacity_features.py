@@ -68,7 +68,8 @@ def serving_features(rates: DataFrame, demand: DataFrame, target_date: date) ->
     return (
         attach_demand(state, demand)
         .withColumns({"active_campaigns_in_zone": campaigns, **calendar_features("event_date")})
-        .select("zone_name", *NUMERIC_FEATURES, serving_category("zone_name").alias("zone_category"))
+        .select("zone_name", *NUMERIC_FEATURES)
+        .withColumn("zone_category", serving_category("zone_name"))
     )
 
 

@@ -58,13 +58,7 @@ def eligible_campaigns(raw: RawTables, types: Sequence[str], config: Config) ->
 
 def normalize_campaigns(rows: DataFrame) -> DataFrame:
     """Fill in missing targets and creative types, and lower-case revenue and goal types."""
-    return _fill_targets(rows).withColumns(
-        {
-            "creative_type": or_default("creative_type", "image"),
-            "revenue_type": F.lower("revenue_type"),
-            "goal_type": F.lower("goal_type"),
-        }
-    )
+    return _fill_targets(_normalize_types(rows))
 
 
 def scope_rules(config: Config) -> dict[str, Column]:
@@ -130,34 +124,27 @@ def distinct_placements(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def booked_campaigns_and_zones(raw: RawTables, config: Config) -> tuple[DataFrame, DataFrame]:
-    """:func:`distinct_campaigns` and the keys of :func:`distinct_placements`, from the raw tables.
+def booked_zone_names(raw: RawTables, config: Config) -> DataFrame:
+    """Each campaign in scope with each zone name that it books, null included, exactly once.
 
-    Advertiser snapshots, settings and reel links are made unique before they are joined, so the
+    Advertisers are only probed and reel links are made unique before they are joined, so the
     repeats of :func:`campaigns_cleaned` are never produced.
     """
-    approved = (
-        _approved_campaigns(raw, DISPLAY_TYPES + VIDEO_TYPES)
-        .join(_real_advertisers(raw, config), "advertiser_id", "left_semi")
-        .join(
-            _greatest_targets(_fill_targets(raw["campaign_settings"]), ["campaign_id"]),
-            "campaign_id",
-            "left",
-        )
-    )
-    campaigns = exclude_campaigns(normalize_campaigns(approved), config)
-    links = _direct_links(raw).unionByName(_reel_links(RawTables(lambda name: raw[name].distinct())))
-    pairs = (
-        _booked_zones(raw, links)
-        .join(campaigns, _ROUTE, "left_semi")
+    reel_links = _reel_links(RawTables(lambda name: raw[name].distinct()))
+    return (
+        _booked_zones(raw, _direct_links(raw).unionByName(reel_links))
+        .join(_campaigns_in_scope(raw, config), _ROUTE, "left_semi")
         .select("campaign_id", "zone_name")
         .distinct()
     )
-    zone_counts = pairs.groupBy("campaign_id").agg(F.count("zone_name").alias("zones_per_campaign"))
-    return (
-        _describe(campaigns.join(zone_counts, "campaign_id"), config.today),
-        pairs.where(F.col("zone_name").isNotNull()),
-    )
+
+
+def booked_campaigns(raw: RawTables, zone_names: DataFrame, config: Config) -> DataFrame:
+    """The rows of :func:`distinct_campaigns`, from the raw tables and :func:`booked_zone_names`."""
+    targets = _greatest_targets(_fill_targets(raw["campaign_settings"]), ["campaign_id"])
+    zones = zone_names.groupBy("campaign_id").agg(F.count("zone_name").alias("zones_per_campaign"))
+    campaigns = _campaigns_in_scope(raw, config).join(zones, "campaign_id")
+    return _describe(_fill_targets(campaigns.join(targets, "campaign_id", "left")), config.today)
 
 
 def runs_on(day: date) -> Column:
@@ -165,11 +152,19 @@ def runs_on(day: date) -> Column:
     return or_default(F.lit(day).between(F.col("start_date"), F.col("end_date")), False)
 
 
-def _placements(raw: RawTables, links: DataFrame, types: Sequence[str], config: Config) -> DataFrame:
+def _placements(
+    raw: RawTables, links: DataFrame, types: Sequence[str], config: Config
+) -> DataFrame:
     campaigns = eligible_campaigns(raw, types, config)
     return _booked_zones(raw, links).join(campaigns, _ROUTE).select(_PLACEMENT_COLUMNS)
 
 
+def _campaigns_in_scope(raw: RawTables, config: Config) -> DataFrame:
+    approved = _normalize_types(_approved_campaigns(raw, DISPLAY_TYPES + VIDEO_TYPES))
+    advertisers = _real_advertisers(raw, config)
+    return exclude_campaigns(approved, config).join(advertisers, "advertiser_id", "left_semi")
+
+
 def _approved_campaigns(raw: RawTables, types: Sequence[str]) -> DataFrame:
     """Dates are cast leniently, since a catalog database may hold them as text."""
     campaign_type = F.col("type")
@@ -218,6 +213,16 @@ def _booked_zones(raw: RawTables, links: DataFrame) -> DataFrame:
     return links.join(adgroups, "adgroup_id").join(zones, "zone_id")
 
 
+def _normalize_types(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "creative_type": or_default("creative_type", "image"),
+            "revenue_type": F.lower("revenue_type"),
+            "goal_type": F.lower("goal_type"),
+        }
+    )
+
+
 def _fill_targets(rows: DataFrame) -> DataFrame:
     return rows.fillna(0.0, subset=_TARGETS)
 

@@ -11,18 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.operators.joins import splittable_join
+from slotwise.operators.pricing import live_edges
 from slotwise.sources.scratch import materialize
 
 
 def allocation_components(edges: DataFrame) -> DataFrame:
     """Each campaign with a plan and capacity, with its group's id, size, demand and capacity."""
-    live = materialize(
-        edges.where((F.col("planned_daily") > 0) & (F.col("zone_capacity") > 0)).select(
-            "campaign_id", "zone_name", "planned_daily", "zone_capacity"
-        ),
-        "edges",
-    )
-    # A zone's least campaign stands for it, so a shared zone costs one link per campaign, not per pair.
+    live = materialize(live_edges(edges).drop("weight"), "edges")
+    # A zone's least campaign stands for it, so a zone costs one link per campaign, not per pair.
     zones = live.groupBy("zone_name").agg(
         F.min("campaign_id").alias("low"), F.max("zone_capacity").alias("capacity")
     )

@@ -35,10 +35,8 @@ def daily_demand(
     days = campaign_days(plans, config.first_event_date, config.last_event_date, "event_date")
     # The logged days are at most the dates of the configured event span.
     logged = days.join(F.broadcast(fleet_daily.select("event_date")), "event_date", "left_semi")
-    served = totals_as_of(
-        logged, campaign_daily, "campaign_id", "event_date", {"served_to_date": "served_impressions"}
-    )
-    return _with_demand(served)
+    served = {"served_to_date": "served_impressions"}
+    return _with_demand(totals_as_of(logged, campaign_daily, "campaign_id", "event_date", served))
 
 
 def demand_on(campaigns: DataFrame, delivery: DataFrame, day: date) -> DataFrame:

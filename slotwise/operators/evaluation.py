@@ -137,7 +137,7 @@ def error_by_outcome(predictions: DataFrame) -> DataFrame:
 
 
 def sample_trajectories(predictions: DataFrame, under: int = 10, over: int = 5) -> DataFrame:
-    """Every snapshot of a few campaigns that missed their plan, and the midpoint of a few others."""
+    """Every snapshot of a few campaigns that missed their plan; the midpoint of a few others."""
 
     def first_campaigns(outcome: str, count: int) -> DataFrame:
         ids = predictions.where(_outcome() == outcome).select("campaign_id").distinct()

@@ -38,8 +38,8 @@ def totals_as_of(
         amounts, allowMissingColumns=True
     )
     so_far = Window.partitionBy(key).orderBy(time)
-    summed = timeline.withColumns({name: or_default(F.sum(name).over(so_far), 0) for name in totals})
-    return summed.where("_is_probe").drop("_is_probe")
+    running = {name: or_default(F.sum(name).over(so_far), 0) for name in totals}
+    return timeline.withColumns(running).where("_is_probe").drop("_is_probe")
 
 
 def carry_forward(series: DataFrame, key: str, day: str, until: Column) -> DataFrame:

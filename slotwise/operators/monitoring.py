@@ -22,10 +22,15 @@ def with_catch_up(pacing: DataFrame, today: date) -> DataFrame:
     """Add the daily volume a campaign still needs, and whether its zones alone could give it."""
     remaining = clip(F.col("planned") - F.col("delivered"), low=0.0)
     days = days_between(F.lit(today), "end_date", at_least=1)
-    reachable = F.col("needed_daily") <= F.col("available_daily")
+    needed = remaining / days
     return pacing.withColumns(
-        {"remaining_impressions": remaining, "remaining_days": days, "needed_daily": remaining / days}
-    ).withColumn("feasibility", F.when(reachable, "OK").otherwise("At Risk"))
+        {
+            "remaining_impressions": remaining,
+            "remaining_days": days,
+            "needed_daily": needed,
+            "feasibility": F.when(needed <= F.col("available_daily"), "OK").otherwise("At Risk"),
+        }
+    )
 
 
 def with_severity(pacing: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -17,10 +17,9 @@ A half sweep is one shuffle of the edges, and no table of prices is ever held in
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from slotwise.config import Pricing
@@ -28,6 +27,8 @@ from slotwise.functions.numeric import clip, or_default, ratio
 from slotwise.operators.joins import splittable_join
 from slotwise.sources.scratch import materialize
 
+EDGE_KEY = ["campaign_id", "zone_name"]
+
 # A campaign or zone with more edges than this is never handled by a single task.
 MAX_WINDOW_EDGES = 200_000
 
@@ -71,7 +72,7 @@ class _Side:
     other_price: str
     has_hot_key: bool
 
-    def with_totals(self, edges: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    def with_totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
         """Give each edge aggregates over all edges of its campaign or zone."""
         if not self.has_hot_key:
             node = Window.partitionBy(self.key)
@@ -80,23 +81,35 @@ class _Side:
         summed = edges.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
         return splittable_join(edges.drop(*totals), summed, self.key)
 
-    def shrink_to_limit(self) -> Column:
-        """An edge's amount once its campaign's or zone's ``load`` is scaled down to fit."""
-        return F.col("amount") * F.least(ratio(self.limit, "load", 1.0), F.lit(1.0))
+    def shrunk_amount(self) -> Column:
+        """An edge's amount once the ``load`` of its campaign or zone is scaled down to fit."""
+        return F.col("amount") * clip(ratio(self.limit, "load", 1.0), high=1.0)
+
+    def unused(self) -> Column:
+        """What the ``load`` leaves of the limit."""
+        return clip(F.col(self.limit) - F.col("load"), low=0.0)
+
+
+def live_edges(edges: DataFrame) -> DataFrame:
+    """The edges that can carry anything: those with both a plan and capacity."""
+    live = edges.where("planned_daily > 0 AND zone_capacity > 0")
+    return live.select(*EDGE_KEY, "weight", "planned_daily", "zone_capacity")
 
 
 def solve(edges: DataFrame, pricing: Pricing, max_window_edges: int = MAX_WINDOW_EDGES) -> Solution:
-    """Allocate over the edges that have both a plan and capacity; the others get no row.
+    """Allocate over the :func:`live_edges`; the others get no row.
 
     ``edges`` has ``campaign_id``, ``zone_name``, a positive ``weight``, ``planned_daily`` and
     ``zone_capacity``, and is read more than once.
     """
-    live = edges.where((F.col("planned_daily") > 0) & (F.col("zone_capacity") > 0)).select(
-        "campaign_id", "zone_name", "weight", "planned_daily", "zone_capacity"
-    )
-    hot = _hot_keys(live, max_window_edges)
-    campaigns = _Side("campaign_id", "planned_daily", "margin", "price", "campaign_id" in hot)
-    zones = _Side("zone_name", "zone_capacity", "price", "margin", "zone_name" in hot)
+    live = live_edges(edges)
+    widest_campaign, widest_zone = _most_edges(live)
+    if widest_campaign is None:
+        nothing = live.select(*EDGE_KEY).withColumns({"amount": F.lit(0.0), "margin": F.lit(0.0)})
+        return Solution(nothing, value=0.0, bound=0.0, sweeps=0)
+    hot_campaign, hot_zone = widest_campaign > max_window_edges, widest_zone > max_window_edges
+    campaigns = _Side("campaign_id", "planned_daily", "margin", "price", hot_campaign)
+    zones = _Side("zone_name", "zone_capacity", "price", "margin", hot_zone)
     relaxation = F.when(F.col("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
     half_sweeps = _PriceStep(campaigns, relaxation), _PriceStep(zones, relaxation)
 
@@ -124,81 +137,80 @@ class _PriceStep:
     """
 
     def __init__(self, side: _Side, relaxation: Column) -> None:
-        weight, load, limit = F.col("weight"), F.col("load"), F.col(side.limit)
+        load, limit = F.col("load"), F.col(side.limit)
         amount, temperature = _amount(), _temperature()
-        single_edge = weight - F.col(side.other_price) + temperature * (F.log(_ceiling() / limit) - 1)
-        step = F.log(load / limit) * ratio(load, "slope", 0.0)
+        surplus = F.col("weight") - F.col(side.other_price)
+        step = relaxation * F.log(load / limit) * ratio(load, "slope", 0.0)
         self._side = side
         self._totals = {
             "load": F.sum(amount),
             "slope": F.sum(amount / temperature),
-            "least_price": F.max(single_edge),
+            "least_price": F.max(surplus + temperature * (F.log(_ceiling() / limit) - 1)),
         }
-        self._new_price = F.greatest(F.col(side.price) + relaxation * step, "least_price", F.lit(0.0))
+        self._new_price = F.greatest(F.col(side.price) + step, "least_price", F.lit(0.0))
 
     def __call__(self, state: DataFrame) -> DataFrame:
-        measured = self._side.with_totals(state, self._totals)
+        measured = self._side.with_totals(state, **self._totals)
         return measured.withColumn(self._side.price, self._new_price).drop(*self._totals)
 
 
 def _settle(state: DataFrame, campaigns: _Side, zones: _Side, sweeps: int) -> Solution:
-    """Turn the current prices into a feasible allocation, and into prices that bound the optimum."""
-    amount, weight, zero = F.col("amount"), F.col("weight"), F.lit(0.0)
-    plan, capacity = F.col("planned_daily"), F.col("zone_capacity")
-    surplus = weight - F.col("price")
-    edges = _PriceStep(campaigns, F.lit(1.0))(state).withColumn("amount", _amount())
+    """Turn the current prices into a feasible allocation, and measure it against their bound."""
+    edges = _PriceStep(campaigns, relaxation=F.lit(1.0))(state).withColumn("amount", _amount())
+    edges = _make_feasible(_with_bound(edges, campaigns, zones), campaigns, zones)
+    settled = materialize(edges.select(*EDGE_KEY, "amount", "margin", "weight", "bound"), "settled")
+    totals = settled.agg(F.sum(F.col("amount") * F.col("weight")), F.sum("bound"))
+    ((value, bound),) = totals.collect()
+    return Solution(settled.drop("weight", "bound"), value or 0.0, bound or 0.0, sweeps)
 
-    # A plan that all its worthwhile zones together cannot fill has no margin: they are what is scarce.
+
+def _with_bound(edges: DataFrame, campaigns: _Side, zones: _Side) -> DataFrame:
+    """Reprice so that margin and price cover every weight; ``bound`` then sums to an upper bound.
+
+    A campaign gets no margin if all zones worth their price cannot fill its plan anyway.
+    """
+    surplus = F.col("weight") - F.col("price")
     edges = campaigns.with_totals(
         edges,
-        {
-            "best_surplus": F.max(surplus),
-            "worthwhile": F.sum(F.when(surplus > 0, capacity)),
-            "campaign_edges": F.count("*"),
-        },
-    ).withColumn("margin", F.when(F.col("worthwhile") > plan, F.col("best_surplus")).otherwise(zero))
+        best_surplus=F.max(surplus),
+        worthwhile=F.sum(F.when(surplus > 0, F.col(zones.limit))),
+        campaign_edges=F.count("*"),
+    )
+    margin = F.when(F.col("worthwhile") > F.col(campaigns.limit), F.col("best_surplus"))
     edges = zones.with_totals(
-        edges,
-        {"load": F.sum(amount), "price": F.max(weight - F.col("margin")), "zone_edges": F.count("*")},
-    ).withColumns({"amount": zones.shrink_to_limit(), "spare": clip(capacity - F.col("load"), 0.0)})
-
-    # What a campaign still lacks it asks of its zones in proportion to the worth of their spare room.
-    appeal = F.least("spare", plan) * weight
-    request = clip(plan - F.col("load"), low=0.0) * ratio(appeal, "appeal", 0.0)
-    edges = campaigns.with_totals(
-        edges, {"load": F.sum(amount), "appeal": F.sum(appeal)}
-    ).withColumns({"amount": campaigns.shrink_to_limit(), "request": F.least(request, "spare")})
-    granted = clip(ratio(capacity - F.col("load"), "requested", 0.0), 0.0, 1.0)
-    edges = zones.with_totals(edges, {"load": F.sum(amount), "requested": F.sum("request")})
+        edges.withColumn("margin", or_default(margin, 0.0)),
+        price=F.max(F.col("weight") - F.col("margin")),
+        zone_edges=F.count("*"),
+    )
 
-    def share_of_bound(side: _Side, edge_count: str) -> Column:
+    def share(side: _Side, edge_count: str) -> Column:
         price = F.col(side.price)
-        return F.when(price > 0, price * F.col(side.limit) / F.col(edge_count)).otherwise(zero)
-
-    bound = share_of_bound(campaigns, "campaign_edges") + share_of_bound(zones, "zone_edges")
-    settled = materialize(
-        edges.select(
-            "campaign_id",
-            "zone_name",
-            (amount + F.col("request") * granted).alias("amount"),
-            "margin",
-            "weight",
-            bound.alias("bound"),
-        ),
-        "settled",
-    )
-    totals = (or_default(F.sum(column), 0.0) for column in (amount * weight, "bound"))
-    ((value, upper_bound),) = settled.agg(*totals).collect()
-    return Solution(settled.drop("weight", "bound"), value, upper_bound, sweeps)
+        return F.when(price > 0, price * F.col(side.limit) / F.col(edge_count)).otherwise(0.0)
 
+    bound = share(campaigns, "campaign_edges") + share(zones, "zone_edges")
+    return edges.withColumn("bound", bound)
 
-def _hot_keys(edges: DataFrame, max_edges: int) -> set[str]:
-    """Which of the two key columns have a value with more than ``max_edges`` rows."""
-    campaigns, zones = (
-        edges.groupBy(key).count().where(F.col("count") > max_edges).select(F.lit(key)).limit(1)
-        for key in ("campaign_id", "zone_name")
-    )
-    return {key for (key,) in campaigns.union(zones).collect()}
+
+def _make_feasible(edges: DataFrame, campaigns: _Side, zones: _Side) -> DataFrame:
+    """Scale amounts down to both limits, then top campaigns up from their zones' spare room."""
+    load = F.sum("amount")
+    edges = zones.with_totals(edges, load=load)
+    edges = edges.withColumns({"amount": zones.shrunk_amount(), "spare": zones.unused()})
+
+    appeal = F.least("spare", campaigns.limit) * F.col("weight")
+    request = F.least(campaigns.unused() * ratio(appeal, "total_appeal", 0.0), "spare")
+    edges = campaigns.with_totals(edges, load=load, total_appeal=F.sum(appeal))
+    edges = edges.withColumns({"amount": campaigns.shrunk_amount(), "request": request})
+
+    edges = zones.with_totals(edges, load=load, requested=F.sum("request"))
+    granted = F.col("request") * clip(ratio(zones.unused(), "requested", 0.0), high=1.0)
+    return edges.withColumn("amount", F.col("amount") + granted)
+
+
+def _most_edges(edges: DataFrame) -> Row:
+    """The most edges that one campaign has, and that one zone has; both None without edges."""
+    widest = (edges.groupBy(key).count().agg(F.max("count")).scalar() for key in EDGE_KEY)
+    return edges.sparkSession.range(1, numPartitions=1).select(*widest).first()
 
 
 def _ceiling() -> Column:

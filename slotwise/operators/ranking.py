@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.numeric import as_column
 from slotwise.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's index in its low bits and the partition above them.
@@ -40,8 +41,7 @@ def exact_median(rows: DataFrame, value: Column | str, key: Sequence[str]) -> Co
     Spark's own ``median`` gathers every distinct value in one task. Here the rows are ranked
     instead, with their unique ``key`` spreading equal values over partitions.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    values = rows.select(value.alias("_value"), *key).where(F.col("_value").isNotNull())
+    values = rows.select(as_column(value).alias("_value"), *key).where("_value IS NOT NULL")
     ranked, count = with_position(values, ["_value", *key], "_position")
     middle = ranked.where(F.col("_position").isin((count + 1) // 2, count // 2 + 1))
     return middle.agg(F.avg("_value")).scalar()

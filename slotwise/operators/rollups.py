@@ -7,7 +7,6 @@ job scan the log once, and lets a stored rollup absorb new uploads.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import Config
 from slotwise.functions.dates import date_of_day, event_date
-from slotwise.operators.events import COUNTERS, clock_fault, count_events, scope_events
+from slotwise.operators.events import COUNTERS, count_events, scope_events
 from slotwise.sources.scratch import materialize
 
 LOGGED_CAMPAIGN_KEYS = (
@@ -24,61 +23,59 @@ LOGGED_CAMPAIGN_KEYS = (
     "campaign_revenue_type",
     "campaign_goal_type",
 )
-ZONE_KEYS = ("zone_id", "zone_name", "icao_airline")
-PLACEMENT_KEYS = ("campaign_id", *ZONE_KEYS)
-DELIVERY_KEYS = (*LOGGED_CAMPAIGN_KEYS, "campaign_type", *ZONE_KEYS)
-FLIGHT_KEYS = ("icao_airline", "tail_number")
 
-
-@dataclass(frozen=True)
-class LogRollup:
-    """The log summed by ad and day, and by aircraft and day.
-
-    ``ads`` also holds the events without a believable date, under a null ``event_date``.
-    """
-
-    ads: DataFrame
-    flights: DataFrame
-
-    @property
-    def dated_ads(self) -> DataFrame:
-        """The part of ``ads`` that belongs in daily tables."""
-        return self.ads.where(F.col("event_date").isNotNull())
+# A grain names the columns that, together with the day, identify a row of a rollup.
+Grain = tuple[str, ...]
+BY_CAMPAIGN: Grain = ("campaign_id",)
+BY_ZONE: Grain = ("zone_id", "zone_name", "icao_airline")
+BY_PLACEMENT: Grain = (*BY_CAMPAIGN, *BY_ZONE)
+BY_DELIVERY: Grain = (*LOGGED_CAMPAIGN_KEYS, "campaign_type", *BY_ZONE)
+BY_FLIGHT: Grain = ("icao_airline", "tail_number")
 
 
 def roll_up_log(
-    log: DataFrame,
-    config: Config,
-    ad_keys: Sequence[str] = DELIVERY_KEYS,
-    counters: Sequence[str] = COUNTERS,
-) -> LogRollup:
-    """Scan the log once and store both rollups from which all its other tables follow."""
-    summed = sum_by_ad_and_flight(count_events(scope_events(log, config)), ad_keys, counters)
+    log: DataFrame, config: Config, grains: Sequence[Grain], counters: Sequence[str] = COUNTERS
+) -> list[DataFrame]:
+    """Scan the log once, and store its daily sums at each of the grains.
+
+    Events without a believable date are kept under a null ``event_date``, since lifetime totals
+    count them; :func:`dated` leaves them out.
+    """
+    summed = sum_by_grains(count_events(scope_events(log, config)), grains, counters)
     day = F.col("event_date")
-    stored = materialize(
-        summed.withColumn("event_date", F.when(clock_fault(day, config).isNull(), day)), "log"
-    )
-    return LogRollup(
-        ads=stored.where(~F.col("is_flight")).select(*ad_keys, "event_date", *counters),
-        flights=stored.where(F.col("is_flight") & day.isNotNull()).select(
-            *FLIGHT_KEYS, "event_date", *counters
-        ),
-    )
+    believable = F.when(day.between(config.first_event_date, config.last_event_date), day)
+    stored = materialize(summed.withColumn("event_date", believable), "log")
+    return split_grains(stored, grains, counters)
 
 
-def sum_by_ad_and_flight(
-    events: DataFrame, ad_keys: Sequence[str], counters: Sequence[str]
-) -> DataFrame:
-    """Daily sums by ``ad_keys`` and by aircraft in one pass; ``is_flight`` tells them apart."""
-    grains = [[*ad_keys, "event_day"], [*FLIGHT_KEYS, "event_day"]]
+def sum_by_grains(events: DataFrame, grains: Sequence[Grain], counters: Sequence[str]) -> DataFrame:
+    """Daily sums at several grains in one pass; ``grain`` is each row's index in ``grains``."""
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    ids = [int("".join("0" if key in grain else "1" for key in keys), 2) for grain in grains]
+    index = F.array_position(F.lit(ids), F.grouping_id()) - 1
     return (
-        events.groupingSets(grains, *ad_keys, "tail_number", "event_day")
-        .agg((F.grouping("tail_number") == 0).alias("is_flight"), *sums(counters))
+        events.groupingSets([["event_day", *grain] for grain in grains], "event_day", *keys)
+        .agg(index.cast("int").alias("grain"), *sums(counters))
         .withColumn("event_date", event_date("event_day"))
         .drop("event_day")
     )
 
 
+def split_grains(
+    summed: DataFrame, grains: Sequence[Grain], counters: Sequence[str]
+) -> list[DataFrame]:
+    """The rows of :func:`sum_by_grains` as one table per grain."""
+    return [
+        summed.where(f"grain = {index}").selectExpr(*grain, "event_date", *counters)
+        for index, grain in enumerate(grains)
+    ]
+
+
+def dated(rollup: DataFrame) -> DataFrame:
+    """The rows of a :func:`roll_up_log` table that belong in daily tables."""
+    return rollup.where("event_date IS NOT NULL")
+
+
 def sums(columns: Sequence[str]) -> list[Column]:
     """The sum of each column, under its own name."""
     return [F.sum(name).alias(name) for name in columns]
@@ -101,12 +98,22 @@ def observed_dates(rows: DataFrame) -> list[date]:
 
 
 def zone_daily(rows: DataFrame) -> DataFrame:
-    """Impressions and distinct campaigns per zone and day."""
-    return per_day(
-        rows,
-        ZONE_KEYS,
-        F.count_distinct("campaign_id").alias("active_campaigns_in_zone"),
-        F.sum("served_impressions").alias("total_impression_cnt"),
+    """Impressions and distinct campaigns per zone and day.
+
+    A rollup ``BY_PLACEMENT`` has each campaign only once per zone and day, which saves a shuffle.
+    """
+    by_placement = set(rows.columns) <= {*BY_PLACEMENT, "event_date", *COUNTERS}
+    campaigns = F.count("campaign_id") if by_placement else F.count_distinct("campaign_id")
+    return per_day(rows, BY_ZONE, campaigns.alias("active_campaigns_in_zone"), _total_impressions())
+
+
+def zone_impressions(by_zone: DataFrame) -> DataFrame:
+    """A rollup ``BY_ZONE`` in the shape of :func:`zone_daily`; its campaign counts are unknown."""
+    return by_zone.selectExpr(
+        *BY_ZONE,
+        "event_date",
+        "bigint(NULL) AS active_campaigns_in_zone",
+        "served_impressions AS total_impression_cnt",
     )
 
 
@@ -115,12 +122,12 @@ def campaign_delivery(rows: DataFrame) -> DataFrame:
 
     Revenue types are lower-cased after grouping, so two spellings of one remain two rows.
     """
-    return lower_revenue_type(per_day(rows, DELIVERY_KEYS, *sums(COUNTERS)))
+    return lower_revenue_type(per_day(rows, BY_DELIVERY, *sums(COUNTERS)))
 
 
 def keyed_delivery(rows: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Like :func:`campaign_delivery`, but lower-cased first, so that its keys identify a row."""
-    return per_day(lower_revenue_type(rows), DELIVERY_KEYS, *sums(COUNTERS), *more_aggregates)
+    return per_day(lower_revenue_type(rows), BY_DELIVERY, *sums(COUNTERS), *more_aggregates)
 
 
 def lower_revenue_type(rows: DataFrame) -> DataFrame:
@@ -130,11 +137,12 @@ def lower_revenue_type(rows: DataFrame) -> DataFrame:
 
 def fleet_daily(rows: DataFrame) -> DataFrame:
     """Traffic and the exact number of aircraft per carrier and day."""
+    non_video = F.sum("served_impressions") - F.sum("video_impressions")
     return per_day(
         rows,
         ["icao_airline"],
-        F.sum("served_impressions").alias("total_impression_cnt"),
-        (F.sum("served_impressions") - F.sum("video_impressions")).alias("non_video_impression_cnt"),
+        _total_impressions(),
+        non_video.alias("non_video_impression_cnt"),
         F.sum("clickable_impressions").alias("clickable_impression_cnt"),
         F.sum("clicks").alias("total_click_cnt"),
         F.sum("video_impressions").alias("video_impression_cnt"),
@@ -150,7 +158,7 @@ def fleet_size(rows: DataFrame) -> DataFrame:
 
 
 def campaign_totals(rows: DataFrame) -> DataFrame:
-    """Lifetime impressions and distinct zones under each name and type a campaign was logged with."""
+    """Lifetime impressions and distinct zones under each logged name and type of a campaign."""
     return rows.groupBy(*LOGGED_CAMPAIGN_KEYS, "icao_airline").agg(
         F.count_distinct("zone_id").alias("zones_per_campaign"),
         F.sum("served_impressions").alias("total_served_impressions"),
@@ -177,5 +185,9 @@ def _with_campaign(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("campaign_id").isNotNull())
 
 
+def _total_impressions() -> Column:
+    return F.sum("served_impressions").alias("total_impression_cnt")
+
+
 def _active_tails() -> Column:
     return F.count_distinct("tail_number").alias("active_tails")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.delivery_reports import impressions_per_flight
 from slotwise.operators.events import IMPRESSION
-from slotwise.operators.rollups import FLIGHT_KEYS, per_day, sums
+from slotwise.operators.rollups import BY_FLIGHT, per_day, sums
 
 # 2^13 hashes give a relative standard error of 1.1%.
 SKETCH_BITS = 13
@@ -26,7 +26,7 @@ def approx_active_tails(events: DataFrame) -> DataFrame:
 
     The trailing counts merge one sketch per day, instead of counting each flight 30 times.
     """
-    flights = per_day(events, FLIGHT_KEYS, *sums(["served_impressions"]))
+    flights = per_day(events, BY_FLIGHT, *sums(["served_impressions"]))
     days = per_day(
         flights,
         ["icao_airline"],

@@ -16,11 +16,13 @@ PERFORMANCE_DAYS = 7
 NEUTRAL_PERFORMANCE = 1.0
 
 
-def with_daily_capacity(forecast: DataFrame, fleet_daily: DataFrame, target_date: date) -> DataFrame:
+def with_daily_capacity(
+    forecast: DataFrame, fleet_daily: DataFrame, target_date: date
+) -> DataFrame:
     """Scale ``predicted_imp_per_flight`` up to the fleet expected on the target day."""
-    return forecast.withColumn("recent_flights", recent_flights(fleet_daily, target_date)).withColumn(
-        "daily_capacity", F.col("predicted_imp_per_flight") * F.col("recent_flights")
-    )
+    with_fleet = forecast.withColumn("recent_flights", recent_flights(fleet_daily, target_date))
+    capacity = F.col("predicted_imp_per_flight") * F.col("recent_flights")
+    return with_fleet.withColumn("daily_capacity", capacity)
 
 
 def baseline_capacity(rates: DataFrame, fleet_daily: DataFrame, target_date: date) -> DataFrame:
@@ -32,7 +34,7 @@ def baseline_capacity(rates: DataFrame, fleet_daily: DataFrame, target_date: dat
 
 
 def zone_performance(delivery: DataFrame, capacity: DataFrame, today: date) -> DataFrame:
-    """The zone performance ratio (ZPR), recent daily delivery over capacity, of zones that delivered.
+    """The zone performance ratio (ZPR) of zones with recent events: daily delivery over capacity.
 
     Every date from a week before today on counts, and the sum is divided by seven. A zone without
     capacity is worthless to allocation (0) but is not held against a campaign in monitoring (1).
@@ -42,7 +44,7 @@ def zone_performance(delivery: DataFrame, capacity: DataFrame, today: date) -> D
 
 
 def zone_outlook(delivery: DataFrame, capacity: DataFrame, today: date) -> DataFrame:
-    """:func:`zone_performance`, plus the zones with capacity but no recent delivery at a ZPR of 1."""
+    """:func:`zone_performance`, plus a ZPR of 1 for zones with capacity but no recent events."""
     recent = F.col("event_date") >= today - timedelta(days=PERFORMANCE_DAYS)
     actual = (
         delivery.where(recent & F.col("zone_name").isNotNull())

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import Config
+from slotwise.functions.numeric import or_default
 from slotwise.operators import audits, catalog, fleet, labels, rollups
 from slotwise.operators.joins import union_all
+from slotwise.operators.rollups import BY_DELIVERY, BY_FLIGHT
 from slotwise.plans.reporting import publish_reports
 from slotwise.session import run_together
 from slotwise.sources.raw import read_sources
@@ -26,32 +28,32 @@ _IMPRESSION_COLUMNS = (
 
 
 def curate(
-    spark: SparkSession, source: str, destination: str, config: Config, table_format: str = "parquet"
+    spark: SparkSession, source: str, curated: str, config: Config, table_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Replace the curated tables in ``destination``, and return them as stored.
+    """Replace the tables in the ``curated`` folder, and return them as stored.
 
     The log is scanned once. A report of the campaigns that each scope rule dropped is stored
     beside the tables as ``campaign_exclusions``.
     """
     raw = read_sources(spark, source)
-    folder = TableFolder(spark, destination, table_format)
+    folder = TableFolder(spark, curated, table_format)
 
     def report_exclusions() -> None:
         exclusions = audits.campaign_exclusions(catalog.campaign_placements(raw, config), config)
         publish_reports(folder, {"campaign_exclusions": exclusions})
 
-    log, cleaned, _ = run_together(
+    (delivery, flights), cleaned, _ = run_together(
         spark,
-        lambda: rollups.roll_up_log(raw["ad_events"], config),
+        lambda: rollups.roll_up_log(raw["ad_events"], config, [BY_DELIVERY, BY_FLIGHT]),
         lambda: folder.write("campaigns_cleaned", catalog.campaigns_cleaned(raw, config)),
         report_exclusions,
     )
-    fleet_daily = rollups.fleet_daily(log.flights)
-    served = labels.merge_renamed(rollups.campaign_totals(log.ads))
+    fleet_daily = rollups.fleet_daily(rollups.dated(flights))
+    served = labels.merge_renamed(rollups.campaign_totals(delivery))
     campaigns = catalog.distinct_campaigns(cleaned, config.today)
     tables = {
-        "zone_daily": rollups.zone_daily(log.dated_ads),
-        "campaign_delivery": rollups.lower_revenue_type(log.dated_ads),
+        "zone_daily": rollups.zone_daily(rollups.dated(delivery)),
+        "campaign_delivery": rollups.lower_revenue_type(rollups.dated(delivery)),
         "fleet_daily": fleet_daily,
         "fleet_metrics": fleet.fleet_metrics(fleet_daily, config.thresholds),
         "completed_labeled": labels.label_completed(served, campaigns, config.today),
@@ -96,10 +98,8 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
     columns, missing = rows.columns, F.lit(None)
     campaigns = F.count_distinct("campaign_id") if "campaign_id" in columns else missing
     day = F.col("event_date") if "event_date" in columns else missing.cast("date")
-    impressions = next(
-        (F.coalesce(F.sum(column), F.lit(0)) for column in _IMPRESSION_COLUMNS if column in columns),
-        missing,
-    )
+    counted = [column for column in _IMPRESSION_COLUMNS if column in columns]
+    impressions = or_default(F.sum(counted[0]), 0) if counted else missing
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),

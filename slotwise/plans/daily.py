@@ -77,9 +77,9 @@ def write_zone_forecasts(facts: Facts, model: TreeModel, folder: TableFolder) ->
 
 def write_allocation(planner: Planner, folder: TableFolder) -> dict[str, DataFrame]:
     """Allocate once, and store the amounts, their proven quality and both reports on them."""
-    thresholds = planner.config.thresholds
+    thresholds, campaigns = planner.config.thresholds, planner.facts.campaigns
     result = allocation.allocate(planner.edges(), planner.config.pricing)
-    feasibility = allocation.campaign_feasibility(result.amounts, planner.facts.campaigns, thresholds)
+    feasibility = allocation.campaign_feasibility(result.amounts, campaigns, thresholds)
     utilization = allocation.zone_utilization(result.amounts, thresholds)
     tables = {
         "allocations": result.report,
@@ -130,7 +130,9 @@ def summarize_run(results: Mapping[str, DataFrame]) -> DataFrame:
     return one_row.withColumns(per_table).select(*(f"{table}.*" for table in measures))
 
 
-def _write_monitoring(planner: Planner, model: TreeModel, folder: TableFolder) -> dict[str, DataFrame]:
+def _write_monitoring(
+    planner: Planner, model: TreeModel, folder: TableFolder
+) -> dict[str, DataFrame]:
     """Store the pacing report and the alerts, and the priorities with pacing fed back."""
     monitored = materialize(planner.monitored(), "monitored")
     predictions = predict_completion(model, planner.live_features(monitored)).select(

@@ -5,7 +5,7 @@ They come from a folder of curated tables, or straight from the raw tables with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,6 +23,7 @@ from slotwise.operators import (
     zone_history,
 )
 from slotwise.operators.labels import label_completed
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_PLACEMENT, BY_ZONE, Grain
 from slotwise.session import run_together
 from slotwise.sources.raw import read_log, read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS
@@ -32,31 +33,39 @@ from slotwise.sources.tables import TableFolder
 
 @dataclass(frozen=True)
 class Traffic:
-    """What the log says. ``lifetime`` has each campaign's impressions, dated believably or not."""
+    """What the log says.
+
+    ``sums`` holds its daily impressions at one or more grains, coarsest first. Whoever starts from
+    the raw log names the grains needed, since a coarser one is much cheaper to store and to read.
+    """
 
     config: Config
-    delivery: DataFrame
-    zone_daily: DataFrame
+    sums: Sequence[DataFrame]
     fleet_daily: DataFrame
-    lifetime: DataFrame
 
     @classmethod
-    def from_raw(
-        cls,
-        spark: SparkSession,
-        source: str,
-        config: Config,
-        ad_keys: Sequence[str] = rollups.PLACEMENT_KEYS,
-    ) -> Traffic:
-        """Impressions only, with ``delivery`` by ``ad_keys`` and day."""
-        log = rollups.roll_up_log(read_log(spark, source), config, ad_keys, ["served_impressions"])
-        return cls(
-            config,
-            delivery=log.dated_ads,
-            zone_daily=rollups.zone_daily(log.dated_ads),
-            fleet_daily=rollups.fleet_size(log.flights),
-            lifetime=rollups.served_per_campaign(log.ads, "total_served_impressions"),
+    def from_raw(cls, spark: SparkSession, source: str, config: Config, *grains: Grain) -> Traffic:
+        """Sum the log's impressions at the given grains, and count its aircraft, in one scan."""
+        *sums, flights = rollups.roll_up_log(
+            read_log(spark, source), config, [*grains, rollups.BY_FLIGHT], ["served_impressions"]
         )
+        return cls(config, sums, rollups.fleet_size(rollups.dated(flights)))
+
+    def delivery(self, grain: Grain) -> DataFrame:
+        """Impressions on believable dates, at the given grain or a finer one."""
+        return rollups.dated(self._sums_at(grain))
+
+    @cached_property
+    def zone_daily(self) -> DataFrame:
+        """Impressions for each zone and day, with its campaigns where the grain shows them."""
+        rows = self.delivery(BY_ZONE)
+        has_campaigns = "campaign_id" in rows.columns
+        return rollups.zone_daily(rows) if has_campaigns else rollups.zone_impressions(rows)
+
+    @cached_property
+    def lifetime(self) -> DataFrame:
+        """The impressions of at least every finished campaign, dated believably or not."""
+        return rollups.served_per_campaign(self._sums_at(BY_CAMPAIGN), "total_served_impressions")
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -66,7 +75,7 @@ class Traffic:
     @cached_property
     def campaign_daily(self) -> DataFrame:
         """Impressions for each campaign and day."""
-        return rollups.campaign_daily(self.delivery)
+        return rollups.campaign_daily(self.delivery(BY_CAMPAIGN))
 
     @cached_property
     def history(self) -> DataFrame:
@@ -88,6 +97,27 @@ class Traffic:
         """The moving average's capacity table for tomorrow."""
         return supply.baseline_capacity(self.rates, self.fleet_daily, self.config.tomorrow)
 
+    def _sums_at(self, grain: Grain) -> DataFrame:
+        for rows in self.sums:
+            if set(grain) <= set(rows.columns):
+                return rows
+        raise ValueError(f"the log was not summed by {', '.join(grain)}")
+
+
+@dataclass(frozen=True)
+class CuratedTraffic(Traffic):
+    """Traffic whose derived tables the curation job has stored already."""
+
+    tables: Mapping[str, DataFrame]
+
+    @cached_property
+    def zone_daily(self) -> DataFrame:
+        return self.tables["zone_daily"]
+
+    @cached_property
+    def lifetime(self) -> DataFrame:
+        return self.tables["completed_labeled"].select("campaign_id", "total_served_impressions")
+
 
 @dataclass(frozen=True)
 class Facts:
@@ -98,20 +128,17 @@ class Facts:
     placements: DataFrame
 
     @classmethod
-    def from_raw(
-        cls,
-        spark: SparkSession,
-        source: str,
-        config: Config,
-        ad_keys: Sequence[str] = rollups.PLACEMENT_KEYS,
-    ) -> Facts:
-        """Reduce the log and the catalog side by side."""
-
-        def bookings() -> list[DataFrame]:
-            return _stored(*catalog.booked_campaigns_and_zones(read_sources(spark, source), config))
+    def from_raw(cls, spark: SparkSession, source: str, config: Config, *grains: Grain) -> Facts:
+        """Reduce the catalog, and the log to the given grains, side by side."""
+
+        def bookings() -> tuple[DataFrame, DataFrame]:
+            raw = read_sources(spark, source)
+            names = materialize(catalog.booked_zone_names(raw, config), "placements")
+            campaigns = materialize(catalog.booked_campaigns(raw, names, config), "campaigns")
+            return campaigns, names.dropna()
 
         traffic, (campaigns, placements) = run_together(
-            spark, partial(Traffic.from_raw, spark, source, config, ad_keys), bookings
+            spark, partial(Traffic.from_raw, spark, source, config, *grains), bookings
         )
         return cls(traffic, campaigns, placements)
 
@@ -119,18 +146,15 @@ class Facts:
     def from_curated(cls, curated: TableFolder, config: Config) -> Facts:
         """Read what the curation job stored."""
         tables = {name: curated.read(name, schema) for name, schema in CURATED_SCHEMAS.items()}
-        traffic = Traffic(
-            config,
-            delivery=tables["campaign_delivery"],
-            zone_daily=tables["zone_daily"],
-            fleet_daily=tables["fleet_daily"],
-            lifetime=tables["completed_labeled"].select("campaign_id", "total_served_impressions"),
-        )
         cleaned = tables["campaigns_cleaned"]
-        campaigns, placements = _stored(
-            catalog.distinct_campaigns(cleaned, config.today),
-            catalog.distinct_placements(cleaned).select("campaign_id", "zone_name"),
+        names = catalog.distinct_placements(cleaned).select("campaign_id", "zone_name")
+        campaigns, placements = run_together(
+            curated.spark,
+            partial(materialize, catalog.distinct_campaigns(cleaned, config.today), "campaigns"),
+            partial(materialize, names, "placements"),
         )
+        sums = [tables["campaign_delivery"]]
+        traffic = CuratedTraffic(config, sums, tables["fleet_daily"], tables)
         return cls(traffic, campaigns, placements)
 
     @property
@@ -161,7 +185,7 @@ class Facts:
     def serving_features(self) -> DataFrame:
         """The capacity model's inputs for tomorrow."""
         tomorrow = self.config.tomorrow
-        outstanding = demand.demand_on(self.campaigns, self.traffic.delivery, tomorrow)
+        outstanding = demand.demand_on(self.campaigns, self.traffic.delivery(BY_CAMPAIGN), tomorrow)
         return capacity_features.serving_features(
             self.traffic.rates, demand.zone_demand(outstanding, self.placements), tomorrow
         )
@@ -182,14 +206,7 @@ class Facts:
     def completion_features(self, holdout: DataFrame) -> DataFrame:
         """The completion model's training table, with zone performance taken from ``holdout``."""
         snapshots = materialize(self.snapshots_per_flight(), "snapshots")
+        delivery = self.traffic.delivery(BY_PLACEMENT)
         return completion_features.training_features(
-            completion_features.snapshot_zpr(snapshots, self.traffic.delivery, holdout)
+            completion_features.snapshot_zpr(snapshots, delivery, holdout)
         )
-
-
-def _stored(campaigns: DataFrame, placements: DataFrame) -> list[DataFrame]:
-    return run_together(
-        campaigns.sparkSession,
-        partial(materialize, campaigns, "campaigns"),
-        partial(materialize, placements, "placements"),
-    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotwise.config import Config
 from slotwise.functions.dates import day_text
 from slotwise.operators import rollups
-from slotwise.operators.events import dated_events
+from slotwise.operators.events import COUNTERS, dated_events
 from slotwise.sources.dated import RunningTable, read_dates, replace_dates
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS
@@ -49,7 +49,9 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
 
     events = dated_events(log.where(_uploaded_on(sorted(offered - merged))), config)
     last_dt = F.max("last_dt").alias("last_dt")
-    rows = rollups.keyed_delivery(events.withColumnRenamed("dt", "last_dt"), last_dt)
+    # Spark sorts its input to take the maximum of a text, so the events are first summed by upload.
+    uploads = rollups.per_day(events, [*rollups.BY_DELIVERY, "dt"], *rollups.sums(COUNTERS))
+    rows = rollups.keyed_delivery(uploads.withColumnRenamed("dt", "last_dt"), last_dt)
     if merged:
         new = materialize(rows, "upload")
         stored = table.read(rollups.observed_dates(new))
@@ -58,7 +60,7 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
 
 
 def store_zone_daily(log: DataFrame, folder: str, config: Config) -> None:
-    """Write the whole zone history as it stands today, for :func:`restate_zone_daily` to keep up."""
+    """Write the whole zone history as of today, for :func:`restate_zone_daily` to keep up."""
     history = rollups.zone_daily(dated_events(log, config))
     replace_dates(history, join_path(folder, "zone_daily"), whole_table=True)
 

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from slotwise.operators import allocation, completion_features, monitoring, pacing, priority, supply
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_DELIVERY, BY_ZONE
 from slotwise.plans.facts import Facts
 from slotwise.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ class Planner:
     def __init__(self, facts: Facts, capacity: DataFrame) -> None:
         self.facts = facts
         self.config = facts.config
-        outlook = supply.zone_outlook(facts.traffic.delivery, capacity, self.config.today)
+        outlook = supply.zone_outlook(facts.traffic.delivery(BY_ZONE), capacity, self.config.today)
         self._booked = supply.placement_outlook(facts.placements, materialize(outlook, "outlook"))
 
     @classmethod
@@ -41,8 +42,7 @@ class Planner:
     def second_scores(self, paced: DataFrame | None = None) -> DataFrame:
         """Priorities with pacing fed back; pass ``paced`` if it has been computed already."""
         campaigns = self.facts.campaigns
-        if paced is None:
-            paced = pacing.campaign_pacing(campaigns, self.facts.traffic.delivery, self.config)
+        paced = self._paced(campaigns) if paced is None else paced
         return priority.priority_scores(campaigns, self.supply, self.config.scoring, paced)
 
     def edges(self) -> DataFrame:
@@ -51,14 +51,17 @@ class Planner:
 
     def monitored(self) -> DataFrame:
         """The monitored campaigns with their pacing, catch-up need and severity, unrounded."""
-        paced = pacing.campaign_pacing(self.supply, self.facts.traffic.delivery, self.config)
-        behind = monitoring.with_catch_up(paced, self.config.today)
+        behind = monitoring.with_catch_up(self._paced(self.supply), self.config.today)
         return monitoring.with_severity(behind, self.config.thresholds)
 
     def live_features(self, monitored: DataFrame) -> DataFrame:
         """The completion model's inputs for the :meth:`monitored` campaigns."""
         traffic = self.facts.traffic
         per_flight = completion_features.campaign_per_flight(
-            traffic.delivery, traffic.fleet_daily, self.config.today
+            traffic.delivery(BY_DELIVERY), traffic.fleet_daily, self.config.today
         )
         return completion_features.live_features(monitored, per_flight)
+
+    def _paced(self, campaigns: DataFrame) -> DataFrame:
+        delivery = self.facts.traffic.delivery(BY_CAMPAIGN)
+        return pacing.campaign_pacing(campaigns, delivery, self.config)

@@ -86,4 +86,5 @@ def backfill(
         summary = refresh(spark, source, folder, known_then, table_format)
         return summary.select(F.lit(day).alias("as_of"), "*")
 
-    return union_all(run_together(spark, *(partial(replay, day) for day in days), at_once=days_at_once))
+    replays = [partial(replay, day) for day in days]
+    return union_all(run_together(spark, *replays, at_once=days_at_once))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.config import Config
 from slotwise.models.capacity import fit_capacity_model, holdout_forecasts
-from slotwise.models.completion import cross_validate
+from slotwise.models.completion import cross_validate, fit_completion_model
 from slotwise.operators import evaluation
 from slotwise.operators.audits import zone_exclusions
 from slotwise.plans.facts import Facts
@@ -59,16 +59,17 @@ def train_completion(
     folder = TableFolder(spark, models)
     features = facts.completion_features(folder.read(CAPACITY_HOLDOUT, HOLDOUT_SCHEMA))
     outcome = cross_validate(features, config)
-    logger.info("the completion model has %d trees", outcome.model.size)
+    model = fit_completion_model(outcome.folded, config, outcome.trees)
+    logger.info("the completion model has %d trees", model.size)
     predictions, _ = run_together(
         spark,
         partial(folder.write, COMPLETION_PREDICTIONS, outcome.predictions),
-        partial(outcome.model.save, spark, join_path(models, COMPLETION_MODEL)),
+        partial(model.save, spark, join_path(models, COMPLETION_MODEL)),
     )
     reports = {
         "completion_errors": evaluation.cross_validation_metrics(outcome.folded, predictions),
         "completion_errors_by_outcome": evaluation.error_by_outcome(predictions),
-        "completion_importances": outcome.model.importances(spark),
+        "completion_importances": model.importances(spark),
         "completion_samples": evaluation.sample_trajectories(predictions),
     }
     publish_reports(folder, reports)

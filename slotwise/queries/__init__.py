@@ -5,8 +5,18 @@ so in a new folder under ``spark.checkpoint.dir``; to choose the place, call the
 :mod:`slotwise.plans` or :mod:`slotwise.streaming` instead.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from slotwise.config import Config
 
-DEFAULT_CONFIG = Config(today=date(2025, 5, 1), carrier="AAA")
+# A query retrains its models on every call, and each tree is several Spark jobs. So by default it
+# stops at this many trees; pass a plain Config to train as long as the scheduled jobs do.
+QUERY_TREES = 20
+
+DEFAULT_CONFIG = Config(
+    today=date(2025, 5, 1),
+    carrier="AAA",
+    capacity_model=replace(Config.capacity_model, max_trees=QUERY_TREES),
+    completion_model=replace(Config.completion_model, max_trees=QUERY_TREES),
+)

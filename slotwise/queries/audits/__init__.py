@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.config import Config
 from slotwise.operators import audits, catalog
+from slotwise.operators.rollups import BY_ZONE
 from slotwise.plans.facts import Traffic
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.sources.raw import read_log, read_sources
@@ -14,8 +15,9 @@ from slotwise.sources.raw import read_log, read_sources
 def exclusion_audit(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The campaigns lost to each scope rule, and the zones with too short a history."""
     placements = catalog.campaign_placements(read_sources(spark, source), config)
-    zones = audits.zone_exclusions(Traffic.from_raw(spark, source, config).rates, config)
-    return audits.campaign_exclusions(placements, config).unionByName(zones)
+    rates = Traffic.from_raw(spark, source, config, BY_ZONE).rates
+    campaigns = audits.campaign_exclusions(placements, config)
+    return campaigns.unionByName(audits.zone_exclusions(rates, config))
 
 
 def catalog_link_audit(

@@ -9,6 +9,7 @@ from slotwise.models.capacity import fit_capacity_model, holdout_forecasts, walk
 from slotwise.models.trees import TreeModel
 from slotwise.operators import evaluation, zone_history
 from slotwise.operators.completion_features import holdout_zpr
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_PLACEMENT, BY_ZONE
 from slotwise.plans.daily import write_zone_forecasts
 from slotwise.plans.facts import Facts, Traffic
 from slotwise.plans.training import CAPACITY_HOLDOUT, CAPACITY_MODEL
@@ -18,7 +19,7 @@ from slotwise.sources.scratch import materialize, scratch_folder, scratch_tables
 
 def zone_rates(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each zone's daily impressions per flight, which takes out the size of the fleet."""
-    return Traffic.from_raw(spark, source, config).rates
+    return Traffic.from_raw(spark, source, config, BY_PLACEMENT).rates
 
 
 def zone_training_series(
@@ -32,7 +33,9 @@ def zone_lag_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each zone-day's lags, rolling means, volatility and gap, from earlier rows only."""
-    features = zone_history.lag_features(zone_training_series(spark, source, config))
+    rates = Traffic.from_raw(spark, source, config, BY_ZONE).rates
+    series = zone_history.training_series(rates, config.min_training_days)
+    features = zone_history.lag_features(series)
     return features.select(*evaluation.ZONE_DAY, "imp_per_flight", *zone_history.HISTORY_FEATURES)
 
 
@@ -40,7 +43,7 @@ def campaign_daily_demand(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """What each campaign had served on every day it ran, and the daily volume it still needed."""
-    demand = Facts.from_raw(spark, source, config).daily_demand()
+    demand = Facts.from_raw(spark, source, config, BY_CAMPAIGN).daily_demand()
     return demand.select(
         "campaign_id", "event_date", "served_to_date", "remaining_days", "daily_demand"
     )
@@ -48,21 +51,21 @@ def campaign_daily_demand(
 
 def zone_demand(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The outstanding demand of booked campaigns per zone and day, and the share that is paid."""
-    return Facts.from_raw(spark, source, config).zone_demand()
+    return Facts.from_raw(spark, source, config, BY_CAMPAIGN).zone_demand()
 
 
 def capacity_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The capacity model's training table: history, demand, calendar, category and target."""
-    return Facts.from_raw(spark, source, config).capacity_features()
+    return Facts.from_raw(spark, source, config, BY_PLACEMENT).capacity_features()
 
 
 def capacity_time_split(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Which zone-days are trained on and which are held out."""
-    rows = Traffic.from_raw(spark, source, config).split_history()
+    rows = Traffic.from_raw(spark, source, config, BY_ZONE).split_history()
     return rows.select(*evaluation.ZONE_DAY, "split_date", "split")
 
 
@@ -70,35 +73,35 @@ def zone_serving_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each zone's feature row for tomorrow, from its latest history and its booked demand."""
-    return Facts.from_raw(spark, source, config).serving_features()
+    return Facts.from_raw(spark, source, config, BY_PLACEMENT).serving_features()
 
 
 def baseline_capacity(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Tomorrow's impressions per zone from its moving average."""
-    return Traffic.from_raw(spark, source, config).baseline_capacity()
+    return Traffic.from_raw(spark, source, config, BY_ZONE).baseline_capacity()
 
 
 def baseline_holdout(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The moving average's forecast for each held-out zone-day, and actual over forecast."""
-    return holdout_zpr(Traffic.from_raw(spark, source, config).baseline_holdout())
+    return holdout_zpr(Traffic.from_raw(spark, source, config, BY_ZONE).baseline_holdout())
 
 
 def baseline_forecast_errors(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The moving average's errors on the held-out dates."""
-    return evaluation.forecast_errors(Traffic.from_raw(spark, source, config).baseline_holdout())
+    return evaluation.forecast_errors(baseline_holdout(spark, source, config))
 
 
 def forecast_zone_capacity(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Tomorrow's impressions per zone from the capacity model, once saved and loaded again."""
-    facts = Facts.from_raw(spark, source, config)
+    facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
     model = _stored_model(spark, facts)
     return write_zone_forecasts(facts, model, scratch_tables(spark, "results")).select(
         "zone_name",
@@ -128,14 +131,15 @@ def capacity_feature_importance(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The saved capacity model's inputs, ranked by their share of its gain."""
-    return _stored_model(spark, Facts.from_raw(spark, source, config)).importances(spark)
+    facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
+    return _stored_model(spark, facts).importances(spark)
 
 
 def capacity_walk_forward(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Forecasts for the last three tenths of the dates, as if the model were retrained for each."""
-    features = Facts.from_raw(spark, source, config).capacity_features()
+    features = Facts.from_raw(spark, source, config, BY_PLACEMENT).capacity_features()
     return walk_forward(materialize(features, "capacity-features"), config)
 
 
@@ -149,6 +153,6 @@ def _stored_holdout(
     spark: SparkSession, source: str, config: Config
 ) -> tuple[DataFrame, DataFrame]:
     """A new model's holdout forecasts as written, and the split rows that it was fitted from."""
-    rows = Facts.from_raw(spark, source, config).split_capacity_features()
+    rows = Facts.from_raw(spark, source, config, BY_PLACEMENT).split_capacity_features()
     forecasts = holdout_forecasts(fit_capacity_model(rows, config), rows)
     return scratch_tables(spark, "models").write(CAPACITY_HOLDOUT, forecasts), rows

@@ -42,12 +42,13 @@ def distinct_campaigns(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per campaign in scope, marked as active and as monitored today."""
-    campaigns, _ = catalog.booked_campaigns_and_zones(read_sources(spark, source), config)
-    return campaigns
+    raw = read_sources(spark, source)
+    return catalog.booked_campaigns(raw, catalog.booked_zone_names(raw, config), config)
 
 
 def distinct_placements(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per booked campaign and zone name, with the zones and catalog rows behind it."""
-    return catalog.distinct_placements(catalog.scoped_placements(read_sources(spark, source), config))
+    placements = catalog.scoped_placements(read_sources(spark, source), config)
+    return catalog.distinct_placements(placements)

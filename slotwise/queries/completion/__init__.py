@@ -13,7 +13,7 @@ from slotwise.models.trees import TreeModel
 from slotwise.operators import completion_features as lifecycle
 from slotwise.operators import evaluation
 from slotwise.operators.completion_features import SNAPSHOT_KEY
-from slotwise.operators.rollups import DELIVERY_KEYS
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_DELIVERY, BY_PLACEMENT
 from slotwise.plans.facts import Facts
 from slotwise.plans.planner import Planner
 from slotwise.plans.training import COMPLETION_MODEL, COMPLETION_PREDICTIONS
@@ -25,7 +25,7 @@ def lifecycle_snapshots(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each finished campaign at every tenth of its life, with delivery so far and its outcome."""
-    snapshots = Facts.from_raw(spark, source, config).snapshots()
+    snapshots = Facts.from_raw(spark, source, config, BY_CAMPAIGN).snapshots()
     return snapshots.select(
         *SNAPSHOT_KEY,
         "days_elapsed",
@@ -41,7 +41,7 @@ def snapshot_per_flight(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The campaign's impressions per flight up to each snapshot."""
-    snapshots = Facts.from_raw(spark, source, config).snapshots_per_flight()
+    snapshots = Facts.from_raw(spark, source, config, BY_CAMPAIGN).snapshots_per_flight()
     return snapshots.select(
         *SNAPSHOT_KEY, "snapshot_date", "served", "flights", "impressions_per_flight"
     )
@@ -49,22 +49,22 @@ def snapshot_per_flight(
 
 def snapshot_zpr(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The mean of actual over forecast up to each snapshot, in the zones its campaign used."""
-    facts = Facts.from_raw(spark, source, config)
+    facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
     snapshots = materialize(facts.snapshots().select(*SNAPSHOT_KEY, "snapshot_date"), "snapshots")
-    traffic = facts.traffic
-    return lifecycle.snapshot_zpr(snapshots, traffic.delivery, traffic.baseline_holdout())
+    delivery = facts.traffic.delivery(BY_PLACEMENT)
+    return lifecycle.snapshot_zpr(snapshots, delivery, facts.traffic.baseline_holdout())
 
 
 def completion_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The completion model's training table: nine features and the target per snapshot."""
-    return _training_features(Facts.from_raw(spark, source, config))
+    return _training_features(Facts.from_raw(spark, source, config, BY_PLACEMENT))
 
 
 def campaign_folds(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Balanced random folds of snapshots, with no campaign on both sides of a split."""
-    snapshots = Facts.from_raw(spark, source, config).snapshots().select(SNAPSHOT_KEY)
+    snapshots = Facts.from_raw(spark, source, config, BY_CAMPAIGN).snapshots().select(SNAPSHOT_KEY)
     folded, _ = lifecycle.group_folds(
         materialize(snapshots, "snapshots"), config.folds, config.completion_model.seed
     )
@@ -75,14 +75,14 @@ def live_completion_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The completion model's nine inputs for every campaign monitored today."""
-    return _live_features(Facts.from_raw(spark, source, config, DELIVERY_KEYS))
+    return _live_features(Facts.from_raw(spark, source, config, BY_DELIVERY))
 
 
 def predict_completion(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The share of its plan that each live campaign is predicted to deliver by its end."""
-    facts = Facts.from_raw(spark, source, config, DELIVERY_KEYS)
+    facts = Facts.from_raw(spark, source, config, BY_DELIVERY)
     predicted = completion.predict_completion(_stored_model(spark, facts), _live_features(facts))
     return predicted.select(
         "campaign_id", "pacing_ratio", "fraction_elapsed", "predicted_final_delivery_pct"
@@ -116,7 +116,8 @@ def completion_feature_importance(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The saved completion model's inputs, ranked by their share of its gain."""
-    return _stored_model(spark, Facts.from_raw(spark, source, config)).importances(spark)
+    facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
+    return _stored_model(spark, facts).importances(spark)
 
 
 def _training_features(facts: Facts) -> DataFrame:

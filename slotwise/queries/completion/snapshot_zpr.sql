@@ -1,5 +1,6 @@
 -- needs: lifecycle_snapshots campaign_delivery baseline_holdout
-SELECT cut.campaign_id, snapshot_frac, snapshot_date, count(zpr) AS zpr_rows, avg(zpr) AS avg_zone_zpr
+SELECT cut.campaign_id, snapshot_frac, snapshot_date,
+       count(zpr) AS zpr_rows, avg(zpr) AS avg_zone_zpr
 FROM lifecycle_snapshots AS cut
 LEFT JOIN (
     SELECT * FROM (SELECT DISTINCT campaign_id, zone_name FROM campaign_delivery)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.config import Config
 from slotwise.operators import fleet, monitoring, pacing, rollups
 from slotwise.operators.events import dated_events
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_ZONE
 from slotwise.plans.facts import Facts
 from slotwise.plans.planner import Planner
 from slotwise.queries import DEFAULT_CONFIG
@@ -74,4 +75,4 @@ def daily_digest(spark: SparkSession, source: str, config: Config = DEFAULT_CONF
 
 
 def _planner(spark: SparkSession, source: str, config: Config) -> Planner:
-    return Planner.without_model(Facts.from_raw(spark, source, config))
+    return Planner.without_model(Facts.from_raw(spark, source, config, BY_ZONE, BY_CAMPAIGN))

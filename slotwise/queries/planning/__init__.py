@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.config import Config
 from slotwise.operators import allocation, components, priority, supply
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_ZONE
 from slotwise.plans.daily import write_allocation
 from slotwise.plans.facts import Facts, Traffic
 from slotwise.plans.planner import Planner
@@ -17,8 +18,9 @@ def zone_performance(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each zone's recent delivery over its forecast capacity."""
-    traffic = Traffic.from_raw(spark, source, config)
-    return supply.zone_performance(traffic.delivery, traffic.baseline_capacity(), config.today)
+    traffic = Traffic.from_raw(spark, source, config, BY_ZONE)
+    capacity = traffic.baseline_capacity()
+    return supply.zone_performance(traffic.delivery(BY_ZONE), capacity, config.today)
 
 
 def campaign_supply(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -36,7 +38,8 @@ def rescored_priorities(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The queue once campaigns behind their plan have moved up."""
-    return priority.with_queue_position(_planner(spark, source, config).second_scores())
+    facts = Facts.from_raw(spark, source, config, BY_ZONE, BY_CAMPAIGN)
+    return priority.with_queue_position(Planner.without_model(facts).second_scores())
 
 
 def allocation_edges(
@@ -97,7 +100,7 @@ def allocation_components(
 
 
 def _planner(spark: SparkSession, source: str, config: Config) -> Planner:
-    return Planner.without_model(Facts.from_raw(spark, source, config))
+    return Planner.without_model(Facts.from_raw(spark, source, config, BY_ZONE))
 
 
 def _stored_allocation(spark: SparkSession, source: str, config: Config) -> dict[str, DataFrame]:

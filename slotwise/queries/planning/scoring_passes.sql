@@ -10,7 +10,8 @@ WITH parts AS (
                 THEN least(available_daily / planned_daily_impressions * 10, 20) ELSE 20 END AS fit,
            CASE active.revenue_type WHEN 'paid' THEN 3 WHEN 'partner' THEN 2 ELSE 1 END / 3 * 20
                AS revenue,
-           CASE goal_type WHEN 'consideration' THEN 1.2::DOUBLE ELSE 1 END / 1.2::DOUBLE * 20 AS goal
+           CASE goal_type WHEN 'consideration' THEN 1.2::DOUBLE ELSE 1 END / 1.2::DOUBLE * 20
+               AS goal
     FROM (SELECT *, unnest([1, 2]) AS pass FROM distinct_campaigns WHERE is_active) AS active
     JOIN campaign_supply USING (campaign_id)
     LEFT JOIN campaign_pacing USING (campaign_id)

@@ -76,13 +76,15 @@ def booking_reconciliation(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Idle bookings, delivery in unbooked zones, and delivery outside a campaign's dates."""
-    campaigns, placements = catalog.booked_campaigns_and_zones(read_sources(spark, source), config)
+    raw = read_sources(spark, source)
+    zone_names = catalog.booked_zone_names(raw, config)
+    campaigns = catalog.booked_campaigns(raw, zone_names, config)
     delivery = rollups.per_day(
         _dated_events(spark, source, config),
         ["campaign_id", "zone_name"],
         *rollups.sums(["served_impressions"]),
     )
-    return delivery_reports.booking_reconciliation(campaigns, placements, delivery)
+    return delivery_reports.booking_reconciliation(campaigns, zone_names.dropna(), delivery)
 
 
 def flight_cap_breaches(

@@ -1,7 +1,8 @@
 -- needs: campaign_totals distinct_campaigns
 SELECT served.*, planned_impression, end_date, revenue_type, goal_type,
        (total_served_impressions < planned_impression)::INTEGER AS label,
-       round_even(total_served_impressions / planned_impression * 100 * 100, 0) / 100 AS delivery_pct
+       round_even(total_served_impressions / planned_impression * 100 * 100, 0) / 100
+           AS delivery_pct
 FROM (
     SELECT campaign_id, min(campaign_name) AS campaign_name,
            max(zones_per_campaign) AS zones_per_campaign,

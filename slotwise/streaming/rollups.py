@@ -37,7 +37,7 @@ _FLIGHT_SUMS = "icao_airline string, tail_number string, event_date date, " + ",
 )
 _ZONE_AND_FLIGHT_SUMS = """
     campaign_id bigint, zone_id bigint, zone_name string, icao_airline string, tail_number string,
-    is_flight boolean, event_date date, served_impressions bigint"""
+    grain int, event_date date, served_impressions bigint"""
 _CAMPAIGN_SUMS = "campaign_id bigint, served_impressions bigint"
 _BEFORE_FIRST_BATCH = -1
 
@@ -60,24 +60,25 @@ def start_fleet_daily(stream: LogStream, destination: str, config: Config) -> St
     table = RunningTable(stream.spark, destination, "flight_sums", _FLIGHT_SUMS, views)
 
     def per_flight(events: DataFrame) -> DataFrame:
-        return rollups.per_day(events, rollups.FLIGHT_KEYS, *rollups.sums(COUNTERS))
+        return rollups.per_day(events, rollups.BY_FLIGHT, *rollups.sums(COUNTERS))
 
     return _keep_summed(stream, table, per_flight, COUNTERS, config)
 
 
 def start_zone_rates(stream: LogStream, destination: str, config: Config) -> StreamingQuery:
     """Keep ``zone_rates`` current. A late aircraft corrects every zone of its date."""
+    grains = [rollups.BY_PLACEMENT, rollups.BY_FLIGHT]
 
-    def per_ad_and_flight(events: DataFrame) -> DataFrame:
-        return rollups.sum_by_ad_and_flight(events, rollups.PLACEMENT_KEYS, _IMPRESSIONS)
+    def summarize(events: DataFrame) -> DataFrame:
+        return rollups.sum_by_grains(events, grains, _IMPRESSIONS)
 
     def rates(sums: DataFrame) -> DataFrame:
-        ads, flights = sums.where("NOT is_flight"), sums.where("is_flight")
-        return zone_history.zone_rates(rollups.zone_daily(ads), rollups.fleet_size(flights))
+        placements, flights = rollups.split_grains(sums, grains, _IMPRESSIONS)
+        return zone_history.zone_rates(rollups.zone_daily(placements), rollups.fleet_size(flights))
 
     views = {"zone_rates": rates}
     table = RunningTable(stream.spark, destination, "zone_sums", _ZONE_AND_FLIGHT_SUMS, views)
-    return _keep_summed(stream, table, per_ad_and_flight, _IMPRESSIONS, config)
+    return _keep_summed(stream, table, summarize, _IMPRESSIONS, config)
 
 
 def start_campaign_pacing(

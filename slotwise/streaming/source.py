@@ -13,6 +13,9 @@ from slotwise.sources.raw import DATABASE_PREFIX, read_log, table_path
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.sources.scratch import scratch_folder
 
+# Small row groups let every core work on a batch that has only a file or two.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class LogStream:
@@ -50,6 +53,7 @@ def replay(spark: SparkSession, source: str, batches: int = 3) -> LogStream:
     folder, files = table_path(source, "ad_events"), len(log.inputFiles())
     if files < batches or source.startswith(DATABASE_PREFIX):
         folder = scratch_folder(spark, "landing")
-        log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(folder)
+        writer = log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         files = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
     return LogStream(spark, folder, files_per_batch=max(round(files / batches), 1))

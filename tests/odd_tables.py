@@ -71,6 +71,7 @@ _ZONES = dict(
         start=1,
     )
 ) | {HUGE_ID: "Music_Last"}
+_TAILS = ["T1", "t1", "T1 ", "T2", "", None]
 _CAMPAIGN_IDS = [-7, 0, *range(1, 59), HUGE_ID]
 
 
@@ -125,7 +126,7 @@ def _campaign(rng: random.Random, index: int, number: int) -> dict:
         (date(2023, 11, 1), date(2023, 12, 31)),
     ]
     start, end = unusual[index - 40] if 40 <= index < 50 else usual
-    eligible = index < 50
+    eligible, types = index < 50, ["banner", "interstitial", "video"]
     return campaign(
         number,
         advertiser_id=rng.choice([1, 2] if eligible else [1, 1, 3, None, 999]),
@@ -137,7 +138,7 @@ def _campaign(rng: random.Random, index: int, number: int) -> dict:
         revenue_type=rng.choice(["Paid", "paid", "PARTNER", "house", " paid", "", None]),
         goal_type="Conversion" if index == 39 else rng.choice(["Consideration", "awareness", None]),
         creative_type=rng.choice(["html", "", None]),
-        type=rng.choice(["banner", "interstitial", "video"] + ([] if eligible else ["Banner", None])),
+        type=rng.choice(types + ([] if eligible else ["Banner", None])),
         workflow_status=rng.choice(["approved"] + ([] if eligible else ["Approved", None])),
     )
 
@@ -161,7 +162,7 @@ def _events(rng: random.Random, campaigns: list[dict]) -> list[dict]:
         watch_event_type=rng.choice([None] * 6 + ["SKIPPED", "COMPLETED", "completed"]),
         advertiser_is_test=rng.choice([0] * 30 + [1, None]),
         icao_airline=rng.choice(["AAA"] * 30 + ["BBB", "aaa", "", None]),
-        tail_number=None if happened == day(-3) else rng.choice(["T1", "t1", "T1 ", "T2", "", None]),
+        tail_number=None if happened == day(-3) else rng.choice(_TAILS),
         campaign_id=owner["id"],
         zone_id=zone_id,
         campaign_name=rng.choice(["Spring", "Spring", "Spring v2", "", None]),

@@ -5,21 +5,25 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotwise.config import Pricing
 from slotwise.operators import allocation, pricing
-from slotwise.operators.allocation import EDGE_KEY
 from slotwise.operators.components import allocation_components
+from slotwise.operators.pricing import EDGE_KEY
 from slotwise.queries import planning
+from slotwise.session import run_together
 from slotwise.sources.schemas import column_names
 from tests.building import CONFIG, by_key, frame
 from tests.comparing import sql_rows
 from tests.exact_allocation import best_value
 
-EDGES = "campaign_id bigint, zone_name string, weight double, planned_daily double, zone_capacity double"
+EDGES = """
+    campaign_id bigint, zone_name string, weight double, planned_daily double,
+    zone_capacity double"""
 
 # Serving the heaviest edge first is worth 9,000 here; the optimum is 16,100.
 GREEDY_TRAP = [(1, "z1", 90, 100, 100), (1, "z2", 81, 100, 100), (2, "z1", 80, 100, 100)]
@@ -33,6 +37,11 @@ def edge_table(spark, rows):
     return frame(spark, EDGES, rows).withColumn("zone_zpr", F.lit(1.0))
 
 
+def run(spark, source: str, *queries) -> list[list]:
+    results = run_together(spark, *(partial(query, spark, source) for query in queries))
+    return [result.collect() for result in results]
+
+
 def random_problem(seed: int, spread: float):
     """Thirty campaigns in twenty zones, one of which all of them book."""
     rng = random.Random(seed)
@@ -47,7 +56,7 @@ def random_problem(seed: int, spread: float):
 
 
 def assert_near_optimal(edges, amounts, slack=0.0):
-    """Amounts by edge key respect every limit and reach 98% of the optimum, up to ``slack`` each."""
+    """The amounts respect every limit and reach 98% of the optimum, up to ``slack`` each."""
     loads, value = Counter(), 0.0
     for edge in edges:
         amount = amounts.get((edge["campaign_id"], edge["zone_name"]), 0.0)
@@ -131,13 +140,14 @@ def test_report_bands_at_their_bounds(spark):
 def test_allocation_and_prices_from_the_raw_tables(spark, request, tables):
     source = request.getfixturevalue(tables)
     edges = sql_rows(source, "allocation_edges")
-    report = by_key(planning.optimal_allocation(spark, source), *EDGE_KEY)
+    allocated, priced = run(spark, source, planning.optimal_allocation, planning.zone_shadow_prices)
+    report = by_key(allocated, *EDGE_KEY)
     assert report.keys() == by_key(edges, *EDGE_KEY).keys()
     assert all(row.status == "solved" for row in report.values())
     amounts = {key: row.allocated_impressions for key, row in report.items()}
     assert_near_optimal(edges, amounts, slack=0.005)
 
-    zones = by_key(planning.zone_shadow_prices(spark, source), "zone_name")
+    zones = by_key(priced, "zone_name")
     assert_prices_bound_the_optimum(edges, zones)
     competing = Counter(edge["zone_name"] for edge in edges if edge["planned_daily"] > 0)
     assert Counter({name: zone.competing_campaigns for name, zone in zones.items()}) == competing
@@ -145,14 +155,14 @@ def test_allocation_and_prices_from_the_raw_tables(spark, request, tables):
 
 def test_reports_from_the_raw_tables_describe_a_near_optimal_allocation(spark, odd_source):
     edges = sql_rows(odd_source, "allocation_edges")
-    campaigns = by_key(planning.campaign_feasibility(spark, odd_source), "campaign_id")
-    zones = by_key(planning.zone_utilization(spark, odd_source), "zone_name")
+    reports = planning.campaign_feasibility, planning.zone_utilization, planning.allocation_quality
+    feasibility, utilization, (quality,) = run(spark, odd_source, *reports)
+    campaigns, zones = by_key(feasibility, "campaign_id"), by_key(utilization, "zone_name")
     assert set(campaigns) == {edge["campaign_id"] for edge in edges}
     assert set(zones) == {edge["zone_name"] for edge in edges}
     assert sum(row.allocated_daily for row in campaigns.values()) == pytest.approx(
         sum(row.total_allocated for row in zones.values())
     )
-    (quality,) = planning.allocation_quality(spark, odd_source).collect()
     assert 0.98 * best_value(edges) <= quality.value <= quality.upper_bound * (1 + 1e-9)
 
 

@@ -75,7 +75,7 @@ def test_settings_are_parsed_by_the_type_of_their_field():
 
 @pytest.mark.parametrize(
     "assignment",
-    ["colour=red", "thresholds=1", "folds.more=2", "folds=many", "folds=1", "first_event_date=2030-01-01"],
+    ["x=1", "thresholds=1", "folds.x=2", "folds=many", "folds=1", "first_event_date=2030-01-01"],
 )
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):

@@ -75,7 +75,8 @@ def test_broken_clocks_leave_the_daily_tables_but_count_in_the_totals(spark, tmp
     source = write_source(tmp_path, ad_events=[late, late, *broken])
     (zone_day,) = traffic.zone_daily(spark, source).collect()
     assert (zone_day.event_date, zone_day.total_impression_cnt) == (day(-9), 2)
-    assert traffic.campaign_totals(spark, source).first().total_served_impressions == len(broken) + 2
+    (totals,) = traffic.campaign_totals(spark, source).collect()
+    assert totals.total_served_impressions == len(broken) + 2
 
 
 def test_labels_and_delivery_percentages(spark):
@@ -132,7 +133,8 @@ def test_each_stored_table_holds_the_rows_of_its_query(spark, odd_source, curate
 
 
 def test_curation_reports_what_each_rule_dropped(spark, odd_source, curated):
-    expected = [tuple(row.values()) for row in sql_rows(odd_source, "exclusion_audit") if row["step"] < 4]
+    audit = sql_rows(odd_source, "exclusion_audit")
+    expected = [tuple(row.values()) for row in audit if row["step"] < 4]
     assert_same_rows(TableFolder(spark, curated).read("campaign_exclusions").collect(), expected)
 
 
@@ -144,7 +146,7 @@ def test_later_jobs_see_the_same_campaigns_in_the_stored_tables(spark, odd_sourc
     assert_matches_sql(features, odd_source, "completion_features")
 
 
-def test_a_rerun_replaces_earlier_output_even_with_nothing(spark, odd_source, empty_source, tmp_path):
+def test_a_rerun_replaces_its_output_even_with_nothing(spark, odd_source, empty_source, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not a table")
     curate(spark, odd_source, str(tmp_path), CONFIG)

@@ -9,6 +9,7 @@ import pytest
 
 from slotwise.operators import completion_features, zone_history
 from slotwise.operators.capacity_features import history_features, time_split
+from slotwise.operators.completion_features import SNAPSHOT_KEY
 from slotwise.queries import completion
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from tests.building import by_key, campaign, day, event, frame, simple_catalog, write_source
@@ -52,7 +53,8 @@ def test_no_feature_depends_on_the_rate_of_its_own_or_a_later_day(spark):
 def test_the_split_counts_dates_not_rows(spark, dates, held_out):
     rows = [[day(0)]] * 50 + [[day(offset)] for offset in range(dates)]
     test = time_split(frame(spark, "event_date date", rows), 0.8).where("split = 'test'")
-    assert {row.event_date for row in test.collect()} == set(map(day, range(dates - held_out, dates)))
+    latest = {day(offset) for offset in range(dates - held_out, dates)}
+    assert {row.event_date for row in test.collect()} == latest
 
 
 def test_snapshots_round_days_down_and_cap_the_target(spark, tmp_path):
@@ -69,14 +71,14 @@ def test_snapshots_round_days_down_and_cap_the_target(spark, tmp_path):
     ]
     plans = [(number, 1.0, None) for number in (1, 2, 3)]
     source = write_source(tmp_path, ad_events=events, **simple_catalog(campaigns, plans))
-    snapshots = by_key(completion.lifecycle_snapshots(spark, source), "campaign_id", "snapshot_frac")
+    snapshots = by_key(completion.lifecycle_snapshots(spark, source), *SNAPSHOT_KEY)
     cut = snapshots[1, 0.7]
     assert (cut.days_elapsed, cut.delivered, cut.target_raw) == (62, 4, 5.0)
     assert cut.target == pytest.approx(math.log(4))
     assert Counter(number for number, _ in snapshots) == {1: 9, 2: 8}
 
 
-@pytest.mark.parametrize(("known", "filled"), [([], 1.0), ([0.2, 0.4, 9.0], 0.4), ([1.0, 2.0], 1.5)])
+@pytest.mark.parametrize(("known", "filled"), [([], 1), ([0.2, 0.4, 9], 0.4), ([1, 2], 1.5)])
 def test_a_missing_zpr_becomes_the_median(spark, known, filled):
     rows = [(number, 0.1, zpr) for number, zpr in enumerate([None, *known])]
     features = frame(spark, "campaign_id bigint, snapshot_frac double, avg_zone_zpr double", rows)
@@ -95,12 +97,14 @@ def test_folds_are_balanced_and_ignore_the_layout_of_rows(spark, campaigns):
 
     assigned = folds(rows, 1)
     assert assigned == folds(rows[::-1], 5)
-    assert Counter(row.fold for row in assigned.values()) == Counter(n % 5 for n in range(campaigns))
+    sizes = Counter(row.fold for row in assigned.values())
+    assert sizes == Counter(n % 5 for n in range(campaigns))
 
 
 def test_every_snapshot_gets_a_fold_that_does_not_follow_the_ids(spark, odd_source):
-    key = completion_features.SNAPSHOT_KEY
-    folded = by_key(completion.campaign_folds(spark, odd_source), *key)
-    assert folded.keys() == by_key(sql_rows(odd_source, "lifecycle_snapshots"), *key).keys()
-    in_id_order = [fold for _, fold in sorted({(row.campaign_id, row.fold) for row in folded.values()})]
+    folded = by_key(completion.campaign_folds(spark, odd_source), *SNAPSHOT_KEY)
+    snapshots = by_key(sql_rows(odd_source, "lifecycle_snapshots"), *SNAPSHOT_KEY)
+    assert folded.keys() == snapshots.keys()
+    folds = {row.campaign_id: row.fold for row in folded.values()}
+    in_id_order = [folds[number] for number in sorted(folds)]
     assert in_id_order not in (sorted(in_id_order), [n % 5 for n in range(len(in_id_order))])

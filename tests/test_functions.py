@@ -68,7 +68,8 @@ def test_training_takes_the_leftmost_screen_and_serving_the_foremost(spark):
         None: ("other", "other"),
     }
     rules = categories.training_category("name"), categories.serving_category("name")
-    assert evaluate(spark, "name string", [[name] for name in cases], *rules) == list(cases.values())
+    names = [[name] for name in cases]
+    assert evaluate(spark, "name string", names, *rules) == list(cases.values())
 
 
 def test_at_most_one_category_indicator_is_set(spark):
@@ -87,14 +88,15 @@ def test_unknown_and_null_types_are_coded_zero(spark):
 
 def test_rounding_sends_halves_to_even(spark):
     rows = [[0.125], [0.375], [1.005], [-0.125], [None]]
-    assert evaluate(spark, "x double", rows, numeric.round_to("x", 2)) == [0.12, 0.38, 1.0, -0.12, None]
+    rounded = evaluate(spark, "x double", rows, numeric.round_to("x", 2))
+    assert rounded == [0.12, 0.38, 1.0, -0.12, None]
     rows = [[0.5], [1.5], [2.5], [1e300]]
     assert evaluate(spark, "x double", rows, numeric.round_to_whole("x")) == [0, 2, 2, None]
 
 
 def test_ratio_falls_back_unless_the_divisor_is_positive(spark):
     rows = [[4], [0], [-1], [None]]
-    assert evaluate(spark, "d int", rows, numeric.ratio(F.lit(1), "d", 7.0)) == [0.25, 7.0, 7.0, 7.0]
+    assert evaluate(spark, "d int", rows, numeric.ratio(F.lit(1), "d", 7.0)) == [0.25, 7, 7, 7]
 
 
 def test_clip_keeps_null(spark):

@@ -1,6 +1,6 @@
 """Queries that train a model: which rows they return, and the laws that hold for any model.
 
-Accuracy under the full settings is tested in ``test_refresh``.
+Accuracy on held-out data is tested in ``test_refresh``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.models.capacity import walk_forward
-from slotwise.models.completion import cross_validate
+from slotwise.models.completion import cross_validate, fit_completion_model
 from slotwise.operators.capacity_features import NUMERIC_FEATURES
 from slotwise.operators.completion_features import COMPLETION_FEATURES, SNAPSHOT_KEY
 from slotwise.operators.evaluation import ZONE_DAY, cross_validation_metrics
@@ -110,7 +110,7 @@ def test_the_backtest_covers_the_last_three_tenths_of_the_dates(results, zone_da
         assert row.actual_imp_per_flight == zone_days[key]["target"]
 
 
-def test_no_backtest_forecast_depends_on_the_targets_of_its_own_period(spark, odd_source, zone_days):
+def test_no_backtest_forecast_depends_on_the_targets_of_its_period(spark, odd_source, zone_days):
     dates = sorted({day for _, day in zone_days})
     features = materialize(capacity.capacity_features(spark, odd_source), "features")
     in_period = (F.col("event_date") >= dates[len(dates) * 9 // 10]).cast("int")
@@ -170,7 +170,7 @@ def test_no_campaign_is_predicted_by_a_model_that_saw_it(spark, odd_source, snap
     alone = cross_validate(features.where(F.col("campaign_id") == first), FEW_TREES)
     metrics = cross_validation_metrics(alone.folded, alone.predictions).first()
     assert (metrics.campaigns, metrics.n_folds, *metrics[3:]) == (1, 1, *[None] * 5)
-    assert alone.model.size > 0
+    assert fit_completion_model(alone.folded, FEW_TREES, alone.trees).size > 0
 
 
 def test_without_data_only_the_one_row_summaries_have_a_row(spark, empty_source):

@@ -62,7 +62,8 @@ def scores(campaigns, paced=None):
 
 def test_worked_examples_of_pacing_and_priority(spark):
     campaigns, paced = live_campaigns(spark, [given for given, _ in WORKED_EXAMPLES])
-    needs, scored = by_key(monitoring.with_catch_up(paced, TODAY), "campaign_id"), scores(campaigns, paced)
+    needs = by_key(monitoring.with_catch_up(paced, TODAY), "campaign_id")
+    scored = scores(campaigns, paced)
     for number, (_, expected) in enumerate(WORKED_EXAMPLES):
         need, score = needs[number], scored[number]
         assert (round(need.pacing_ratio, 4), round(need.needed_daily)) == expected[:2]

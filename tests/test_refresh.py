@@ -20,7 +20,17 @@ from slotwise.plans.refresh import backfill, refresh
 from slotwise.queries import jobs
 from slotwise.queries.sql import sql_for
 from slotwise.sources.tables import TableFolder
-from tests.building import CONFIG, FEW_TREES, TODAY, by_key, campaign, day, event, simple_catalog, write_source
+from tests.building import (
+    CONFIG,
+    FEW_TREES,
+    TODAY,
+    by_key,
+    campaign,
+    day,
+    event,
+    simple_catalog,
+    write_source,
+)
 from tests.comparing import assert_same_rows, connect, sql_rows
 from tests.exact_allocation import best_value
 
@@ -84,14 +94,14 @@ def test_the_reloaded_capacity_model_repeats_the_stored_holdout(spark, workspace
 
 def test_priorities_and_alerts_follow_from_the_stored_forecasts(workspace, on_forecast):
     for table, statement in [("priorities", "rescored_priorities"), ("alerts", "campaign_alerts")]:
-        expected = on_forecast(statement)
-        actual = [[row[name] for name in expected[0]] for row in stored(workspace, f"results/{table}")]
+        expected, rows = on_forecast(statement), stored(workspace, f"results/{table}")
+        actual = [[row[name] for name in expected[0]] for row in rows]
         assert_same_rows(actual, [tuple(row.values()) for row in expected])
 
 
 def test_the_pacing_report_follows_from_the_stored_forecasts(workspace, on_forecast):
     report = by_key(stored(workspace, "results/pacing"), "campaign_id")
-    decimals = {"delivery_pct": 1, "pacing_ratio": 4, "pi": 4, "needed_daily": 0, "available_daily": 0}
+    decimals = dict(delivery_pct=1, pacing_ratio=4, pi=4, needed_daily=0, available_daily=0)
     for statement in ("campaign_pacing", "campaign_catch_up", "campaign_severity"):
         expected = by_key(on_forecast(statement), "campaign_id")
         assert report.keys() == expected.keys()
@@ -106,7 +116,7 @@ def test_allocation_uses_the_first_scores_and_the_stored_forecasts(workspace, on
     edges = by_key(on_forecast("allocation_edges"), "campaign_id", "zone_name")
     allocations = by_key(stored(workspace, "results/allocations"), "campaign_id", "zone_name")
     (quality,) = stored(workspace, "results/allocation_quality")
-    value = sum(edge["weight"] * allocations[key]["allocated_impressions"] for key, edge in edges.items())
+    value = sum(edges[key]["weight"] * allocations[key]["allocated_impressions"] for key in edges)
     assert quality["status"] == "solved"
     assert value == pytest.approx(quality["value"], rel=1e-3)
     assert quality["value"] >= 0.98 * best_value(list(edges.values()))
@@ -162,7 +172,8 @@ def test_without_training_data_campaigns_are_still_monitored(spark, tmp_path):
     tables = simple_catalog([campaign(1)], [(1, 20.0, None)])
     source = write_source(tmp_path, ad_events=[event()] * 4, **tables)
     (row,) = jobs.daily_plan(spark, source).collect()
-    assert row[3:] == (20.0, 4, 20.0, 0.4, "Under-Pacing", 2, 0, "At Risk", 10, 0.4, None, "CRITICAL")
+    assert row[3:12] == (20.0, 4, 20.0, 0.4, "Under-Pacing", 2, 0, "At Risk", 10)
+    assert (row.pi, row.predicted_final_delivery_pct, row.severity) == (0.4, None, "CRITICAL")
 
 
 def test_training_from_odd_tables_predicts_every_held_out_row(spark, odd_source):
@@ -182,7 +193,9 @@ def test_training_from_odd_tables_predicts_every_held_out_row(spark, odd_source)
     assert all(0 <= row.predicted_ratio <= 5 for row in predictions)
 
 
-def test_a_stopped_refresh_resumes_after_its_last_finished_job(spark, empty_source, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_after_its_last_finished_job(
+    spark, empty_source, tmp_path, monkeypatch
+):
     started, failures = [], Counter(train_completion=1)
 
     def watched(name: str):

@@ -60,7 +60,8 @@ def test_small_reach_is_exact(spark, odd_source, events):
     reach = by_key(traffic.approx_campaign_reach(spark, odd_source), "campaign_id")
     assert reach.keys() == shown.keys()
     for number, rows in shown.items():
-        flights = {(e["tail_number"], e["event_date"]) for e in rows if e["tail_number"] is not None}
+        aboard = [e for e in rows if e["tail_number"] is not None]
+        flights = {(e["tail_number"], e["event_date"]) for e in aboard}
         zones, tails = {e["zone_id"] for e in rows} - {None}, {tail for tail, _ in flights}
         assert reach[number][1:] == (len(rows), len(zones), len(tails), len(flights))
 
@@ -73,9 +74,8 @@ def test_large_reach_is_close_and_unmoved_by_repeats(large_fleet):
 
 
 def test_quantiles_have_the_right_rank(spark, odd_source, events):
-    per_flight = Counter(
-        (e["zone_name"], e["tail_number"], e["event_date"]) for e in events if e["event_type"] == "i"
-    )
+    shown = [e for e in events if e["event_type"] == "i"]
+    per_flight = Counter((e["zone_name"], e["tail_number"], e["event_date"]) for e in shown)
     counts = defaultdict(list)
     for key, count in per_flight.items():
         if None not in key:

@@ -13,7 +13,17 @@ from slotwise.queries.catalog import distinct_campaigns
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.streaming import ingest, rollups
 from slotwise.streaming.source import LogStream, replay
-from tests.building import CONFIG, TODAY, by_key, campaign, day, arrow_table, event, simple_catalog, write_source
+from tests.building import (
+    CONFIG,
+    TODAY,
+    arrow_table,
+    by_key,
+    campaign,
+    day,
+    event,
+    simple_catalog,
+    write_source,
+)
 from tests.stopping import STOPS, stopped
 
 
@@ -80,7 +90,8 @@ def test_a_late_aircraft_corrects_zones_that_it_never_showed(spark, tmp_path):
     job = Job(spark, tmp_path, rollups.start_zone_rates)
 
     def rates() -> dict:
-        return {zone: row.imp_per_flight for zone, row in job.table("zone_rates", "zone_id").items()}
+        zones = job.table("zone_rates", "zone_id")
+        return {zone: row.imp_per_flight for zone, row in zones.items()}
 
     job.receive([event(tail_number=None)] * 3)
     assert rates() == {}
