@@ -60,6 +60,11 @@ class TreeModel:
         return cls(tuple(features), GBTRegressionModel.load(join_path(folder, "trees")))
 
 
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a whole model."""
+    return read_note(spark, _feature_list(folder)) is not None
+
+
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector of ``features`` that MLlib reads."""
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)

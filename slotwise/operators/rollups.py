@@ -97,26 +97,23 @@ def observed_dates(rows: DataFrame) -> list[date]:
     return sorted(row.event_date for row in per_day(rows, [], F.count("*")).collect())
 
 
-def zone_daily(rows: DataFrame) -> DataFrame:
+def zone_daily(rows: DataFrame, grain: Grain | None = None) -> DataFrame:
     """Impressions and distinct campaigns per zone and day.
 
-    A rollup ``BY_PLACEMENT`` has each campaign only once per zone and day, which saves a shuffle.
+    Naming the ``grain`` of a rollup saves shuffles. One ``BY_PLACEMENT`` has each campaign only
+    once per zone and day. One ``BY_ZONE`` is already the answer, but its campaign counts are null.
     """
-    by_placement = set(rows.columns) <= {*BY_PLACEMENT, "event_date", *COUNTERS}
-    campaigns = F.count("campaign_id") if by_placement else F.count_distinct("campaign_id")
+    if grain == BY_ZONE:
+        return rows.selectExpr(
+            *BY_ZONE,
+            "event_date",
+            "bigint(NULL) AS active_campaigns_in_zone",
+            "served_impressions AS total_impression_cnt",
+        )
+    campaigns = F.count("campaign_id") if grain == BY_PLACEMENT else F.count_distinct("campaign_id")
     return per_day(rows, BY_ZONE, campaigns.alias("active_campaigns_in_zone"), _total_impressions())
 
 
-def zone_impressions(by_zone: DataFrame) -> DataFrame:
-    """A rollup ``BY_ZONE`` in the shape of :func:`zone_daily`; its campaign counts are unknown."""
-    return by_zone.selectExpr(
-        *BY_ZONE,
-        "event_date",
-        "bigint(NULL) AS active_campaigns_in_zone",
-        "served_impressions AS total_impression_cnt",
-    )
-
-
 def campaign_delivery(rows: DataFrame) -> DataFrame:
     """All counters per logged campaign, zone and day.
 
@@ -148,13 +145,13 @@ def fleet_daily(rows: DataFrame) -> DataFrame:
         F.sum("video_impressions").alias("video_impression_cnt"),
         F.sum("skip_cnt").alias("total_skip_cnt"),
         F.sum("complete_cnt").alias("total_complete_cnt"),
-        _active_tails(),
+        F.count_distinct("tail_number").alias("active_tails"),
     )
 
 
-def fleet_size(rows: DataFrame) -> DataFrame:
-    """The aircraft count of :func:`fleet_daily` alone, for rows that lack the other counters."""
-    return per_day(rows, ["icao_airline"], _active_tails())
+def fleet_size(flights: DataFrame) -> DataFrame:
+    """The aircraft count of :func:`fleet_daily` alone, from a rollup ``BY_FLIGHT``."""
+    return per_day(flights, ["icao_airline"], F.count("tail_number").alias("active_tails"))
 
 
 def campaign_totals(rows: DataFrame) -> DataFrame:
@@ -187,7 +184,3 @@ def _with_campaign(rows: DataFrame) -> DataFrame:
 
 def _total_impressions() -> Column:
     return F.sum("served_impressions").alias("total_impression_cnt")
-
-
-def _active_tails() -> Column:
-    return F.count_distinct("tail_number").alias("active_tails")

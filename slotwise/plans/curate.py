@@ -17,6 +17,7 @@ from slotwise.plans.reporting import publish_reports
 from slotwise.session import run_together
 from slotwise.sources.raw import read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
+from slotwise.sources.scratch import leaves_no_scratch
 from slotwise.sources.tables import TableFolder
 
 _IMPRESSION_COLUMNS = (
@@ -27,6 +28,7 @@ _IMPRESSION_COLUMNS = (
 )
 
 
+@leaves_no_scratch
 def curate(
     spark: SparkSession, source: str, curated: str, config: Config, table_format: str = "parquet"
 ) -> dict[str, DataFrame]:

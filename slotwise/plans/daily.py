@@ -21,10 +21,23 @@ from slotwise.plans.training import CAPACITY_MODEL, COMPLETION_MODEL
 from slotwise.session import run_together
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS
-from slotwise.sources.scratch import materialize
+from slotwise.sources.scratch import leaves_no_scratch, materialize
 from slotwise.sources.tables import TableFolder
 
 RUN_SUMMARY = "run_summary"
+RESULT_TABLES = (
+    "zone_forecasts",
+    "priorities",
+    "allocations",
+    "allocation_quality",
+    "feasibility",
+    "zone_utilization",
+    "pacing",
+    "alerts",
+    "fleet_alert",
+    "digest",
+    RUN_SUMMARY,
+)
 RUN_SUMMARY_SCHEMA = """
     zones_forecast bigint, total_capacity double, campaigns_scored bigint, allocations bigint,
     high_confidence bigint, medium_confidence bigint, low_confidence bigint, zone_conflicts bigint,
@@ -32,6 +45,7 @@ RUN_SUMMARY_SCHEMA = """
     alerts bigint"""
 
 
+@leaves_no_scratch
 def plan_day(
     spark: SparkSession,
     curated: str,

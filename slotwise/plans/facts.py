@@ -5,7 +5,7 @@ They come from a folder of curated tables, or straight from the raw tables with
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -40,7 +40,7 @@ class Traffic:
     """
 
     config: Config
-    sums: Sequence[DataFrame]
+    sums: Mapping[Grain, DataFrame]
     fleet_daily: DataFrame
 
     @classmethod
@@ -49,23 +49,23 @@ class Traffic:
         *sums, flights = rollups.roll_up_log(
             read_log(spark, source), config, [*grains, rollups.BY_FLIGHT], ["served_impressions"]
         )
-        return cls(config, sums, rollups.fleet_size(rollups.dated(flights)))
+        fleet_daily = rollups.fleet_size(rollups.dated(flights))
+        return cls(config, dict(zip(grains, sums, strict=True)), fleet_daily)
 
     def delivery(self, grain: Grain) -> DataFrame:
         """Impressions on believable dates, at the given grain or a finer one."""
-        return rollups.dated(self._sums_at(grain))
+        return rollups.dated(self.sums[self._coarsest_with(grain)])
 
     @cached_property
     def zone_daily(self) -> DataFrame:
         """Impressions for each zone and day, with its campaigns where the grain shows them."""
-        rows = self.delivery(BY_ZONE)
-        has_campaigns = "campaign_id" in rows.columns
-        return rollups.zone_daily(rows) if has_campaigns else rollups.zone_impressions(rows)
+        return rollups.zone_daily(self.delivery(BY_ZONE), self._coarsest_with(BY_ZONE))
 
     @cached_property
     def lifetime(self) -> DataFrame:
         """The impressions of at least every finished campaign, dated believably or not."""
-        return rollups.served_per_campaign(self._sums_at(BY_CAMPAIGN), "total_served_impressions")
+        rows = self.sums[self._coarsest_with(BY_CAMPAIGN)]
+        return rollups.served_per_campaign(rows, "total_served_impressions")
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -97,11 +97,11 @@ class Traffic:
         """The moving average's capacity table for tomorrow."""
         return supply.baseline_capacity(self.rates, self.fleet_daily, self.config.tomorrow)
 
-    def _sums_at(self, grain: Grain) -> DataFrame:
-        for rows in self.sums:
-            if set(grain) <= set(rows.columns):
-                return rows
-        raise ValueError(f"the log was not summed by {', '.join(grain)}")
+    def _coarsest_with(self, keys: Grain) -> Grain:
+        for grain in self.sums:
+            if set(keys) <= set(grain):
+                return grain
+        raise ValueError(f"the log was not summed by {', '.join(keys)}")
 
 
 @dataclass(frozen=True)
@@ -153,7 +153,7 @@ class Facts:
             partial(materialize, catalog.distinct_campaigns(cleaned, config.today), "campaigns"),
             partial(materialize, names, "placements"),
         )
-        sums = [tables["campaign_delivery"]]
+        sums = {rollups.BY_DELIVERY: tables["campaign_delivery"]}
         traffic = CuratedTraffic(config, sums, tables["fleet_daily"], tables)
         return cls(traffic, campaigns, placements)
 

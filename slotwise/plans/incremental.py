@@ -22,7 +22,7 @@ from slotwise.operators.events import COUNTERS, dated_events
 from slotwise.sources.dated import RunningTable, read_dates, replace_dates
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS
-from slotwise.sources.scratch import materialize
+from slotwise.sources.scratch import materialize, scratch_scope
 
 _ZONE_DAY = ("zone_id", "zone_name", "event_date")
 
@@ -52,11 +52,12 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
     # Spark sorts its input to take the maximum of a text, so the events are first summed by upload.
     uploads = rollups.per_day(events, [*rollups.BY_DELIVERY, "dt"], *rollups.sums(COUNTERS))
     rows = rollups.keyed_delivery(uploads.withColumnRenamed("dt", "last_dt"), last_dt)
-    if merged:
-        new = materialize(rows, "upload")
-        stored = table.read(rollups.observed_dates(new))
-        rows = rollups.keyed_delivery(stored.unionByName(new), last_dt)
-    table.commit(rows, progress=sorted(day.isoformat() for day in merged | offered))
+    with scratch_scope(log.sparkSession, "merge"):
+        if merged:
+            new = materialize(rows, "upload")
+            stored = table.read(rollups.observed_dates(new))
+            rows = rollups.keyed_delivery(stored.unionByName(new), last_dt)
+        table.commit(rows, progress=sorted(day.isoformat() for day in merged | offered))
 
 
 def store_zone_daily(log: DataFrame, folder: str, config: Config) -> None:

@@ -2,24 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import Config, date_range
+from slotwise.models.trees import is_saved
 from slotwise.operators.joins import union_all
 from slotwise.plans.curate import curate
-from slotwise.plans.daily import RUN_SUMMARY, RUN_SUMMARY_SCHEMA, plan_day
+from slotwise.plans.daily import RESULT_TABLES, RUN_SUMMARY, RUN_SUMMARY_SCHEMA, plan_day
 from slotwise.plans.reporting import logger
-from slotwise.plans.training import train_capacity, train_completion
+from slotwise.plans.training import (
+    CAPACITY_HOLDOUT,
+    CAPACITY_MODEL,
+    COMPLETION_MODEL,
+    COMPLETION_PREDICTIONS,
+    train_capacity,
+    train_completion,
+)
 from slotwise.session import run_together
 from slotwise.sources.files import join_path, read_note, write_note
+from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.tables import TableFolder
 
 
+@dataclass(frozen=True)
+class _Job:
+    """A job, the paths it reads, and the tables and model that it leaves in its output folder."""
+
+    run: Callable[..., object]
+    inputs: Sequence[str]
+    output: TableFolder
+    tables: Iterable[str]
+    model: str | None = None
+
+    def is_whole(self) -> bool:
+        folder = self.output
+        has_model = not self.model or is_saved(folder.spark, join_path(folder.path, self.model))
+        return has_model and all(map(folder.has, self.tables))
+
+
 def refresh(
     spark: SparkSession,
     source: str,
@@ -32,33 +59,30 @@ def refresh(
 
     The jobs hand over through ``curated``, ``models`` and ``results`` in ``workspace``. A job is
     noted as finished only after its last write. A later call with the same source and settings
-    skips the finished jobs; any other call, or ``resume=False``, starts over.
+    skips the finished jobs whose output is still whole. Any other call starts over, as does
+    ``resume=False``.
     """
-    curated, models, results = (
-        join_path(workspace, name) for name in ("curated", "models", "results")
-    )
-    jobs = {
-        "curate": partial(curate, spark, source, curated),
-        "train_capacity": partial(train_capacity, spark, curated, models),
-        "train_completion": partial(train_completion, spark, curated, models),
-        "plan_day": partial(plan_day, spark, curated, models, results),
-    }
+    curated = TableFolder(spark, join_path(workspace, "curated"), table_format)
+    models = TableFolder(spark, join_path(workspace, "models"))
+    results = TableFolder(spark, join_path(workspace, "results"), table_format)
+    jobs = _jobs(source, curated, models, results)
+
     note = join_path(workspace, "progress.json")
     run = {"source": source, "format": table_format, "config": repr(config)}
     progress = read_note(spark, note)
-    if not (resume and progress and progress["run"] == run):
-        progress = {"run": run, "finished": []}
-        write_note(spark, note, progress)
+    noted = progress["finished"] if resume and progress and progress["run"] == run else []
+    finished = list(takewhile(lambda name: name in noted and jobs[name].is_whole(), jobs))
+    write_note(spark, note, {"run": run, "finished": finished})
 
     for name, job in jobs.items():
-        if name in progress["finished"]:
+        if name in finished:
             logger.info("%s is already finished for %s", name, config.today)
             continue
         logger.info("running %s for %s", name, config.today)
-        job(config, table_format)
-        progress["finished"].append(name)
-        write_note(spark, note, progress)
-    return TableFolder(spark, results, table_format).read(RUN_SUMMARY, RUN_SUMMARY_SCHEMA)
+        job.run(spark, *job.inputs, job.output.path, config, table_format)
+        finished.append(name)
+        write_note(spark, note, {"run": run, "finished": finished})
+    return results.read(RUN_SUMMARY, RUN_SUMMARY_SCHEMA)
 
 
 def backfill(
@@ -88,3 +112,18 @@ def backfill(
 
     replays = [partial(replay, day) for day in days]
     return union_all(run_together(spark, *replays, at_once=days_at_once))
+
+
+def _jobs(
+    source: str, curated: TableFolder, models: TableFolder, results: TableFolder
+) -> dict[str, _Job]:
+    return {
+        "curate": _Job(curate, [source], curated, CURATED_SCHEMAS),
+        "train_capacity": _Job(
+            train_capacity, [curated.path], models, [CAPACITY_HOLDOUT], CAPACITY_MODEL
+        ),
+        "train_completion": _Job(
+            train_completion, [curated.path], models, [COMPLETION_PREDICTIONS], COMPLETION_MODEL
+        ),
+        "plan_day": _Job(plan_day, [curated.path, models.path], results, RESULT_TABLES),
+    }

@@ -16,6 +16,7 @@ from slotwise.plans.reporting import logger, publish_reports
 from slotwise.session import run_together
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import HOLDOUT_SCHEMA
+from slotwise.sources.scratch import leaves_no_scratch
 from slotwise.sources.tables import TableFolder
 
 CAPACITY_MODEL = "capacity_model"
@@ -24,6 +25,7 @@ CAPACITY_HOLDOUT = "capacity_holdout"
 COMPLETION_PREDICTIONS = "completion_predictions"
 
 
+@leaves_no_scratch
 def train_capacity(
     spark: SparkSession, curated: str, models: str, config: Config, table_format: str = "parquet"
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def train_capacity(
     return holdout
 
 
+@leaves_no_scratch
 def train_completion(
     spark: SparkSession, curated: str, models: str, config: Config, table_format: str = "parquet"
 ) -> DataFrame:

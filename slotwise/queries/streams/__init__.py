@@ -12,7 +12,7 @@ from slotwise.config import Config
 from slotwise.operators.audits import event_counts
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.queries.catalog import distinct_campaigns
-from slotwise.sources.scratch import materialize, scratch_folder
+from slotwise.sources.scratch import materialize, scratch_folder, scratch_scope
 from slotwise.streaming import ingest, rollups
 from slotwise.streaming.source import replay
 
@@ -65,5 +65,6 @@ def _replayed(
 ) -> str:
     """Run a job over the whole log, and return the folder of its tables."""
     folder = scratch_folder(spark, "live")
-    start(replay(spark, source), folder, config).awaitTermination()
+    with scratch_scope(spark, "replay"):
+        start(replay(spark, source), folder, config).awaitTermination()
     return folder

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,9 +50,10 @@ def build_session(
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    Each action inherits the caller's job group and scheduler pool, so cancelling the caller's jobs
-    cancels these too.
+    Each action inherits the caller's context variables, job group and scheduler pool, so cancelling
+    the caller's jobs cancels these too.
     """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]

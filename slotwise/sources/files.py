@@ -19,13 +19,13 @@ def join_path(folder: str, *parts: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file, replacing its earlier content."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(content, indent=2).encode())
@@ -35,7 +35,7 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any | None:
     """The object or list in a small JSON file; None if it is absent or only partly written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     try:
@@ -52,6 +52,7 @@ def read_note(spark: SparkSession, path: str) -> Any | None:
         raise
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

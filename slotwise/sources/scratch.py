@@ -5,15 +5,23 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.files import join_path
+from slotwise.sources.files import join_path, locate
 from slotwise.sources.tables import TableFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 _choosing_folder = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +41,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses, grouped by Spark application."""
+    """A new path in the current :func:`scratch_scope`, or else in this application's folder."""
     application = f"slotwise-{spark.sparkContext.applicationId}"
-    return join_path(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    parent = _scope.get() or join_path(shared_folder(spark), application)
+    return join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Gather the scratch tables of a block in a newly made folder, and remove it afterwards."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system.delete(location, True)
+
+
+def leaves_no_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job, which takes the session first and returns only stored tables, in its own scope."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: object, **options: object) -> Result:
+        with scratch_scope(spark, job.__name__):
+            return job(spark, *arguments, **options)
+
+    return scoped
 
 
 def scratch_tables(spark: SparkSession, purpose: str) -> TableFolder:

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StructType
 
 from slotwise.session import run_together
 from slotwise.sources.files import exists, join_path
@@ -25,9 +25,15 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+    "parquet": _MARK_SUCCESS,
+    "csv": {
+        **_MARK_SUCCESS,
+        **_CSV_DIALECT,
+        "emptyValue": "",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    },
 }
 _READ_OPTIONS = {
     "parquet": {},
@@ -52,12 +58,17 @@ class TableFolder:
         return exists(self.spark, join_path(self.path, name, "_SUCCESS"))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. CSV needs its ``schema``, or every column is read as text."""
-        if not self.has(name):
-            raise FileNotFoundError(f"table {name} in {self.path} is missing or half-written")
-        return self.spark.read.load(
-            join_path(self.path, name), self.format, schema, **_READ_OPTIONS[self.format]
-        )
+        """A stored table. CSV needs its ``schema``, or every column is read as text.
+
+        In place of a CSV table's subfolder there may be one ``NAME.csv`` from another tool.
+        """
+        path = join_path(self.path, name)
+        if self.has(name):
+            return self.spark.read.load(path, self.format, schema, **_READ_OPTIONS[self.format])
+        may_be_file = self.format == "csv" and schema and not exists(self.spark, path)
+        if may_be_file and exists(self.spark, f"{path}.csv"):
+            return _read_csv_file(self.spark, f"{path}.csv", _as_struct(schema))
+        raise FileNotFoundError(f"table {name} in {self.path} is missing or half-written")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, also with no rows at all, and return it as it is now stored."""
@@ -76,7 +87,21 @@ def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
     """A table of a few figures, or an empty one, that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = _as_struct(schema)
     records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
     parsed = F.from_json(F.lit(records), ArrayType(struct))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def _read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Allows any line ending, and ``12.0``, which is how pandas writes integers next to nulls."""
+    lenient = StructType()
+    for field in schema:
+        is_integer = isinstance(field.dataType, IntegralType)
+        lenient.add(field.name, DecimalType(19) if is_integer else field.dataType)
+    options = {name: value for name, value in _READ_OPTIONS["csv"].items() if name != "lineSep"}
+    return spark.read.load(path, "csv", lenient, **options).to(schema)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

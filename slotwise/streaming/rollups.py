@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.config import Config
 from slotwise.operators import pacing, rollups, zone_history
 from slotwise.operators.events import COUNTERS, dated_events
-from slotwise.sources.dated import RunningTable, read_dates
+from slotwise.sources.dated import RunningTable, read_dates, replace_dates
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
 from slotwise.streaming.source import LogStream
@@ -39,7 +39,6 @@ _ZONE_AND_FLIGHT_SUMS = """
     campaign_id bigint, zone_id bigint, zone_name string, icao_airline string, tail_number string,
     grain int, event_date date, served_impressions bigint"""
 _CAMPAIGN_SUMS = "campaign_id bigint, served_impressions bigint"
-_BEFORE_FIRST_BATCH = -1
 
 
 def read_live_table(spark: SparkSession, destination: str, name: str) -> DataFrame:
@@ -74,7 +73,8 @@ def start_zone_rates(stream: LogStream, destination: str, config: Config) -> Str
 
     def rates(sums: DataFrame) -> DataFrame:
         placements, flights = rollups.split_grains(sums, grains, _IMPRESSIONS)
-        return zone_history.zone_rates(rollups.zone_daily(placements), rollups.fleet_size(flights))
+        zones = rollups.zone_daily(placements, rollups.BY_PLACEMENT)
+        return zone_history.zone_rates(zones, rollups.fleet_size(flights))
 
     views = {"zone_rates": rates}
     table = RunningTable(stream.spark, destination, "zone_sums", _ZONE_AND_FLIGHT_SUMS, views)
@@ -86,7 +86,8 @@ def start_campaign_pacing(
 ) -> StreamingQuery:
     """Keep ``campaign_pacing`` current for the monitored ``campaigns``, delivering or not.
 
-    Totals are kept for every campaign in the log, so the job can be restarted with a newer catalog.
+    Totals are kept for every campaign in the log, so the job can be restarted on a later day or
+    with a newer catalog. The table follows at once, without waiting for a batch.
     """
 
     def paced(served: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ def start_campaign_pacing(
 
     views = {"campaign_pacing": paced}
     table = RunningTable(stream.spark, destination, "campaign_sums", _CAMPAIGN_SUMS, views)
-    if table.recover() is None:
-        table.commit(table.read(), progress=_BEFORE_FIRST_BATCH)
+    table.recover()
+    replace_dates(paced(table.read()), join_path(destination, "campaign_pacing"))
     return _keep_summed(stream, table, rollups.served_per_campaign, _IMPRESSIONS, config)
 
 

@@ -18,10 +18,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        # The tables are tiny, so optimising the generated code would cost more than it saves.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

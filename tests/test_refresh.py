@@ -14,7 +14,7 @@ from slotwise.models.capacity import holdout_forecasts
 from slotwise.models.trees import TreeModel
 from slotwise.plans import refresh as refresh_module
 from slotwise.plans.curate import curate
-from slotwise.plans.daily import plan_day
+from slotwise.plans.daily import RESULT_TABLES, plan_day
 from slotwise.plans.facts import Facts
 from slotwise.plans.refresh import backfill, refresh
 from slotwise.queries import jobs
@@ -164,6 +164,7 @@ def test_a_day_without_active_campaigns_empties_the_earlier_results(
     curate(spark, odd_source, folders[0], CONFIG, "csv")
     assert plan_day(spark, *folders, CONFIG, "csv")["alerts"].count() > 0
     tables = plan_day(spark, *folders, replace(CONFIG, today=day(1000)), "csv")
+    assert set(tables) == set(RESULT_TABLES)
     filled = {name for name, table in tables.items() if not table.isEmpty()}
     assert filled == {"zone_forecasts", "allocation_quality", "fleet_alert", "run_summary"}
 
@@ -219,6 +220,11 @@ def test_a_stopped_refresh_resumes_after_its_last_finished_job(
     refresh(spark, empty_source, str(tmp_path), CONFIG)
     assert started == JOBS[:3] + JOBS[2:]
 
+    started.clear()
+    (tmp_path / "results/alerts/_SUCCESS").unlink()
+    refresh(spark, empty_source, str(tmp_path), CONFIG)
+    assert started == ["plan_day"]
+
     # Once another day has begun to overwrite the workspace, the finished day must start over too.
     failures["curate"] = 2
     for config in (replace(CONFIG, today=day(1)), CONFIG):

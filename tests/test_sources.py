@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.queries import catalog, monitoring, streams, traffic
+from slotwise.session import run_together
+from slotwise.sources.files import exists
 from slotwise.sources.raw import read_log, read_sources
 from slotwise.sources.schemas import RAW_SCHEMAS
-from slotwise.sources.scratch import materialize, shared_folder
+from slotwise.sources.scratch import materialize, scratch_scope, shared_folder
 from slotwise.sources.tables import TableFolder
 from tests.building import campaign, day, event, simple_catalog, write_source
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -51,11 +53,27 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
         folder.read("numbers")
 
 
+def test_a_single_csv_file_from_another_tool_is_read_with_its_types(spark, tmp_path):
+    lines = ["id,name,day", '12.0,"Comma, ""quote""",2025-05-01', "9223372036854775807,,", ""]
+    Path(tmp_path, "rows.csv").write_bytes("\r\n".join(lines).encode())
+    rows = TableFolder(spark, str(tmp_path), "csv").read("rows", "id bigint, name string, day date")
+    assert_same_rows(rows.collect(), [(12, 'Comma, "quote"', day(0)), (2**63 - 1, None, None)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with pytest.raises(InterruptedError), scratch_scope(spark, "block"):
+        (inner,) = run_together(spark, lambda: materialize(spark.range(3), "inner"))
+        raise InterruptedError
+    assert not any(exists(spark, path) for path in inner.inputFiles())
+    assert earlier.count() == materialize(earlier, "later").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
