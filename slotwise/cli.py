@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from slotwise.config import Config, date_range, with_setting
 from slotwise.plans import incremental
-from slotwise.plans.curate import curate, export_csv
+from slotwise.plans.curate import curate, describe_tables, export_csv
 from slotwise.plans.daily import plan_day
 from slotwise.plans.refresh import backfill, refresh
-from slotwise.plans.reporting import logger
+from slotwise.plans.reporting import log_report, logger
 from slotwise.plans.training import train_capacity, train_completion
 from slotwise.queries.catalog import distinct_campaigns
 from slotwise.queries.index import all_queries
@@ -61,7 +62,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    options.run(build_session(options.master), options, config)
+    if config.today > config.last_event_date:
+        logger.warning("events after last_event_date, %s, are dropped", config.last_event_date)
+    try:
+        options.run(build_session(options.master), options, config)
+    except (FileNotFoundError, FileExistsError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,11 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("export-csv", _export_csv, "curated", "destination", formats=False)
     command("merge-uploads", _merge_uploads, "source", "destination", formats=False)
-    command("restate-zones", _restate_zones, "source", "destination", formats=False).add_argument(
-        "--known-until",
-        type=date.fromisoformat,
-        help="the last upload day already stored; without it, all history is written",
-    )
+    command("restate-zones", _restate_zones, "source", "destination", formats=False)
     stream = command("stream", _stream, "landing", "destination", formats=False)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--catalog", help="where the pacing stream finds the raw catalog tables")
@@ -119,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _curate(spark: SparkSession, options: Options, config: Config) -> None:
     """Build the six curated tables from the raw log and catalog."""
-    curate(spark, options.source, options.curated, config, options.format)
+    tables = curate(spark, options.source, options.curated, config, options.format)
+    log_report("curated tables", describe_tables(tables))
 
 
 def _train_capacity(spark: SparkSession, options: Options, config: Config) -> None:
@@ -162,10 +165,7 @@ def _merge_uploads(spark: SparkSession, options: Options, config: Config) -> Non
 def _restate_zones(spark: SparkSession, options: Options, config: Config) -> None:
     """Rewrite the dates of the stored zone history that late events have changed."""
     log = read_log(spark, options.source)
-    if options.known_until is None:
-        incremental.store_zone_daily(log, options.destination, config)
-        return
-    rows = incremental.restate_zone_daily(log, options.destination, options.known_until, config)
+    rows = incremental.restate_zone_daily(log, options.destination, config)
     changes = rows.where("change != 'unchanged'")
     TableFolder(spark, options.destination).write("zone_daily_changes", changes)
 

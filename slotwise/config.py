@@ -53,6 +53,10 @@ class Pricing:
     target_gap: float = 0.02
     max_sweeps: int = 2000
 
+    def __post_init__(self) -> None:
+        if self.target_gap <= 0 or self.max_sweeps < 1:
+            raise ValueError("target_gap and max_sweeps must be positive")
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -74,6 +78,10 @@ class Boosting:
     bins: int = 256
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.max_trees < 1 or self.patience < 1:
+            raise ValueError("max_trees and patience must be positive")
+
 
 @dataclass(frozen=True)
 class Config:

@@ -42,11 +42,16 @@ class TreeModel:
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. The feature list is valid only once all is written."""
+    def save(self, spark: SparkSession, folder: str, check_on: DataFrame | None = None) -> None:
+        """Replace the model in ``folder``. The feature list is valid only once all is written.
+
+        With ``check_on``, the stored trees must first prove to predict those rows as these do.
+        """
         write_note(spark, _feature_list(folder), None)
         if self.ensemble is not None:
-            self.ensemble.write().overwrite().save(join_path(folder, "trees"))
+            self.ensemble.write().overwrite().save(_trees(folder))
+            if check_on is not None:
+                self._check_stored(folder, check_on)
         write_note(spark, _feature_list(folder), self.features)
 
     @classmethod
@@ -57,7 +62,13 @@ class TreeModel:
             raise FileNotFoundError(f"the model in {folder} is missing or half-written")
         if not features:
             return cls()
-        return cls(tuple(features), GBTRegressionModel.load(join_path(folder, "trees")))
+        return cls(tuple(features), GBTRegressionModel.load(_trees(folder)))
+
+    def _check_stored(self, folder: str, rows: DataFrame) -> None:
+        stored = TreeModel(self.features, GBTRegressionModel.load(_trees(folder)))
+        both = stored.predict(self.predict(rows).withColumnRenamed("prediction", "expected"))
+        if both.where("prediction != expected").count():
+            raise RuntimeError(f"the model in {folder} does not repeat its own predictions")
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -70,5 +81,9 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
 
 
+def _trees(folder: str) -> str:
+    return join_path(folder, "trees")
+
+
 def _feature_list(folder: str) -> str:
     return join_path(folder, "features.json")

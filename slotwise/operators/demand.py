@@ -11,7 +11,7 @@ from slotwise.config import Config
 from slotwise.functions.dates import days_between
 from slotwise.functions.numeric import clip, ratio
 from slotwise.operators.catalog import runs_on
-from slotwise.operators.joins import splittable_join, totals_as_of
+from slotwise.operators.joins import salted_join, totals_as_of
 from slotwise.operators.rollups import served_per_campaign
 
 
@@ -53,7 +53,7 @@ def zone_demand(demand: DataFrame, placements: DataFrame) -> DataFrame:
     """Demand per zone name and day. A campaign's demand weighs in full on each zone it books."""
     paid = F.count_if(F.col("revenue_type") == "paid")
     return (
-        splittable_join(placements.select("campaign_id", "zone_name"), demand, "campaign_id")
+        salted_join(placements.select("campaign_id", "zone_name"), demand, "campaign_id")
         .groupBy("zone_name", "event_date")
         .agg(
             F.sum("daily_demand").alias("total_planned_daily_demand"),

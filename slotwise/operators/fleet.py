@@ -79,7 +79,10 @@ def recent_flights(fleet_daily: DataFrame, target_date: date) -> Column:
 
 
 def with_active_tails(rows: DataFrame, fleet_daily: DataFrame) -> DataFrame:
-    """Add the carrier's number of aircraft on each row's ``event_date``."""
+    """Add the carrier's number of aircraft on each row's ``event_date``.
+
+    The broadcast side has at most one row per date of the configured event span.
+    """
     return rows.join(F.broadcast(fleet_daily.select("event_date", "active_tails")), "event_date")
 
 

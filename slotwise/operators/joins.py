@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import or_default
 
+ROWS_PER_SLICE = 1000
+
 
 def splittable_join(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over several tasks.
@@ -23,6 +25,29 @@ def splittable_join(many: DataFrame, few: DataFrame, key: str, how: str = "inner
     return left.join(right, [key, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(
+    wide: DataFrame, series: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """An inner equi-join that multiplies rows: ``series`` has many per key, ``wide`` any number.
+
+    Adaptive execution judges skew by a join's input, so it misses a key that is hot only in the
+    output. Here the distinct rows of such a key in ``wide`` are hashed into slices, and its series
+    is copied to each. Other keys have one slice, and nothing of theirs is copied.
+    """
+    counted = wide.groupBy(key).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+    hot = counted.where("_slices > 1")
+    slices = or_default("_slices", 1)
+
+    def sliced(rows: DataFrame, slice_number: Column) -> DataFrame:
+        with_slices = splittable_join(rows, hot, key, "left")
+        return with_slices.withColumn("_slice", slice_number).drop("_slices")
+
+    left = sliced(wide, F.pmod(F.xxhash64(*wide.columns), slices))
+    # The copies are shuffled explicitly, so that they spread even if ``wide`` is broadcast.
+    right = sliced(series, F.explode(F.sequence(F.lit(0), slices - 1))).repartition(key, "_slice")
+    return left.join(right, [key, "_slice"]).drop("_slice")
+
+
 def totals_as_of(
     probes: DataFrame, facts: DataFrame, key: str, time: str, totals: Mapping[str, str]
 ) -> DataFrame:

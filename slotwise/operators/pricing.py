@@ -4,11 +4,11 @@ The problem is a transportation problem: maximise the sum of ``weight * amount``
 campaign in a zone, within every campaign's daily plan and every zone's capacity.
 
 Each zone has a *price* and each campaign a *margin*. An edge takes an amount that grows
-exponentially with ``weight - price - margin``. A sweep moves every margin until its campaign's
-amounts fit the plan, then every price until its zone's amounts fit the capacity. This is Sinkhorn
-scaling (Cuturi 2013) with over-relaxation (Thibault et al. 2021) and a falling temperature
-(Chizat 2024). The temperature is relative to each edge's weight, so weights may span many orders
-of magnitude.
+exponentially with ``weight - price - margin``. A sweep moves every margin towards the level at
+which its campaign's amounts fit the plan, then does the same for every price and its zone's
+capacity. This is Sinkhorn scaling (Cuturi 2013) with over-relaxation (Thibault et al. 2021) and a
+falling temperature (Chizat 2024). The temperature is relative to each edge's weight, so weights may
+span many orders of magnitude.
 
 Any prices give an upper bound on the optimum by duality. The iteration stops when a feasible
 allocation comes close enough to that bound, so the quality of the answer is proven on every run.
@@ -17,6 +17,7 @@ A half sweep is one shuffle of the edges, and no table of prices is ever held in
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -32,6 +33,8 @@ EDGE_KEY = ["campaign_id", "zone_name"]
 # A campaign or zone with more edges than this is never handled by a single task.
 MAX_WINDOW_EDGES = 200_000
 
+# Sweep n runs at the first temperature over n to the power of the cooling. These values decide only
+# how soon the proof succeeds.
 _FIRST_TEMPERATURE = 0.15
 _COOLING = 0.7
 _OVER_RELAXATION = 1.7
@@ -42,6 +45,8 @@ _LEAST_EXPONENT = -500.0
 _SWEEPS_PER_SAVE = 3
 _SWEEPS_BEFORE_PROOF = 15
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -124,7 +129,10 @@ def solve(edges: DataFrame, pricing: Pricing, max_window_edges: int = MAX_WINDOW
         state = materialize(state, "prices")
         if sweeps >= min(next_proof, pricing.max_sweeps):
             solution = _settle(state, campaigns, zones, sweeps)
-            if solution.gap <= pricing.target_gap or sweeps >= pricing.max_sweeps:
+            if solution.gap <= pricing.target_gap:
+                return solution
+            if sweeps >= pricing.max_sweeps:
+                _logger.warning("the gap is still %.3f after %d sweeps", solution.gap, sweeps)
                 return solution
             next_proof = sweeps * 4 // 3
 

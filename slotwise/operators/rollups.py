@@ -51,6 +51,7 @@ def roll_up_log(
 def sum_by_grains(events: DataFrame, grains: Sequence[Grain], counters: Sequence[str]) -> DataFrame:
     """Daily sums at several grains in one pass; ``grain`` is each row's index in ``grains``."""
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    # A grouping id has one bit per key, set where the grain leaves that key out.
     ids = [int("".join("0" if key in grain else "1" for key in keys), 2) for grain in grains]
     index = F.array_position(F.lit(ids), F.grouping_id()) - 1
     return (

@@ -13,7 +13,7 @@ from slotwise.functions.numeric import or_default
 from slotwise.operators import audits, catalog, fleet, labels, rollups
 from slotwise.operators.joins import union_all
 from slotwise.operators.rollups import BY_DELIVERY, BY_FLIGHT
-from slotwise.plans.reporting import publish_reports
+from slotwise.plans.reporting import logger, publish_reports
 from slotwise.session import run_together
 from slotwise.sources.raw import read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
@@ -60,7 +60,10 @@ def curate(
         "fleet_metrics": fleet.fleet_metrics(fleet_daily, config.thresholds),
         "completed_labeled": labels.label_completed(served, campaigns, config.today),
     }
-    return {"campaigns_cleaned": cleaned, **folder.write_all(tables)}
+    stored = {"campaigns_cleaned": cleaned, **folder.write_all(tables)}
+    if stored["fleet_daily"].isEmpty():
+        logger.warning("carrier %r has no events within the configured dates", config.carrier)
+    return stored
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -97,6 +97,11 @@ class Traffic:
         """The moving average's capacity table for tomorrow."""
         return supply.baseline_capacity(self.rates, self.fleet_daily, self.config.tomorrow)
 
+    def require_campaign_counts(self) -> None:
+        """Refuse to go on if :attr:`zone_daily` does not know its zones' campaigns."""
+        if self._coarsest_with(BY_ZONE) == BY_ZONE:
+            raise ValueError("the log was summed by zone, which hides each zone's campaigns")
+
     def _coarsest_with(self, keys: Grain) -> Grain:
         for grain in self.sums:
             if set(keys) <= set(grain):
@@ -175,6 +180,7 @@ class Facts:
 
     def capacity_features(self) -> DataFrame:
         """The capacity model's training table."""
+        self.traffic.require_campaign_counts()
         return capacity_features.training_features(self.traffic.history, self.zone_demand())
 
     def split_capacity_features(self) -> DataFrame:
@@ -184,6 +190,7 @@ class Facts:
 
     def serving_features(self) -> DataFrame:
         """The capacity model's inputs for tomorrow."""
+        self.traffic.require_campaign_counts()
         tomorrow = self.config.tomorrow
         outstanding = demand.demand_on(self.campaigns, self.traffic.delivery(BY_CAMPAIGN), tomorrow)
         return capacity_features.serving_features(

@@ -20,9 +20,10 @@ from slotwise.functions.dates import day_text
 from slotwise.operators import rollups
 from slotwise.operators.events import COUNTERS, dated_events
 from slotwise.sources.dated import RunningTable, read_dates, replace_dates
-from slotwise.sources.files import join_path
+from slotwise.sources.files import join_path, read_note, write_note
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.scratch import materialize, scratch_scope
+from slotwise.sources.tables import literal_table
 
 _ZONE_DAY = ("zone_id", "zone_name", "event_date")
 
@@ -43,7 +44,8 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
     if any(not config.first_upload <= day <= config.today for day in offered):
         raise ValueError(f"uploads must be from {config.first_upload} to {config.today}")
     table = delivery_table(log.sparkSession, folder)
-    merged = {date.fromisoformat(day) for day in table.recover() or []}
+    progress = _for_same_carrier(table.recover(), config)
+    merged = set(map(date.fromisoformat, progress["days"])) if progress else set()
     if offered <= merged:
         return
 
@@ -57,30 +59,41 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
             new = materialize(rows, "upload")
             stored = table.read(rollups.observed_dates(new))
             rows = rollups.keyed_delivery(stored.unionByName(new), last_dt)
-        table.commit(rows, progress=sorted(day.isoformat() for day in merged | offered))
+        days = sorted(day.isoformat() for day in merged | offered)
+        table.commit(rows, progress={"carrier": config.carrier, "days": days})
 
 
-def store_zone_daily(log: DataFrame, folder: str, config: Config) -> None:
-    """Write the whole zone history as of today, for :func:`restate_zone_daily` to keep up."""
-    history = rollups.zone_daily(dated_events(log, config))
-    replace_dates(history, join_path(folder, "zone_daily"), whole_table=True)
+def restate_zone_daily(log: DataFrame, folder: str, config: Config) -> DataFrame:
+    """Bring the stored zone history up to today, and return it with how each row changed.
 
-
-def restate_zone_daily(log: DataFrame, folder: str, known_until: date, config: Config) -> DataFrame:
-    """Bring zone history stored on ``known_until`` up to today, and say how each row changed.
-
-    Distinct campaigns cannot be added up, so each touched date is counted again from the log. That
-    makes the job safe to repeat, also after a stop.
+    The first run writes all history. Later ones rewrite the dates that newer uploads touch.
+    Distinct campaigns cannot be added up, so those dates are counted again from the log, which
+    also makes the job safe to repeat after a stop.
     """
-    spark, path = log.sparkSession, join_path(folder, "zone_daily")
-    schema = CURATED_SCHEMAS["zone_daily"]
-    late = dated_events(log.where(F.col("dt") > day_text(known_until)), config)
-    touched = rollups.observed_dates(late)
-
-    before = materialize(read_dates(spark, path, schema, touched), "zone-daily-before")
-    replace_dates(rollups.zone_daily(dated_events(log, config, touched)), path)
-    after = read_dates(spark, path, schema)
-    return _compare(before.unionByName(after.where(~F.col("event_date").isin(touched))), after)
+    spark, schema = log.sparkSession, CURATED_SCHEMAS["zone_daily"]
+    path, note = join_path(folder, "zone_daily"), join_path(folder, "_journal", "zone_daily.json")
+    progress = _for_same_carrier(read_note(spark, note), config)
+    if progress is None:
+        before = literal_table(spark, [], schema)
+        replace_dates(rollups.zone_daily(dated_events(log, config)), path, whole_table=True)
+        after = read_dates(spark, path, schema)
+    elif progress["last_dt"] > day_text(config.today):
+        raise ValueError(f"the stored history already has the uploads to {progress['last_dt']}")
+    else:
+        newer = log.where(F.col("dt") > progress["last_dt"])
+        touched = rollups.observed_dates(dated_events(newer, config))
+        replaced = materialize(read_dates(spark, path, schema, touched), "zone-daily-before")
+        replace_dates(rollups.zone_daily(dated_events(log, config, touched)), path)
+        after = read_dates(spark, path, schema)
+        before = replaced.unionByName(after.where(~F.col("event_date").isin(touched)))
+    write_note(spark, note, {"carrier": config.carrier, "last_dt": day_text(config.today)})
+    return _compare(before, after)
+
+
+def _for_same_carrier(progress: dict | None, config: Config) -> dict | None:
+    if progress and progress["carrier"] != config.carrier:
+        raise ValueError(f"the stored table is of {progress['carrier']}, not {config.carrier}")
+    return progress
 
 
 def _uploaded_on(days: Sequence[date]) -> Column:

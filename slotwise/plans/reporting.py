@@ -17,12 +17,17 @@ _MOST_LOGGED_ROWS = 100
 def publish_reports(folder: TableFolder, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store tables of a few rows each, log them, and return them as stored."""
     stored = folder.write_all(reports)
-    if logger.isEnabledFor(logging.INFO):
-        for name, report in stored.items():
-            logger.info("%s\n%s", name, _as_text(report))
+    for name, report in stored.items():
+        log_report(name, report)
     return stored
 
 
+def log_report(name: str, report: DataFrame) -> None:
+    """Show a table of a few rows in the log. It is not computed if nobody would see it."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s\n%s", name, _as_text(report))
+
+
 def _as_text(report: DataFrame) -> str:
     rows = [[_cell(value) for value in row] for row in report.take(_MOST_LOGGED_ROWS)]
     lines = [report.columns, *rows]

@@ -23,6 +23,7 @@ CAPACITY_MODEL = "capacity_model"
 COMPLETION_MODEL = "completion_model"
 CAPACITY_HOLDOUT = "capacity_holdout"
 COMPLETION_PREDICTIONS = "completion_predictions"
+REPORTED_FEATURES = 10
 
 
 @leaves_no_scratch
@@ -35,18 +36,21 @@ def train_capacity(
     rows = facts.split_capacity_features()
     model = fit_capacity_model(rows, config)
     logger.info("the capacity model has %d trees", model.size)
-    holdout, _ = run_together(
-        spark,
-        partial(folder.write, CAPACITY_HOLDOUT, holdout_forecasts(model, rows)),
-        partial(model.save, spark, join_path(models, CAPACITY_MODEL)),
-    )
-    reports = {
-        "zone_exclusions": zone_exclusions(facts.traffic.rates, config),
-        "capacity_errors": evaluation.forecast_errors_with_baselines(holdout, rows),
-        "capacity_errors_by_zone_size": evaluation.error_by_zone_size(holdout, rows),
-        "capacity_importances": model.importances(spark),
-    }
-    publish_reports(folder, reports)
+
+    def evaluate() -> DataFrame:
+        holdout = folder.write(CAPACITY_HOLDOUT, holdout_forecasts(model, rows))
+        top_features = model.importances(spark).where(f"importance_rank <= {REPORTED_FEATURES}")
+        reports = {
+            "zone_exclusions": zone_exclusions(facts.traffic.rates, config),
+            "capacity_errors": evaluation.forecast_errors_with_baselines(holdout, rows),
+            "capacity_errors_by_zone_size": evaluation.error_by_zone_size(holdout, rows),
+            "capacity_importances": top_features,
+        }
+        publish_reports(folder, reports)
+        return holdout
+
+    save = partial(model.save, spark, join_path(models, CAPACITY_MODEL), check_on=rows)
+    holdout, _ = run_together(spark, evaluate, save)
     return holdout
 
 
@@ -62,18 +66,22 @@ def train_completion(
     folder = TableFolder(spark, models)
     features = facts.completion_features(folder.read(CAPACITY_HOLDOUT, HOLDOUT_SCHEMA))
     outcome = cross_validate(features, config)
-    model = fit_completion_model(outcome.folded, config, outcome.trees)
-    logger.info("the completion model has %d trees", model.size)
-    predictions, _ = run_together(
-        spark,
-        partial(folder.write, COMPLETION_PREDICTIONS, outcome.predictions),
-        partial(model.save, spark, join_path(models, COMPLETION_MODEL)),
-    )
-    reports = {
-        "completion_errors": evaluation.cross_validation_metrics(outcome.folded, predictions),
-        "completion_errors_by_outcome": evaluation.error_by_outcome(predictions),
-        "completion_importances": model.importances(spark),
-        "completion_samples": evaluation.sample_trajectories(predictions),
-    }
-    publish_reports(folder, reports)
+
+    def evaluate() -> DataFrame:
+        predictions = folder.write(COMPLETION_PREDICTIONS, outcome.predictions)
+        reports = {
+            "completion_errors": evaluation.cross_validation_metrics(outcome.folded, predictions),
+            "completion_errors_by_outcome": evaluation.error_by_outcome(predictions),
+            "completion_samples": evaluation.sample_trajectories(predictions),
+        }
+        publish_reports(folder, reports)
+        return predictions
+
+    def fit_and_save() -> None:
+        model = fit_completion_model(outcome.folded, config, outcome.trees)
+        logger.info("the completion model has %d trees", model.size)
+        model.save(spark, join_path(models, COMPLETION_MODEL), check_on=outcome.folded)
+        publish_reports(folder, {"completion_importances": model.importances(spark)})
+
+    predictions, _ = run_together(spark, evaluate, fit_and_save)
     return predictions

@@ -95,8 +95,8 @@ def zone_daily_restatement(
     """Store last week's zone history, restate it as of today, and show what changed."""
     log, folder = read_log(spark, source), scratch_folder(spark, "zone-history")
     last_week = config.today - timedelta(days=RESTATED_DAYS)
-    incremental.store_zone_daily(log, folder, replace(config, today=last_week))
-    return incremental.restate_zone_daily(log, folder, last_week, config)
+    incremental.restate_zone_daily(log, folder, replace(config, today=last_week))
+    return incremental.restate_zone_daily(log, folder, config)
 
 
 def _curated(spark: SparkSession, source: str, config: Config) -> str:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches a path with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file, replacing its earlier content."""
     file_system, location = locate(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegralType, StructType
 
 from slotwise.session import run_together
-from slotwise.sources.files import exists, join_path
+from slotwise.sources.files import any_match, exists, join_path
 
 FORMATS = ("parquet", "csv")
 
@@ -54,8 +54,9 @@ class TableFolder:
             raise ValueError(f"unknown table format {self.format!r}; use one of {FORMATS}")
 
     def has(self, name: str) -> bool:
-        """Whether the table is there and its last write ran to the end."""
-        return exists(self.spark, join_path(self.path, name, "_SUCCESS"))
+        """Whether the table is there in this format, and its last write ran to the end."""
+        marker, files = (join_path(self.path, name, it) for it in ("_SUCCESS", f"*.{self.format}"))
+        return exists(self.spark, marker) and any_match(self.spark, files)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored table. CSV needs its ``schema``, or every column is read as text.
@@ -68,7 +69,7 @@ class TableFolder:
         may_be_file = self.format == "csv" and schema and not exists(self.spark, path)
         if may_be_file and exists(self.spark, f"{path}.csv"):
             return _read_csv_file(self.spark, f"{path}.csv", _as_struct(schema))
-        raise FileNotFoundError(f"table {name} in {self.path} is missing or half-written")
+        raise FileNotFoundError(f"the {self.format} table {path} is missing or half-written")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, also with no rows at all, and return it as it is now stored."""

@@ -33,6 +33,8 @@ class LogStream:
     def read(self) -> DataFrame:
         """The arriving rows, with the log's declared schema."""
         reader = self.spark.readStream.schema(RAW_SCHEMAS["ad_events"])
+        # By default Spark would skip a file that arrives with a week-old modification time.
+        reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -27,8 +27,8 @@ def stopped(stop: str) -> Iterator[None]:
         if stop == "after publishing" and note.stem == "published":
             raise InterruptedError(stop)
 
-    def failing_write(rows, path: str) -> None:
-        replace_dates(rows.limit(1), path)
+    def failing_write(rows, path: str, **options: bool) -> None:
+        replace_dates(rows.limit(1), path, **options)
         raise InterruptedError(stop)
 
     with pytest.MonkeyPatch.context() as patch:

@@ -51,7 +51,7 @@ def test_upkeep_commands_catch_up_from_day_to_day(spark, source, tmp_path):
     run(f"merge-uploads {paths}", today="2025-04-24")
     run(f"restate-zones {paths}", today="2025-04-24")
     run(f"merge-uploads {paths}")
-    run(f"restate-zones {paths} --known-until 2025-04-24")
+    run(f"restate-zones {paths}")
     delivery = delivery_table(spark, str(tmp_path)).read()
     assert_matches_sql(delivery, source, "delivery_incremental_merge")
     changes = TableFolder(spark, str(tmp_path)).read("zone_daily_changes")
@@ -68,6 +68,17 @@ def test_a_stream_takes_the_files_that_have_landed(spark, source, tmp_path):
     assert_matches_sql(paced, source, "campaign_pacing")
 
 
+def test_a_missing_input_ends_with_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run(f"train-capacity --curated {tmp_path} --models {tmp_path}")
+    assert "campaigns_cleaned" in capsys.readouterr().err
+
+
+def test_a_run_that_matches_no_event_says_so(spark, source, tmp_path, caplog):
+    run(f"curate --source {source} --curated {tmp_path} --set last_event_date=2025-01-02")
+    assert "are dropped" in caplog.text and "has no events" in caplog.text
+
+
 def test_settings_are_parsed_by_the_type_of_their_field():
     assert with_setting(CONFIG, "last_event_date=2025-05-01").last_event_date == date(2025, 5, 1)
     assert with_setting(CONFIG, "capacity_model.depth=3").capacity_model.depth == 3
@@ -75,7 +86,16 @@ def test_settings_are_parsed_by_the_type_of_their_field():
 
 @pytest.mark.parametrize(
     "assignment",
-    ["x=1", "thresholds=1", "folds.x=2", "folds=many", "folds=1", "first_event_date=2030-01-01"],
+    [
+        "colour=red",
+        "thresholds=1",
+        "folds.more=2",
+        "folds=many",
+        "folds=1",
+        "first_event_date=2030-01-01",
+        "capacity_model.max_trees=0",
+        "pricing.max_sweeps=0",
+    ],
 )
 def test_bad_settings_are_refused(assignment):
     with pytest.raises(ValueError):

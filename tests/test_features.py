@@ -10,9 +10,11 @@ import pytest
 from slotwise.operators import completion_features, zone_history
 from slotwise.operators.capacity_features import history_features, time_split
 from slotwise.operators.completion_features import SNAPSHOT_KEY
+from slotwise.operators.rollups import BY_ZONE
+from slotwise.plans.facts import Facts
 from slotwise.queries import completion
 from slotwise.sources.schemas import CURATED_SCHEMAS
-from tests.building import by_key, campaign, day, event, frame, simple_catalog, write_source
+from tests.building import CONFIG, by_key, campaign, day, event, frame, simple_catalog, write_source
 from tests.comparing import sql_rows
 
 
@@ -57,6 +59,13 @@ def test_the_split_counts_dates_not_rows(spark, dates, held_out):
     assert {row.event_date for row in test.collect()} == latest
 
 
+def test_features_are_refused_if_the_log_was_summed_too_coarsely(spark, empty_source):
+    facts = Facts.from_raw(spark, empty_source, CONFIG, BY_ZONE)
+    for features in (facts.capacity_features, facts.serving_features, facts.snapshots):
+        with pytest.raises(ValueError, match="summed by"):
+            features()
+
+
 def test_snapshots_round_days_down_and_cap_the_target(spark, tmp_path):
     campaigns = [
         campaign(1, start_date=day(-90), end_date=day(0)),

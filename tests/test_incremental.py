@@ -73,11 +73,11 @@ def test_future_uploads_and_foreign_tables_are_refused(log, tmp_path):
 
 
 def test_restating_rewrites_only_touched_dates_and_can_be_repeated(log, tmp_path):
-    def restate() -> dict:
-        rows = incremental.restate_zone_daily(log, str(tmp_path), day(-1), CONFIG)
+    def restate(**changes: object) -> dict:
+        rows = incremental.restate_zone_daily(log, str(tmp_path), replace(CONFIG, **changes))
         return {date: row[4:] for date, row in by_key(rows, "event_date").items()}
 
-    incremental.store_zone_daily(log, str(tmp_path), replace(CONFIG, today=day(-1)))
+    assert set(restate(today=day(-1)).values()) == {(1, 1, None, None, "inserted")}
     untouched = files_of(tmp_path / "zone_daily", day(-9))
     first = restate()
     assert first == {
@@ -87,3 +87,6 @@ def test_restating_rewrites_only_touched_dates_and_can_be_repeated(log, tmp_path
     }
     assert restate() == {date: (*row[:2], *row[:2], "unchanged") for date, row in first.items()}
     assert untouched and untouched == files_of(tmp_path / "zone_daily", day(-9))
+    for mistake in ({"today": day(-1)}, {"carrier": "BBB"}):
+        with pytest.raises(ValueError, match="the stored"):
+            restate(**mistake)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -35,10 +37,12 @@ class Job:
         self.landing, self.tables = folder / "landing", str(folder / "tables")
         self.landing.mkdir()
 
-    def receive(self, *files: list[dict]) -> None:
+    def receive(self, *files: list[dict], age_days: int = 0) -> None:
         for events in files:
             path = self.landing / f"{len(list(self.landing.iterdir()))}.parquet"
             pq.write_table(arrow_table(RAW_SCHEMAS["ad_events"], events), path)
+            modified = time.time() - age_days * 86_400
+            os.utime(path, (modified, modified))
         stream = LogStream(self.spark, str(self.landing), files_per_batch=1)
         self.start(stream, self.tables, CONFIG).awaitTermination()
 
@@ -63,10 +67,10 @@ def test_ingest_files_events_by_date_and_quarantines_bad_clocks(spark, tmp_path)
     }
 
 
-def test_delivery_merges_spellings_and_null_keys_across_batches(spark, tmp_path):
+def test_delivery_merges_spellings_and_null_keys_even_from_an_old_file(spark, tmp_path):
     job = Job(spark, tmp_path, rollups.start_campaign_delivery)
     job.receive([event(zone_id=None)], [event(advertiser_is_test=1)])
-    job.receive([event(zone_id=None, campaign_revenue_type="PAID", event_type="c")])
+    job.receive([event(zone_id=None, campaign_revenue_type="PAID", event_type="c")], age_days=45)
     (row,) = job.table("campaign_delivery", "zone_id").values()
     assert (row.campaign_revenue_type, row.served_impressions, row.clicks) == ("paid", 1, 1)
 
