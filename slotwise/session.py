@@ -25,11 +25,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine, throughput matters more than short pauses, and listing folders needs no job.
+# On one machine, throughput matters more than short pauses, and files are cheap to list and open.
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.ui.showConsoleProgress": "false",
 }

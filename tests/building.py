@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.functions.dates import day_text
 from slotwise.queries import DEFAULT_CONFIG
+from slotwise.session import run_together
 from slotwise.sources.schemas import RAW_SCHEMAS
 
 CONFIG = DEFAULT_CONFIG
@@ -111,6 +112,11 @@ def simple_catalog(campaigns: list[dict], plans: Iterable[Sequence] = ()) -> dic
     }
 
 
+def side_by_side(spark: SparkSession, actions: Mapping[Hashable, Callable]) -> dict:
+    """The result of each action. On tiny tables a job mostly waits, so they run together."""
+    return dict(zip(actions, run_together(spark, *actions.values()), strict=True))
+
+
 def by_key(rows: DataFrame | Iterable, *keys: str) -> dict:
     """Rows by their key, which must be unique; a key of one column is not wrapped in a tuple."""
     rows = rows.collect() if isinstance(rows, DataFrame) else list(rows)

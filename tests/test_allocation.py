@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +16,8 @@ from slotwise.operators import allocation, pricing
 from slotwise.operators.components import allocation_components
 from slotwise.operators.pricing import EDGE_KEY
 from slotwise.queries import planning
-from slotwise.session import run_together
 from slotwise.sources.schemas import column_names
-from tests.building import CONFIG, by_key, frame
+from tests.building import CONFIG, by_key, frame, side_by_side
 from tests.comparing import sql_rows
 from tests.exact_allocation import best_value
 
@@ -37,11 +37,6 @@ def edge_table(spark, rows):
     return frame(spark, EDGES, rows).withColumn("zone_zpr", F.lit(1.0))
 
 
-def run(spark, source: str, *queries) -> list[list]:
-    results = run_together(spark, *(partial(query, spark, source) for query in queries))
-    return [result.collect() for result in results]
-
-
 def random_problem(seed: int, spread: float):
     """Thirty campaigns in twenty zones, one of which all of them book."""
     rng = random.Random(seed)
@@ -80,13 +75,37 @@ def assert_prices_bound_the_optimum(edges, zones):
     assert bound <= 1.02 * best_value(edges) + 1e-6
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [GREEDY_TRAP, random_problem(1, spread=0.5), random_problem(2, spread=3.0)],
-    ids=["greedy trap", "similar sizes", "sizes over many magnitudes"],
-)
-def test_the_solution_is_near_optimal_and_its_bound_holds(spark, rows):
-    solution = pricing.solve(edge_table(spark, rows), CONFIG.pricing)
+PROBLEMS = {
+    "greedy trap": GREEDY_TRAP,
+    "similar sizes": random_problem(1, spread=0.5),
+    "sizes over many magnitudes": random_problem(2, spread=3.0),
+}
+
+
+@pytest.fixture(scope="module")
+def solutions(spark) -> dict[str, pricing.Solution]:
+    solves = {
+        name: partial(pricing.solve, edge_table(spark, rows), CONFIG.pricing)
+        for name, rows in PROBLEMS.items()
+    }
+    return side_by_side(spark, solves)
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_source, odd_source, empty_source) -> dict:
+    """The result of each query, by query and source."""
+    queries = planning.optimal_allocation, planning.zone_shadow_prices
+    reports = planning.campaign_feasibility, planning.zone_utilization, planning.allocation_quality
+    runs = [
+        *product(queries, [medium_source, odd_source, empty_source]),
+        *product(reports, [odd_source]),
+    ]
+    return side_by_side(spark, {(query, at): partial(query, spark, at) for query, at in runs})
+
+
+@pytest.mark.parametrize("problem", PROBLEMS)
+def test_the_solution_is_near_optimal_and_its_bound_holds(solutions, problem):
+    rows, solution = PROBLEMS[problem], solutions[problem]
     amounts = {key: row.amount for key, row in by_key(solution.edges, *EDGE_KEY).items()}
     assert_near_optimal(named(rows), amounts)
     assert solution.value * (1 - 1e-9) <= best_value(named(rows)) <= solution.bound * (1 + 1e-9)
@@ -137,27 +156,26 @@ def test_report_bands_at_their_bounds(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium_source", "odd_source", "empty_source"])
-def test_allocation_and_prices_from_the_raw_tables(spark, request, tables):
+def test_allocation_and_prices_from_the_raw_tables(results, request, tables):
     source = request.getfixturevalue(tables)
     edges = sql_rows(source, "allocation_edges")
-    allocated, priced = run(spark, source, planning.optimal_allocation, planning.zone_shadow_prices)
-    report = by_key(allocated, *EDGE_KEY)
+    report = by_key(results[planning.optimal_allocation, source], *EDGE_KEY)
     assert report.keys() == by_key(edges, *EDGE_KEY).keys()
     assert all(row.status == "solved" for row in report.values())
     amounts = {key: row.allocated_impressions for key, row in report.items()}
     assert_near_optimal(edges, amounts, slack=0.005)
 
-    zones = by_key(priced, "zone_name")
+    zones = by_key(results[planning.zone_shadow_prices, source], "zone_name")
     assert_prices_bound_the_optimum(edges, zones)
     competing = Counter(edge["zone_name"] for edge in edges if edge["planned_daily"] > 0)
     assert Counter({name: zone.competing_campaigns for name, zone in zones.items()}) == competing
 
 
-def test_reports_from_the_raw_tables_describe_a_near_optimal_allocation(spark, odd_source):
+def test_reports_from_the_raw_tables_describe_a_near_optimal_allocation(results, odd_source):
     edges = sql_rows(odd_source, "allocation_edges")
-    reports = planning.campaign_feasibility, planning.zone_utilization, planning.allocation_quality
-    feasibility, utilization, (quality,) = run(spark, odd_source, *reports)
-    campaigns, zones = by_key(feasibility, "campaign_id"), by_key(utilization, "zone_name")
+    campaigns = by_key(results[planning.campaign_feasibility, odd_source], "campaign_id")
+    zones = by_key(results[planning.zone_utilization, odd_source], "zone_name")
+    (quality,) = results[planning.allocation_quality, odd_source].collect()
     assert set(campaigns) == {edge["campaign_id"] for edge in edges}
     assert set(zones) == {edge["zone_name"] for edge in edges}
     assert sum(row.allocated_daily for row in campaigns.values()) == pytest.approx(

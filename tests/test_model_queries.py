@@ -19,9 +19,8 @@ from slotwise.operators.capacity_features import NUMERIC_FEATURES
 from slotwise.operators.completion_features import COMPLETION_FEATURES, SNAPSHOT_KEY
 from slotwise.operators.evaluation import ZONE_DAY, cross_validation_metrics
 from slotwise.queries import capacity, completion
-from slotwise.session import run_together
 from slotwise.sources.scratch import materialize
-from tests.building import FEW_TREES, by_key
+from tests.building import FEW_TREES, by_key, side_by_side
 from tests.comparing import sql_rows
 
 QUERIES = [
@@ -42,8 +41,7 @@ def run_all(spark, source: str) -> dict[str, list]:
     def rows(query) -> list:
         return query(spark, source, FEW_TREES).collect()
 
-    results = run_together(spark, *(partial(rows, query) for query in QUERIES), at_once=4)
-    return {query.__name__: rows for query, rows in zip(QUERIES, results, strict=True)}
+    return side_by_side(spark, {query.__name__: partial(rows, query) for query in QUERIES})
 
 
 @pytest.fixture(scope="module")

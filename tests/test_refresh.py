@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -28,6 +29,7 @@ from tests.building import (
     campaign,
     day,
     event,
+    side_by_side,
     simple_catalog,
     write_source,
 )
@@ -38,10 +40,42 @@ JOBS = ["curate", "train_capacity", "train_completion", "plan_day"]
 
 
 @pytest.fixture(scope="module")
-def workspace(spark, medium_source, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("workspace")
-    refresh(spark, medium_source, str(folder), CONFIG)
-    return folder
+def folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("runs")
+
+
+@pytest.fixture(scope="module")
+def young_source(folder) -> str:
+    """One live campaign with four impressions, and nothing to train on."""
+    tables = simple_catalog([campaign(1)], [(1, 20.0, None)])
+    return write_source(folder / "young", ad_events=[event()] * 4, **tables)
+
+
+@pytest.fixture(scope="module")
+def late_source(folder) -> str:
+    """Eight of a campaign's ten impressions, and a second advertiser, arrive only today."""
+    plans = [(1, 20.0, None), (2, 20.0, None)]
+    tables = simple_catalog([campaign(1), campaign(2, advertiser_id=2)], plans)
+    tables["advertisers"].append((2, "Signed today", 0, "20250501"))
+    events = [event(day(-5))] * 2 + [event(day(-5), dt="20250501")] * 8
+    return write_source(folder / "late", ad_events=events, **tables)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folder, medium_source, odd_source, young_source, late_source) -> dict:
+    actions = {
+        "refresh": partial(refresh, spark, medium_source, str(folder / "workspace"), CONFIG),
+        "odd capacity": partial(jobs.train_capacity_model, spark, odd_source, FEW_TREES),
+        "odd completion": partial(jobs.train_completion_model, spark, odd_source, FEW_TREES),
+        "young plan": partial(jobs.daily_plan, spark, young_source),
+        "backfill": partial(backfill, spark, late_source, str(folder), CONFIG, day(-1)),
+    }
+    return side_by_side(spark, actions)
+
+
+@pytest.fixture(scope="module")
+def workspace(runs, folder) -> Path:
+    return folder / "workspace"
 
 
 @pytest.fixture(scope="module")
@@ -169,21 +203,19 @@ def test_a_day_without_active_campaigns_empties_the_earlier_results(
     assert filled == {"zone_forecasts", "allocation_quality", "fleet_alert", "run_summary"}
 
 
-def test_without_training_data_campaigns_are_still_monitored(spark, tmp_path):
-    tables = simple_catalog([campaign(1)], [(1, 20.0, None)])
-    source = write_source(tmp_path, ad_events=[event()] * 4, **tables)
-    (row,) = jobs.daily_plan(spark, source).collect()
+def test_without_training_data_campaigns_are_still_monitored(runs):
+    (row,) = runs["young plan"].collect()
     assert row[3:12] == (20.0, 4, 20.0, 0.4, "Under-Pacing", 2, 0, "At Risk", 10)
     assert (row.pi, row.predicted_final_delivery_pct, row.severity) == (0.4, None, "CRITICAL")
 
 
-def test_training_from_odd_tables_predicts_every_held_out_row(spark, odd_source):
-    holdout = jobs.train_capacity_model(spark, odd_source, FEW_TREES)
+def test_training_from_odd_tables_predicts_every_held_out_row(runs, odd_source):
+    holdout = runs["odd capacity"]
     expected = sql_rows(odd_source, "baseline_holdout")
     known = holdout.drop("forecasted_imp_per_flight")
     assert_same_rows(known.collect(), [[row[name] for name in known.columns] for row in expected])
 
-    predictions = jobs.train_completion_model(spark, odd_source, FEW_TREES).collect()
+    predictions = runs["odd completion"].collect()
     assert_same_rows(
         [(row.campaign_id, row.snapshot_frac, row.actual_ratio) for row in predictions],
         [
@@ -232,20 +264,14 @@ def test_a_stopped_refresh_resumes_after_its_last_finished_job(
             refresh(spark, empty_source, str(tmp_path), config)
 
 
-def test_a_backfilled_day_knows_only_what_had_arrived_by_then(spark, tmp_path):
-    plans = [(1, 20.0, None), (2, 20.0, None)]
-    tables = simple_catalog([campaign(1), campaign(2, advertiser_id=2)], plans)
-    tables["advertisers"].append((2, "Signed today", 0, "20250501"))
-    events = [event(day(-5))] * 2 + [event(day(-5), dt="20250501")] * 8
-    source = write_source(tmp_path / "raw", ad_events=events, **tables)
-
-    days = by_key(backfill(spark, source, str(tmp_path), CONFIG, day(-1)), "as_of")
+def test_a_backfilled_day_knows_only_what_had_arrived_by_then(runs, folder):
+    days = by_key(runs["backfill"], "as_of")
     assert {on: (row.on_track, row.under_pacing) for on, row in days.items()} == {
         day(-1): (0, 1),
         TODAY: (1, 1),
     }
     delivered = [
-        by_key(stored(tmp_path, f"{on}/results/pacing"), "campaign_id")[1]["delivered"]
+        by_key(stored(folder, f"{on}/results/pacing"), "campaign_id")[1]["delivered"]
         for on in sorted(days)
     ]
     assert delivered == [2, 10]
