@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,24 +26,32 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
-    Where the setting is absent, a checkpoint folder already set on the context is used. Only a
-    single-machine session falls back to a temporary folder.
+    Where the setting is absent, a checkpoint folder already set on the context is used, or else
+    one in the session's warehouse. A cluster whose warehouse is a local folder is refused.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="slotwise-"))
+            context.setCheckpointDir(configured or _in_warehouse(spark))
     return configured or context.getCheckpointDir()
 
 
+def _in_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return join_path(warehouse, "slotwise-scratch")
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return join_path(shared_folder(spark), f"slotwise-{spark.sparkContext.applicationId}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the current :func:`scratch_scope`, or else in this application's folder."""
-    application = f"slotwise-{spark.sparkContext.applicationId}"
-    parent = _scope.get() or join_path(shared_folder(spark), application)
-    return join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+    return join_path(_scope.get() or application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
