@@ -1,11 +1,11 @@
 """From hash buckets to verified links and their classes, for any kind of similarity.
 
 Listing every pair in a bucket would send an item's content once per partner and per bucket. Here
-exact copies are first merged into one *node*. Nodes that tend to share buckets are then gathered
-in *blocks* of bounded size, and two blocks that meet in any bucket form a *tile*. A node travels
-once to each tile in which it has a candidate, and a tile is verified with one matrix product. So
-every pair is judged in exactly one tile, a huge group of near copies spreads over many tasks, and
-what leaves a tile is one row per node instead of one per pair.
+exact copies are first merged into one *node*. Nodes that tend to share buckets form a *family*,
+which is split into *blocks* of bounded size, and two blocks form a *tile*. A node travels once to
+its tile with each block of a family in which it has a candidate, and a tile is verified with one
+matrix product. So every pair is judged in exactly one tile, a huge group of near copies spreads
+over many tasks, and what leaves a tile is one row per node instead of one per pair.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def link_classes(items: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_merge_copies(sketches), "members")
     nodes = members.where("id = node").select("id", "digest", "copies")
 
-    placed = _place_in_blocks(sketches.join(nodes, ["id", "digest"], "left_semi"), similarity)
+    placed = _form_families(sketches.join(nodes, ["id", "digest"], "left_semi"), similarity)
     candidates = nodes.join(placed.select(F.col("node").alias("id")), "id", "left_semi")
     payloads = (
         items.join(candidates, "id")
@@ -102,11 +102,11 @@ def _merge_copies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of all buckets that hold a candidate pair, each with its node's ``block``.
+def _form_families(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries of all buckets that hold a candidate pair, each with its node's family.
 
-    A node follows the least node that it meets. The followers of one leader are hashed into as
-    many blocks as they fill.
+    A node follows the least node that it meets. The followers of one ``leader`` are a family, which
+    has as many ``blocks`` as they fill.
     """
     load = F.greatest(F.lit(1 / similarity.block_nodes), F.col("size") / similarity.block_elements)
     entries = sketches.select(
@@ -132,23 +132,27 @@ def _place_in_blocks(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .where("leader IS NOT NULL")
     )
     filled = followers.groupBy("leader").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
-    blocks = splittable_join(followers, filled, "leader").select(
-        "node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    )
-    return materialize(met.drop("leader").join(blocks, "node"), "blocks")
+    families = splittable_join(followers.drop("load"), filled, "leader")
+    return materialize(met.drop("leader").join(families, "node"), "families")
 
 
 def _visits(placed: DataFrame) -> DataFrame:
-    """Each node with every tile, named by its two blocks, in which it has a candidate."""
-    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(
+    """Each node with its ``block`` and every tile, named by its two blocks, that it travels to."""
+    present = placed.groupBy("bucket", F.col("leader").alias("other")).agg(
+        F.max("blocks").alias("other_blocks"),
         F.max("is_home").alias("other_is_home"),
         (F.min("node") < F.max("node")).alias("has_several"),
     )
+    own = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.xxhash64("other", "turn")
     return (
         salted_join(placed, present, "bucket")
-        .where("(is_home OR other_is_home) AND (block != other OR has_several)")
-        .selectExpr("node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .where("(is_home OR other_is_home) AND (leader != other OR has_several)")
+        .select("node", own.alias("block"), "other", "other_blocks")
         .distinct()
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
+        .select("node", "block", "low", "high")
     )
 
 
