@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,8 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from slotwise.llm.arrays import from_binary
+from slotwise.llm.words import Words
+
 # A document's ids are exchanged as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -51,7 +56,17 @@ _WORD_BY_WORD = {
     },
 }
 _MARKER_TOKEN = re.compile(r"<\|\w+\|>")
-_PUNCTUATION = b".,:;!?"
+
+# Latin and Cyrillic letters, which that preparation only puts in lower case, one for one.
+_PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, [*range(0x180), *range(0x400, 0x460)])
+    if letter.isalpha() and len(letter.lower()) == 1
+)
+# A byte-level vocabulary spells each byte as its Latin-1 character, but counts the invisible ones
+# on from 256.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -74,14 +89,13 @@ class Encoding:
 
         No special tokens are added, and nothing is truncated or padded.
         """
-        encode, end = _encoder(self.definition), array("I", [self.end_id]).tobytes()
-        encoded = [encode(text) + end for text in texts.cast(pa.binary()).to_pylist()]
-        ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
-        return ids, np.array([len(it) // ids.itemsize for it in encoded], np.int64)
+        ids, counts = _encoder(self.definition)(texts)
+        ended = np.insert(ids, np.cumsum(counts), self.end_id)
+        return ended.astype(ID_TYPE, copy=False), counts + 1
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Kept for the life of a Python worker, so that later tasks find its words remembered."""
     tokenizer, layout = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
@@ -89,38 +103,61 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
     is_word_by_word = all(layout[step] == _WORD_BY_WORD[step] for step in _WORD_BY_WORD)
     only_markers = all(_MARKER_TOKEN.fullmatch(it["content"]) for it in layout["added_tokens"])
     if is_word_by_word and only_markers:
-        return _RememberedWords(tokenizer).encode
-    return partial(_encode, tokenizer)
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-    return array("I", encoded.ids).tobytes()
+        stem_ids = _Remembered(partial(_merge_letters, tokenizer.model.tokenize))
+        return partial(_encode_words, stem_ids, _Remembered(partial(_encode_text, tokenizer)))
+    return partial(_encode_texts, tokenizer)
 
 
-class _RememberedWords(dict):
-    """The ids of each word met lately. Looking one up is some thirty times faster than encoding."""
+class _Remembered(dict):
+    """The ids of the spellings met lately."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._encode = encode
 
-    def encode(self, text: bytes) -> bytes:
+    def __missing__(self, spelling: str) -> bytes:
+        self[spelling] = ids = self._encode(spelling)
+        return ids
+
+    def look_up(self, spellings: pa.Array) -> pa.Array:
         if len(self) > _MAX_REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        if stem != word and stem[-1:].isalpha():
-            # Text is always split between a letter and punctuation.
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            ids = _encode(self._tokenizer, word)
-        elif word.islower():
-            # Small ASCII letters pass the preparation unchanged.
-            ids = array("I", [token.id for token in self._merge(word.decode())]).tobytes()
-        else:
-            ids = self[word.lower()]
-        self[word] = ids
-        return ids
+        encoded = spellings.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(encoded.indices)
+
+
+def _encode_words(
+    stem_ids: _Remembered, other_ids: _Remembered, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode each distinct word once. Most are plain letters, perhaps followed by punctuation.
+
+    The tokenizer always splits between those two, so all forms of a word share its stem's ids.
+    """
+    words = Words(texts)
+    stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
+    tails = pc.utf8_ltrim(words.vocabulary, _PLAIN_LETTERS)
+    both = pc.add(pc.binary_length(stems), pc.binary_length(tails))
+    is_plain = pc.equal(both, pc.binary_length(words.vocabulary))
+    per_word = pc.binary_join_element_wise(
+        stem_ids.look_up(pc.utf8_lower(pc.if_else(is_plain, stems, ""))),
+        other_ids.look_up(pc.if_else(is_plain, tails, words.vocabulary)),
+        b"",
+    )
+    ids, counts = from_binary(per_word.take(words.codes), np.uint32)
+    return ids, words.sum_by_text(counts)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [_encode_text(tokenizer, text) for text in texts.to_pylist()]
+    return from_binary(pa.array(encoded, pa.binary()), np.uint32)
+
+
+def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _merge_letters(merge: Callable[[str], list], stem: str) -> bytes:
+    """Plain letters in lower case need no preparation, which costs more than merging them does."""
+    spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+    return array("I", [token.id for token in merge(spelled)]).tobytes()

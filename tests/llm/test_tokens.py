@@ -38,6 +38,7 @@ def test_ids_equal_those_of_the_library(name, monkeypatch):
     parts = [*"aBsStJΣİé.,;!?'-7  \n\t\x0b\x1c\x85 ̌́", "'re", "<|endoftext|>", "The"]
     samples = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(4000)]
     samples += [text or "" for text in ODD_TEXTS]
+    samples += [f"{it} a{it} {it}{it}. A{it}b!" for it in map(chr, range(0x500))]
     ids, counts = encoding.encode(texts(*samples))
     split = [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
     assert split == library_ids(encoding, samples)
