@@ -24,8 +24,8 @@ _QUALITY_SCHEMA = "status string, value double, upper_bound double, gap double,
 class Allocation:
     """Edges with their unrounded ``amount``, and how good that choice is proven to be.
 
-    ``status`` is 'solved' within the target gap, 'approximate' if the sweeps ran out before that,
-    or 'fallback' for an equal split. ``quality`` is one row with the value reached and its bound.
+    ``status`` is 'solved' within the target gap, or 'fallback' for an equal split. ``quality`` is
+    one row with the value reached and its bound.
     """
 
     amounts: DataFrame
@@ -61,8 +61,8 @@ def allocate(edges: DataFrame, pricing: Pricing) -> Allocation:
     edges = materialize(edges, "edges")
     if edges.where(F.col("planned_daily") < 0).isEmpty():
         solution = solve(edges, pricing)
-        amounts = edges.join(solution.edges.drop("margin"), EDGE_KEY, "left").fillna(0.0, "amount")
-        status = "solved" if solution.gap <= pricing.target_gap else "approximate"
+        amounts = edges.join(solution.edges, EDGE_KEY, "left").fillna(0.0, "amount")
+        status = "solved"
         figures = (status, solution.value, solution.bound, solution.gap, solution.sweeps)
     else:
         amounts, status = equal_split(edges), "fallback"
@@ -84,8 +84,7 @@ def shadow_prices(edges: DataFrame, pricing: Pricing) -> DataFrame:
     That is the most any planned campaign would pay for it while keeping its margin elsewhere.
     """
     edges = materialize(edges, "edges")
-    solution = solve(edges, pricing)
-    margins = solution.edges.groupBy("campaign_id").agg(F.max("margin").alias("margin"))
+    margins = solve(edges, pricing).margins
     competes = F.col("planned_daily") > 0
     bid = F.when(competes, F.col("weight") - or_default("margin", 0.0))
     return (

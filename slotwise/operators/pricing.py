@@ -12,27 +12,26 @@ span many orders of magnitude.
 
 Any prices give an upper bound on the optimum by duality. The iteration stops when a feasible
 allocation comes close enough to that bound, so the quality of the answer is proven on every run.
-A half sweep is one shuffle of the edges, and no table of prices is ever held in one place.
+
+Sweeps only read the edges. What they rewrite is one row per campaign or per zone, summed by partial
+aggregates, so a zone that holds a third of all edges is no more work for any one task.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import Pricing
 from slotwise.functions.numeric import clip, or_default, ratio
-from slotwise.operators.joins import splittable_join
+from slotwise.operators.joins import splittable_join, union_all
+from slotwise.session import run_together
 from slotwise.sources.scratch import materialize
 
 EDGE_KEY = ["campaign_id", "zone_name"]
 
-# A campaign or zone with more edges than this is never handled by a single task.
-MAX_WINDOW_EDGES = 200_000
-
 # Sweep n runs at the first temperature over n to the power of the cooling. These values decide only
 # how soon the proof succeeds.
 _FIRST_TEMPERATURE = 0.15
@@ -42,21 +41,25 @@ _OVER_RELAXATION = 1.7
 _LEAST_TEMPERATURE = 0.002
 _LEAST_EXPONENT = -500.0
 
-_SWEEPS_PER_SAVE = 3
 _SWEEPS_BEFORE_PROOF = 15
+# A need or spare room below this share of what an edge can carry is rounding noise.
+_NEGLIGIBLE_SHARE = 1e-9
+
 
-_logger = logging.getLogger(__name__)
+class UnprovenAllocation(RuntimeError):
+    """The sweeps ran out before the allocation was proven to be within the target gap."""
 
 
 @dataclass(frozen=True)
 class Solution:
     """A feasible allocation and its proof of quality.
 
-    ``edges`` has ``campaign_id``, ``zone_name``, ``amount`` and the campaign's ``margin``. No
-    allocation is worth more than ``bound``.
+    ``edges`` has ``campaign_id``, ``zone_name`` and ``amount``, and ``margins`` each campaign's
+    ``margin``. No allocation is worth more than ``bound``.
     """
 
     edges: DataFrame
+    margins: DataFrame
     value: float
     bound: float
     sweeps: int
@@ -75,24 +78,27 @@ class _Side:
     limit: str
     price: str
     other_price: str
-    has_hot_key: bool
+
+    def totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
+        """One row of aggregates for each campaign or zone."""
+        return edges.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
+
+    def attach(self, edges: DataFrame, table: DataFrame) -> DataFrame:
+        """Give each edge the row of its campaign or zone."""
+        return splittable_join(edges, table, self.key)
 
     def with_totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
         """Give each edge aggregates over all edges of its campaign or zone."""
-        if not self.has_hot_key:
-            node = Window.partitionBy(self.key)
-            return edges.withColumns({name: total.over(node) for name, total in totals.items()})
-        edges = materialize(edges, "edges")
-        summed = edges.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
-        return splittable_join(edges.drop(*totals), summed, self.key)
+        return self.attach(edges, self.totals(edges, **totals))
 
-    def shrunk_amount(self) -> Column:
-        """An edge's amount once the ``load`` of its campaign or zone is scaled down to fit."""
-        return F.col("amount") * clip(ratio(self.limit, "load", 1.0), high=1.0)
+    def worth(self, table: DataFrame) -> Column:
+        """All limits at their prices, as a scalar. A boundless limit without a price is worth 0."""
+        price = F.col(self.price)
+        return or_default(table.where(price > 0).agg(F.sum(price * F.col("limit"))).scalar(), 0.0)
 
-    def unused(self) -> Column:
-        """What the ``load`` leaves of the limit."""
-        return clip(F.col(self.limit) - F.col("load"), low=0.0)
+
+_CAMPAIGNS = _Side("campaign_id", "planned_daily", "margin", "price")
+_ZONES = _Side("zone_name", "zone_capacity", "price", "margin")
 
 
 def live_edges(edges: DataFrame) -> DataFrame:
@@ -101,124 +107,125 @@ def live_edges(edges: DataFrame) -> DataFrame:
     return live.select(*EDGE_KEY, "weight", "planned_daily", "zone_capacity")
 
 
-def solve(edges: DataFrame, pricing: Pricing, max_window_edges: int = MAX_WINDOW_EDGES) -> Solution:
+def solve(edges: DataFrame, pricing: Pricing) -> Solution:
     """Allocate over the :func:`live_edges`; the others get no row.
 
     ``edges`` has ``campaign_id``, ``zone_name``, a positive ``weight``, ``planned_daily`` and
-    ``zone_capacity``, and is read more than once.
+    ``zone_capacity``. No campaign is left short of its plan while one of its zones has room.
     """
-    live = live_edges(edges)
-    widest_campaign, widest_zone = _most_edges(live)
-    if widest_campaign is None:
-        nothing = live.select(*EDGE_KEY).withColumns({"amount": F.lit(0.0), "margin": F.lit(0.0)})
-        return Solution(nothing, value=0.0, bound=0.0, sweeps=0)
-    hot_campaign, hot_zone = widest_campaign > max_window_edges, widest_zone > max_window_edges
-    campaigns = _Side("campaign_id", "planned_daily", "margin", "price", hot_campaign)
-    zones = _Side("zone_name", "zone_capacity", "price", "margin", hot_zone)
-    relaxation = F.when(F.col("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
-    half_sweeps = _PriceStep(campaigns, relaxation), _PriceStep(zones, relaxation)
-
-    state = live.withColumns({"margin": F.lit(0.0), "price": F.lit(0.0), "sweep": F.lit(0)})
-    sweeps, next_proof = 0, _SWEEPS_BEFORE_PROOF
-    while True:
-        for _ in range(min(_SWEEPS_PER_SAVE, pricing.max_sweeps - sweeps)):
-            sweeps += 1
-            state = state.withColumn("sweep", F.col("sweep") + 1)
-            for half_sweep in half_sweeps:
-                state = half_sweep(state)
-        state = materialize(state, "prices")
-        if sweeps >= min(next_proof, pricing.max_sweeps):
-            solution = _settle(state, campaigns, zones, sweeps)
+    live = materialize(live_edges(edges), "edges")
+    margins = _CAMPAIGNS.totals(live, margin=F.lit(0.0))
+    prices = _ZONES.totals(live, price=F.lit(0.0))
+    if live.isEmpty():
+        nothing = live.select(*EDGE_KEY, F.lit(0.0).alias("amount"))
+        return Solution(nothing, margins, value=0.0, bound=0.0, sweeps=0)
+
+    def priced(sweep: int) -> DataFrame:
+        joined = _ZONES.attach(_CAMPAIGNS.attach(live, margins), prices)
+        return joined.withColumn("sweep", F.lit(sweep))
+
+    next_proof = _SWEEPS_BEFORE_PROOF
+    for sweep in range(1, pricing.max_sweeps + 1):
+        relaxation = _OVER_RELAXATION if sweep > 1 else 1.0
+        margins = _reprice(priced(sweep), _CAMPAIGNS, relaxation)
+        prices = _reprice(priced(sweep), _ZONES, relaxation)
+        if sweep in (next_proof, pricing.max_sweeps):
+            solution = _settle(priced(sweep), sweep)
             if solution.gap <= pricing.target_gap:
                 return solution
-            if sweeps >= pricing.max_sweeps:
-                _logger.warning("the gap is still %.3f after %d sweeps", solution.gap, sweeps)
-                return solution
-            next_proof = sweeps * 4 // 3
+            next_proof = sweep * 4 // 3
+    raise UnprovenAllocation(f"the gap is still {solution.gap:.3f} after {sweep} sweeps")
 
 
-class _PriceStep:
-    """Moves one side's prices towards the level at which its limits hold.
+def _reprice(edges: DataFrame, side: _Side, relaxation: float) -> DataFrame:
+    """One side's prices, moved towards the level at which its limits hold.
 
     The move is a Newton step on the logarithm of the load. It never leaves a single edge far above
     the limit, which Newton alone would correct only slowly where weights differ widely.
     """
+    amount, temperature = _amount(), _temperature()
+    load, surplus = F.sum(amount), F.col("weight") - F.col(side.other_price)
+    step = F.log(load / F.max(side.limit)) * ratio(load, F.sum(amount / temperature), 0.0)
+    least = F.max(surplus + temperature * (F.log(_ceiling() / F.col(side.limit)) - 1))
+    moved = F.greatest(F.max(side.price) + relaxation * step, least, F.lit(0.0))
+    return materialize(side.totals(edges, **{side.price: moved}), "prices")
+
 
-    def __init__(self, side: _Side, relaxation: Column) -> None:
-        load, limit = F.col("load"), F.col(side.limit)
-        amount, temperature = _amount(), _temperature()
-        surplus = F.col("weight") - F.col(side.other_price)
-        step = relaxation * F.log(load / limit) * ratio(load, "slope", 0.0)
-        self._side = side
-        self._totals = {
-            "load": F.sum(amount),
-            "slope": F.sum(amount / temperature),
-            "least_price": F.max(surplus + temperature * (F.log(_ceiling() / limit) - 1)),
-        }
-        self._new_price = F.greatest(F.col(side.price) + step, "least_price", F.lit(0.0))
-
-    def __call__(self, state: DataFrame) -> DataFrame:
-        measured = self._side.with_totals(state, **self._totals)
-        return measured.withColumn(self._side.price, self._new_price).drop(*self._totals)
-
-
-def _settle(state: DataFrame, campaigns: _Side, zones: _Side, sweeps: int) -> Solution:
+def _settle(priced: DataFrame, sweeps: int) -> Solution:
     """Turn the current prices into a feasible allocation, and measure it against their bound."""
-    edges = _PriceStep(campaigns, relaxation=F.lit(1.0))(state).withColumn("amount", _amount())
-    edges = _make_feasible(_with_bound(edges, campaigns, zones), campaigns, zones)
-    settled = materialize(edges.select(*EDGE_KEY, "amount", "margin", "weight", "bound"), "settled")
-    totals = settled.agg(F.sum(F.col("amount") * F.col("weight")), F.sum("bound"))
-    ((value, bound),) = totals.collect()
-    return Solution(settled.drop("weight", "bound"), value or 0.0, bound or 0.0, sweeps)
 
+    def allocation() -> tuple[DataFrame, float]:
+        fitted = _CAMPAIGNS.attach(priced.drop("margin"), _reprice(priced, _CAMPAIGNS, 1.0))
+        grants = _top_up(_within_limits(fitted.withColumn("amount", _amount())))
+        (value,) = grants.agg(F.sum(F.col("amount") * F.col("weight"))).first()
+        return grants.groupBy(EDGE_KEY).agg(F.sum("amount").alias("amount")), value
+
+    (edges, value), (margins, bound) = run_together(
+        priced.sparkSession, allocation, lambda: _upper_bound(priced)
+    )
+    return Solution(edges, margins, value, bound, sweeps)
 
-def _with_bound(edges: DataFrame, campaigns: _Side, zones: _Side) -> DataFrame:
-    """Reprice so that margin and price cover every weight; ``bound`` then sums to an upper bound.
+
+def _upper_bound(priced: DataFrame) -> tuple[DataFrame, float]:
+    """Reprice so that margin and price cover every weight. Returns the margins and their bound.
 
     A campaign gets no margin if all zones worth their price cannot fill its plan anyway.
     """
-    surplus = F.col("weight") - F.col("price")
-    edges = campaigns.with_totals(
-        edges,
-        best_surplus=F.max(surplus),
-        worthwhile=F.sum(F.when(surplus > 0, F.col(zones.limit))),
-        campaign_edges=F.count("*"),
-    )
-    margin = F.when(F.col("worthwhile") > F.col(campaigns.limit), F.col("best_surplus"))
-    edges = zones.with_totals(
-        edges.withColumn("margin", or_default(margin, 0.0)),
+    surplus, plan = F.col("weight") - F.col("price"), F.max(_CAMPAIGNS.limit)
+    worthwhile = F.sum(F.when(surplus > 0, F.col(_ZONES.limit)))
+    margin = F.when(worthwhile > plan, F.max(surplus)).otherwise(0.0)
+    margins = materialize(_CAMPAIGNS.totals(priced, margin=margin, limit=plan), "prices")
+    prices = _ZONES.totals(
+        _CAMPAIGNS.attach(priced.drop("margin"), margins),
         price=F.max(F.col("weight") - F.col("margin")),
-        zone_edges=F.count("*"),
+        limit=F.max(_ZONES.limit),
     )
+    bound = _CAMPAIGNS.worth(margins) + _ZONES.worth(prices)
+    return margins.drop("limit"), priced.sparkSession.range(1).select(bound).collect()[0][0]
 
-    def share(side: _Side, edge_count: str) -> Column:
-        price = F.col(side.price)
-        return F.when(price > 0, price * F.col(side.limit) / F.col(edge_count)).otherwise(0.0)
 
-    bound = share(campaigns, "campaign_edges") + share(zones, "zone_edges")
-    return edges.withColumn("bound", bound)
+def _within_limits(edges: DataFrame) -> DataFrame:
+    """Scale the amounts of every overfull zone down to its capacity, then those of campaigns."""
+    for side in (_ZONES, _CAMPAIGNS):
+        scale = clip(ratio(F.max(side.limit), F.sum("amount"), 1.0), high=1.0)
+        scaled = side.with_totals(edges, scale=scale)
+        edges = scaled.withColumn("amount", F.col("amount") * F.col("scale")).drop("scale")
+    return materialize(edges.drop("margin", "price", "sweep"), "amounts")
 
 
-def _make_feasible(edges: DataFrame, campaigns: _Side, zones: _Side) -> DataFrame:
-    """Scale amounts down to both limits, then top campaigns up from their zones' spare room."""
-    load = F.sum("amount")
-    edges = zones.with_totals(edges, load=load)
-    edges = edges.withColumns({"amount": zones.shrunk_amount(), "spare": zones.unused()})
+def _top_up(edges: DataFrame) -> DataFrame:
+    """The edges, and further grants to them until no short campaign has a zone with room.
 
-    appeal = F.least("spare", campaigns.limit) * F.col("weight")
-    request = F.least(campaigns.unused() * ratio(appeal, "total_appeal", 0.0), "spare")
-    edges = campaigns.with_totals(edges, load=load, total_appeal=F.sum(appeal))
-    edges = edges.withColumns({"amount": campaigns.shrunk_amount(), "request": request})
-
-    edges = zones.with_totals(edges, load=load, requested=F.sum("request"))
-    granted = F.col("request") * clip(ratio(zones.unused(), "requested", 0.0), high=1.0)
-    return edges.withColumn("amount", F.col("amount") + granted)
+    Campaigns spread their whole need over their open zones, and zones ration what is asked of them.
+    So each pass either completes a campaign or fills one of its zones, and few edges stay open.
+    """
 
+    def unused(side: _Side) -> Column:
+        return F.max(side.limit) - F.sum("amount")
 
-def _most_edges(edges: DataFrame) -> Row:
-    """The most edges that one campaign has, and that one zone has; both None without edges."""
-    widest = (edges.groupBy(key).count().agg(F.max("count")).scalar() for key in EDGE_KEY)
-    return edges.sparkSession.range(1, numPartitions=1).select(*widest).first()
+    grants = [edges]
+    edges = _CAMPAIGNS.attach(
+        _ZONES.with_totals(edges, spare=unused(_ZONES)),
+        _CAMPAIGNS.totals(edges, need=unused(_CAMPAIGNS)),
+    )
+    while True:
+        edges = edges.where(F.least("need", "spare") > _NEGLIGIBLE_SHARE * _ceiling())
+        # Weights steer the first pass. Asking by room alone then ends in the fewest passes.
+        appeal = F.least("need", "spare") * F.col("weight") if len(grants) == 1 else F.col("spare")
+        request = F.least(F.col("need") * ratio(appeal, "appeals", 0.0), "spare")
+        asking = _CAMPAIGNS.with_totals(edges, appeals=F.sum(appeal)).withColumn("request", request)
+        rationed = _ZONES.with_totals(asking, requests=F.sum("request")).withColumns(
+            {
+                "amount": F.col("request") * clip(ratio("spare", "requests", 0.0), high=1.0),
+                "spare": F.col("spare") - F.col("requests"),
+            }
+        )
+        granted = materialize(rationed.drop("appeals", "request", "requests"), "grants")
+        if granted.isEmpty():
+            return union_all(it.select(*EDGE_KEY, "weight", "amount") for it in grants)
+        grants.append(granted)
+        needs = _CAMPAIGNS.totals(granted, need=F.max("need") - F.sum("amount"))
+        edges = _CAMPAIGNS.attach(granted.drop("need"), needs)
 
 
 def _ceiling() -> Column:

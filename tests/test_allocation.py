@@ -17,6 +17,7 @@ from slotwise.operators.components import allocation_components
 from slotwise.operators.pricing import EDGE_KEY
 from slotwise.queries import planning
 from slotwise.sources.schemas import column_names
+from slotwise.sources.scratch import materialize
 from tests.building import CONFIG, by_key, frame, side_by_side
 from tests.comparing import sql_rows
 from tests.exact_allocation import best_value
@@ -50,6 +51,16 @@ def random_problem(seed: int, spread: float):
     return rows
 
 
+def hot_zone_problem():
+    """A third of all edges lie in one scarce zone, which every campaign likes best."""
+    rng, rows = random.Random(5), []
+    for number in range(150):
+        score, plan = rng.uniform(25, 80), rng.uniform(1, 9)
+        rows.append((number, "hot", 2 * score, plan, 200))
+        rows += [(number, f"z{zone}", score, plan, zone + 5) for zone in rng.sample(range(25), 2)]
+    return rows
+
+
 def assert_near_optimal(edges, amounts, slack=0.0):
     """The amounts respect every limit and reach 98% of the optimum, up to ``slack`` each."""
     loads, value = Counter(), 0.0
@@ -79,6 +90,7 @@ PROBLEMS = {
     "greedy trap": GREEDY_TRAP,
     "similar sizes": random_problem(1, spread=0.5),
     "sizes over many magnitudes": random_problem(2, spread=3.0),
+    "hot zone": hot_zone_problem(),
 }
 
 
@@ -112,18 +124,28 @@ def test_the_solution_is_near_optimal_and_its_bound_holds(solutions, problem):
     assert solution.gap <= CONFIG.pricing.target_gap
 
 
-def test_hot_keys_are_joined_instead_of_windowed_with_the_same_outcome(spark):
-    edges, few_sweeps = edge_table(spark, random_problem(3, spread=1.0)), Pricing(max_sweeps=3)
-    windowed = pricing.solve(edges, few_sweeps)
-    joined = pricing.solve(edges, few_sweeps, max_window_edges=2)
-    assert (joined.value, joined.bound) == pytest.approx((windowed.value, windowed.bound))
+@pytest.mark.parametrize("problem", PROBLEMS)
+def test_no_campaign_is_short_while_one_of_its_zones_has_room(solutions, problem):
+    loads = Counter()
+    for row in solutions[problem].edges.collect():
+        loads.update({row.campaign_id: row.amount, row.zone_name: row.amount})
+    for number, zone, _, plan, capacity in PROBLEMS[problem]:
+        assert loads[number] >= plan * (1 - 1e-6) or loads[zone] >= capacity * (1 - 1e-6)
+
+
+def test_sweeps_write_only_prices_and_an_unproven_result_is_refused(spark, monkeypatch):
+    written = []
 
+    def watched(rows, purpose: str):
+        assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        written.append(rows.columns)
+        return materialize(rows, purpose)
 
-def test_an_unproven_result_is_not_called_solved(spark):
+    monkeypatch.setattr(pricing, "materialize", watched)
     edges = edge_table(spark, random_problem(1, spread=0.5))
-    result = allocation.allocate(edges, Pricing(max_sweeps=1))
-    assert result.status == "approximate"
-    assert result.quality.first().gap > CONFIG.pricing.target_gap
+    with pytest.raises(pricing.UnprovenAllocation, match="after 2 sweeps"):
+        allocation.allocate(edges, Pricing(max_sweeps=2))
+    assert written[1:5] == [["campaign_id", "margin"], ["zone_name", "price"]] * 2
 
 
 def test_a_boundless_plan_takes_all_that_it_outbids(spark):
