@@ -130,9 +130,10 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
 
 def _match(packets: DataFrame, buckets: int, key_type: type) -> DataFrame:
     """Each document with the fingerprints of it that matched, at most a few per word it has."""
-    dealt = packets.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "role")
-    matched = map_batches(dealt, partial(_match_buckets, key_type), "doc_id bigint, keys binary")
-    return matched.groupBy("doc_id").agg(F.listagg("keys").alias("keys"))
+    by_key = packets.repartitionById(buckets, "bucket").sortWithinPartitions("role")
+    matches = map_batches(by_key, partial(_answer, key_type, buckets), _PACKET_SCHEMA)
+    by_document = matches.repartitionById(buckets, "bucket")
+    return map_batches(by_document, partial(_gather, key_type), "doc_id bigint, keys binary")
 
 
 class _Fingerprints(NamedTuple):
@@ -168,9 +169,14 @@ class _Fingerprints(NamedTuple):
             }
         )
 
-    def matched_packets(self, buckets: int) -> pa.RecordBatch:
-        """Matches found within a chunk only pass through, so a frequent one may go anywhere."""
-        return self._replace(buckets=_bucket_of(mix64(self.doc_ids), buckets)).packets(_MATCHED)
+
+def _matched_packets(keys: np.ndarray, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Matches are dealt by their document, so that a frequent fingerprint spreads evenly."""
+    return _Fingerprints(_bucket_of(mix64(doc_ids), buckets), keys, doc_ids).packets(_MATCHED)
+
+
+def _unpack(key_type: type, packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary(packets["keys"], key_type)[0], from_binary(packets["doc_ids"], np.int64)[0]
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -198,7 +204,7 @@ def _index_and_probe(window: int, buckets: int, batches: Batches) -> Batches:
         probes, seen_again = stretches.thinned(np.maximum)
         yield blocks.packets(_INDEXED)
         yield probes.packets(_PROBING)
-        yield seen_again.matched_packets(buckets)
+        yield _matched_packets(seen_again.keys, seen_again.doc_ids, buckets)
 
 
 def _extend(window: int, buckets: int, batches: Batches) -> Batches:
@@ -219,7 +225,7 @@ def _extend(window: int, buckets: int, batches: Batches) -> Batches:
             chunk["doc_id"].to_numpy()[words.owners[starts]],
         ).thinned(np.minimum)
         yield earliest.packets(_INDEXED)
-        yield later.matched_packets(buckets)
+        yield _matched_packets(later.keys, later.doc_ids, buckets)
 
 
 def _is_listed(keys: np.ndarray, owners: np.ndarray, listed: pa.Array) -> np.ndarray:
@@ -229,13 +235,18 @@ def _is_listed(keys: np.ndarray, owners: np.ndarray, listed: pa.Array) -> np.nda
     return find(np.sort(wanted ^ np.repeat(salts, counts)), keys ^ salts[owners])[0]
 
 
-def _match_buckets(key_type: type, batches: Batches) -> Batches:
-    for bucket in sorted_groups(batches, "bucket"):
-        for keys, doc_ids in _match_bucket(key_type, bucket):
-            order = np.argsort(doc_ids)
-            starts = run_starts(doc_ids[order])
-            listed = to_binary(keys[order], np.diff(starts, append=len(order)))
-            yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": listed})
+def _answer(key_type: type, buckets: int, bucket: Batches) -> Batches:
+    for keys, doc_ids in _match_bucket(key_type, bucket):
+        yield _matched_packets(keys, doc_ids, buckets)
+
+
+def _gather(key_type: type, bucket: Batches) -> Batches:
+    if parts := [_unpack(key_type, packets) for packets in bucket]:
+        keys, doc_ids = map(np.concatenate, zip(*parts))
+        order = np.argsort(doc_ids)
+        starts = run_starts(doc_ids[order])
+        listed = to_binary(keys[order], np.diff(starts, append=len(order)))
+        yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": listed})
 
 
 def _match_bucket(key_type: type, bucket: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -243,14 +254,8 @@ def _match_bucket(key_type: type, bucket: Batches) -> Iterator[tuple[np.ndarray,
 
     Only the index is held in memory. It comes first, and the other packets stream past it.
     """
-    unpacked = (
-        (
-            part["role"][0].as_py(),
-            from_binary(part["keys"], key_type)[0],
-            from_binary(part["doc_ids"], np.int64)[0],
-        )
-        for part in chain.from_iterable(sorted_groups(bucket, "role"))
-    )
+    parts = chain.from_iterable(sorted_groups(bucket, "role"))
+    unpacked = ((part["role"][0].as_py(), *_unpack(key_type, part)) for part in parts)
     indexed = [(np.zeros(0, key_type), np.zeros(0, np.int64))]
     for role, keys, doc_ids in unpacked:
         if role != _INDEXED:
