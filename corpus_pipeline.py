@@ -7,13 +7,19 @@ treated as the operator behind each stage documents.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.llm.jaccard import drop_near_duplicates
+from slotwise.llm.packing import assemble_sequences, pack_documents
 from slotwise.llm.quality_rules import keep_good
-from slotwise.llm.queries import packed_pieces, quality_model, read_table, training_mix
+from slotwise.llm.queries import packing_encoding, quality_model, read_table, training_mix
 from slotwise.llm.substrings import without_repeats
-from slotwise.sources.scratch import materialize
+from slotwise.session import build_session
+from slotwise.sources.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096, and return one row per piece."""
-    return packed_pieces(docs)
+    """Place every row's tokens in sequences of 4,096, and return each piece with its ids."""
+    return pack_documents(docs, packing_encoding()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -56,3 +62,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and store its padded sequences as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder of the documents and labels")
+    parser.add_argument("--destination", required=True, help="folder to create")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    with scratch_scope(spark, "corpus"):
+        assemble_sequences(run(spark, options.source)).write.parquet(options.destination)
+
+
+if __name__ == "__main__":
+    main()

@@ -23,7 +23,7 @@ def mix64(values: np.ndarray) -> np.ndarray:
 
 
 def rolling_hashes(hashes: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
-    """One hash of ``hashes[start : start + width]`` per start, whatever the width in linear time."""
+    """One hash of ``hashes[start : start + width]`` per start, in linear time at any width."""
     prefixes = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)), out=prefixes[1:])
     unshift = np.cumprod(np.full(len(hashes), _GOLDEN_INVERSE))

@@ -59,7 +59,7 @@ class Mix:
     seed: int
 
     def shares(self) -> DataFrame:
-        """Each row's ``size``, its source's size and ``target``, its ``copies`` and words ``taken``."""
+        """Each row's ``size``, ``copies`` and words ``taken``, beside its source's ``target``."""
         rows = _with_source(self.sized, self.sources).withColumn("copies", _copies())
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

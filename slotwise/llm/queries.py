@@ -50,8 +50,12 @@ def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, source: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packed_pieces(read_table(spark, source, "documents"))
+    """Where every piece of every document lies in the training sequences, and its checksum."""
+    docs = read_table(spark, source, "documents")
+    pieces = cut_pieces(docs, packing_encoding()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "draw"
+    )
+    return place_pieces(pieces, groups_for(docs))
 
 
 def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -120,12 +124,9 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycling_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The production packing of ``docs``. Only a checksum of each piece's ids is shuffled."""
-    pieces = cut_pieces(docs, Encoding.from_file(TOKENIZER_FILE, PACKING_END_ID)).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "draw"
-    )
-    return place_pieces(pieces, groups_for(docs))
+def packing_encoding() -> Encoding:
+    """The production tokenizer and end id of training sequences."""
+    return Encoding.from_file(TOKENIZER_FILE, PACKING_END_ID)
 
 
 def _quality_labels(spark: SparkSession, source: str) -> DataFrame:

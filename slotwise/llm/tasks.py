@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -25,6 +25,9 @@ CHUNK_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -51,7 +54,7 @@ def over_batches(compute: Callable[..., pa.Array], returns: str, *columns: Colum
     def over_batch(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
 
-    _ship_library(SparkSession.active().sparkContext.applicationId)
+    _ship_library(SparkSession.active())
     return F.arrow_udf(over_batch, returns)(*columns)
 
 
@@ -69,7 +72,7 @@ def over_texts(
 
 def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext.applicationId)
+    _ship_library(rows.sparkSession)
     return rows.mapInArrow(process, schema)
 
 
@@ -89,22 +92,29 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[Batches]:
         yield map(itemgetter(1), parts)
 
 
-@cache
-def _ship_library(application_id: str) -> None:
-    """Make the library importable in tasks, even where it is not installed on the executors."""
-    spark, package = SparkSession.active(), Path(__file__).parents[1]
-    if not package.is_dir():
-        # Already an archive, which spark-submit hands out by itself.
-        return
+def _ship_library(spark: SparkSession) -> None:
+    """Make the library importable in tasks, even where it is not installed on the executors.
+
+    A library that is already an archive was handed out by spark-submit.
+    """
+    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
+    with _shipping:
+        if application in _shipped_to or not package.is_dir():
+            return
+        path = join_path(application_folder(spark), f"{package.name}-{application}.zip")
+        file_system, location = locate(spark, path)
+        stream = file_system.create(location)
+        try:
+            stream.write(_zipped(package))
+        finally:
+            stream.close()
+        spark.sparkContext.addPyFile(file_system.makeQualified(location).toUri().toString())
+        _shipped_to.add(application)
+
+
+def _zipped(package: Path) -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
         for module in sorted(package.rglob("*.py")):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = join_path(application_folder(spark), f"{package.name}-{application_id}.zip")
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(location).toUri().toString())
+    return archive.getvalue()

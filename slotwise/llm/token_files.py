@@ -93,7 +93,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataF
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` among the ids of all files, ``n_tokens`` and ``ids``."""
+    """Each document's ``doc_id``, ``start`` among all stored ids, ``n_tokens`` and ``ids``."""
     manifest = TableFolder(spark, folder).read(_MANIFEST, _MANIFEST_SCHEMA)
     tokens_so_far = F.sum("tokens").over(Window.orderBy("file"))
     files = manifest.select("file", (tokens_so_far - F.col("tokens")).alias("start"))

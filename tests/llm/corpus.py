@@ -67,7 +67,7 @@ def texts(*values: str) -> pa.Array:
     return pa.array(values, pa.string())
 
 
-def brute_force_classes(items: Mapping[int, object], linked: Callable) -> dict[int, tuple[int, int]]:
+def brute_force_classes(items: Mapping[int, object], linked: Callable) -> dict[int, tuple]:
     """Each id's number of links and least reachable id, from all pairs."""
     partners = {key: set() for key in items}
     for one, other in combinations(items, 2):

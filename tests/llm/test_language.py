@@ -53,7 +53,8 @@ def test_a_profile_is_the_sum_of_its_bound_and_rotated_letters():
 
     long = prose(0, 400)
     bundled = bundle(texts("Abab, ABAB 12 é", long, "x"), np.array([0, 1, 0]), 256)
-    assert np.array_equal(bundled, [profile(" abab abab é ") + profile(" x "), profile(f" {long} ")])
+    expected = [profile(" abab abab é ") + profile(" x "), profile(f" {long} ")]
+    assert np.array_equal(bundled, expected)
 
 
 def test_held_out_texts_are_identified(spark, prototypes):
@@ -85,9 +86,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, prototypes):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
-    assert {row.lang_pred for row in identify_languages(docs, fit_prototypes(docs)).collect()} == {
-        "yy"
-    }
+    rows = identify_languages(docs, fit_prototypes(docs)).collect()
+    assert [row.lang_pred for row in rows] == ["yy", "yy"]
 
 
 def test_nothing_learned_means_undetermined(spark):

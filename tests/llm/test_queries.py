@@ -104,7 +104,8 @@ def test_models_are_accurate_on_held_out_documents(spark, medium_source, results
 def test_held_out_labels_change_no_prediction(spark, medium_source, results, docs, tmp_path):
     def falsified(column: str, value: object, remainder: int, folds: int):
         held_out = F.col("doc_id").isin([n for n in docs if fold(n, folds) == remainder])
-        return lambda rows: rows.withColumn(column, F.when(held_out, value).otherwise(F.col(column)))
+        changed = F.when(held_out, value).otherwise(F.col(column))
+        return lambda rows: rows.withColumn(column, changed)
 
     changes = {"documents": falsified("lang", "xx", 0, 5), "labels": falsified("quality", 0, 1, 3)}
     source = copy_source(spark, medium_source, tmp_path, **changes)
@@ -118,12 +119,21 @@ def test_files_and_sequences_hold_the_same_number_of_tokens(results):
 
 
 def test_the_pipeline_packs_only_documents_that_the_rules_keep(results):
-    packed = Counter(row.doc_id for row in results[corpus_pipeline.run].where("start = 0").collect())
+    pieces = results[corpus_pipeline.run].collect()
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    packed = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     good = by_key(results[queries.quality_rules].where("kept"), "doc_id")
     assert set(packed) <= set(good) and len(packed) > len(good) / 2
     assert set(packed.values()) == {1, 2}
 
 
+def test_the_command_stores_every_token_in_a_sequence(spark, medium_source, results, tmp_path):
+    corpus_pipeline.main(["--source", medium_source, "--destination", f"{tmp_path}/sequences"])
+    stored = spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", "n_tokens")
+    expected = results[corpus_pipeline.run].groupBy("sequence_id").sum("length")
+    assert_same_rows(stored.collect(), expected.collect())
+
+
 def test_each_stage_acts_on_planted_cases_and_passes_odd_rows(spark, medium_source, results, docs):
     sound = results[queries.quality_rules].where("kept AND n_words > 300 AND n_repeat_words = 0")
     alone = results[queries.substring_dedup].where("n_removed = 0")
