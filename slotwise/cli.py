@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 from slotwise.config import Config, date_range, with_setting
 from slotwise.plans import incremental
 from slotwise.plans.curate import curate, describe_tables, export_csv
-from slotwise.plans.daily import plan_day
+from slotwise.plans.daily import forecast_days, plan_day
 from slotwise.plans.refresh import backfill, refresh
 from slotwise.plans.reporting import log_report, logger
-from slotwise.plans.training import train_capacity, train_completion
+from slotwise.plans.training import train_capacity, train_completion, train_final_completion
 from slotwise.queries.catalog import distinct_campaigns
 from slotwise.queries.index import all_queries
 from slotwise.session import build_session
@@ -35,7 +35,7 @@ _PATHS = {
     "models": "folder of both models and their reports",
     "results": "folder of the daily plan's tables",
     "workspace": "folder for the curated tables, models and results",
-    "landing": "folder in which Parquet files of the log arrive",
+    "landing": "folder in which Parquet files of the log arrive, or database:NAME",
     "destination": "folder to write to",
 }
 _STREAMS = {
@@ -98,12 +98,18 @@ def _parser() -> argparse.ArgumentParser:
     command("curate", _curate, "source", "curated")
     command("train-capacity", _train_capacity, "curated", "models")
     command("train-completion", _train_completion, "curated", "models")
+    command("fit-completion", _fit_completion, "curated", "models").add_argument(
+        "--trees", type=int, help="exactly this many; by default completion_model.max_trees"
+    )
     command("plan", _plan, "curated", "models", "results")
+    command("outlook", _outlook, "curated", "models", "results").add_argument(
+        "--days", nargs="+", default=(), type=date.fromisoformat, help="by default tomorrow"
+    )
     command("refresh", _refresh, "source", "workspace").add_argument(
         "--start-over", action="store_true", help="also rerun the jobs that have finished"
     )
     command("backfill", _backfill, "source", "workspace").add_argument(
-        "--first-day", required=True, type=date.fromisoformat, help="the earliest day to plan"
+        "--first-day", type=date.fromisoformat, help="the earliest to plan; by default first_upload"
     )
     command("export-csv", _export_csv, "curated", "destination", formats=False)
     command("merge-uploads", _merge_uploads, "source", "destination", formats=False)
@@ -135,6 +141,18 @@ def _train_completion(spark: SparkSession, options: Options, config: Config) ->
     train_completion(spark, options.curated, options.models, config, options.format)
 
 
+def _fit_completion(spark: SparkSession, options: Options, config: Config) -> None:
+    """Fit the completion model at a stated length, holding nothing out."""
+    folders = options.curated, options.models
+    train_final_completion(spark, *folders, config, options.format, options.trees)
+
+
+def _outlook(spark: SparkSession, options: Options, config: Config) -> None:
+    """Forecast every zone's impressions on the chosen days."""
+    folders = options.curated, options.models, options.results
+    forecast_days(spark, *folders, config, options.format, options.days)
+
+
 def _plan(spark: SparkSession, options: Options, config: Config) -> None:
     """Forecast, score, allocate and monitor for today."""
     plan_day(spark, options.curated, options.models, options.results, config, options.format)

@@ -47,7 +47,7 @@ class Pricing:
     """When the allocation's price iteration stops.
 
     It ends once its upper bound is within ``target_gap`` of the value reached, relative to that
-    value, or after ``max_sweeps`` passes over the bookings.
+    value. If ``max_sweeps`` passes over the bookings do not get it there, it raises an error.
     """
 
     target_gap: float = 0.02
@@ -62,8 +62,11 @@ class Pricing:
 class Boosting:
     """Settings of one boosted tree model.
 
-    Boosting stops after ``patience`` trees without gain. A gain is a fall of the validation loss
-    by more than the share ``min_gain``.
+    Boosting stops after ``patience`` trees none of which lowers the validation loss.
+
+    Rows are hashed into ``partitions`` and sampled within each, so that number is part of the
+    model just as the seed is, and the size of the cluster is not. Every level of a tree is a pass
+    over all partitions; raise their number to keep each below a few million rows.
     """
 
     loss: str
@@ -71,16 +74,16 @@ class Boosting:
     depth: int
     min_leaf_rows: int
     patience: int
-    min_gain: float = 0.01
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
     bins: int = 256
     seed: int = 42
+    partitions: int = 4
 
     def __post_init__(self) -> None:
-        if self.max_trees < 1 or self.patience < 1:
-            raise ValueError("max_trees and patience must be positive")
+        if min(self.max_trees, self.patience, self.partitions) < 1:
+            raise ValueError("max_trees, patience and partitions must be positive")
 
 
 @dataclass(frozen=True)

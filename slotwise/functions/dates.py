@@ -41,6 +41,11 @@ def is_one_of_days(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """The distinct ``days`` in order, as a literal array."""
+    return F.array(*map(F.lit, sorted(set(days)))).cast("array<date>")
+
+
 def days_between(start: Column | str, end: Column | str, at_least: int | None = None) -> Column:
     """Whole days from ``start`` to ``end``; null if either is null."""
     return clip(F.datediff(end, start), low=at_least)

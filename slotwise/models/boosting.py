@@ -8,20 +8,16 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import mean
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
 
 from slotwise.config import Boosting
 from slotwise.models.trees import LABEL, VECTOR, TreeModel, assemble
 from slotwise.session import run_together
 from slotwise.sources.scratch import shared_folder
 
-# Every level of every tree is a pass over all partitions, so they should be neither tiny nor huge.
-_LEAST_PARTITION_ROWS = 10_000
-_MOST_PARTITION_ROWS = 1_000_000
-
-# MLlib starts from a full-weight tree, so the best ensemble is usually no longer than this.
-_USUAL_BEST_SIZE = 15
+# An ensemble is first grown to this many times the patience, and then by this factor again.
+_GROWTH = 3
 
 
 @dataclass(frozen=True)
@@ -34,8 +30,7 @@ class Booster:
 
     def fit(self, rows: DataFrame, trees: int) -> TreeModel:
         """Exactly ``trees`` trees, or an untrained model if there are no rows."""
-        count = rows.count()
-        if count == 0:
+        if rows.isEmpty():
             return TreeModel()
         # With a checkpoint folder set, MLlib cuts its lineage there every few trees.
         shared_folder(rows.sparkSession)
@@ -53,27 +48,26 @@ class Booster:
             maxBins=settings.bins,
             seed=settings.seed,
         )
-        ensemble = estimator.fit(assemble(self._in_fixed_order(rows, count), self.features))
+        ensemble = estimator.fit(assemble(self._in_fixed_order(rows), self.features))
         return TreeModel(self.features, ensemble)
 
     def fit_until_no_gain(self, train: DataFrame, validation: DataFrame) -> TreeModel:
         """Fit on ``train`` until ``validation`` stops improving, and keep the best ensemble.
 
-        MLlib cannot continue an ensemble, so one that was still improving is refitted at twice
-        the length.
+        MLlib can neither continue an ensemble nor cut one short, so both take a new fit. Fits of
+        any length begin with the same trees.
         """
-        trees = min(_USUAL_BEST_SIZE + self.settings.patience, self.settings.max_trees)
+        settings, trees = self.settings, self.settings.patience
         while True:
+            trees = min(_GROWTH * trees, settings.max_trees)
             model = self.fit(train, trees)
             if model.ensemble is None:
                 return model
-            losses = model.ensemble.evaluateEachIteration(
-                assemble(validation, self.features), self.settings.loss
-            )
-            size, stopped = best_size(losses, self.settings)
-            if stopped or trees >= self.settings.max_trees:
-                return _first_trees(train.sparkSession, model, size)
-            trees = min(2 * trees, self.settings.max_trees)
+            held_out = assemble(self._in_fixed_order(validation), self.features)
+            losses = model.ensemble.evaluateEachIteration(held_out, settings.loss)
+            size, stopped = best_size(losses, settings.patience)
+            if stopped or trees == settings.max_trees:
+                return model if size == trees else self.fit(train, size)
 
     def run_trials(self, trials: Sequence[tuple[DataFrame, DataFrame]]) -> list[TreeModel]:
         """:meth:`fit_until_no_gain` for several pairs of training and validation rows at once."""
@@ -81,40 +75,24 @@ class Booster:
         return run_together(trials[0][0].sparkSession, *fits) if trials else []
 
     def size_after(self, trials: Sequence[TreeModel]) -> int:
-        """The number of trees for a fit that holds nothing out: what did best on average."""
+        """The number of trees for a fit that holds nothing out: what did best on average.
+
+        If nothing could be held out in any trial, nothing speaks against the full length.
+        """
         sizes = [trial.size for trial in trials if trial.size]
-        return math.ceil(mean(sizes)) if sizes else min(_USUAL_BEST_SIZE, self.settings.max_trees)
+        return math.ceil(mean(sizes)) if sizes else self.settings.max_trees
 
-    def _in_fixed_order(self, rows: DataFrame, count: int) -> DataFrame:
+    def _in_fixed_order(self, rows: DataFrame) -> DataFrame:
         """Rows are sampled by position, so a rerun or a lost partition needs the same order."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, math.ceil(count / _LEAST_PARTITION_ROWS)),
-            math.ceil(count / _MOST_PARTITION_ROWS),
-        )
-        return rows.repartition(partitions, *self.key).sortWithinPartitions(*self.key)
+        return rows.repartition(self.settings.partitions, *self.key).sortWithinPartitions(*self.key)
 
 
-def best_size(losses: Sequence[float], settings: Boosting) -> tuple[int, bool]:
+def best_size(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     """The best number of trees given the loss after each, and whether patience ran out."""
-    best = last_gain = 0
+    best = 0
     for index, loss in enumerate(losses):
         if loss < losses[best]:
             best = index
-        if loss < losses[last_gain] * (1 - settings.min_gain):
-            last_gain = index
-        if index - last_gain >= settings.patience:
+        if index - best >= patience:
             return best + 1, True
     return best + 1, False
-
-
-def _first_trees(spark: SparkSession, model: TreeModel, size: int) -> TreeModel:
-    """The model cut short. MLlib's constructor for this is only reachable on the JVM side."""
-    if size == model.size:
-        return model
-    jvm, whole = spark._jvm, model.ensemble._java_obj
-    shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        whole.uid(), whole.trees()[:size], whole.treeWeights()[:size], whole.numFeatures()
-    )
-    ensemble = model.ensemble._copyValues(GBTRegressionModel(shorter))
-    return TreeModel(model.features, ensemble)

@@ -61,11 +61,11 @@ def cross_validate(features: DataFrame, config: Config) -> CrossValidation:
 def fit_completion_model(
     features: DataFrame, config: Config, trees: int | None = None
 ) -> TreeModel:
-    """Fit on all snapshots. Unless cross-validation has found ``trees``, one fold decides it."""
+    """Fit on all snapshots. Unless ``trees`` is given, all folds together decide their number."""
     booster = _booster(config)
     if trees is None:
         _, trials = _fold_trials(features, config)
-        trees = booster.size_after(booster.run_trials(trials[:1]))
+        trees = booster.size_after(booster.run_trials(trials))
     return booster.fit(features, trees)
 
 

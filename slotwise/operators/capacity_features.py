@@ -1,7 +1,8 @@
-"""The capacity model's inputs: its training table, the split by time, and tomorrow's rows."""
+"""The capacity model's inputs: its training table, the split by time, and rows for coming days."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from slotwise.functions.categories import (
     serving_category,
     training_category,
 )
-from slotwise.functions.dates import calendar_features
+from slotwise.functions.dates import calendar_features, date_array
 from slotwise.operators.demand import attach_demand
 from slotwise.operators.rollups import observed_dates
 from slotwise.operators.zone_history import (
@@ -57,18 +58,22 @@ def training_features(history: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
-def serving_features(rates: DataFrame, demand: DataFrame, target_date: date) -> DataFrame:
-    """One feature row per zone name for the target day, given the zones' demand on that day.
+def serving_features(rates: DataFrame, demand: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One feature row per zone name and ``target_date``, given the zones' demand on those days.
 
-    Nothing has been observed on that day yet, so a zone's campaigns are those booked in it, or
-    those last seen there if none is.
+    Every day starts from the same history. Nothing has been observed on it yet, so a zone's
+    campaigns are those booked in it, or those last seen there if none is.
     """
-    state = latest_zone_state(rates, target_date).withColumn("event_date", F.lit(target_date))
-    campaigns = F.coalesce("booked_campaigns", "active_campaigns_in_zone")
+    state = latest_zone_state(rates).withColumn("event_date", F.explode(date_array(days)))
+    for_the_day = {
+        "active_campaigns_in_zone": F.coalesce("booked_campaigns", "active_campaigns_in_zone"),
+        "days_since_last": F.datediff("event_date", "last_date"),
+        **calendar_features("event_date"),
+    }
     return (
         attach_demand(state, demand)
-        .withColumns({"active_campaigns_in_zone": campaigns, **calendar_features("event_date")})
-        .select("zone_name", *NUMERIC_FEATURES)
+        .withColumns(for_the_day)
+        .select("zone_name", F.col("event_date").alias("target_date"), *NUMERIC_FEATURES)
         .withColumn("zone_category", serving_category("zone_name"))
     )
 

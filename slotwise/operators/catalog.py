@@ -16,7 +16,7 @@ from slotwise.config import Config
 from slotwise.functions.categories import training_category
 from slotwise.functions.dates import day_text, days_between
 from slotwise.functions.numeric import or_default
-from slotwise.operators.joins import splittable_join
+from slotwise.operators.joins import salted_join, splittable_join
 from slotwise.sources.raw import RawTables
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
 
@@ -38,15 +38,23 @@ def display_placements(raw: RawTables, config: Config) -> DataFrame:
 
 def video_placements(raw: RawTables, config: Config) -> DataFrame:
     """Zones that eligible video campaigns reach through their reels. Source repeats multiply."""
-    return _placements(raw, _reel_links(raw), VIDEO_TYPES, config)
+    return _placements(raw, reel_links(raw), VIDEO_TYPES, config)
 
 
 def campaign_placements(raw: RawTables, config: Config) -> DataFrame:
     """Display and video placements together. Only their links differ, so they share every join."""
-    links = _direct_links(raw).unionByName(_reel_links(raw))
+    links = _direct_links(raw).unionByName(reel_links(raw))
     return _placements(raw, links, DISPLAY_TYPES + VIDEO_TYPES, config)
 
 
+def reel_links(raw: RawTables) -> DataFrame:
+    """Each ad group with each zone that plays one of its reels. A crowded reel is salted."""
+    reels = raw["video_groups"].withColumnRenamed("id", "video_group_id")
+    contents = raw["video_group_contents"].join(reels, "video_group_id", "left_semi")
+    links = salted_join(contents, raw["video_group_include_zones"], "video_group_id")
+    return links.select("adgroup_id", "zone_id", F.lit(True).alias("by_reel"))
+
+
 def eligible_campaigns(raw: RawTables, types: Sequence[str], config: Config) -> DataFrame:
     """Approved campaigns of the given types, once per real advertiser snapshot and settings row."""
     return (
@@ -88,14 +96,17 @@ def plan_rates(rows: DataFrame) -> DataFrame:
     )
 
 
-def scoped_placements(raw: RawTables, config: Config) -> DataFrame:
-    """The normalised placements of the campaigns in scope."""
-    return exclude_campaigns(normalize_campaigns(campaign_placements(raw, config)), config)
+def scoped_placements(placements: DataFrame, config: Config) -> DataFrame:
+    """Those of :func:`campaign_placements` whose campaigns are in scope, normalised."""
+    return exclude_campaigns(normalize_campaigns(placements), config)
 
 
-def campaigns_cleaned(raw: RawTables, config: Config) -> DataFrame:
-    """All placements in scope, with defaults filled and category, rates and zone count added."""
-    rows = scoped_placements(raw, config)
+def campaigns_cleaned(placements: DataFrame, config: Config) -> DataFrame:
+    """The placements in scope, with defaults filled and category, rates and zone count added.
+
+    ``placements`` is read twice, so it should be a stored table.
+    """
+    rows = scoped_placements(placements, config)
     zone_counts = rows.groupBy("campaign_id").agg(
         F.count_distinct("zone_name").alias("zones_per_campaign")
     )
@@ -108,7 +119,7 @@ def campaigns_cleaned(raw: RawTables, config: Config) -> DataFrame:
 
 def distinct_campaigns(cleaned: DataFrame, today: date) -> DataFrame:
     """One row per campaign of :func:`campaigns_cleaned`, under its greatest plan and cap."""
-    return _describe(_greatest_targets(cleaned, [*_IDENTITY, "zones_per_campaign"]), today)
+    return describe_campaigns(_campaign_plans(cleaned), today)
 
 
 def distinct_placements(cleaned: DataFrame) -> DataFrame:
@@ -124,15 +135,23 @@ def distinct_placements(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def booking_tables(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The ``BOOKING_SCHEMAS`` tables, which hold for any day, from :func:`campaigns_cleaned`."""
+    return {
+        "campaign_plans": _campaign_plans(cleaned),
+        "booked_zones": distinct_placements(cleaned).select("campaign_id", "zone_name"),
+    }
+
+
 def booked_zone_names(raw: RawTables, config: Config) -> DataFrame:
     """Each campaign in scope with each zone name that it books, null included, exactly once.
 
     Advertisers are only probed and reel links are made unique before they are joined, so the
     repeats of :func:`campaigns_cleaned` are never produced.
     """
-    reel_links = _reel_links(RawTables(lambda name: raw[name].distinct()))
+    by_reel = reel_links(RawTables(lambda name: raw[name].distinct()))
     return (
-        _booked_zones(raw, _direct_links(raw).unionByName(reel_links))
+        _booked_zones(raw, _direct_links(raw).unionByName(by_reel))
         .join(_campaigns_in_scope(raw, config), _ROUTE, "left_semi")
         .select("campaign_id", "zone_name")
         .distinct()
@@ -144,7 +163,23 @@ def booked_campaigns(raw: RawTables, zone_names: DataFrame, config: Config) -> D
     targets = _greatest_targets(_fill_targets(raw["campaign_settings"]), ["campaign_id"])
     zones = zone_names.groupBy("campaign_id").agg(F.count("zone_name").alias("zones_per_campaign"))
     campaigns = _campaigns_in_scope(raw, config).join(zones, "campaign_id")
-    return _describe(_fill_targets(campaigns.join(targets, "campaign_id", "left")), config.today)
+    plans = _fill_targets(campaigns.join(targets, "campaign_id", "left"))
+    return describe_campaigns(plans, config.today)
+
+
+def describe_campaigns(campaigns: DataFrame, today: date) -> DataFrame:
+    """Add each campaign's rates, and whether it is active and monitored ``today``."""
+    active = runs_on(today)
+    monitored = active & (F.col("planned_impression") > 0) & (F.col("start_date") < today)
+    return plan_rates(campaigns).select(
+        *_IDENTITY,
+        *_TARGETS,
+        "campaign_duration_days",
+        "planned_daily_impressions",
+        "zones_per_campaign",
+        active.alias("is_active"),
+        monitored.alias("is_monitored"),
+    )
 
 
 def runs_on(day: date) -> Column:
@@ -197,13 +232,6 @@ def _direct_links(raw: RawTables) -> DataFrame:
     return raw["adgroup_include_zones"].withColumn("by_reel", F.lit(False))
 
 
-def _reel_links(raw: RawTables) -> DataFrame:
-    reels = raw["video_groups"].withColumnRenamed("id", "video_group_id")
-    contents = raw["video_group_contents"].join(reels, "video_group_id", "left_semi")
-    links = splittable_join(contents, raw["video_group_include_zones"], "video_group_id")
-    return links.select("adgroup_id", "zone_id", F.lit(True).alias("by_reel"))
-
-
 def _booked_zones(raw: RawTables, links: DataFrame) -> DataFrame:
     adgroups = raw["adgroups"].withColumnRenamed("id", "adgroup_id")
     zones = raw["zones"].selectExpr(
@@ -232,15 +260,5 @@ def _greatest_targets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(greatest).select(*keys, "targets.*")
 
 
-def _describe(campaigns: DataFrame, today: date) -> DataFrame:
-    active = runs_on(today)
-    monitored = active & (F.col("planned_impression") > 0) & (F.col("start_date") < today)
-    return plan_rates(campaigns).select(
-        *_IDENTITY,
-        *_TARGETS,
-        "campaign_duration_days",
-        "planned_daily_impressions",
-        "zones_per_campaign",
-        active.alias("is_active"),
-        monitored.alias("is_monitored"),
-    )
+def _campaign_plans(cleaned: DataFrame) -> DataFrame:
+    return _greatest_targets(cleaned, [*_IDENTITY, "zones_per_campaign"])

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.config import Config
-from slotwise.functions.dates import days_between
+from slotwise.functions.dates import date_array, days_between
 from slotwise.functions.numeric import clip, ratio
-from slotwise.operators.catalog import runs_on
 from slotwise.operators.joins import salted_join, totals_as_of
 from slotwise.operators.rollups import served_per_campaign
 
@@ -39,14 +39,14 @@ def daily_demand(
     return _with_demand(totals_as_of(logged, campaign_daily, "campaign_id", "event_date", served))
 
 
-def demand_on(campaigns: DataFrame, delivery: DataFrame, day: date) -> DataFrame:
-    """The outstanding demand of the campaigns running on ``day``, after all their delivery."""
+def demand_on(campaigns: DataFrame, delivery: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each campaign's outstanding demand on those of ``days`` that it runs, after all delivery."""
     served = (
-        campaigns.where(runs_on(day))
-        .join(served_per_campaign(delivery, "served_to_date"), "campaign_id", "left")
+        campaigns.join(served_per_campaign(delivery, "served_to_date"), "campaign_id", "left")
         .fillna(0, subset="served_to_date")
+        .withColumn("event_date", F.explode(date_array(days)))
     )
-    return _with_demand(served.withColumn("event_date", F.lit(day)))
+    return _with_demand(served.where("event_date BETWEEN start_date AND end_date"))
 
 
 def zone_demand(demand: DataFrame, placements: DataFrame) -> DataFrame:

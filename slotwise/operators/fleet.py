@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.config import Config, Thresholds
+from slotwise.functions.dates import date_array
 from slotwise.functions.messages import fleet_message
 from slotwise.functions.numeric import or_default, ratio
 
@@ -78,6 +79,19 @@ def recent_flights(fleet_daily: DataFrame, target_date: date) -> Column:
     return or_default(_recent_mean(fleet_daily, "active_tails", before=target_date), 0.0)
 
 
+def recent_flights_by_day(fleet_daily: DataFrame, days: Sequence[date]) -> Column:
+    """A scalar map from each of ``days`` to its :func:`recent_flights`."""
+    history = F.sort_array(F.collect_list(F.struct("event_date", "active_tails")), asc=False)
+
+    def mean_before(day: Column) -> Column:
+        latest = F.slice(F.filter("history", lambda row: row["event_date"] < day), 1, RECENT_DAYS)
+        total = F.aggregate(latest, F.lit(0.0), lambda so_far, row: so_far + row["active_tails"])
+        return ratio(total, F.size(latest), 0.0)
+
+    means = F.map_from_arrays(date_array(days), F.transform(date_array(days), mean_before))
+    return fleet_daily.agg(history.alias("history")).select(means).scalar()
+
+
 def with_active_tails(rows: DataFrame, fleet_daily: DataFrame) -> DataFrame:
     """Add the carrier's number of aircraft on each row's ``event_date``.
 

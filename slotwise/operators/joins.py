@@ -67,7 +67,7 @@ def totals_as_of(
     return timeline.withColumns(running).where("_is_probe").drop("_is_probe")
 
 
-def carry_forward(series: DataFrame, key: str, day: str, until: Column) -> DataFrame:
+def carry_forward(series: DataFrame, key: str | list[str], day: str, until: Column) -> DataFrame:
     """Repeat each row of a daily series on the days before the key's next row, up to ``until``.
 
     This turns an as-of lookup into a plain equi-join on key and day.

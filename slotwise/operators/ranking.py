@@ -1,11 +1,11 @@
-"""Global positions and medians that never pass a whole table through one task."""
+"""Global positions, running totals and medians that never pass a whole table through one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import as_column
@@ -35,6 +35,30 @@ def with_position(
     return numbered.withColumn(name, position).drop("_row"), sum(sizes.values())
 
 
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    """Add ``NAME_so_far`` and ``NAME_total`` for each of ``counts``, within a few huge groups.
+
+    The rows are range-sorted and stored. A window then spans one partition's part of a group, and
+    a second one only the sums of those parts.
+    """
+    in_order = rows.orderBy(*keys, order)
+    stored = materialize(in_order.withColumn("_part", F.spark_partition_id()), "sorted")
+    group = Window.partitionBy(*keys)
+    up_to_part = group.orderBy("_part")
+    parts = stored.groupBy(*keys, "_part").agg(*(F.sum(name).alias(name) for name in counts))
+    starts = parts.select(
+        *keys,
+        "_part",
+        *((F.sum(it).over(up_to_part) - F.col(it)).alias(f"{it}_so_far") for it in counts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
+    )
+    in_part = Window.partitionBy(*keys, "_part").orderBy(order)
+    so_far = {f"{it}_so_far": F.col(f"{it}_so_far") + F.sum(it).over(in_part) for it in counts}
+    return stored.join(starts, [*keys, "_part"]).withColumns(so_far).drop("_part")
+
+
 def exact_median(rows: DataFrame, value: Column | str, key: Sequence[str]) -> Column:
     """The median of the non-null values as a scalar; the mean of the middle two for an even count.
 

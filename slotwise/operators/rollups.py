@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.config import Config
-from slotwise.functions.dates import date_of_day, event_date
+from slotwise.functions.dates import date_of_day, day_text, event_date
 from slotwise.operators.events import COUNTERS, count_events, scope_events
 from slotwise.sources.scratch import materialize
 
@@ -48,6 +48,16 @@ def roll_up_log(
     return split_grains(stored, grains, counters)
 
 
+def by_upload(grain: Grain) -> Grain:
+    """A grain that also keeps upload days apart, so that any past day can be replayed from it."""
+    return ("dt", *grain)
+
+
+def known_by(uploads: DataFrame, grain: Grain, day: date) -> DataFrame:
+    """A rollup :func:`by_upload` summed to ``grain``, from only the uploads up to ``day``."""
+    return per_day(uploads.where(F.col("dt") <= day_text(day)), grain, *sums(COUNTERS))
+
+
 def sum_by_grains(events: DataFrame, grains: Sequence[Grain], counters: Sequence[str]) -> DataFrame:
     """Daily sums at several grains in one pass; ``grain`` is each row's index in ``grains``."""
     keys = list(dict.fromkeys(key for grain in grains for key in grain))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import or_default, ratio
@@ -16,21 +16,18 @@ PERFORMANCE_DAYS = 7
 NEUTRAL_PERFORMANCE = 1.0
 
 
-def with_daily_capacity(
-    forecast: DataFrame, fleet_daily: DataFrame, target_date: date
-) -> DataFrame:
-    """Scale ``predicted_imp_per_flight`` up to the fleet expected on the target day."""
-    with_fleet = forecast.withColumn("recent_flights", recent_flights(fleet_daily, target_date))
+def with_daily_capacity(forecast: DataFrame, flights: Column) -> DataFrame:
+    """Scale ``predicted_imp_per_flight`` up to the ``flights`` expected on the target day."""
     capacity = F.col("predicted_imp_per_flight") * F.col("recent_flights")
-    return with_fleet.withColumn("daily_capacity", capacity)
+    return forecast.withColumn("recent_flights", flights).withColumn("daily_capacity", capacity)
 
 
 def baseline_capacity(rates: DataFrame, fleet_daily: DataFrame, target_date: date) -> DataFrame:
     """A capacity table that needs no model: each zone keeps its recent mean rate."""
-    forecast = latest_zone_state(rates, target_date).select(
+    forecast = latest_zone_state(rates).select(
         "zone_name", F.col("rolling_mean_7d").alias("predicted_imp_per_flight")
     )
-    return with_daily_capacity(forecast, fleet_daily, target_date)
+    return with_daily_capacity(forecast, recent_flights(fleet_daily, target_date))
 
 
 def zone_performance(delivery: DataFrame, capacity: DataFrame, today: date) -> DataFrame:

@@ -5,8 +5,6 @@ Lags and frames count rows, not calendar days: a day without events has no row a
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,8 +81,8 @@ def drop_warmup(features: DataFrame) -> DataFrame:
     return features.where(F.col("lag_7d").isNotNull()).withColumnRenamed("imp_per_flight", "target")
 
 
-def latest_zone_state(rates: DataFrame, target_date: date) -> DataFrame:
-    """The ``HISTORY_FEATURES`` for the target day, for every zone name with a full short frame.
+def latest_zone_state(rates: DataFrame) -> DataFrame:
+    """The ``last_date``, lags and rolling figures of every zone name with a full short frame.
 
     Zones that share a name stay separate rows here. Spark keeps only each name's latest rows
     before it shuffles, so a name shared by very many zones costs no more than any other.
@@ -105,7 +103,7 @@ def latest_zone_state(rates: DataFrame, target_date: date) -> DataFrame:
         .groupBy("zone_name")
         .agg(
             of_row(1, "active_campaigns_in_zone").alias("active_campaigns_in_zone"),
-            F.datediff(F.lit(target_date), F.max("event_date")).alias("days_since_last"),
+            F.max("event_date").alias("last_date"),
             of_row(1, "imp_per_flight").alias("lag_1d"),
             of_row(SHORT_FRAME, "imp_per_flight").alias("lag_7d"),
             F.avg(recent_rate).alias("rolling_mean_7d"),

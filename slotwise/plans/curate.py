@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ from slotwise.operators.joins import union_all
 from slotwise.operators.rollups import BY_DELIVERY, BY_FLIGHT
 from slotwise.plans.reporting import logger, publish_reports
 from slotwise.session import run_together
-from slotwise.sources.raw import read_sources
+from slotwise.sources.raw import read_log, read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
-from slotwise.sources.scratch import leaves_no_scratch
+from slotwise.sources.scratch import leaves_no_scratch, materialize
 from slotwise.sources.tables import TableFolder
 
+_GRAINS = (BY_DELIVERY, BY_FLIGHT)
 _IMPRESSION_COLUMNS = (
     "total_impression_cnt",
     "served_impressions",
@@ -30,29 +31,41 @@ _IMPRESSION_COLUMNS = (
 
 @leaves_no_scratch
 def curate(
-    spark: SparkSession, source: str, curated: str, config: Config, table_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    curated: str,
+    config: Config,
+    table_format: str = "parquet",
+    uploads: Sequence[DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the tables in the ``curated`` folder, and return them as stored.
+    """Replace the six tables in the ``curated`` folder, and return them as stored.
 
-    The log is scanned once. A report of the campaigns that each scope rule dropped is stored
-    beside the tables as ``campaign_exclusions``.
+    The log is scanned once, or not at all if :func:`sum_uploads` has given ``uploads``. Beside the
+    tables go the bookings without their repeats, and ``campaign_exclusions``, a report of the
+    campaigns that each scope rule dropped.
     """
     raw = read_sources(spark, source)
     folder = TableFolder(spark, curated, table_format)
 
-    def report_exclusions() -> None:
-        exclusions = audits.campaign_exclusions(catalog.campaign_placements(raw, config), config)
-        publish_reports(folder, {"campaign_exclusions": exclusions})
-
-    (delivery, flights), cleaned, _ = run_together(
-        spark,
-        lambda: rollups.roll_up_log(raw["ad_events"], config, [BY_DELIVERY, BY_FLIGHT]),
-        lambda: folder.write("campaigns_cleaned", catalog.campaigns_cleaned(raw, config)),
-        report_exclusions,
-    )
+    def sum_log() -> list[DataFrame]:
+        if uploads is None:
+            return rollups.roll_up_log(raw["ad_events"], config, _GRAINS)
+        return [rollups.known_by(*it, config.today) for it in zip(uploads, _GRAINS, strict=True)]
+
+    def store_catalog() -> tuple[DataFrame, DataFrame]:
+        placements = materialize(catalog.campaign_placements(raw, config), "placements")
+        exclusions = audits.campaign_exclusions(placements, config)
+        cleaned = folder.write("campaigns_cleaned", catalog.campaigns_cleaned(placements, config))
+        bookings, _ = run_together(
+            spark,
+            partial(folder.write_all, catalog.booking_tables(cleaned)),
+            partial(publish_reports, folder, {"campaign_exclusions": exclusions}),
+        )
+        return cleaned, bookings["campaign_plans"]
+
+    (delivery, flights), (cleaned, campaigns) = run_together(spark, sum_log, store_catalog)
     fleet_daily = rollups.fleet_daily(rollups.dated(flights))
     served = labels.merge_renamed(rollups.campaign_totals(delivery))
-    campaigns = catalog.distinct_campaigns(cleaned, config.today)
     tables = {
         "zone_daily": rollups.zone_daily(rollups.dated(delivery)),
         "campaign_delivery": rollups.lower_revenue_type(rollups.dated(delivery)),
@@ -66,6 +79,12 @@ def curate(
     return stored
 
 
+def sum_uploads(spark: SparkSession, source: str, config: Config) -> list[DataFrame]:
+    """Sum the log by upload day in one scan, to :func:`curate` any day up to today from."""
+    grains = [rollups.by_upload(grain) for grain in _GRAINS]
+    return rollups.roll_up_log(read_log(spark, source), config, grains)
+
+
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its rows, campaigns, impressions and dates, where it has such columns."""
     return union_all(_describe(name, rows) for name, rows in tables.items())

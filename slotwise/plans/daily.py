@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import Config
+from slotwise.functions.categories import CATEGORY_INDICATORS
 from slotwise.functions.numeric import or_default
 from slotwise.models.capacity import forecast_capacity
 from slotwise.models.completion import predict_completion
@@ -25,13 +27,12 @@ from slotwise.sources.scratch import leaves_no_scratch, materialize
 from slotwise.sources.tables import TableFolder
 
 RUN_SUMMARY = "run_summary"
+ALLOCATION_TABLES = ("allocations", "feasibility", "zone_utilization")
 RESULT_TABLES = (
     "zone_forecasts",
     "priorities",
-    "allocations",
+    *ALLOCATION_TABLES,
     "allocation_quality",
-    "feasibility",
-    "zone_utilization",
     "pacing",
     "alerts",
     "fleet_alert",
@@ -81,16 +82,45 @@ def plan_day(
     return {**tables, **publish_reports(folder, reports)}
 
 
+@leaves_no_scratch
+def forecast_days(
+    spark: SparkSession,
+    curated: str,
+    models: str,
+    results: str,
+    config: Config,
+    table_format: str = "parquet",
+    days: Sequence[date] = (),
+) -> DataFrame:
+    """Store and return ``capacity_outlook``: every zone on each of ``days``, by default tomorrow.
+
+    Each day has its own bookings and calendar, but all start from the history known today, so no
+    forecast feeds another. ``outlook_summary`` reports the days' totals.
+    """
+    days = days or [config.tomorrow]
+    facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
+    model = TreeModel.load(spark, join_path(models, CAPACITY_MODEL))
+    folder = TableFolder(spark, results, table_format)
+    forecasts = _zone_forecasts(facts, model, days).drop(*CATEGORY_INDICATORS)
+    outlook = folder.write("capacity_outlook", forecasts)
+    summary = outlook.groupBy("target_date").agg(
+        F.count("*").alias("zones_forecast"),
+        F.max("recent_flights").alias("recent_flights"),
+        F.sum("daily_capacity").alias("total_capacity"),
+    )
+    publish_reports(folder, {"outlook_summary": summary.orderBy("target_date")})
+    return outlook
+
+
 def write_zone_forecasts(facts: Facts, model: TreeModel, folder: TableFolder) -> DataFrame:
     """Forecast tomorrow's capacity of every zone, and store it with the features behind it."""
-    forecasts = forecast_capacity(
-        model, facts.serving_features(), facts.traffic.fleet_daily, facts.config.tomorrow
-    )
-    return folder.write("zone_forecasts", forecasts)
+    return folder.write("zone_forecasts", _zone_forecasts(facts, model, [facts.config.tomorrow]))
 
 
-def write_allocation(planner: Planner, folder: TableFolder) -> dict[str, DataFrame]:
-    """Allocate once, and store the amounts, their proven quality and both reports on them."""
+def write_allocation(
+    planner: Planner, folder: TableFolder, names: Sequence[str] = ALLOCATION_TABLES
+) -> dict[str, DataFrame]:
+    """Allocate once, and store the proven quality and the named ones of ``ALLOCATION_TABLES``."""
     thresholds, campaigns = planner.config.thresholds, planner.facts.campaigns
     result = allocation.allocate(planner.edges(), planner.config.pricing)
     feasibility = allocation.campaign_feasibility(result.amounts, campaigns, thresholds)
@@ -102,7 +132,7 @@ def write_allocation(planner: Planner, folder: TableFolder) -> dict[str, DataFra
     }
     stored, reported = run_together(
         folder.spark,
-        partial(folder.write_all, tables),
+        partial(folder.write_all, {name: tables[name] for name in names}),
         partial(publish_reports, folder, {"allocation_quality": result.quality}),
     )
     return {**stored, **reported}
@@ -144,6 +174,10 @@ def summarize_run(results: Mapping[str, DataFrame]) -> DataFrame:
     return one_row.withColumns(per_table).select(*(f"{table}.*" for table in measures))
 
 
+def _zone_forecasts(facts: Facts, model: TreeModel, days: Sequence[date]) -> DataFrame:
+    return forecast_capacity(model, facts.serving_features(days), facts.traffic.fleet_daily, days)
+
+
 def _write_monitoring(
     planner: Planner, model: TreeModel, folder: TableFolder
 ) -> dict[str, DataFrame]:
@@ -153,9 +187,7 @@ def _write_monitoring(
         "campaign_id", "predicted_final_delivery_pct"
     )
     predicted = materialize(monitored.join(predictions, "campaign_id", "left"), "predicted")
-    alerts = monitoring.campaign_alerts(
-        predicted, F.col("predicted_final_delivery_pct").alias("predicted_delivery_pct")
-    )
+    alerts = monitoring.campaign_alerts(predicted, F.col("predicted_final_delivery_pct"))
     queue = priority.with_queue_position(planner.second_scores(monitored))
     tables = {
         "priorities": queue.orderBy("queue_position"),

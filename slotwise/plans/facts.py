@@ -5,8 +5,9 @@ They come from a folder of curated tables, or straight from the raw tables with
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ from slotwise.operators.labels import label_completed
 from slotwise.operators.rollups import BY_CAMPAIGN, BY_PLACEMENT, BY_ZONE, Grain
 from slotwise.session import run_together
 from slotwise.sources.raw import read_log, read_sources
-from slotwise.sources.schemas import CURATED_SCHEMAS
-from slotwise.sources.scratch import materialize
+from slotwise.sources.schemas import BOOKING_SCHEMAS, CURATED_SCHEMAS
+from slotwise.sources.scratch import materialize, scratch_tables
 from slotwise.sources.tables import TableFolder
 
 
@@ -124,6 +125,13 @@ class CuratedTraffic(Traffic):
         return self.tables["completed_labeled"].select("campaign_id", "total_served_impressions")
 
 
+def read_bookings(spark: SparkSession, source: str, config: Config) -> tuple[DataFrame, DataFrame]:
+    """The raw catalog as one row per campaign, and one per booked campaign and zone name."""
+    raw = read_sources(spark, source)
+    names = materialize(catalog.booked_zone_names(raw, config), "placements")
+    return materialize(catalog.booked_campaigns(raw, names, config), "campaigns"), names.dropna()
+
+
 @dataclass(frozen=True)
 class Facts:
     """The log's traffic, with one row per campaign and one per booked campaign and zone name."""
@@ -135,15 +143,10 @@ class Facts:
     @classmethod
     def from_raw(cls, spark: SparkSession, source: str, config: Config, *grains: Grain) -> Facts:
         """Reduce the catalog, and the log to the given grains, side by side."""
-
-        def bookings() -> tuple[DataFrame, DataFrame]:
-            raw = read_sources(spark, source)
-            names = materialize(catalog.booked_zone_names(raw, config), "placements")
-            campaigns = materialize(catalog.booked_campaigns(raw, names, config), "campaigns")
-            return campaigns, names.dropna()
-
         traffic, (campaigns, placements) = run_together(
-            spark, partial(Traffic.from_raw, spark, source, config, *grains), bookings
+            spark,
+            partial(Traffic.from_raw, spark, source, config, *grains),
+            partial(read_bookings, spark, source, config),
         )
         return cls(traffic, campaigns, placements)
 
@@ -151,13 +154,13 @@ class Facts:
     def from_curated(cls, curated: TableFolder, config: Config) -> Facts:
         """Read what the curation job stored."""
         tables = {name: curated.read(name, schema) for name, schema in CURATED_SCHEMAS.items()}
-        cleaned = tables["campaigns_cleaned"]
-        names = catalog.distinct_placements(cleaned).select("campaign_id", "zone_name")
-        campaigns, placements = run_together(
-            curated.spark,
-            partial(materialize, catalog.distinct_campaigns(cleaned, config.today), "campaigns"),
-            partial(materialize, names, "placements"),
-        )
+        if all(map(curated.has, BOOKING_SCHEMAS)):
+            plans, placements = (curated.read(*named) for named in BOOKING_SCHEMAS.items())
+        else:
+            # The curated tables of another tool come without these two.
+            derived = catalog.booking_tables(tables["campaigns_cleaned"])
+            plans, placements = scratch_tables(curated.spark, "booked").write_all(derived).values()
+        campaigns, placements = catalog.describe_campaigns(plans, config.today), placements.dropna()
         sums = {rollups.BY_DELIVERY: tables["campaign_delivery"]}
         traffic = CuratedTraffic(config, sums, tables["fleet_daily"], tables)
         return cls(traffic, campaigns, placements)
@@ -188,13 +191,12 @@ class Facts:
         features = materialize(self.capacity_features(), "capacity-features")
         return capacity_features.time_split(features, self.config.train_share)
 
-    def serving_features(self) -> DataFrame:
-        """The capacity model's inputs for tomorrow."""
+    def serving_features(self, days: Sequence[date]) -> DataFrame:
+        """The capacity model's inputs for each of ``days``."""
         self.traffic.require_campaign_counts()
-        tomorrow = self.config.tomorrow
-        outstanding = demand.demand_on(self.campaigns, self.traffic.delivery(BY_CAMPAIGN), tomorrow)
+        outstanding = demand.demand_on(self.campaigns, self.traffic.delivery(BY_CAMPAIGN), days)
         return capacity_features.serving_features(
-            self.traffic.rates, demand.zone_demand(outstanding, self.placements), tomorrow
+            self.traffic.rates, demand.zone_demand(outstanding, self.placements), days
         )
 
     def snapshots(self) -> DataFrame:

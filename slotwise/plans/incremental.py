@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import or_
 
@@ -19,13 +19,15 @@ from slotwise.config import Config
 from slotwise.functions.dates import day_text
 from slotwise.operators import rollups
 from slotwise.operators.events import COUNTERS, dated_events
-from slotwise.sources.dated import RunningTable, read_dates, replace_dates
-from slotwise.sources.files import join_path, read_note, write_note
+from slotwise.sources.dated import RunningTable, read_dates
+from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.scratch import materialize, scratch_scope
-from slotwise.sources.tables import literal_table
 
 _ZONE_DAY = ("zone_id", "zone_name", "event_date")
+_PLACEMENT_SUMS = """
+    campaign_id bigint, zone_id bigint, zone_name string, icao_airline string, event_date date,
+    served_impressions bigint"""
 
 
 def delivery_table(spark: SparkSession, folder: str) -> RunningTable:
@@ -66,28 +68,34 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
 def restate_zone_daily(log: DataFrame, folder: str, config: Config) -> DataFrame:
     """Bring the stored zone history up to today, and return it with how each row changed.
 
-    The first run writes all history. Later ones rewrite the dates that newer uploads touch.
-    Distinct campaigns cannot be added up, so those dates are counted again from the log, which
-    also makes the job safe to repeat after a stop.
+    Only uploads newer than the last run are read, and only the dates they touch are rewritten.
+    Distinct campaigns cannot be added up, so the history is derived from sums per campaign, which
+    are kept beside it.
     """
-    spark, schema = log.sparkSession, CURATED_SCHEMAS["zone_daily"]
-    path, note = join_path(folder, "zone_daily"), join_path(folder, "_journal", "zone_daily.json")
-    progress = _for_same_carrier(read_note(spark, note), config)
-    if progress is None:
-        before = literal_table(spark, [], schema)
-        replace_dates(rollups.zone_daily(dated_events(log, config)), path, whole_table=True)
-        after = read_dates(spark, path, schema)
-    elif progress["last_dt"] > day_text(config.today):
-        raise ValueError(f"the stored history already has the uploads to {progress['last_dt']}")
-    else:
-        newer = log.where(F.col("dt") > progress["last_dt"])
-        touched = rollups.observed_dates(dated_events(newer, config))
-        replaced = materialize(read_dates(spark, path, schema, touched), "zone-daily-before")
-        replace_dates(rollups.zone_daily(dated_events(log, config, touched)), path)
-        after = read_dates(spark, path, schema)
-        before = replaced.unionByName(after.where(~F.col("event_date").isin(touched)))
-    write_note(spark, note, {"carrier": config.carrier, "last_dt": day_text(config.today)})
-    return _compare(before, after)
+    spark, today = log.sparkSession, day_text(config.today)
+    views = {"zone_daily": partial(rollups.zone_daily, grain=rollups.BY_PLACEMENT)}
+    table = RunningTable(spark, folder, "placement_sums", _PLACEMENT_SUMS, views)
+    progress = _for_same_carrier(table.recover(), config)
+    last_dt = progress["last_dt"] if progress else ""
+    if last_dt > today:
+        raise ValueError(f"the stored history already has the uploads to {last_dt}")
+
+    def per_placement(rows: DataFrame) -> DataFrame:
+        return rollups.per_day(rows, rollups.BY_PLACEMENT, *rollups.sums(["served_impressions"]))
+
+    def history(dates: Sequence[date] | None = None) -> DataFrame:
+        path = join_path(folder, "zone_daily")
+        return read_dates(spark, path, CURATED_SCHEMAS["zone_daily"], dates)
+
+    events = dated_events(log.where(F.col("dt") > last_dt), config)
+    new = materialize(per_placement(events), "uploads")
+    touched = rollups.observed_dates(new)
+    replaced = materialize(history(touched), "zone-daily-before")
+    if last_dt < today:
+        merged = per_placement(table.read(touched).unionByName(new))
+        table.commit(merged, progress={"carrier": config.carrier, "last_dt": today})
+    after = history()
+    return _compare(replaced.unionByName(after.where(~F.col("event_date").isin(touched))), after)
 
 
 def _for_same_carrier(progress: dict | None, config: Config) -> dict | None:

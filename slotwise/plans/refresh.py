@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slotwise.config import Config, date_range
 from slotwise.models.trees import is_saved
 from slotwise.operators.joins import union_all
-from slotwise.plans.curate import curate
+from slotwise.plans.curate import curate, sum_uploads
 from slotwise.plans.daily import RESULT_TABLES, RUN_SUMMARY, RUN_SUMMARY_SCHEMA, plan_day
 from slotwise.plans.reporting import logger
 from slotwise.plans.training import (
@@ -27,7 +27,9 @@ from slotwise.plans.training import (
 )
 from slotwise.session import run_together
 from slotwise.sources.files import join_path, read_note, write_note
+from slotwise.sources.raw import source_version
 from slotwise.sources.schemas import CURATED_SCHEMAS
+from slotwise.sources.scratch import scratch_scope
 from slotwise.sources.tables import TableFolder
 
 
@@ -54,23 +56,28 @@ def refresh(
     config: Config,
     table_format: str = "parquet",
     resume: bool = True,
+    uploads: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Curate, train both models and plan the day, and return the one-row summary of the run.
 
     The jobs hand over through ``curated``, ``models`` and ``results`` in ``workspace``. A job is
-    noted as finished only after its last write. A later call with the same source and settings
-    skips the finished jobs whose output is still whole. Any other call starts over, as does
-    ``resume=False``.
+    noted as finished only after its last write. A later call with the same settings and unchanged
+    source files skips the finished jobs whose output is still whole. Any other call starts over,
+    as does ``resume=False``. For ``uploads`` see :func:`curate`.
     """
     curated = TableFolder(spark, join_path(workspace, "curated"), table_format)
     models = TableFolder(spark, join_path(workspace, "models"))
     results = TableFolder(spark, join_path(workspace, "results"), table_format)
-    jobs = _jobs(source, curated, models, results)
+    jobs = _jobs(source, uploads, curated, models, results)
 
     note = join_path(workspace, "progress.json")
-    run = {"source": source, "format": table_format, "config": repr(config)}
+    version = source_version(spark, source)
+    run = {"source": source, "version": version, "format": table_format, "config": repr(config)}
     progress = read_note(spark, note)
     noted = progress["finished"] if resume and progress and progress["run"] == run else []
+    if version is None and len(noted) == len(jobs):
+        # A source without files may have changed unseen, so only a stopped run of it is resumed.
+        noted = []
     finished = list(takewhile(lambda name: name in noted and jobs[name].is_whole(), jobs))
     write_note(spark, note, {"run": run, "finished": finished})
 
@@ -90,35 +97,43 @@ def backfill(
     source: str,
     workspace: str,
     config: Config,
-    first_day: date,
+    first_day: date | None = None,
     table_format: str = "parquet",
     days_at_once: int = 3,
 ) -> DataFrame:
     """Refresh every day from ``first_day`` to today, and return one summary row per ``as_of`` day.
 
-    Each day sees only the uploads and advertiser snapshots that existed by then; the other catalog
-    tables keep no history. Its tables, models and results stay in a folder named after the day, so
-    a stopped backfill resumes like a single refresh.
+    The first day is by default that of the first upload. Each day sees only the uploads and
+    advertiser snapshots that existed by then; the other catalog tables keep no history. The log is
+    scanned once for all days. A day's tables, models and results stay in a folder named after it,
+    so a stopped backfill resumes like a single refresh.
     """
+    first_day = first_day or config.first_upload
     days = date_range(first_day, config.today)
     if not days:
         raise ValueError(f"the first day, {first_day}, is after today, {config.today}")
 
-    def replay(day: date) -> DataFrame:
+    def replay(day: date, uploads: Sequence[DataFrame]) -> DataFrame:
         known_then = replace(config, today=day, last_advertiser_snapshot=day)
         folder = join_path(workspace, day.isoformat())
-        summary = refresh(spark, source, folder, known_then, table_format)
+        summary = refresh(spark, source, folder, known_then, table_format, uploads=uploads)
         return summary.select(F.lit(day).alias("as_of"), "*")
 
-    replays = [partial(replay, day) for day in days]
-    return union_all(run_together(spark, *replays, at_once=days_at_once))
+    with scratch_scope(spark, "backfill"):
+        summed = sum_uploads(spark, source, config)
+        replays = [partial(replay, day, summed) for day in days]
+        return union_all(run_together(spark, *replays, at_once=days_at_once))
 
 
 def _jobs(
-    source: str, curated: TableFolder, models: TableFolder, results: TableFolder
+    source: str,
+    uploads: Sequence[DataFrame] | None,
+    curated: TableFolder,
+    models: TableFolder,
+    results: TableFolder,
 ) -> dict[str, _Job]:
     return {
-        "curate": _Job(curate, [source], curated, CURATED_SCHEMAS),
+        "curate": _Job(partial(curate, uploads=uploads), [source], curated, CURATED_SCHEMAS),
         "train_capacity": _Job(
             train_capacity, [curated.path], models, [CAPACITY_HOLDOUT], CAPACITY_MODEL
         ),

@@ -1,22 +1,25 @@
-"""The two training jobs. Each reads the curated tables and fills its part of a model folder."""
+"""The training jobs. Each reads the curated tables and fills its part of a model folder."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.config import Config
 from slotwise.models.capacity import fit_capacity_model, holdout_forecasts
 from slotwise.models.completion import cross_validate, fit_completion_model
+from slotwise.models.trees import TreeModel
 from slotwise.operators import evaluation
 from slotwise.operators.audits import zone_exclusions
+from slotwise.operators.completion_features import SNAPSHOT_KEY
 from slotwise.plans.facts import Facts
 from slotwise.plans.reporting import logger, publish_reports
 from slotwise.session import run_together
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import HOLDOUT_SCHEMA
-from slotwise.sources.scratch import leaves_no_scratch
+from slotwise.sources.scratch import leaves_no_scratch, materialize
 from slotwise.sources.tables import TableFolder
 
 CAPACITY_MODEL = "capacity_model"
@@ -49,7 +52,8 @@ def train_capacity(
         publish_reports(folder, reports)
         return holdout
 
-    save = partial(model.save, spark, join_path(models, CAPACITY_MODEL), check_on=rows)
+    held_out = rows.where("split = 'test'")
+    save = partial(model.save, spark, join_path(models, CAPACITY_MODEL), check_on=held_out)
     holdout, _ = run_together(spark, evaluate, save)
     return holdout
 
@@ -77,11 +81,46 @@ def train_completion(
         publish_reports(folder, reports)
         return predictions
 
-    def fit_and_save() -> None:
-        model = fit_completion_model(outcome.folded, config, outcome.trees)
-        logger.info("the completion model has %d trees", model.size)
-        model.save(spark, join_path(models, COMPLETION_MODEL), check_on=outcome.folded)
-        publish_reports(folder, {"completion_importances": model.importances(spark)})
-
-    predictions, _ = run_together(spark, evaluate, fit_and_save)
+    fit = partial(_fit_and_save, outcome.folded, config, outcome.trees, folder)
+    predictions, _ = run_together(spark, evaluate, fit)
     return predictions
+
+
+@leaves_no_scratch
+def train_final_completion(
+    spark: SparkSession,
+    curated: str,
+    models: str,
+    config: Config,
+    table_format: str = "parquet",
+    trees: int | None = None,
+) -> DataFrame:
+    """Save a completion model of exactly ``trees`` trees, and return how it fits each snapshot.
+
+    The default is the model's ``max_trees``. Nothing is held out, and zone performance is measured
+    against the moving average, so no capacity model is needed. The daily plan uses this model in
+    place of the one from :func:`train_completion`.
+    """
+    trees = config.completion_model.max_trees if trees is None else trees
+    if trees < 1:
+        raise ValueError("trees must be positive")
+    facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
+    folder = TableFolder(spark, models)
+    features = materialize(facts.completion_features(facts.traffic.baseline_holdout()), "features")
+    model = _fit_and_save(features, config, trees, folder)
+    fitted = model.predict(features).select(
+        *SNAPSHOT_KEY,
+        "target",
+        F.lit(model.size).alias("trees"),
+        F.col("prediction").alias("fitted_target"),
+        F.expm1("prediction").alias("fitted_ratio"),
+    )
+    return folder.write("completion_fit", fitted)
+
+
+def _fit_and_save(rows: DataFrame, config: Config, trees: int, folder: TableFolder) -> TreeModel:
+    model = fit_completion_model(rows, config, trees)
+    logger.info("the completion model has %d trees", model.size)
+    model.save(folder.spark, join_path(folder.path, COMPLETION_MODEL), check_on=rows)
+    publish_reports(folder, {"completion_importances": model.importances(folder.spark)})
+    return model

@@ -73,7 +73,8 @@ def zone_serving_features(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each zone's feature row for tomorrow, from its latest history and its booked demand."""
-    return Facts.from_raw(spark, source, config, BY_PLACEMENT).serving_features()
+    facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
+    return facts.serving_features([config.tomorrow]).drop("target_date")
 
 
 def baseline_capacity(

@@ -8,6 +8,7 @@ from slotwise.config import Config
 from slotwise.operators import catalog
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.sources.raw import read_sources
+from slotwise.sources.scratch import materialize
 
 
 def display_placements(
@@ -35,7 +36,8 @@ def campaigns_cleaned(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Placements in scope, with defaults, zone category, duration and daily plan."""
-    return catalog.campaigns_cleaned(read_sources(spark, source), config)
+    placements = materialize(campaign_placements(spark, source, config), "placements")
+    return catalog.campaigns_cleaned(placements, config)
 
 
 def distinct_campaigns(
@@ -50,5 +52,5 @@ def distinct_placements(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per booked campaign and zone name, with the zones and catalog rows behind it."""
-    placements = catalog.scoped_placements(read_sources(spark, source), config)
+    placements = catalog.scoped_placements(campaign_placements(spark, source, config), config)
     return catalog.distinct_placements(placements)

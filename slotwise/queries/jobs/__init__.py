@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.config import Config, date_range
 from slotwise.plans import incremental
 from slotwise.plans.curate import curate, describe_tables, export_csv
+from slotwise.plans.daily import forecast_days
 from slotwise.plans.refresh import backfill, refresh
-from slotwise.plans.training import train_capacity, train_completion
+from slotwise.plans.training import train_capacity, train_completion, train_final_completion
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.sources.files import join_path
 from slotwise.sources.raw import read_log
@@ -19,9 +20,10 @@ from slotwise.sources.scratch import scratch_folder
 from slotwise.sources.tables import TableFolder
 
 # How many days, ending today, each upkeep job covers when it is run as a query.
-BACKFILL_DAYS = 3
 MERGED_DAYS = 3
 RESTATED_DAYS = 7
+# How many days, from tomorrow on, the outlook covers.
+OUTLOOK_DAYS = 14
 
 
 def curate_tables(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -54,6 +56,25 @@ def train_completion_model(
     return train_completion(spark, curated, models, config).drop("unlimited_ratio")
 
 
+def final_completion_model(
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Curate, fit the completion model at its full length, and return how it fits each snapshot."""
+    curated = _curated(spark, source, config)
+    return train_final_completion(spark, curated, scratch_folder(spark, "models"), config)
+
+
+def capacity_outlook(
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Curate, train the capacity model, and forecast every zone for each of the next 14 days."""
+    curated, models = _curated(spark, source, config), scratch_folder(spark, "models")
+    train_capacity(spark, curated, models, config)
+    days = date_range(config.tomorrow, config.today + timedelta(days=OUTLOOK_DAYS))
+    results = scratch_folder(spark, "results")
+    return forecast_days(spark, curated, models, results, config, days=days)
+
+
 def daily_plan(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Run the daily plan on newly trained models, and return its pacing report."""
     workspace = scratch_folder(spark, "workspace")
@@ -69,9 +90,8 @@ def full_refresh(spark: SparkSession, source: str, config: Config = DEFAULT_CONF
 def daily_plan_backfill(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Run all four jobs as of each of the latest days, and return every day's counts."""
-    first_day = config.today - timedelta(days=BACKFILL_DAYS - 1)
-    return backfill(spark, source, scratch_folder(spark, "backfill"), config, first_day)
+    """Run all four jobs as of every day since the first upload, and return each day's counts."""
+    return backfill(spark, source, scratch_folder(spark, "backfill"), config)
 
 
 def delivery_incremental_merge(

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.config import Config
-from slotwise.operators import fleet, monitoring, pacing, rollups
+from slotwise.operators import drift, fleet, monitoring, pacing, rollups
+from slotwise.operators.alert_history import judge_alerts, performance_history, severity_history
+from slotwise.operators.capacity_features import NUMERIC_FEATURES
+from slotwise.operators.completion_features import COMPLETION_FEATURES
 from slotwise.operators.events import dated_events
-from slotwise.operators.rollups import BY_CAMPAIGN, BY_ZONE
-from slotwise.plans.facts import Facts
+from slotwise.operators.labels import label_completed
+from slotwise.operators.rollups import BY_CAMPAIGN, BY_DELIVERY, BY_FLIGHT, BY_ZONE
+from slotwise.plans.facts import Facts, read_bookings
 from slotwise.plans.planner import Planner
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.queries.catalog import distinct_campaigns
+from slotwise.session import run_together
 from slotwise.sources.raw import read_log
 from slotwise.sources.scratch import materialize, scratch_tables
 
@@ -60,6 +67,43 @@ def campaign_alerts(spark: SparkSession, source: str, config: Config = DEFAULT_C
     return scratch_tables(spark, "results").write("alerts", alerts)
 
 
+def alert_backtest(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Which finished campaigns the daily alerts flagged, how early, and which alarms were false."""
+    grains = [rollups.by_upload(grain) for grain in (BY_CAMPAIGN, BY_ZONE, BY_FLIGHT)]
+    log = read_log(spark, source)
+    (served, zones, flights), (campaigns, placements) = run_together(
+        spark,
+        partial(rollups.roll_up_log, log, config, grains, ["served_impressions"]),
+        partial(read_bookings, spark, source, config),
+    )
+    lifetime = rollups.served_per_campaign(served, "total_served_impressions")
+    finished = campaigns.where(campaigns["end_date"] <= config.today)
+    paced = materialize(pacing.pacing_history(finished, rollups.dated(served), config), "pacing")
+    performance = performance_history(rollups.dated(zones), rollups.dated(flights), config)
+    return judge_alerts(
+        label_completed(lifetime, campaigns, config.today),
+        severity_history(paced, placements, performance, config),
+    )
+
+
+def feature_drift(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How far today's values of every input of both models lie from those they were trained on."""
+    facts = Facts.from_raw(spark, source, config, BY_DELIVERY)
+
+    def capacity() -> drift.ModelInputs:
+        train = facts.split_capacity_features().where("split = 'train'")
+        return drift.ModelInputs(NUMERIC_FEATURES, train, facts.serving_features([config.tomorrow]))
+
+    def completion() -> drift.ModelInputs:
+        train = facts.completion_features(facts.traffic.baseline_holdout())
+        planner = Planner.without_model(facts)
+        live = planner.live_features(planner.monitored())
+        return drift.ModelInputs(COMPLETION_FEATURES, train, live)
+
+    inputs = run_together(spark, capacity, completion)
+    return drift.feature_drift(dict(zip(("capacity", "completion"), inputs, strict=True)))
+
+
 def fleet_alert(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Whether the carrier's recent impressions have fallen well below its long-run average."""
     days = rollups.fleet_daily(dated_events(read_log(spark, source), config))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.config import Config
 from slotwise.operators import allocation, components, priority, supply
 from slotwise.operators.rollups import BY_CAMPAIGN, BY_ZONE
-from slotwise.plans.daily import write_allocation
+from slotwise.plans.daily import ALLOCATION_TABLES, write_allocation
 from slotwise.plans.facts import Facts, Traffic
 from slotwise.plans.planner import Planner
 from slotwise.queries import DEFAULT_CONFIG
@@ -53,28 +53,28 @@ def optimal_allocation(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Inventory shared out for the greatest priority-weighted delivery."""
-    return _stored_allocation(spark, source, config)["allocations"]
+    return _stored_allocation(spark, source, config, "allocations")
 
 
 def allocation_quality(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The value that the allocation reaches, and how far from the optimum it can be at most."""
-    return _stored_allocation(spark, source, config)["allocation_quality"]
+    return _stored_allocation(spark, source, config, "allocation_quality")
 
 
 def campaign_feasibility(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """How much of each campaign's daily plan the allocation covers, with a confidence band."""
-    return _stored_allocation(spark, source, config)["feasibility"]
+    return _stored_allocation(spark, source, config, "feasibility")
 
 
 def zone_utilization(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """How full the allocation leaves each booked zone, and which zones are in conflict."""
-    return _stored_allocation(spark, source, config)["zone_utilization"]
+    return _stored_allocation(spark, source, config, "zone_utilization")
 
 
 def equal_split_allocation(
@@ -103,5 +103,6 @@ def _planner(spark: SparkSession, source: str, config: Config) -> Planner:
     return Planner.without_model(Facts.from_raw(spark, source, config, BY_ZONE))
 
 
-def _stored_allocation(spark: SparkSession, source: str, config: Config) -> dict[str, DataFrame]:
-    return write_allocation(_planner(spark, source, config), scratch_tables(spark, "results"))
+def _stored_allocation(spark: SparkSession, source: str, config: Config, name: str) -> DataFrame:
+    planner, folder = _planner(spark, source, config), scratch_tables(spark, "results")
+    return write_allocation(planner, folder, [name] if name in ALLOCATION_TABLES else [])[name]

@@ -16,27 +16,17 @@ from slotwise.sources.files import exists, join_path, read_note, write_note
 from slotwise.sources.schemas import column_names
 from slotwise.sources.tables import TableFolder, literal_table
 
-# Up to this many rows, even a date that holds them all is light work for one task.
-_SMALL_CHANGE_ROWS = 1_000_000
 
-
-def replace_dates(
-    rows: DataFrame, path: str, whole_table: bool = False, is_small: bool = False
-) -> None:
+def replace_dates(rows: DataFrame, path: str) -> None:
     """Replace the event dates that occur in ``rows``, in a Parquet table with a folder per date.
 
-    Rebalancing gives each date few files, yet splits a very large date over several tasks. For a
-    change known to be small, opening files is the main cost, so its dates are spread over all
-    cores instead. A table without dates is always replaced whole.
+    Rebalancing gives each date few files, yet splits a very large date over several tasks. A table
+    without dates is replaced whole.
     """
     if "event_date" not in rows.columns:
         rows.write.parquet(path, mode="overwrite")
         return
-    if is_small:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "event_date")
-    else:
-        rows = rows.hint("rebalance", "event_date")
-    writer = rows.write.option("partitionOverwriteMode", "static" if whole_table else "dynamic")
+    writer = rows.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="event_date")
 
 
@@ -93,9 +83,8 @@ class RunningTable:
     def _publish(self, note: dict[str, Any]) -> None:
         rows = self._journal.read("rows", self.schema)
         tables = {self.name: rows, **{name: view(rows) for name, view in self.views.items()}}
-        is_small = rows.count() <= _SMALL_CHANGE_ROWS
         writes = (
-            partial(replace_dates, table, join_path(self.folder, name), is_small=is_small)
+            partial(replace_dates, table, join_path(self.folder, name))
             for name, table in tables.items()
         )
         run_together(self.spark, *writes)

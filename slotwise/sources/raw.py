@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import RAW_SCHEMAS, column_names
 
 DATABASE_PREFIX = "database:"
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class RawTables:
     """The ten raw tables by name. A table is opened when it is first asked for."""
@@ -32,7 +38,7 @@ def read_sources(spark: SparkSession, source: str) -> RawTables:
 
     def open_table(name: str) -> DataFrame:
         if source.startswith(DATABASE_PREFIX):
-            rows = spark.table(f"{source.removeprefix(DATABASE_PREFIX)}.{name}")
+            rows = spark.table(table_name(source, name))
         else:
             rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source, name))
         return rows.selectExpr(*column_names(RAW_SCHEMAS[name]))
@@ -45,6 +51,25 @@ def table_path(source: str, name: str) -> str:
     return join_path(source, f"{name}.parquet")
 
 
+def table_name(source: str, name: str) -> str:
+    """What Spark's catalog calls a raw table of a ``database:NAME`` source."""
+    return f"{source.removeprefix(DATABASE_PREFIX)}.{name}"
+
+
 def read_log(spark: SparkSession, source: str) -> DataFrame:
     """The ad event log alone."""
     return read_sources(spark, source)["ad_events"]
+
+
+def source_version(spark: SparkSession, source: str) -> int | None:
+    """A hash of the names, sizes and times of all raw files. No file is opened.
+
+    None if a table is not made of files, so that a change to it could not be seen.
+    """
+    raw = read_sources(spark, source)
+    files = [raw[name].inputFiles() for name in RAW_SCHEMAS]
+    if not all(files):
+        return None
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in chain.from_iterable(files)]
+    listing = spark.read.load(paths, "binaryFile")
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -55,6 +55,15 @@ CURATED_SCHEMAS = {
         revenue_type string, goal_type string, label int, delivery_pct double""",
 }
 
+# The cleaned catalog without its repeats, stored beside the curated tables for the later jobs.
+BOOKING_SCHEMAS = {
+    "campaign_plans": """
+        campaign_id bigint, campaign_name string, start_date date, end_date date,
+        revenue_type string, goal_type string, zones_per_campaign bigint,
+        planned_impression double, flight_impression_capping double""",
+    "booked_zones": "campaign_id bigint, zone_name string",
+}
+
 HOLDOUT_SCHEMA = """
     zone_name string, event_date date, total_impression_cnt bigint,
     forecasted_imp_per_flight double, actual_imp_per_flight double"""

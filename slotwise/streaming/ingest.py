@@ -26,7 +26,8 @@ def start_ingest(stream: LogStream, destination: str, config: Config) -> Streami
 
     One file sink takes accepted and quarantined rows alike, so both are committed together and
     exactly once. Quarantined rows are filed under their reason alone: a broken clock must not be
-    able to create a folder for every date it invents.
+    able to create a folder for every date it invents. Rebalancing gives each folder one file per
+    batch, and more only where its rows are too many for one task.
     """
     day = F.col("event_date")
     events = (
@@ -36,7 +37,8 @@ def start_ingest(stream: LogStream, destination: str, config: Config) -> Streami
         .withColumn("event_date", F.when(F.col("outcome") == ACCEPTED, day))
     )
     writer = (
-        events.writeStream.format("parquet")
+        events.hint("rebalance", "outcome", "event_date")
+        .writeStream.format("parquet")
         .partitionBy("outcome", "event_date")
         .option("path", join_path(destination, _TABLE))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotwise.sources.files import join_path
-from slotwise.sources.raw import DATABASE_PREFIX, read_log, table_path
-from slotwise.sources.schemas import RAW_SCHEMAS
+from slotwise.sources.raw import DATABASE_PREFIX, read_log, table_name, table_path
+from slotwise.sources.schemas import RAW_SCHEMAS, column_names
 from slotwise.sources.scratch import scratch_folder
 
 # Small row groups let every core work on a batch that has only a file or two.
@@ -21,6 +21,8 @@ _ROW_GROUP_BYTES = 4 << 20
 class LogStream:
     """A folder in which Parquet files of the log land, and the pace at which to take them.
 
+    In place of a folder, ``database:NAME`` follows that database's table ``ad_events``.
+
     With an ``interval`` such as ``"5 minutes"`` a job runs until it is stopped. Without one it
     takes the files that are there and ends, which suits a scheduler.
     """
@@ -32,12 +34,15 @@ class LogStream:
 
     def read(self) -> DataFrame:
         """The arriving rows, with the log's declared schema."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS["ad_events"])
+        schema = RAW_SCHEMAS["ad_events"]
         # By default Spark would skip a file that arrives with a week-old modification time.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        if self.folder.startswith(DATABASE_PREFIX):
+            table = reader.table(table_name(self.folder, "ad_events"))
+            return table.select(column_names(schema))
+        return reader.schema(schema).parquet(self.folder)
 
     def start(self, writer: DataStreamWriter, destination: str, job: str) -> StreamingQuery:
         """Start a job. Its position is kept with its tables, so starting it again resumes it."""
@@ -49,11 +54,14 @@ class LogStream:
 def replay(spark: SparkSession, source: str, batches: int = 3) -> LogStream:
     """The stored log as a stream of about ``batches`` batches, to fill a job's tables from history.
 
-    A batch is made of whole files, so a log with too few of them is first copied into smaller ones.
+    The log is streamed where it lies. Since a batch is made of whole files, only a source folder
+    with fewer files than batches is first copied into smaller ones.
     """
     log = read_log(spark, source)
     folder, files = table_path(source, "ad_events"), len(log.inputFiles())
-    if files < batches or source.startswith(DATABASE_PREFIX):
+    if source.startswith(DATABASE_PREFIX):
+        folder = source
+    elif files < batches:
         folder = scratch_folder(spark, "landing")
         writer = log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches))
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)

@@ -27,12 +27,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def sql_settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+def _sample_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

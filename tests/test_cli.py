@@ -27,12 +27,15 @@ def source(tmp_path) -> str:
     return write_source(tmp_path / "raw", ad_events=events, **tables)
 
 
-def test_the_four_jobs_run_one_by_one_and_log_their_reports(spark, odd_source, tmp_path, caplog):
+def test_the_jobs_run_one_by_one_and_log_their_reports(spark, odd_source, tmp_path, caplog):
     folders = f"--curated {tmp_path}/curated --models {tmp_path}/models"
     run(f"curate --source {odd_source} --curated {tmp_path}/curated")
     run(f"train-capacity {folders} --set capacity_model.max_trees=1")
     run(f"train-completion {folders} --set completion_model.max_trees=1")
+    run(f"fit-completion {folders} --trees 3")
     run(f"plan {folders} --results {tmp_path}/results")
+    run(f"outlook {folders} --results {tmp_path}/results --days 2025-05-03 2025-06-30")
+    assert "has 3 trees" in caplog.text and "2025-06-30" in caplog.text
     alert = TableFolder(spark, f"{tmp_path}/results").read("fleet_alert")
     assert_matches_sql(alert, odd_source, "fleet_alert")
     for reported in ("conversion_goal", "mdape", "fold_mae", "solved", "campaigns_monitored"):

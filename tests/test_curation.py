@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import csv
 import math
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.operators import fleet
+from slotwise.operators.catalog import reel_links
 from slotwise.operators.labels import label_completed
 from slotwise.plans.curate import curate, export_csv, read_checked_csv
 from slotwise.plans.facts import Facts
 from slotwise.queries import catalog, traffic
+from slotwise.sources.raw import read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.tables import TableFolder
 from tests.building import (
@@ -146,6 +150,32 @@ def test_later_jobs_see_the_same_campaigns_in_the_stored_tables(spark, odd_sourc
     assert_matches_sql(features, odd_source, "completion_features")
 
 
+def test_curated_tables_without_the_stored_bookings_serve_too(spark, odd_source, curated, tmp_path):
+    ours, theirs = TableFolder(spark, curated), TableFolder(spark, str(tmp_path))
+    theirs.write_all({name: ours.read(name) for name in CURATED_SCHEMAS})
+    facts = Facts.from_curated(theirs, CONFIG)
+    assert_matches_sql(facts.campaigns, odd_source, "distinct_campaigns")
+    assert_matches_sql(facts.zone_demand(), odd_source, "zone_demand")
+
+
+def test_a_reel_with_most_ad_groups_and_zones_spreads_over_tasks(spark, sql_settings, tmp_path):
+    sql_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    contents = [(adgroup, 1) for adgroup in range(16_000)] + [(0, 1), (0, 2)]
+    zones = [(1, 1), (1, 2), (1, 2), (2, 3)]
+    reels = {"video_group_contents": contents, "video_group_include_zones": zones}
+    raw = read_sources(spark, write_source(tmp_path, video_groups=[(1,), (2,)], **reels))
+    links = reel_links(raw).select("adgroup_id", "zone_id", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in links) == Counter(
+        (adgroup, zone) for adgroup, reel in contents for played, zone in zones if reel == played
+    )
+    assert max(Counter(row[2] for row in links).values()) < len(links) / 2
+
+
 def test_a_rerun_replaces_its_output_even_with_nothing(spark, odd_source, empty_source, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not a table")

@@ -35,7 +35,7 @@ def test_zones_that_share_a_name_get_their_mean_rate(spark):
 
 def test_training_needs_30_days_and_serving_7_rows(spark):
     history = rates(spark, [(n, str(n), age, 10) for n in (6, 7, 29, 30) for age in range(n)])
-    served = by_key(zone_history.latest_zone_state(history, day(1)), "zone_name")
+    served = by_key(zone_history.latest_zone_state(history), "zone_name")
     assert set(served) == {"7", "29", "30"}
     assert Counter(row.zone_name for row in history_features(history, 30).collect()) == {"30": 23}
 

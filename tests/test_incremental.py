@@ -90,3 +90,27 @@ def test_restating_rewrites_only_touched_dates_and_can_be_repeated(log, tmp_path
     for mistake in ({"today": day(-1)}, {"carrier": "BBB"}):
         with pytest.raises(ValueError, match="the stored"):
             restate(**mistake)
+
+
+def test_restating_opens_only_the_newer_uploads(spark, small_source, tmp_path):
+    log = read_log(spark, small_source).repartition("dt")
+    log.write.partitionBy("dt").parquet(f"{tmp_path}/ad_events.parquet")
+
+    def restate(today):
+        partitioned, config = read_log(spark, str(tmp_path)), replace(CONFIG, today=today)
+        return incremental.restate_zone_daily(partitioned, str(tmp_path), config)
+
+    restate(day(-7))
+    for path in tmp_path.glob("ad_events.parquet/dt=*/*.parquet"):
+        if path.parent.name <= "dt=20250424":
+            # This damage is made up for the test: reading any such file would fail.
+            path.write_bytes(b"unreadable")
+    assert_matches_sql(restate(TODAY), small_source, "zone_daily_restatement")
+
+
+def test_a_stopped_restatement_counts_its_uploads_once(log, tmp_path):
+    incremental.restate_zone_daily(log, str(tmp_path), replace(CONFIG, today=day(-1)))
+    with stopped("half published"), pytest.raises(InterruptedError):
+        incremental.restate_zone_daily(log, str(tmp_path), CONFIG)
+    rows = by_key(incremental.restate_zone_daily(log, str(tmp_path), CONFIG), "event_date")
+    assert [rows[on].total_impression_cnt for on in sorted(rows)] == [1, 2, 1]

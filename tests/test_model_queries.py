@@ -13,6 +13,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.models.boosting import Booster
 from slotwise.models.capacity import walk_forward
 from slotwise.models.completion import cross_validate, fit_completion_model
 from slotwise.operators.capacity_features import NUMERIC_FEATURES
@@ -119,6 +120,33 @@ def test_no_backtest_forecast_depends_on_the_targets_of_its_period(spark, odd_so
     assert first == second
 
 
+def test_the_backtest_beats_the_mean_that_each_period_knew(spark, medium_source):
+    known = sql_rows(medium_source, "capacity_features")
+    targets = [row["target"] for row in sorted(known, key=lambda row: row["event_date"])]
+    rows = capacity.capacity_walk_forward(spark, medium_source).collect()
+    means = {count: statistics.fmean(targets[:count]) for count in {row.train_rows for row in rows}}
+    model_error = sum(abs(it.actual_imp_per_flight - it.forecasted_imp_per_flight) for it in rows)
+    constant_error = sum(abs(it.actual_imp_per_flight - means[it.train_rows]) for it in rows)
+    assert len(means) == 3 and min(means) >= 1000
+    assert model_error < 0.6 * constant_error
+
+
+def test_every_fold_and_every_period_sizes_a_model(spark, odd_source, snapshots, monkeypatch):
+    trials, fit_until_no_gain = [], Booster.fit_until_no_gain
+
+    def watched(booster: Booster, train, validation):
+        trials.append((train.count(), validation.count()))
+        return fit_until_no_gain(booster, train, validation)
+
+    monkeypatch.setattr(Booster, "fit_until_no_gain", watched)
+    completion.predict_completion(spark, odd_source, FEW_TREES)
+    assert (len(trials), sum(held_out for _, held_out in trials)) == (5, len(snapshots))
+
+    trials.clear()
+    backtest = capacity.capacity_walk_forward(spark, odd_source, FEW_TREES).collect()
+    assert set(map(sum, trials)) == {row.train_rows for row in backtest}
+
+
 def test_every_monitored_campaign_gets_a_prediction(results, odd_source):
     predicted = by_key(results["predict_completion"], "campaign_id")
     live = by_key(sql_rows(odd_source, "live_completion_features"), "campaign_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import replace
 from functools import partial
@@ -11,13 +12,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from slotwise.config import Config
 from slotwise.models.capacity import holdout_forecasts
 from slotwise.models.trees import TreeModel
 from slotwise.plans import refresh as refresh_module
 from slotwise.plans.curate import curate
-from slotwise.plans.daily import RESULT_TABLES, plan_day
+from slotwise.plans.daily import RESULT_TABLES, forecast_days, plan_day
 from slotwise.plans.facts import Facts
 from slotwise.plans.refresh import backfill, refresh
+from slotwise.plans.training import train_final_completion
 from slotwise.queries import jobs
 from slotwise.queries.sql import sql_for
 from slotwise.sources.tables import TableFolder
@@ -37,6 +40,7 @@ from tests.comparing import assert_same_rows, connect, sql_rows
 from tests.exact_allocation import best_value
 
 JOBS = ["curate", "train_capacity", "train_completion", "plan_day"]
+PREDICTION = "predicted_final_delivery_pct"
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +72,15 @@ def runs(spark, folder, medium_source, odd_source, young_source, late_source) ->
         "odd capacity": partial(jobs.train_capacity_model, spark, odd_source, FEW_TREES),
         "odd completion": partial(jobs.train_completion_model, spark, odd_source, FEW_TREES),
         "young plan": partial(jobs.daily_plan, spark, young_source),
+        "young refresh": partial(jobs.full_refresh, spark, young_source),
         "backfill": partial(backfill, spark, late_source, str(folder), CONFIG, day(-1)),
+        "whole backfill": partial(
+            jobs.daily_plan_backfill, spark, late_source, replace(CONFIG, first_upload=day(-3))
+        ),
+        "odd outlook": partial(jobs.capacity_outlook, spark, odd_source, FEW_TREES),
+        "odd final model": partial(jobs.final_completion_model, spark, odd_source, FEW_TREES),
+        "young outlook": partial(jobs.capacity_outlook, spark, young_source),
+        "young final model": partial(jobs.final_completion_model, spark, young_source),
     }
     return side_by_side(spark, actions)
 
@@ -110,6 +122,13 @@ def test_the_capacity_model_is_accurate_on_held_out_dates(workspace):
     assert rank_correlation(forecasts, "predicted_imp_per_flight", "rolling_mean_30d") > 0.7
 
 
+def test_a_default_fit_runs_until_its_patience_ends(spark, workspace):
+    model = TreeModel.load(spark, str(workspace / "models/capacity_model"))
+    settings = CONFIG.capacity_model
+    assert settings == Config.capacity_model
+    assert 20 < model.size <= settings.max_trees - settings.patience
+
+
 def test_the_completion_model_is_accurate_on_held_out_campaigns(workspace):
     (errors,) = stored(workspace, "models/completion_errors")
     assert errors["mae"] < 0.6 * errors["baseline_mae"]
@@ -133,6 +152,69 @@ def test_priorities_and_alerts_follow_from_the_stored_forecasts(workspace, on_fo
         assert_same_rows(actual, [tuple(row.values()) for row in expected])
 
 
+def test_alerts_carry_the_prediction_of_the_pacing_report(workspace):
+    report, name = by_key(stored(workspace, "results/pacing"), "campaign_id"), PREDICTION
+    alerts = stored(workspace, "results/alerts")
+    assert alerts and all(row[name] == report[row["campaign_id"]][name] for row in alerts)
+    assert None not in {row[name] for row in alerts}
+
+
+def test_an_outlook_repeats_tomorrows_forecast_whatever_else_is_chosen(spark, workspace, tmp_path):
+    folders = str(workspace / "curated"), str(workspace / "models"), str(tmp_path)
+    for days in ((), (day(9), day(1), day(9))):
+        outlook = forecast_days(spark, *folders, CONFIG, days=days)
+        planned = stored(workspace, "results/zone_forecasts")
+        assert_same_rows(
+            outlook.where(outlook["target_date"] == day(1)).collect(),
+            [[row[name] for name in outlook.columns] for row in planned],
+        )
+    summary = stored(tmp_path, "outlook_summary")
+    assert [(row["target_date"], row["zones_forecast"]) for row in summary] == [
+        (day(1), len(planned)),
+        (day(9), len(planned)),
+    ]
+
+
+@pytest.mark.parametrize("ahead", [1, 3, 14])
+def test_each_day_of_an_outlook_has_its_own_features(runs, odd_source, ahead):
+    outlook, target = runs["odd outlook"].collect(), day(ahead)
+    assert {row.target_date for row in outlook} == {day(offset) for offset in range(1, 15)}
+    with connect(odd_source) as connection:
+        features, baseline = (
+            connection.sql(sql_for(name).replace(str(day(1)), str(target))).to_arrow_table()
+            for name in ("zone_serving_features", "baseline_capacity")
+        )
+    calendar = {"day_of_week": target.weekday(), "is_weekend": int(target.weekday() >= 5)}
+    own = [row for row in outlook if row.target_date == target]
+    assert_same_rows(
+        [[row[name] for name in features.column_names] for row in own],
+        [tuple((row | calendar).values()) for row in features.to_pylist()],
+    )
+    for row in own:
+        assert row.recent_flights == pytest.approx(baseline["recent_flights"][0].as_py())
+        assert row.daily_capacity == row.predicted_imp_per_flight * row.recent_flights >= 0
+
+
+def test_a_final_model_has_the_stated_length_and_fits(spark, workspace, tmp_path):
+    curated = str(workspace / "curated")
+    fitted = train_final_completion(spark, curated, str(tmp_path), CONFIG, trees=25).toPandas()
+    assert set(fitted.trees) == {TreeModel.load(spark, f"{tmp_path}/completion_model").size} == {25}
+    error, spread = fitted.fitted_target - fitted.target, fitted.target - fitted.target.median()
+    assert error.abs().mean() < 0.5 * spread.abs().mean()
+
+
+def test_a_final_model_covers_every_snapshot(runs, odd_source):
+    fitted = runs["odd final model"].collect()
+    assert_same_rows(
+        [row[:4] for row in fitted],
+        [
+            (row["campaign_id"], row["snapshot_frac"], row["target"], 2)
+            for row in sql_rows(odd_source, "completion_features")
+        ],
+    )
+    assert all(row.fitted_ratio == pytest.approx(math.expm1(row.fitted_target)) for row in fitted)
+
+
 def test_the_pacing_report_follows_from_the_stored_forecasts(workspace, on_forecast):
     report = by_key(stored(workspace, "results/pacing"), "campaign_id")
     decimals = dict(delivery_pct=1, pacing_ratio=4, pi=4, needed_daily=0, available_daily=0)
@@ -207,6 +289,9 @@ def test_without_training_data_campaigns_are_still_monitored(runs):
     (row,) = runs["young plan"].collect()
     assert row[3:12] == (20.0, 4, 20.0, 0.4, "Under-Pacing", 2, 0, "At Risk", 10)
     assert (row.pi, row.predicted_final_delivery_pct, row.severity) == (0.4, None, "CRITICAL")
+    summary = runs["young refresh"].first()
+    assert (summary.zones_forecast, summary.under_pacing, summary.alerts) == (0, 1, 1)
+    assert runs["young outlook"].isEmpty() and runs["young final model"].isEmpty()
 
 
 def test_training_from_odd_tables_predicts_every_held_out_row(runs, odd_source):
@@ -234,12 +319,12 @@ def test_a_stopped_refresh_resumes_after_its_last_finished_job(
     def watched(name: str):
         job = getattr(refresh_module, name)
 
-        def run(*arguments):
+        def run(*arguments, **options):
             started.append(name)
             if failures[name]:
                 failures[name] -= 1
                 raise InterruptedError(name)
-            return job(*arguments)
+            return job(*arguments, **options)
 
         return run
 
@@ -264,6 +349,22 @@ def test_a_stopped_refresh_resumes_after_its_last_finished_job(
             refresh(spark, empty_source, str(tmp_path), config)
 
 
+def test_an_upload_later_on_the_same_day_is_not_skipped(spark, tmp_path):
+    tables = simple_catalog([campaign(1)], [(1, 20.0, None)])
+    for impressions in (4, 10):
+        source = write_source(tmp_path / "raw", ad_events=[event()] * impressions, **tables)
+        refresh(spark, source, str(tmp_path), CONFIG)
+        assert [row["delivered"] for row in stored(tmp_path, "results/pacing")] == [impressions]
+
+
+def test_a_backfill_covers_every_day_since_the_first_upload(runs):
+    days = by_key(runs["whole backfill"], "as_of")
+    assert {on: row.campaigns_monitored for on, row in days.items()} == {
+        **{day(offset): 1 for offset in (-3, -2, -1)},
+        TODAY: 2,
+    }
+
+
 def test_a_backfilled_day_knows_only_what_had_arrived_by_then(runs, folder):
     days = by_key(runs["backfill"], "as_of")
     assert {on: (row.on_track, row.under_pacing) for on, row in days.items()} == {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwise.queries import catalog, monitoring, streams, traffic
 from slotwise.session import run_together
 from slotwise.sources.files import exists
-from slotwise.sources.raw import read_log, read_sources
+from slotwise.sources.raw import read_log, read_sources, source_version
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.sources.scratch import materialize, scratch_scope, shared_folder
 from slotwise.sources.tables import TableFolder
@@ -45,6 +45,14 @@ def test_a_database_may_hold_its_dates_as_text(spark, source):
         assert_matches_sql(query(spark, "database:global_temp"), source, query.__name__)
 
 
+def test_the_version_of_a_source_follows_its_files(spark, tmp_path):
+    source = write_source(tmp_path / "odd name %20", ad_events=[event()])
+    before = source_version(spark, source)
+    assert source_version(spark, source) == before
+    write_source(Path(source), ad_events=[event(zone_id=2)])
+    assert source_version(spark, source) != before
+
+
 def test_a_half_written_table_is_not_read(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
     folder.write("numbers", spark.range(3))
@@ -76,5 +84,16 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/w"), ("yarn", "hdfs:/w")])
+def test_without_the_setting_a_warehouse_that_executors_share_is_used(master, warehouse):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+    assert shared_folder(session) == f"{warehouse}/slotwise-scratch"

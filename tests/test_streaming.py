@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotwise.queries.catalog import distinct_campaigns
+from slotwise.sources.raw import read_log
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.streaming import ingest, rollups
 from slotwise.streaming.source import LogStream, replay
@@ -26,6 +27,7 @@ from tests.building import (
     simple_catalog,
     write_source,
 )
+from tests.comparing import assert_matches_sql
 from tests.stopping import STOPS, stopped
 
 
@@ -129,3 +131,24 @@ def test_a_replay_delivers_the_whole_log_in_several_batches(spark, odd_source, t
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
     assert len(sizes) == 4
     assert sum(sizes) == pq.read_metadata(Path(odd_source, "ad_events.parquet")).num_rows
+
+
+def test_a_batch_of_many_files_lands_as_one_file_per_date(spark, tmp_path):
+    landing, events = tmp_path / "landing", [event(day(-offset)) for offset in range(5)]
+    landing.mkdir()
+    for number in range(8):
+        pq.write_table(arrow_table(RAW_SCHEMAS["ad_events"], events), landing / f"{number}.parquet")
+    ingest.start_ingest(LogStream(spark, str(landing)), str(tmp_path), CONFIG).awaitTermination()
+    assert len(list(tmp_path.glob("events/*/*/*.parquet"))) == 5
+    assert ingest.accepted_events(spark, str(tmp_path)).count() == 40
+
+
+def test_a_log_in_a_database_is_streamed_in_place(spark, odd_source, tmp_path):
+    spark.sql("CREATE DATABASE streamed")
+    read_log(spark, odd_source).repartition(3).write.saveAsTable("streamed.ad_events")
+    stream = replay(spark, "database:streamed")
+    query = rollups.start_fleet_daily(stream, str(tmp_path), CONFIG)
+    query.awaitTermination()
+    assert (stream.folder, len(query.recentProgress)) == ("database:streamed", 3)
+    table = rollups.read_live_table(spark, str(tmp_path), "fleet_daily")
+    assert_matches_sql(table, odd_source, "fleet_daily")
