@@ -191,7 +191,7 @@ def _placements(
     raw: RawTables, links: DataFrame, types: Sequence[str], config: Config
 ) -> DataFrame:
     campaigns = eligible_campaigns(raw, types, config)
-    return _booked_zones(raw, links).join(campaigns, _ROUTE).select(_PLACEMENT_COLUMNS)
+    return splittable_join(_booked_zones(raw, links), campaigns, _ROUTE).select(_PLACEMENT_COLUMNS)
 
 
 def _campaigns_in_scope(raw: RawTables, config: Config) -> DataFrame:

@@ -13,16 +13,19 @@ from slotwise.functions.numeric import or_default
 ROWS_PER_SLICE = 1000
 
 
-def splittable_join(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def splittable_join(
+    many: DataFrame, few: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over several tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. Next to an aggregate on the same key neither holds.
     Joining on the key's hash as well gives the join a partitioning of its own, so both do.
     """
-    key_hash = F.xxhash64(key)
+    keys = [key] if isinstance(key, str) else key
+    key_hash = F.xxhash64(*keys)
     left, right = many.withColumn("_key_hash", key_hash), few.withColumn("_key_hash", key_hash)
-    return left.join(right, [key, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def salted_join(

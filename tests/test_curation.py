@@ -12,12 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators import fleet
-from slotwise.operators.catalog import reel_links
+from slotwise.operators.catalog import display_placements, reel_links
 from slotwise.operators.labels import label_completed
 from slotwise.plans.curate import curate, export_csv, read_checked_csv
 from slotwise.plans.facts import Facts
 from slotwise.queries import catalog, traffic
-from slotwise.sources.raw import read_sources
+from slotwise.sources.raw import RawTables, read_sources
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.tables import TableFolder
 from tests.building import (
@@ -176,6 +176,31 @@ def test_a_reel_with_most_ad_groups_and_zones_spreads_over_tasks(spark, sql_sett
     assert max(Counter(row[2] for row in links).values()) < len(links) / 2
 
 
+def test_a_hot_advertiser_and_a_hot_campaign_are_split(spark, sql_settings, tmp_path):
+    sql_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    count = 12_000
+    campaigns = [campaign(n, advertiser_id=n if n % 3 else 0) for n in range(count)]
+    tables = simple_catalog(campaigns, [(n, 1.0, None) for n in range(count)]) | {
+        "advertisers": [(n, "Advertiser", 0, "20250101") for n in range(count)],
+        "zones": [{"id": n, "name": f"Home_{n}"} for n in range(count)],
+        "adgroup_include_zones": [(n if n % 3 else 1, n) for n in range(count)],
+    }
+    stored = read_sources(spark, write_source(tmp_path, **tables))
+    placements = display_placements(RawTables(lambda name: stored[name].repartition(8)), CONFIG)
+    assert len(placements.collect()) == count
+    plan = placements._jdf.queryExecution().executedPlan().toString()
+    assert "(skew=true) [advertiser_id" in plan and "(skew=true) [campaign_id" in plan
+
+
 def test_a_rerun_replaces_its_output_even_with_nothing(spark, odd_source, empty_source, tmp_path):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not a table")
