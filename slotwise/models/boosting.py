@@ -16,7 +16,7 @@ from slotwise.models.trees import LABEL, VECTOR, TreeModel, assemble
 from slotwise.session import run_together
 from slotwise.sources.scratch import shared_folder
 
-# An ensemble is first grown to this many times the patience, and then by this factor again.
+# An ensemble that was still improving at its end is fitted again at this many times the length.
 _GROWTH = 3
 
 
@@ -51,15 +51,18 @@ class Booster:
         ensemble = estimator.fit(assemble(self._in_fixed_order(rows), self.features))
         return TreeModel(self.features, ensemble)
 
-    def fit_until_no_gain(self, train: DataFrame, validation: DataFrame) -> TreeModel:
+    def fit_until_no_gain(
+        self, train: DataFrame, validation: DataFrame, likely_size: int = 0
+    ) -> TreeModel:
         """Fit on ``train`` until ``validation`` stops improving, and keep the best ensemble.
 
         MLlib can neither continue an ensemble nor cut one short, so both take a new fit. Fits of
-        any length begin with the same trees.
+        any length begin with the same trees, so ``likely_size`` only saves fits; it never changes
+        the result.
         """
-        settings, trees = self.settings, self.settings.patience
+        settings = self.settings
+        trees = min((likely_size or settings.patience) + 2 * settings.patience, settings.max_trees)
         while True:
-            trees = min(_GROWTH * trees, settings.max_trees)
             model = self.fit(train, trees)
             if model.ensemble is None:
                 return model
@@ -68,6 +71,7 @@ class Booster:
             size, stopped = best_size(losses, settings.patience)
             if stopped or trees == settings.max_trees:
                 return model if size == trees else self.fit(train, size)
+            trees = min(_GROWTH * trees, settings.max_trees)
 
     def run_trials(self, trials: Sequence[tuple[DataFrame, DataFrame]]) -> list[TreeModel]:
         """:meth:`fit_until_no_gain` for several pairs of training and validation rows at once."""

@@ -191,9 +191,10 @@ class Facts:
         features = materialize(self.capacity_features(), "capacity-features")
         return capacity_features.time_split(features, self.config.train_share)
 
-    def serving_features(self, days: Sequence[date]) -> DataFrame:
-        """The capacity model's inputs for each of ``days``."""
+    def serving_features(self, days: Sequence[date] = ()) -> DataFrame:
+        """The capacity model's inputs for each of ``days``, by default tomorrow."""
         self.traffic.require_campaign_counts()
+        days = days or [self.config.tomorrow]
         outstanding = demand.demand_on(self.campaigns, self.traffic.delivery(BY_CAMPAIGN), days)
         return capacity_features.serving_features(
             self.traffic.rates, demand.zone_demand(outstanding, self.placements), days

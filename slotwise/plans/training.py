@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotwise.config import Config
 from slotwise.models.capacity import fit_capacity_model, holdout_forecasts
 from slotwise.models.completion import cross_validate, fit_completion_model
-from slotwise.models.trees import TreeModel
+from slotwise.models.trees import TreeModel, is_saved
 from slotwise.operators import evaluation
 from slotwise.operators.audits import zone_exclusions
 from slotwise.operators.completion_features import SNAPSHOT_KEY
@@ -37,7 +37,9 @@ def train_capacity(
     facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
     folder = TableFolder(spark, models)
     rows = facts.split_capacity_features()
-    model = fit_capacity_model(rows, config)
+    path = join_path(models, CAPACITY_MODEL)
+    last_size = TreeModel.load(spark, path).size if is_saved(spark, path) else 0
+    model = fit_capacity_model(rows, config, likely_size=last_size)
     logger.info("the capacity model has %d trees", model.size)
 
     def evaluate() -> DataFrame:
@@ -53,7 +55,7 @@ def train_capacity(
         return holdout
 
     held_out = rows.where("split = 'test'")
-    save = partial(model.save, spark, join_path(models, CAPACITY_MODEL), check_on=held_out)
+    save = partial(model.save, spark, path, check_on=held_out)
     holdout, _ = run_together(spark, evaluate, save)
     return holdout
 

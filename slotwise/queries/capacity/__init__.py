@@ -74,7 +74,7 @@ def zone_serving_features(
 ) -> DataFrame:
     """Each zone's feature row for tomorrow, from its latest history and its booked demand."""
     facts = Facts.from_raw(spark, source, config, BY_PLACEMENT)
-    return facts.serving_features([config.tomorrow]).drop("target_date")
+    return facts.serving_features().drop("target_date")
 
 
 def baseline_capacity(

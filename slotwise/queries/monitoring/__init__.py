@@ -92,7 +92,7 @@ def feature_drift(spark: SparkSession, source: str, config: Config = DEFAULT_CON
 
     def capacity() -> drift.ModelInputs:
         train = facts.split_capacity_features().where("split = 'train'")
-        return drift.ModelInputs(NUMERIC_FEATURES, train, facts.serving_features([config.tomorrow]))
+        return drift.ModelInputs(NUMERIC_FEATURES, train, facts.serving_features())
 
     def completion() -> drift.ModelInputs:
         train = facts.completion_features(facts.traffic.baseline_holdout())

@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _in_warehouse(spark))
+            folder = configured or _in_warehouse(spark)
+            context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
