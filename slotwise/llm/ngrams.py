@@ -40,8 +40,8 @@ class HashedNgrams:
         totals = np.stack([self._sums(column) for column in table.T], axis=1)
         return totals / self._sums(np.ones(FEATURES))[:, None]
 
-    def counted(self) -> pa.Array:
-        """Each text's distinct features and how often they occur, as bytes of 32-bit integers."""
+    def bags(self) -> pa.Array:
+        """Each text's distinct ``features`` and their ``shares``, as bytes of 32-bit numbers."""
         words = self._words
         sizes = np.bincount(self._spelling_codes, minlength=len(words.vocabulary))
         by_word = pa.LargeListArray.from_arrays(
@@ -54,9 +54,10 @@ class HashedNgrams:
             spelled = by_word.take(words.codes[slice(*own_words)]).flatten().to_numpy()
             paired = self._pair_features[slice(*own_pairs)]
             bags.append(np.unique(np.r_[_END_OF_TEXT, spelled, paired], return_counts=True))
-        features, counts = (np.concatenate(side).astype(np.int32) for side in zip(*bags))
-        lengths = np.array([len(bag[0]) for bag in bags])
-        return to_struct(features=to_binary(features, lengths), counts=to_binary(counts, lengths))
+        features = np.concatenate([distinct for distinct, _ in bags]).astype(np.int32)
+        shares = np.concatenate([counts / counts.sum() for _, counts in bags]).astype(np.float32)
+        lengths = np.array([len(distinct) for distinct, _ in bags])
+        return to_struct(features=to_binary(features, lengths), shares=to_binary(shares, lengths))
 
     def _sums(self, values: np.ndarray) -> np.ndarray:
         words, texts = self._words, len(self._words.counts)
@@ -97,21 +98,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
-    bag = over_texts(_count_features, "features binary, counts binary", "text")
+    bag = over_texts(_bags, "features binary, shares binary", "text")
     rows = texts.select(draw.alias("draw"), "label", bag.alias("bag")).toArrow().flatten()
     drawn = {}
     for batch in rows.to_batches():
         features, lengths = from_binary(batch["bag.features"], np.int32)
-        counts, _ = from_binary(batch["bag.counts"], np.int32)
+        shares, _ = from_binary(batch["bag.shares"], np.float32)
         keys = zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), strict=True)
         for (place, label), (start, end) in zip(keys, pairwise(offsets_of(lengths)), strict=True):
-            shares = (counts[start:end] / counts[start:end].sum()).astype(np.float32)
-            drawn[place] = Example(features[start:end], shares, label)
+            drawn[place] = Example(features[start:end], shares[start:end], label)
     return [drawn[place] for place in sorted(drawn)]
 
 
-def _count_features(texts: pa.Array) -> pa.Array:
-    return HashedNgrams(texts).counted()
+def _bags(texts: pa.Array) -> pa.Array:
+    return HashedNgrams(texts).bags()
 
 
 def _spelling_features(words: Words) -> tuple[np.ndarray, np.ndarray]:

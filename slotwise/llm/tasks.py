@@ -20,8 +20,8 @@ from slotwise.llm.arrays import run_starts
 from slotwise.sources.files import join_path, locate
 from slotwise.sources.scratch import application_folder
 
-# The arrays made from a text take some thirty times its size, so this bounds a task's memory.
-CHUNK_BYTES = 2 << 20
+# The arrays made from a text take up to fifty times its size, so this bounds a task's memory.
+CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -24,7 +24,7 @@ from slotwise.llm.words import Words
 ID_TYPE = "<u4"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 550_000
 
 # The text preparation of a lower-casing word tokenizer, as its file states it. No token of such a
 # tokenizer depends on anything beyond its own word, so a word's ids can be remembered.
@@ -109,7 +109,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
 
 
 class _Remembered(dict):
-    """The ids of the spellings met lately."""
+    """The ids of a bounded number of spellings."""
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
@@ -121,7 +121,9 @@ class _Remembered(dict):
 
     def look_up(self, spellings: pa.Array) -> pa.Array:
         if len(self) > _MAX_REMEMBERED_WORDS:
-            self.clear()
+            # Frequent words are met first, so it is the latest that make room.
+            for _ in range(len(self) // 4):
+                self.popitem()
         encoded = spellings.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(encoded.indices)

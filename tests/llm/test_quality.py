@@ -126,10 +126,11 @@ def test_training_and_scoring_see_the_same_features():
     table = np.random.default_rng(0).standard_normal((FEATURES, 2))
     chunk = texts(*filter(None, ODD_TEXTS), "", "a a b a a", prose(0, 50))
     ngrams = HashedNgrams(chunk)
-    bags, averages = ngrams.counted(), ngrams.averages(table)
+    bags, averages = ngrams.bags(), ngrams.averages(table)
     for row in range(len(chunk)):
-        features, counts = (from_binary(it, np.int32)[0] for it in bags[row : row + 1].flatten())
-        assert averages[row] == pytest.approx(counts @ table[features] / counts.sum())
+        features, _ = from_binary(bags.field("features")[row : row + 1], np.int32)
+        shares, _ = from_binary(bags.field("shares")[row : row + 1], np.float32)
+        assert averages[row] == pytest.approx(shares @ table[features])
         assert averages[row] == pytest.approx(HashedNgrams(chunk[row : row + 1]).averages(table)[0])
 
 
