@@ -96,10 +96,11 @@ def place_pieces(
     """
     rows = pieces.drop(*_PLACE_COLUMNS)
     carried = rows.drop("draw")
-    first_sequence = F.shiftleft(F.pmod(F.xxhash64(F.lit(seed), "draw"), F.lit(groups)), 32)
+    group = F.pmod(F.xxhash64(F.lit(seed), "draw"), F.lit(groups))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        rows.withColumn("sequence_id", first_sequence)
-        .repartition("sequence_id")
+        rows.repartitionById(min(groups, partitions), group.cast("int"))
+        .withColumn("sequence_id", F.shiftleft(group, 32))
         .sortWithinPartitions("sequence_id", F.desc("length"), "draw", "start")
     )
     schema = ", ".join([carried.schema.toDDL(), *(f"{name} bigint" for name in _PLACE_COLUMNS)])
