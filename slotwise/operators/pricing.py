@@ -83,6 +83,10 @@ class _Side:
         """One row of aggregates for each campaign or zone."""
         return edges.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
 
+    def stored_totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
+        """The :meth:`totals` as a stored table, whose size Spark knows when it plans a join."""
+        return materialize(self.totals(edges, **totals), "prices")
+
     def attach(self, edges: DataFrame, table: DataFrame) -> DataFrame:
         """Give each edge the row of its campaign or zone."""
         return splittable_join(edges, table, self.key)
@@ -115,30 +119,32 @@ def solve(edges: DataFrame, pricing: Pricing) -> Solution:
     """
     live = materialize(live_edges(edges), "edges")
     margins = _CAMPAIGNS.totals(live, margin=F.lit(0.0))
-    prices = _ZONES.totals(live, price=F.lit(0.0))
+    # The sweep's number is data, not a literal, so that all sweeps run the same generated code.
+    prices = _ZONES.totals(live, price=F.lit(0.0), sweep=F.lit(0))
     if live.isEmpty():
         nothing = live.select(*EDGE_KEY, F.lit(0.0).alias("amount"))
         return Solution(nothing, margins, value=0.0, bound=0.0, sweeps=0)
 
-    def priced(sweep: int) -> DataFrame:
+    def priced(sweeps_ahead: int = 1) -> DataFrame:
         joined = _ZONES.attach(_CAMPAIGNS.attach(live, margins), prices)
-        return joined.withColumn("sweep", F.lit(sweep))
+        return joined.withColumn("sweep", F.col("sweep") + sweeps_ahead)
 
+    relaxation = F.when(F.max("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
+    margin, price = _next_price(_CAMPAIGNS, relaxation), _next_price(_ZONES, relaxation)
     next_proof = _SWEEPS_BEFORE_PROOF
     for sweep in range(1, pricing.max_sweeps + 1):
-        relaxation = _OVER_RELAXATION if sweep > 1 else 1.0
-        margins = _reprice(priced(sweep), _CAMPAIGNS, relaxation)
-        prices = _reprice(priced(sweep), _ZONES, relaxation)
+        margins = _CAMPAIGNS.stored_totals(priced(), margin=margin)
+        prices = _ZONES.stored_totals(priced(), price=price, sweep=F.max("sweep"))
         if sweep in (next_proof, pricing.max_sweeps):
-            solution = _settle(priced(sweep), sweep)
+            solution = _settle(priced(sweeps_ahead=0), sweep)
             if solution.gap <= pricing.target_gap:
                 return solution
             next_proof = sweep * 4 // 3
     raise UnprovenAllocation(f"the gap is still {solution.gap:.3f} after {sweep} sweeps")
 
 
-def _reprice(edges: DataFrame, side: _Side, relaxation: float) -> DataFrame:
-    """One side's prices, moved towards the level at which its limits hold.
+def _next_price(side: _Side, relaxation: Column | float) -> Column:
+    """The aggregate that moves a price or margin towards the level at which its limit holds.
 
     The move is a Newton step on the logarithm of the load. It never leaves a single edge far above
     the limit, which Newton alone would correct only slowly where weights differ widely.
@@ -147,15 +153,15 @@ def _reprice(edges: DataFrame, side: _Side, relaxation: float) -> DataFrame:
     load, surplus = F.sum(amount), F.col("weight") - F.col(side.other_price)
     step = F.log(load / F.max(side.limit)) * ratio(load, F.sum(amount / temperature), 0.0)
     least = F.max(surplus + temperature * (F.log(_ceiling() / F.col(side.limit)) - 1))
-    moved = F.greatest(F.max(side.price) + relaxation * step, least, F.lit(0.0))
-    return materialize(side.totals(edges, **{side.price: moved}), "prices")
+    return F.greatest(F.max(side.price) + relaxation * step, least, F.lit(0.0))
 
 
 def _settle(priced: DataFrame, sweeps: int) -> Solution:
     """Turn the current prices into a feasible allocation, and measure it against their bound."""
 
     def allocation() -> tuple[DataFrame, float]:
-        fitted = _CAMPAIGNS.attach(priced.drop("margin"), _reprice(priced, _CAMPAIGNS, 1.0))
+        fitting = _CAMPAIGNS.stored_totals(priced, margin=_next_price(_CAMPAIGNS, relaxation=1.0))
+        fitted = _CAMPAIGNS.attach(priced.drop("margin"), fitting)
         grants = _top_up(_within_limits(fitted.withColumn("amount", _amount())))
         (value,) = grants.agg(F.sum(F.col("amount") * F.col("weight"))).first()
         return grants.groupBy(EDGE_KEY).agg(F.sum("amount").alias("amount")), value
@@ -174,7 +180,7 @@ def _upper_bound(priced: DataFrame) -> tuple[DataFrame, float]:
     surplus, plan = F.col("weight") - F.col("price"), F.max(_CAMPAIGNS.limit)
     worthwhile = F.sum(F.when(surplus > 0, F.col(_ZONES.limit)))
     margin = F.when(worthwhile > plan, F.max(surplus)).otherwise(0.0)
-    margins = materialize(_CAMPAIGNS.totals(priced, margin=margin, limit=plan), "prices")
+    margins = _CAMPAIGNS.stored_totals(priced, margin=margin, limit=plan)
     prices = _ZONES.totals(
         _CAMPAIGNS.attach(priced.drop("margin"), margins),
         price=F.max(F.col("weight") - F.col("margin")),

@@ -145,7 +145,7 @@ def test_sweeps_write_only_prices_and_an_unproven_result_is_refused(spark, monke
     edges = edge_table(spark, random_problem(1, spread=0.5))
     with pytest.raises(pricing.UnprovenAllocation, match="after 2 sweeps"):
         allocation.allocate(edges, Pricing(max_sweeps=2))
-    assert written[1:5] == [["campaign_id", "margin"], ["zone_name", "price"]] * 2
+    assert written[1:5] == [["campaign_id", "margin"], ["zone_name", "price", "sweep"]] * 2
 
 
 def test_a_boundless_plan_takes_all_that_it_outbids(spark):

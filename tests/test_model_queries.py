@@ -134,9 +134,9 @@ def test_the_backtest_beats_the_mean_that_each_period_knew(spark, medium_source)
 def test_every_fold_and_every_period_sizes_a_model(spark, odd_source, snapshots, monkeypatch):
     trials, fit_until_no_gain = [], Booster.fit_until_no_gain
 
-    def watched(booster: Booster, train, validation):
+    def watched(booster: Booster, train, validation, *hints):
         trials.append((train.count(), validation.count()))
-        return fit_until_no_gain(booster, train, validation)
+        return fit_until_no_gain(booster, train, validation, *hints)
 
     monkeypatch.setattr(Booster, "fit_until_no_gain", watched)
     completion.predict_completion(spark, odd_source, FEW_TREES)
