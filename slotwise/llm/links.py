@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.tasks import Batches, map_batches, sorted_groups
+from slotwise.llm.tasks import CHUNK_BYTES, Batches, map_batches, sorted_groups
 from slotwise.operators.components import least_connected
 from slotwise.operators.joins import salted_join, splittable_join
 from slotwise.sources.scratch import materialize
 
 SKETCH_SCHEMA = "size bigint, buckets array<bigint>, probes array<bigint>"
 
-_FINDINGS = ("node", "links", "root")
-_FINDINGS_PER_BATCH = 50_000
+_NODES_AT_ONCE = 48
 
 
 @dataclass(frozen=True)
@@ -159,33 +158,37 @@ def _visits(placed: DataFrame) -> DataFrame:
 def _verify(visits: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and each node linked in it: the ids linked, and the least node reached."""
     tiles = visits.repartition("low", "high").sortWithinPartitions("low", "high", "node")
-    schema = ", ".join(f"{name} bigint" for name in _FINDINGS)
+    schema = "node bigint, links bigint, root bigint"
     return map_batches(tiles, partial(_verify_tiles, similarity.similar), schema)
 
 
 def _verify_tiles(similar: Callable[[pa.Array], np.ndarray], batches: Batches) -> Batches:
-    waiting, count = [], 0
-    for parts in sorted_groups(batches, "low", "high"):
-        findings = _verify_tile(similar, pa.concat_batches(list(parts)))
-        if findings.size:
-            waiting.append(findings)
-            count += findings.shape[1]
-        if count >= _FINDINGS_PER_BATCH:
-            yield pa.record_batch(list(np.hstack(waiting)), names=_FINDINGS)
-            waiting, count = [], 0
-    if waiting:
-        yield pa.record_batch(list(np.hstack(waiting)), names=_FINDINGS)
-
-
-def _verify_tile(similar: Callable[[pa.Array], np.ndarray], tile: pa.RecordBatch) -> np.ndarray:
-    nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-    # Two nodes of one block are judged in that block's own tile, and in no other.
-    sides = nodes if tile["low"][0] == tile["high"][0] else blocks
-    linked = similar(tile["payload"]) & (sides[:, None] != sides)
-    if not linked.any():
-        return np.zeros((len(_FINDINGS), 0), np.int64)
-    links = linked @ tile["copies"].to_numpy()
-    return np.stack([nodes, links, nodes[_least_reachable(linked)]])[:, links > 0]
+    for tiles in _few_tiles_at_a_time(batches):
+        nodes, blocks, lows, highs, copies = (
+            tiles[name].to_numpy() for name in ("node", "block", "low", "high", "copies")
+        )
+        # Two nodes of one block are judged in that block's own tile, and in no other.
+        sides = np.where(lows == highs, nodes, blocks)
+        facing = (lows[:, None] == lows) & (highs[:, None] == highs) & (sides[:, None] != sides)
+        linked = similar(tiles["payload"]) & facing
+        if linked.any():
+            roots = nodes[_least_reachable(linked)]
+            findings = pa.record_batch({"node": nodes, "links": linked @ copies, "root": roots})
+            yield findings.filter(linked.any(axis=1))
+
+
+def _few_tiles_at_a_time(batches: Batches) -> Batches:
+    """Whole tiles. Most hold only two nodes, so small ones share a matrix product."""
+    parts, nodes, size = [], 0, 0
+    for tile in sorted_groups(batches, "low", "high"):
+        for part in tile:
+            parts.append(part)
+            nodes, size = nodes + len(part), size + part["payload"].nbytes
+        if nodes >= _NODES_AT_ONCE or size >= CHUNK_BYTES:
+            yield pa.concat_batches(parts)
+            parts, nodes, size = [], 0, 0
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
