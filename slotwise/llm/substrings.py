@@ -17,7 +17,7 @@ packets of raw bytes, and a chunk of text sends each distinct one only once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -115,19 +115,24 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
         return joined.select(F.struct("docs.*").alias("row"), keys.alias("keys"))
 
     texts = docs.select(doc_id, "text").dropna()
-    probes = map_batches(texts, partial(_index_and_probe, window, buckets), _PACKET_SCHEMA)
+    probes = _to_packets(texts, partial(_index_and_probe, window, buckets))
     anchored = beside(_match(probes, buckets, np.uint32)).select(
         F.col("row.doc_id").cast("bigint").alias("doc_id"),
         text_or_empty(F.when(F.length("keys") > 0, F.col("row.text"))).alias("text"),
         "keys",
     )
-    windows = map_batches(anchored, partial(_extend, window, buckets), _PACKET_SCHEMA)
+    windows = _to_packets(anchored, partial(_extend, window, buckets))
     cut = over_texts(partial(_cut, window), _CUT_SCHEMA, "row.text", "keys")
     # A generator's output is computed once, however many filters and columns read it.
     once = F.explode(F.array(cut)).alias("cut")
     return beside(_match(windows, buckets, np.uint64)).select("row", once)
 
 
+def _to_packets(texts: DataFrame, fingerprint: Callable[[Batches], Batches]) -> DataFrame:
+    """What a chunk sends depends on its rows, so a rerun task must see them in the same order."""
+    return map_batches(texts.sortWithinPartitions("doc_id", "text"), fingerprint, _PACKET_SCHEMA)
+
+
 def _match(packets: DataFrame, buckets: int, key_type: type) -> DataFrame:
     """Each document with the fingerprints of it that matched, at most a few per word it has."""
     by_key = packets.repartitionById(buckets, "bucket").sortWithinPartitions("role")
@@ -191,7 +196,6 @@ def _block_words(window: int) -> int:
 def _index_and_probe(window: int, buckets: int, batches: Batches) -> Batches:
     block = _block_words(window)
     for chunk in text_chunks(batches):
-        chunk = chunk.sort_by("doc_id")
         words = Words(chunk["text"])
         starts = words.window_starts(block)
         starts = starts[words.counts[words.owners[starts]] >= window]
@@ -210,7 +214,6 @@ def _index_and_probe(window: int, buckets: int, batches: Batches) -> Batches:
 def _extend(window: int, buckets: int, batches: Batches) -> Batches:
     block = _block_words(window)
     for chunk in text_chunks(it.filter(pc.not_equal(it["text"], "")) for it in batches):
-        chunk = chunk.sort_by("doc_id")
         words = Words(chunk["text"])
         stretches = words.window_starts(block)
         keys = rolling_hashes(words.hashes(), block, stretches).astype(np.uint32)
