@@ -78,7 +78,9 @@ def _descend(examples: Sequence[Example], training: Training) -> SubwordClassifi
     vectors = np.zeros((FEATURES, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, training.classes), np.float32)
     output /= np.linalg.norm(output, axis=0)
-    bias = np.zeros(training.classes, np.float32)
+    # With the bias held at the classes' frequencies, an unfamiliar text is scored by those alone.
+    labels = np.array([example.label for example in examples], int)
+    bias = np.log1p(np.bincount(labels, minlength=training.classes), dtype=np.float32)
 
     order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
     rates = np.linspace(training.learning_rate, 0, len(order), endpoint=False, dtype=np.float32)
@@ -91,7 +93,6 @@ def _descend(examples: Sequence[Example], training: Training) -> SubwordClassifi
         # Dividing by the squared length moves the average equally far for long and short texts.
         vectors[features] = own + np.outer(shares / (shares @ shares), output @ step)
         output += _OUTPUT_RATE_SHARE * np.outer(document, step) / (1 + document @ document)
-        bias += _OUTPUT_RATE_SHARE * step
     return SubwordClassifier(vectors, output, bias)
 
 

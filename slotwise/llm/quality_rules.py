@@ -1,11 +1,13 @@
 """Quality rules: fixed limits on length and repetition, and on a learned probability of quality.
 
-The probability comes from a logistic regression on hashed word and character n-grams, calibrated
-by Platt's method (1999) on labelled documents that the regression did not see.
+The probability comes from a logistic regression on hashed word and character n-grams. Its scale is
+calibrated after Platt (1999) on labelled documents that the regression did not see. Its intercept
+stays at the odds of a good label, so a text is never rejected just for being unfamiliar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +28,7 @@ REPEAT_WINDOW = 8
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _CALIBRATION_SHARE = 0.25
+_GREATEST_FACTOR = 1000.0
 
 
 @dataclass(frozen=True)
@@ -60,19 +63,20 @@ def fit_quality_model(
     examples = labelled_sample(docs, labels, max_rows, seed)
     good = [example for example in examples if example.label == 1]
     bad = [example for example in examples if example.label != 1]
+    bias = math.log((len(good) + 1) / (len(bad) + 1))
     if not good or not bad:
-        odds = (len(good) + 1) / (len(bad) + 1)
-        return QualityModel(np.zeros(FEATURES, np.float32), float(np.log(odds)))
+        return QualityModel(np.zeros(FEATURES, np.float32), bias)
 
     held_good, held_bad = (int(len(kind) * _CALIBRATION_SHARE) for kind in (good, bad))
-    weights = _regress(good[held_good:] + bad[held_bad:], epochs, seed)
+    weights = _regress(good[held_good:] + bad[held_bad:], bias, epochs, seed)
     # A kind with too few examples to spare any is calibrated on those that were learned from.
     held_out = (good[:held_good] or good) + (bad[:held_bad] or bad)
-    slope, bias = _calibrate(
+    factor = _calibrate(
         np.array([weights[example.features] @ example.shares for example in held_out]),
         np.array([example.label == 1 for example in held_out]),
+        bias,
     )
-    return QualityModel((weights * slope).astype(np.float32), bias)
+    return QualityModel((weights * factor).astype(np.float32), bias)
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits()) -> DataFrame:
@@ -148,43 +152,34 @@ def _repeated_words(words: Words) -> np.ndarray:
     return words.sum_by_text(words.covered(starts[is_repeated], REPEAT_WINDOW))
 
 
-def _regress(examples: Sequence[Example], epochs: int, seed: int) -> np.ndarray:
+def _regress(examples: Sequence[Example], bias: float, epochs: int, seed: int) -> np.ndarray:
     """Weights that lower the log loss, by stochastic gradient descent with a falling rate.
 
     A step is divided by the example's squared length, so long and short texts count alike.
     """
-    weights, bias = np.zeros(FEATURES), 0.0
+    weights = np.zeros(FEATURES)
     random = np.random.default_rng(seed)
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for index, rate in zip(order, np.linspace(1, 0, len(order), endpoint=False), strict=True):
         features, shares, label = examples[index]
         step = rate * ((label == 1) - _sigmoid(weights[features] @ shares + bias))
         weights[features] += step / (shares @ shares) * shares
-        bias += step / 10
     return weights
 
 
-def _calibrate(scores: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn scores into log-odds, by damped Newton steps.
+def _calibrate(scores: np.ndarray, is_good: np.ndarray, bias: float) -> float:
+    """The factor on the scores that gives the least log loss, found by bisection on its slope.
 
-    Platt's smoothed targets keep both finite even if the scores separate the two kinds.
+    Platt's smoothed targets keep it finite even if the scores separate the two kinds.
     """
     good, bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    design = np.stack([scores, np.ones(len(scores))], axis=1)
-
-    def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
-
-    line = np.zeros(2)
-    while True:
-        fitted = _sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
-        better = min((line + step / 2**halvings for halvings in range(20)), key=loss)
-        if loss(better) > loss(line) - 1e-9:
-            return float(line[0]), float(line[1])
-        line = better
+    low, high = 0.0, _GREATEST_FACTOR
+    while high - low > 1e-6:
+        factor = (low + high) / 2
+        is_too_great = scores @ (_sigmoid(factor * scores + bias) - targets) > 0
+        low, high = (low, factor) if is_too_great else (factor, high)
+    return low
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

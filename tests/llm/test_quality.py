@@ -91,6 +91,12 @@ def test_the_rules_keep_good_documents_that_they_never_saw(corpus, labels):
     assert np.mean(right) >= 0.99
 
 
+def test_a_text_in_an_unseen_script_is_not_rejected(spark, corpus, labels):
+    foreign = documents(spark, [(1, prose(0, 300, "да но ли ст ру ка".split()))])
+    assert assess_quality(foreign, fit_quality_model(corpus, labels)).first().kept
+    assert score_quality(foreign, fit_classifier(corpus, labels)).first().predicted == 1
+
+
 def test_probabilities_are_calibrated_under_noisy_labels(spark):
     rng, count = random.Random(0), 2400
     chance = [0.85 if number % 2 else 0.2 for number in range(count)]
