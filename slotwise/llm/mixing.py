@@ -22,6 +22,8 @@ from slotwise.sources.scratch import materialize
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighing = Callable[[DataFrame], DataFrame]
 
+_TRIES = 16
+
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
     """Weights by source name, where None names the null source."""
@@ -162,6 +164,12 @@ def _pick_all(drawn: pa.Array, gaps: pa.Array) -> pa.Array:
 
 
 def _pick(drawn: list[dict[str, int]], gap: float) -> list[int]:
+    """The draws that fill the gap best. A few tries make up for a slice of few, long documents."""
+    starts = range(min(len(drawn), _TRIES))
+    return min(_fill(drawn[start:] + drawn[:start], gap) for start in starts)[1]
+
+
+def _fill(drawn: list[dict[str, int]], gap: float) -> tuple[float, list[int]]:
     """Take each document in turn that still fits, then the smallest other if that comes nearer."""
     picks, passed = [], []
     for document in drawn:
@@ -171,8 +179,9 @@ def _pick(drawn: list[dict[str, int]], gap: float) -> list[int]:
         else:
             passed.append((document["size"], document["draw"]))
     if passed and min(passed)[0] < 2 * gap:
-        picks.append(min(passed)[1])
-    return picks
+        size, draw = min(passed)
+        return size - gap, [*picks, draw]
+    return gap, picks
 
 
 def _measures(seed: int) -> list[Column]:
