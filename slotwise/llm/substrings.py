@@ -17,7 +17,7 @@ packets of raw bytes, and a chunk of text sends each distinct one only once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -239,8 +239,27 @@ def _is_listed(keys: np.ndarray, owners: np.ndarray, listed: pa.Array) -> np.nda
 
 
 def _answer(key_type: type, buckets: int, bucket: Batches) -> Batches:
-    for keys, doc_ids in _match_bucket(key_type, bucket):
+    """Fingerprints indexed for an earlier document, and indexed ones that a later document probed.
+
+    Only the earliest holder of each distinct fingerprint stays in memory, however frequent it is.
+    """
+    index, earliest, probed = np.zeros(0, key_type), np.zeros(0, np.int64), np.zeros(0, bool)
+    for packets in chain.from_iterable(sorted_groups(bucket, "role")):
+        role, (keys, doc_ids) = packets["role"][0].as_py(), _unpack(key_type, packets)
+        if role == _INDEXED:
+            keys, doc_ids = np.append(index, keys), np.append(earliest, doc_ids)
+            order = np.argsort(keys)
+            keys, doc_ids = keys[order], doc_ids[order]
+            starts = run_starts(keys)
+            index, earliest = keys[starts], np.minimum.reduceat(doc_ids, starts)
+            probed = np.zeros(len(index), bool)
+        if role != _MATCHED:
+            found, places = find(index, keys)
+            is_later = doc_ids[found] > earliest[places]
+            probed[places[is_later]] = role == _PROBING
+            keys, doc_ids = keys[found][is_later], doc_ids[found][is_later]
         yield _matched_packets(keys, doc_ids, buckets)
+    yield _matched_packets(index[probed], earliest[probed], buckets)
 
 
 def _gather(key_type: type, bucket: Batches) -> Batches:
@@ -252,39 +271,6 @@ def _gather(key_type: type, bucket: Batches) -> Batches:
         yield pa.record_batch({"doc_id": doc_ids[order][starts], "keys": listed})
 
 
-def _match_bucket(key_type: type, bucket: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Fingerprints indexed for an earlier document, and indexed ones that a later document probed.
-
-    Only the index is held in memory. It comes first, and the other packets stream past it.
-    """
-    parts = chain.from_iterable(sorted_groups(bucket, "role"))
-    unpacked = ((part["role"][0].as_py(), *_unpack(key_type, part)) for part in parts)
-    indexed = [(np.zeros(0, key_type), np.zeros(0, np.int64))]
-    for role, keys, doc_ids in unpacked:
-        if role != _INDEXED:
-            unpacked = chain([(role, keys, doc_ids)], unpacked)
-            break
-        indexed.append((keys, doc_ids))
-    index_keys, index_ids = map(np.concatenate, zip(*indexed))
-    indexed.clear()
-    order = np.argsort(index_keys)
-    index_keys, index_ids = index_keys[order], index_ids[order]
-    starts = run_starts(index_keys)
-    distinct, earliest = index_keys[starts], np.minimum.reduceat(index_ids, starts)
-
-    latest_probe = earliest.copy()
-    for role, keys, doc_ids in unpacked:
-        if role == _PROBING:
-            found, places = find(distinct, keys)
-            np.maximum.at(latest_probe, places, doc_ids[found])
-            found[found] = doc_ids[found] > earliest[places]
-            keys, doc_ids = keys[found], doc_ids[found]
-        yield keys, doc_ids
-    holders = np.diff(starts, append=len(order))
-    is_hit = (index_ids > earliest.repeat(holders)) | (index_ids < latest_probe.repeat(holders))
-    yield index_keys[is_hit], index_ids[is_hit]
-
-
 def _cut(window: int, texts: pa.Array, repeated: pa.Array) -> pa.Array:
     beginnings, n_words = word_beginnings(texts)
     touched = np.flatnonzero(pc.binary_length(repeated).to_numpy())

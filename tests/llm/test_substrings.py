@@ -54,7 +54,12 @@ def test_passages_are_found_at_every_alignment(spark, partitions):
 
 @pytest.mark.parametrize("window", [1, 2, 9, 10])
 def test_a_tiny_alphabet_matches_in_every_possible_way(spark, sql_settings, window):
-    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sql_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )
     rng = random.Random(window)
     rows = [
         (rng.choice([None, *range(-40, 40)]), " ".join(rng.choices("ab", k=rng.randrange(30))))
