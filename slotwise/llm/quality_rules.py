@@ -80,7 +80,7 @@ def fit_quality_model(
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits()) -> DataFrame:
-    """Each document's ``doc_id``, measures and verdict.
+    """Each document's ``doc_id``, measures and outcome.
 
     ``word_chars`` counts the characters in words and ``n_symbols`` those of ``SYMBOL``.
     ``n_dup_lines`` counts lines that hold a word and equal an earlier line. ``n_repeat_words``

@@ -23,6 +23,11 @@ from slotwise.sources.scratch import application_folder
 # The arrays made from a text take up to fifty times its size, so this bounds a task's memory.
 CHUNK_BYTES = 1 << 20
 
+# A batch is held by the executor and by its Python worker at once. Unless the session states a size
+# of its own, this one replaces Spark's much larger default.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * CHUNK_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 
 _shipping = threading.Lock()
@@ -52,9 +57,10 @@ def over_batches(compute: Callable[..., pa.Array], returns: str, *columns: Colum
     """A column computed from Arrow batches of other columns."""
 
     def over_batch(*arrays: pa.Array) -> pa.Array:
+        _share_one_heap()
         return compute(*arrays)
 
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(over_batch, returns)(*columns)
 
 
@@ -72,8 +78,13 @@ def over_texts(
 
 def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(process, schema)
+
+    def over_partition(batches: Batches) -> Batches:
+        _share_one_heap()
+        return process(batches)
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(over_partition, schema)
 
 
 def sorted_groups(batches: Batches, *keys: str) -> Iterator[Batches]:
@@ -92,6 +103,17 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[Batches]:
         yield map(itemgetter(1), parts)
 
 
+def _share_one_heap() -> None:
+    """Let Arrow reuse the memory that NumPy has freed, instead of each keeping its own peak."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, even where it is not installed on the executors.
 

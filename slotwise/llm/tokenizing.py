@@ -24,7 +24,7 @@ from slotwise.llm.words import Words
 ID_TYPE = "<u4"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_WORDS = 550_000
+_MAX_REMEMBERED_WORDS = 400_000
 
 # The text preparation of a lower-casing word tokenizer, as its file states it. No token of such a
 # tokenizer depends on anything beyond its own word, so a word's ids can be remembered.
