@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from itertools import chain
 from urllib.parse import unquote
@@ -62,12 +62,17 @@ def read_log(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_version(spark: SparkSession, source: str) -> int | None:
-    """A hash of the names, sizes and times of all raw files. No file is opened.
+    """The :func:`files_version` of all raw tables."""
+    raw = read_sources(spark, source)
+    return files_version(spark, (raw[name] for name in RAW_SCHEMAS))
+
+
+def files_version(spark: SparkSession, tables: Iterable[DataFrame]) -> int | None:
+    """A hash of the names, sizes and times of the files behind some tables. No file is opened.
 
     None if a table is not made of files, so that a change to it could not be seen.
     """
-    raw = read_sources(spark, source)
-    files = [raw[name].inputFiles() for name in RAW_SCHEMAS]
+    files = [table.inputFiles() for table in tables]
     if not all(files):
         return None
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in chain.from_iterable(files)]
