@@ -50,21 +50,34 @@ class CrossPolytopes:
         """
         dimensions = max(1 << (length - 1).bit_length(), _LEAST_DIMENSIONS)
         single = cls(dimensions, count.bit_length() + _SPARE_BITS, 1, probes, seed)
-        first, aside = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, dimensions))
-        first = _unit_rows(first)
-        aside = _unit_rows(aside - (aside * first).sum(axis=1, keepdims=True) * first)
-        second = threshold * first + math.sqrt(1 - threshold**2) * aside
-        left, right = single.buckets(first)[:, 0], single.buckets(second)[:, 0]
-        found = ((left == right[:, :1]) | (right == left[:, :1])).any(axis=1).sum()
+        random, step = np.random.default_rng(seed), single.vectors_at_once
+        found = sum(
+            single._pairs_found(min(step, _TRIAL_PAIRS - done), threshold, random)
+            for done in range(0, _TRIAL_PAIRS, step)
+        )
         chance = (found + 1) / (_TRIAL_PAIRS + 2)
         return replace(single, tables=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
+    @property
+    def vectors_at_once(self) -> int:
+        """How many vectors are hashed together, so that memory does not grow with their length."""
+        return max(_COMPONENTS_AT_ONCE // self.dimensions, 1)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """By vector, table and probe: the bucket. The first probe is the vector's own."""
         columns = np.zeros((self.dimensions, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
+    def _pairs_found(self, pairs: int, cosine: float, random: np.random.Generator) -> int:
+        """How many of some random pairs with that cosine meet in the first table."""
+        first, aside = random.standard_normal((2, pairs, self.dimensions))
+        first = _unit_rows(first)
+        aside = _unit_rows(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+        second = cosine * first + math.sqrt(1 - cosine**2) * aside
+        left, right = self.buckets(first)[:, 0], self.buckets(second)[:, 0]
+        return ((left == right[:, :1]) | (right == left[:, :1])).any(axis=1).sum()
+
     def _probe(self, columns: np.ndarray, table: int) -> np.ndarray:
         """Extend the likeliest bucket names by one polytope at a time."""
         random = np.random.default_rng([self.seed, table])
@@ -159,7 +172,7 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(index: CrossPolytopes, vectors: pa.Array) -> pa.Array:
-    step = max(_COMPONENTS_AT_ONCE // index.dimensions, 1)
+    step = index.vectors_at_once
     starts = range(0, len(vectors), step)
     return pa.concat_arrays([_sketch_some(index, vectors.slice(start, step)) for start in starts])
 

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import (
@@ -28,7 +28,7 @@ from slotwise.llm.arrays import (
 )
 from slotwise.llm.links import SKETCH_SCHEMA, Similarity, link_classes
 from slotwise.llm.tasks import over_texts
-from slotwise.llm.words import Words
+from slotwise.llm.words import WORD, Words
 
 _SHINGLES_AT_ONCE = 4096
 
@@ -72,7 +72,7 @@ def jaccard_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Data
     """
     sketch = partial(_sketch, shingling.width, *shingling.banding())
     similarity = Similarity(
-        digest=lambda text: F.unhex(F.sha2(text, 256)),
+        digest=_digest,
         sketch=partial(over_texts, sketch, SKETCH_SCHEMA),
         payload=partial(over_texts, partial(_shingle_sets, shingling.width), "binary"),
         similar=partial(_similar, shingling.threshold),
@@ -86,20 +86,26 @@ def jaccard_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Data
 def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
     """One row, with all its columns, for each class of :func:`jaccard_classes`.
 
-    Of several rows with the id that is kept, the one with the greatest text stays. Rows with a
-    null id all stay.
+    Of several rows with the id that is kept, the one that was compared stays: that with the
+    greatest digest among those with a word. Rows with a null id all stay.
     """
     kept = jaccard_classes(docs, shingling).where("kept").select("doc_id")
+    text = F.col("row.text").cast("string")
+    compared = F.struct(F.when(text.rlike(WORD), _digest(text)))
     named = (
         docs.select("doc_id", F.struct("*").alias("row"))
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.max_by("row", F.struct("row.text")).alias("row"))
+        .agg(F.max_by("row", compared).alias("row"))
         .join(kept, "doc_id")
     )
     return named.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every n-gram, text by text and with repeats, and how many each text has."""
     words = Words(texts)

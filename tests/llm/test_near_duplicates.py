@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -93,6 +95,18 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     )
 
 
+def test_an_id_with_several_texts_keeps_the_one_that_was_compared(spark):
+    def digest(text: str) -> bytes:
+        return hashlib.sha256(text.encode()).digest()
+
+    copied = min((f"z {prose(number, 30)}" for number in range(9)), key=digest)
+    own = max((f"a {prose(-number, 30)}" for number in range(1, 9)), key=digest)
+    assert own < copied and digest(copied) < digest(own)
+    blanks = [(2, " " * length) for length in range(40)]
+    kept = drop_near_duplicates(documents(spark, [(1, copied), (2, copied), (2, own), *blanks]))
+    assert sorted(row[:2] for row in kept.collect()) == [(1, copied), (2, own)]
+
+
 def embeddings(spark, rows):
     listed = [(key, vector if vector is None else list(vector)) for key, vector in rows]
     return spark.createDataFrame(listed, "vec_id bigint, embedding array<double>")
@@ -117,6 +131,16 @@ def test_probing_saves_tables_and_more_vectors_need_more():
     assert tables(10**3, 4) < tables(10**6, 4) < tables(10**6, 1) / 2
 
 
+def test_tuning_for_long_vectors_needs_little_memory():
+    tracemalloc.start()
+    try:
+        CrossPolytopes.tuned(10, 1024, 0.9, 0.99, probes=4, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.default_rng(1)
     firsts = rng.standard_normal((1000, 48))
