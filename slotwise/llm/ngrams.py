@@ -81,7 +81,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     """At most ``max_rows`` labelled documents in a seeded random order, each from its whole text.
 
     ``labels`` has ``doc_id`` and an integer ``label``. Labels that are null or match no document
-    are ignored. An id with several labels takes the least, and one with several texts counts once.
+    take no place in the sample. An id with several labels takes the least, and one with several
+    texts counts once.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = (
@@ -89,6 +90,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
         .dropna()
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(draw, "doc_id")
         .limit(max_rows)
     )

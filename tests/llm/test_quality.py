@@ -124,10 +124,15 @@ def test_the_classifier_tells_three_classes_apart(spark, corpus):
 
 def test_the_sample_is_bounded_and_ignores_partitioning(corpus, labels):
     first, second = (labelled_sample(it, labels, 50, 0) for it in (corpus, corpus.repartition(7)))
-    assert 45 < len(first) <= 50
+    assert len(first) == 50
     assert [it.features.tolist() for it in first] == [it.features.tolist() for it in second]
 
 
+def test_labels_of_other_documents_do_not_crowd_the_sample(spark, corpus):
+    of_a_larger_corpus = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS label")
+    assert len(labelled_sample(corpus, of_a_larger_corpus, 200, 0)) == 200
+
+
 def test_training_and_scoring_see_the_same_features():
     table = np.random.default_rng(0).standard_normal((FEATURES, 2))
     chunk = texts(*filter(None, ODD_TEXTS), "", "a a b a a", prose(0, 50))
