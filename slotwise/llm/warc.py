@@ -115,6 +115,24 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     return map_batches(files, partial(_read_archives, strict), schema)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The responses and revisits of :func:`read_archives`, each with its full ``payload``.
+
+    A revisit whose response is not among the records keeps a null payload. Repeated records stay,
+    but multiply no revisit. The records are read several times, so pass a stored table.
+    """
+    key = "refers_to_record"
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    payloads = (
+        responses.select(F.col("record_id").alias(key), "payload")
+        .join(revisits.select(key).distinct(), key, "left_semi")
+        .groupBy(key)
+        .agg(F.max("payload").alias("payload"))
+    )
+    return responses.unionByName(splittable_join(revisits, payloads, key, "left"))
+
+
 def _write_archive(folder: str, date: str, batches: Batches) -> Batches:
     first = next(batches, None)
     if first is None:

@@ -12,8 +12,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import PythonException
 
-from slotwise.llm.warc import read_archives, write_archives
+from slotwise.llm.warc import read_archives, resolve_revisits, write_archives
 from slotwise.llm.warc_format import DamagedRecord, compress_record, read_records, sha1_digest
+from slotwise.sources.scratch import materialize
 from tests.building import by_key, frame
 from tests.llm.corpus import with_clashing_columns
 
@@ -64,6 +65,16 @@ def test_every_payload_can_be_restored(spark, folder):
     assert (records[2].url, records[2].captured) == ("about:blank", "2025-05-01T12:00:00Z")
 
 
+def test_revisits_get_their_payload_if_its_response_is_there(spark, sql_settings, folder):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = materialize(read_archives(spark, str(folder)), "records")
+    without_one = records.where("NOT page_id <=> 2").union(records.where("page_id = 10"))
+    payloads = {number: (html or "").encode() for number, _, html in ROWS if number != 2}
+    assert Counter(resolve_revisits(without_one).select("page_id", "payload").collect()) == Counter(
+        [*(payloads | {3: None}).items(), (10, payloads[10])]
+    )
+
+
 def test_each_record_is_a_gzip_member_at_its_offset(spark, folder):
     records = read_archives(spark, str(folder)).select("file", "offset", "record_id").collect()
     for path in folder.glob("*.warc.gz"):
