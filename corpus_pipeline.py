@@ -8,7 +8,10 @@ treated as the operator behind each stage documents.
 from __future__ import annotations
 
 import argparse
+import logging
+import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,12 @@ from slotwise.llm.packing import assemble_sequences, pack_documents
 from slotwise.llm.quality_rules import keep_good
 from slotwise.llm.queries import packing_encoding, quality_model, read_table, training_mix
 from slotwise.llm.substrings import without_repeats
+from slotwise.plans.reporting import logger
 from slotwise.session import build_session
-from slotwise.sources.scratch import materialize, scratch_scope
+from slotwise.sources.files import exists, join_path, read_note, write_note
+from slotwise.sources.raw import files_version
+from slotwise.sources.scratch import scratch_folder, scratch_scope, scratch_tables
+from slotwise.sources.tables import TableFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +64,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
+
+    The scratch tables that a stage needed are removed as soon as its result is stored.
+    """
+    docs, tables = read_table(spark, sf_dir, "documents"), scratch_tables(spark, "stages")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark, name):
+            docs = tables.write(name, stage(spark, docs, sf_dir))
+    return docs
+
+
+def resume(spark: SparkSession, source: str, workspace: str) -> DataFrame:
+    """Like :func:`run`, but keep the results in ``workspace`` and skip the stages finished there.
+
+    Any change to the files of the documents or labels starts the run over. Every attempt at a stage
+    writes a table of a new name, so nothing is overwritten; ``progress.json`` names the valid ones.
+    """
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    tables, note = TableFolder(spark, workspace), join_path(workspace, "progress.json")
+    version, progress = files_version(spark, [docs, labels]), read_note(spark, note)
+    noted = progress["tables"] if progress and progress["version"] == version else []
+    if finished := list(takewhile(tables.has, noted)):
+        docs = tables.read(finished[-1])
+    for name, stage in STAGES[len(finished) :]:
+        finished.append(f"{name}-{uuid.uuid4().hex}")
+        with scratch_scope(spark, name):
+            docs = tables.write(finished[-1], stage(spark, docs, source))
+        write_note(spark, note, {"version": version, "tables": finished})
+        logger.info("%s left %d rows", name, docs.count())
     return docs
 
 
@@ -69,12 +101,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--source", required=True, help="folder of the documents and labels")
     parser.add_argument("--destination", required=True, help="folder to create")
+    parser.add_argument("--workspace", help="folder that keeps each stage, to resume after a stop")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
     spark = build_session(options.master)
+    if exists(spark, options.destination):
+        parser.error(f"{options.destination} already exists")
     with scratch_scope(spark, "corpus"):
-        assemble_sequences(run(spark, options.source)).write.parquet(options.destination)
+        pieces = resume(spark, options.source, options.workspace or scratch_folder(spark, "stages"))
+        assemble_sequences(pieces).write.parquet(options.destination)
 
 
 if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     main()
