@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tasks import over_batches, over_texts
-from slotwise.llm.words import word_beginnings
+from slotwise.llm.words import WORD, word_beginnings
 from slotwise.operators.ranking import with_position
 from slotwise.sources.scratch import materialize
 
@@ -62,14 +62,16 @@ class Mix:
 
     def shares(self) -> DataFrame:
         """Each row's ``size``, ``copies`` and words ``taken``, beside its source's ``target``."""
-        rows = _with_source(self.sized, self.sources).withColumn("copies", _copies())
+        copies = _copies(has_words=F.col("size") > 0)
+        rows = _with_source(self.sized, self.sources).withColumn("copies", copies)
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def documents(self) -> DataFrame:
         """The mix itself: every row with all its columns, as many times as it is taken."""
-        rows = self.docs.select(*_measures(self.seed), F.struct("*").alias("row"))
-        repeats = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
+        rows = self.docs.select(*_source_and_draw(self.seed), F.struct("*").alias("row"))
+        copies = _copies(has_words=F.col("row.text").rlike(WORD))
+        repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
         return _with_source(rows, self.sources).select("row", repeats).select("row.*")
 
 
@@ -78,12 +80,14 @@ def plan_mix(
 ) -> Mix:
     """Share ``budget`` times the words of ``docs`` among the values of its column ``source``.
 
-    Only whole documents are taken. A source misses its target by at most half of one document.
-    A source without a positive weight gets nothing, and a budget beyond all caps is not used up.
+    Only whole documents are taken. A source misses its target by at most half of one document,
+    counted with its repeated rows. A source without a positive weight gets nothing, and a budget
+    beyond all caps is not used up.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative")
-    sized = materialize(docs.select("doc_id", *_measures(seed)), "sizes")
+    size = over_texts(_count_words, "bigint", "text").alias("size")
+    sized = materialize(docs.select("doc_id", size, *_source_and_draw(seed)), "sizes")
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
@@ -184,12 +188,8 @@ def _fill(drawn: list[dict[str, int]], gap: float) -> tuple[float, list[int]]:
     return gap, picks
 
 
-def _measures(seed: int) -> list[Column]:
-    return [
-        F.col("source").cast("string"),
-        over_texts(_count_words, "bigint", "text").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    ]
+def _source_and_draw(seed: int) -> list[Column]:
+    return [F.col("source").cast("string"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")]
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
@@ -200,10 +200,10 @@ def _slice() -> Column:
     return F.pmod("draw", "slices")
 
 
-def _copies() -> Column:
+def _copies(has_words: Column) -> Column:
     last = F.col("last_slice")
     is_picked = (_slice() == last) & F.array_contains("picks", F.col("draw"))
-    once_more = (F.col("size") > 0) & ((_slice() < last) | is_picked)
+    once_more = has_words & ((_slice() < last) | is_picked)
     return F.col("whole") + F.when(once_more, 1).otherwise(0)
 
 
