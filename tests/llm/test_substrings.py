@@ -84,6 +84,7 @@ def test_frequent_passages_long_texts_and_odd_rows(spark):
     rows = [(n, f"{prose(n, n % 40)}\n{common}\t{prose(-n, n % 7)}") for n in range(400)]
     rows += [(500, long), (501, f"{prose(0, 9)} {long[-900:]}"), (502, "spam " * 300)]
     rows += [(503, "spam " * 70), (504, f"{prose(504, 55)} x {prose(504, 55)}")]
+    rows += [(extreme, common) for extreme in (-(2**63), 1 - 2**63, 2**63 - 1)]
     assert_matches_brute_force(spark, [*rows, *enumerate(ODD_TEXTS * 2, start=600)], 50, 4)
 
 
