@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import sys
 import tracemalloc
 from collections import Counter
 
@@ -24,13 +25,15 @@ from tests.llm.corpus import (
 )
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
+def shingles(text: str | None) -> set[str]:
     words = words_of(text)
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+    starts = range(max(len(words) - 4, 1)) if words else []
+    return {sys.intern(" ".join(words[at : at + 5])) for at in starts}
 
 
 def is_similar(one: set, other: set) -> bool:
-    return bool(one) and 5 * len(one & other) >= 4 * len(one | other)
+    common = len(one & other)
+    return bool(one) and 5 * common >= 4 * (len(one) + len(other) - common)
 
 
 def assert_matches_all_pairs(spark, corpus: list[str | None]) -> dict:
