@@ -44,18 +44,20 @@ class Scoring:
 
 @dataclass(frozen=True)
 class Pricing:
-    """When the allocation's price iteration stops.
+    """When the allocation's price iteration stops, and how its work is divided.
 
     It ends once its upper bound is within ``target_gap`` of the value reached, relative to that
     value. If ``max_sweeps`` passes over the bookings do not get it there, it raises an error.
+    ``edges_per_task`` sets the number of tasks, and changes no amount beyond rounding noise.
     """
 
     target_gap: float = 0.02
     max_sweeps: int = 2000
+    edges_per_task: int = 100_000
 
     def __post_init__(self) -> None:
-        if self.target_gap <= 0 or self.max_sweeps < 1:
-            raise ValueError("target_gap and max_sweeps must be positive")
+        if self.target_gap <= 0 or min(self.max_sweeps, self.edges_per_task) < 1:
+            raise ValueError("target_gap, max_sweeps and edges_per_task must be positive")
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,6 @@ class Boosting:
     """Settings of one boosted tree model.
 
     Boosting stops after ``patience`` trees none of which lowers the validation loss.
-
-    Rows are hashed into ``partitions`` and sampled within each, so that number is part of the
-    model just as the seed is, and the size of the cluster is not. Every level of a tree is a pass
-    over all partitions; raise their number to keep each below a few million rows.
     """
 
     loss: str
@@ -79,11 +77,10 @@ class Boosting:
     feature_share: float = 0.8
     bins: int = 256
     seed: int = 42
-    partitions: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.max_trees, self.patience, self.partitions) < 1:
-            raise ValueError("max_trees, patience and partitions must be positive")
+        if min(self.max_trees, self.patience) < 1:
+            raise ValueError("max_trees and patience must be positive")
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,16 @@
-"""Fitting MLlib's gradient-boosted trees, with the number of trees chosen on held-out rows."""
+"""Fitting MLlib's gradient-boosted trees, with the number of trees chosen on held-out rows.
+
+MLlib samples rows, for each tree and for the split points, by their partition and their place in
+it. Here both follow from the rows' keys and their number alone. So a model never depends on how
+its input was partitioned, on the session's settings or on the cluster, and yet a larger table is
+fitted in more tasks.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import mean
 
@@ -19,6 +25,10 @@ from slotwise.sources.scratch import shared_folder
 # An ensemble that was still improving at its end is fitted again at this many times the length.
 _GROWTH = 3
 
+# Merging one task's histograms costs about as much as counting this many rows into them.
+_ROWS_PER_MERGE = 5000
+_MOST_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -30,7 +40,7 @@ class Booster:
 
     def fit(self, rows: DataFrame, trees: int) -> TreeModel:
         """Exactly ``trees`` trees, or an untrained model if there are no rows."""
-        if rows.isEmpty():
+        if not (count := rows.count()):
             return TreeModel()
         # With a checkpoint folder set, MLlib cuts its lineage there every few trees.
         shared_folder(rows.sparkSession)
@@ -48,34 +58,36 @@ class Booster:
             maxBins=settings.bins,
             seed=settings.seed,
         )
-        ensemble = estimator.fit(assemble(self._in_fixed_order(rows), self.features))
-        return TreeModel(self.features, ensemble)
+        return TreeModel(self.features, estimator.fit(self._in_key_order(rows, count)))
 
     def fit_until_no_gain(
         self, train: DataFrame, validation: DataFrame, likely_size: int = 0
     ) -> TreeModel:
-        """Fit on ``train`` until ``validation`` stops improving, and keep the best ensemble.
+        """Fit on ``train`` until ``validation`` stops improving, and keep the best first trees.
 
-        MLlib can neither continue an ensemble nor cut one short, so both take a new fit. Fits of
-        any length begin with the same trees, so ``likely_size`` only saves fits; it never changes
-        the result.
+        Only an ensemble that proves too short is fitted again, since MLlib cannot continue one.
+        Fits of any length begin with the same trees, so ``likely_size`` only saves work; it never
+        changes the result.
         """
         settings = self.settings
         trees = min((likely_size or settings.patience) + 2 * settings.patience, settings.max_trees)
+        held_out = self._in_key_order(validation, validation.count())
         while True:
             model = self.fit(train, trees)
             if model.ensemble is None:
                 return model
-            held_out = assemble(self._in_fixed_order(validation), self.features)
             losses = model.ensemble.evaluateEachIteration(held_out, settings.loss)
             size, stopped = best_size(losses, settings.patience)
             if stopped or trees == settings.max_trees:
-                return model if size == trees else self.fit(train, size)
+                tried = tuple(losses[: size + settings.patience])
+                return replace(model.first(train.sparkSession, size), losses=tried)
             trees = min(_GROWTH * trees, settings.max_trees)
 
-    def run_trials(self, trials: Sequence[tuple[DataFrame, DataFrame]]) -> list[TreeModel]:
+    def run_trials(
+        self, trials: Sequence[tuple[DataFrame, DataFrame]], likely_size: int = 0
+    ) -> list[TreeModel]:
         """:meth:`fit_until_no_gain` for several pairs of training and validation rows at once."""
-        fits = [partial(self.fit_until_no_gain, *trial) for trial in trials]
+        fits = [partial(self.fit_until_no_gain, *trial, likely_size) for trial in trials]
         return run_together(trials[0][0].sparkSession, *fits) if trials else []
 
     def size_after(self, trials: Sequence[TreeModel]) -> int:
@@ -86,9 +98,16 @@ class Booster:
         sizes = [trial.size for trial in trials if trial.size]
         return math.ceil(mean(sizes)) if sizes else self.settings.max_trees
 
-    def _in_fixed_order(self, rows: DataFrame) -> DataFrame:
-        """Rows are sampled by position, so a rerun or a lost partition needs the same order."""
-        return rows.repartition(self.settings.partitions, *self.key).sortWithinPartitions(*self.key)
+    def _in_key_order(self, rows: DataFrame, count: int) -> DataFrame:
+        """The feature vectors in an order that a rerun, or a lost partition's, repeats."""
+        ordered = rows.repartition(tasks_for(count), *self.key).sortWithinPartitions(*self.key)
+        return assemble(ordered, self.features)
+
+
+def tasks_for(rows: int) -> int:
+    """The tasks of a fit: as many as balance counting against merging, and none too large."""
+    balanced = math.isqrt(rows // _ROWS_PER_MERGE) + 1
+    return max(balanced, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 def best_size(losses: Sequence[float], patience: int) -> tuple[int, bool]:

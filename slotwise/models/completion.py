@@ -28,21 +28,25 @@ MAX_PREDICTED_RATIO = 5.0
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """Snapshots with their folds, their out-of-fold predictions, and the best number of trees."""
+    """Snapshots with their folds and out-of-fold predictions, and the best number of trees.
+
+    ``curves`` holds every fold's learning curve.
+    """
 
     folded: DataFrame
     predictions: DataFrame
+    curves: DataFrame
     trees: int
 
 
-def cross_validate(features: DataFrame, config: Config) -> CrossValidation:
-    """Predict each fold of campaigns with a model of the other folds.
+def cross_validate(features: DataFrame, config: Config, likely_size: int = 0) -> CrossValidation:
+    """Predict each fold of campaigns with the best first trees of a model of the other folds.
 
     A single campaign has no other folds to learn from, so it gets no predictions.
     """
     folded, trials = _fold_trials(features, config)
     booster = _booster(config)
-    fold_models = booster.run_trials(trials)
+    fold_models = booster.run_trials(trials, likely_size)
     held_out = [
         fold_model.predict(validation)
         for fold_model, (_, validation) in zip(fold_models, trials, strict=True)
@@ -55,7 +59,11 @@ def cross_validate(features: DataFrame, config: Config) -> CrossValidation:
         clip(predicted, 0.0, MAX_PREDICTED_RATIO).alias("predicted_ratio"),
         predicted.alias("unlimited_ratio"),
     )
-    return CrossValidation(folded, predictions, booster.size_after(fold_models))
+    curves = union_all(
+        model.learning_curve(folded.sparkSession).select(F.lit(fold).alias("fold"), "*")
+        for fold, model in enumerate(fold_models or [TreeModel()])
+    )
+    return CrossValidation(folded, predictions, curves, booster.size_after(fold_models))
 
 
 def fit_completion_model(
@@ -64,7 +72,7 @@ def fit_completion_model(
     """Fit on all snapshots. Unless ``trees`` is given, all folds together decide their number."""
     booster = _booster(config)
     if trees is None:
-        _, trials = _fold_trials(features, config)
+        features, trials = _fold_trials(features, config)
         trees = booster.size_after(booster.run_trials(trials))
     return booster.fit(features, trees)
 

@@ -2,33 +2,65 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.session import run_together
 from slotwise.sources.files import join_path, read_note, write_note
+from slotwise.sources.scratch import scratch_folder, scratch_scope
 from slotwise.sources.tables import literal_table
 
 VECTOR = "features"
 LABEL = "target"
+CURVE_SCHEMA = "trees int, validation_loss double, is_kept boolean"
+
+# The Parquet tables of a saved MLlib ensemble. The first column of each numbers the trees from 0.
+_TABLES_OF_TREES = ("data", "treesMetadata")
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Boosted trees over named features. ``ensemble`` is None if there were no training rows."""
+    """Boosted trees over named features. ``ensemble`` is None if there were no training rows.
+
+    Where held-out rows chose the size, ``losses`` is their loss after each tree that was tried.
+    """
 
     features: tuple[str, ...] = ()
     ensemble: GBTRegressionModel | None = None
+    losses: tuple[float, ...] = ()
 
     @property
     def size(self) -> int:
         """The number of trees."""
         return 0 if self.ensemble is None else self.ensemble.getNumTrees
 
+    def first(self, spark: SparkSession, trees: int) -> TreeModel:
+        """The model of only the first ``trees`` trees: the same as a fit of that length would give.
+
+        The ensemble is saved, its tables are filtered, and what is left is loaded. No training row
+        is read, so the cost does not grow with the data.
+        """
+        if trees < 1:
+            raise ValueError("a model keeps at least one tree")
+        if trees >= self.size:
+            return self
+        with scratch_scope(spark, "ensembles"):
+            whole, part = scratch_folder(spark, "whole"), scratch_folder(spark, "part")
+            self.ensemble.save(whole)
+            _copy_first_trees(spark, whole, part, trees)
+            kept = GBTRegressionModel.load(part)
+        if kept.getNumTrees != trees or not _listing(self.ensemble).startswith(_listing(kept)):
+            raise RuntimeError("this version of MLlib saves its ensembles in an unknown layout")
+        return replace(self, ensemble=kept)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, matching features by name. An untrained model predicts no row."""
         if self.ensemble is None:
@@ -42,6 +74,11 @@ class TreeModel:
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """The held-out loss after each number of trees, and whether the last of them is kept."""
+        rows = [(trees, loss, trees <= self.size) for trees, loss in enumerate(self.losses, 1)]
+        return literal_table(spark, rows, CURVE_SCHEMA)
+
     def save(self, spark: SparkSession, folder: str, check_on: DataFrame | None = None) -> None:
         """Replace the model in ``folder``. The feature list is valid only once all is written.
 
@@ -81,6 +118,25 @@ def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
 
 
+def _copy_first_trees(spark: SparkSession, source: str, destination: str, trees: int) -> None:
+    def copy_table(name: str) -> None:
+        rows = spark.read.parquet(join_path(source, name))
+        rows.where(rows[0] < trees).write.parquet(join_path(destination, name))
+
+    def copy_settings() -> None:
+        settings = DefaultParamsReader.loadMetadata(source, spark)
+        settings["numTrees"] = settings["paramMap"]["maxIter"] = trees
+        line = literal_table(spark, [[json.dumps(settings)]], "value string")
+        line.write.text(join_path(destination, "metadata"))
+
+    run_together(spark, copy_settings, *(partial(copy_table, name) for name in _TABLES_OF_TREES))
+
+
+def _listing(ensemble: GBTRegressionModel) -> str:
+    """Every tree with its weight, splits and leaves, without the heading that counts them."""
+    return ensemble.toDebugString.partition("\n")[2]
+
+
 def _trees(folder: str) -> str:
     return join_path(folder, "trees")
 

@@ -26,6 +26,8 @@ CAPACITY_MODEL = "capacity_model"
 COMPLETION_MODEL = "completion_model"
 CAPACITY_HOLDOUT = "capacity_holdout"
 COMPLETION_PREDICTIONS = "completion_predictions"
+CAPACITY_CURVE = "capacity_learning_curve"
+COMPLETION_CURVES = "completion_learning_curves"
 REPORTED_FEATURES = 10
 
 
@@ -56,7 +58,8 @@ def train_capacity(
 
     held_out = rows.where("split = 'test'")
     save = partial(model.save, spark, path, check_on=held_out)
-    holdout, _ = run_together(spark, evaluate, save)
+    write_curve = partial(folder.write, CAPACITY_CURVE, model.learning_curve(spark))
+    holdout, *_ = run_together(spark, evaluate, save, write_curve)
     return holdout
 
 
@@ -71,7 +74,7 @@ def train_completion(
     facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
     folder = TableFolder(spark, models)
     features = facts.completion_features(folder.read(CAPACITY_HOLDOUT, HOLDOUT_SCHEMA))
-    outcome = cross_validate(features, config)
+    outcome = cross_validate(features, config, likely_size=_longest_fold(folder))
 
     def evaluate() -> DataFrame:
         predictions = folder.write(COMPLETION_PREDICTIONS, outcome.predictions)
@@ -84,7 +87,8 @@ def train_completion(
         return predictions
 
     fit = partial(_fit_and_save, outcome.folded, config, outcome.trees, folder)
-    predictions, _ = run_together(spark, evaluate, fit)
+    write_curves = partial(folder.write, COMPLETION_CURVES, outcome.curves)
+    predictions, *_ = run_together(spark, evaluate, fit, write_curves)
     return predictions
 
 
@@ -120,6 +124,13 @@ def train_final_completion(
     return folder.write("completion_fit", fitted)
 
 
+def _longest_fold(folder: TableFolder) -> int:
+    """The most trees that any fold kept in the last run; 0 if there was none."""
+    if not folder.has(COMPLETION_CURVES):
+        return 0
+    return folder.read(COMPLETION_CURVES).where("is_kept").agg(F.max("trees")).first()[0] or 0
+
+
 def _fit_and_save(rows: DataFrame, config: Config, trees: int, folder: TableFolder) -> TreeModel:
     model = fit_completion_model(rows, config, trees)
     logger.info("the completion model has %d trees", model.size)

@@ -136,6 +136,14 @@ def capacity_feature_importance(
     return _stored_model(spark, facts).importances(spark)
 
 
+def capacity_learning_curve(
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """The mean squared error on the held-out dates after each tree, and where the model is cut."""
+    rows = Facts.from_raw(spark, source, config, BY_PLACEMENT).split_capacity_features()
+    return fit_capacity_model(rows, config).learning_curve(spark)
+
+
 def capacity_walk_forward(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:

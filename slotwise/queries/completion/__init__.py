@@ -96,6 +96,13 @@ def completion_cv_metrics(
     return evaluation.cross_validation_metrics(*_stored_predictions(spark, source, config))
 
 
+def completion_learning_curves(
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every fold's held-out absolute loss after each tree, and where its model is cut."""
+    return completion.cross_validate(completion_features(spark, source, config), config).curves
+
+
 def error_by_outcome(
     spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:

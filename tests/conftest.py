@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from slotwise.session import build_session
 from tests.building import write_source
@@ -63,6 +64,19 @@ def sql_settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def fit_lengths(monkeypatch) -> list[int]:
+    """The number of trees of every ensemble that MLlib fits during one test."""
+    lengths, fit = [], GBTRegressor.fit
+
+    def counted(estimator: GBTRegressor, rows):
+        lengths.append(estimator.getMaxIter())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    return lengths
+
+
 def _sample_tables(scale: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

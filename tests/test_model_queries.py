@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -22,16 +23,18 @@ from slotwise.operators.evaluation import ZONE_DAY, cross_validation_metrics
 from slotwise.queries import capacity, completion
 from slotwise.sources.scratch import materialize
 from tests.building import FEW_TREES, by_key, side_by_side
-from tests.comparing import sql_rows
+from tests.comparing import assert_same_rows, sql_rows
 
 QUERIES = [
     capacity.forecast_zone_capacity,
     capacity.capacity_model_metrics,
     capacity.error_by_zone_size,
     capacity.capacity_feature_importance,
+    capacity.capacity_learning_curve,
     capacity.capacity_walk_forward,
     completion.predict_completion,
     completion.completion_cv_metrics,
+    completion.completion_learning_curves,
     completion.error_by_outcome,
     completion.completion_trajectories,
     completion.completion_feature_importance,
@@ -147,6 +150,41 @@ def test_every_fold_and_every_period_sizes_a_model(spark, odd_source, snapshots,
     assert set(map(sum, trials)) == {row.train_rows for row in backtest}
 
 
+def test_learning_curves_keep_the_trees_up_to_their_least_loss(results):
+    folds = [
+        [row for row in results["completion_learning_curves"] if row.fold == fold]
+        for fold in range(5)
+    ]
+    for curve in [results["capacity_learning_curve"], *folds]:
+        first, second = sorted(curve, key=lambda row: row.trees)
+        assert (first.trees, second.trees, first.is_kept) == (1, 2, True)
+        assert second.is_kept == (second.validation_loss < first.validation_loss)
+
+
+def test_five_fits_predict_the_folds_as_refits_at_their_best_sizes_do(
+    spark, odd_source, fit_lengths
+):
+    settings = replace(FEW_TREES.completion_model, max_trees=6, patience=2, learning_rate=0.5)
+    features = completion.completion_features(spark, odd_source)
+    outcome = cross_validate(features, replace(FEW_TREES, completion_model=settings))
+    assert fit_lengths == [6] * 5
+    sizes = Counter(row.fold for row in outcome.curves.where("is_kept").collect())
+    assert min(sizes.values()) < 6
+
+    def refitted(fold: int) -> list:
+        booster = Booster(COMPLETION_FEATURES, SNAPSHOT_KEY, settings)
+        is_own = F.col("fold") == fold
+        model = booster.fit(outcome.folded.where(~is_own), sizes[fold])
+        predicted = model.predict(outcome.folded.where(is_own))
+        return predicted.select(*SNAPSHOT_KEY, F.expm1("prediction")).collect()
+
+    expected = side_by_side(spark, {fold: partial(refitted, fold) for fold in sizes})
+    assert_same_rows(
+        outcome.predictions.select(*SNAPSHOT_KEY, "unlimited_ratio").collect(),
+        [row for rows in expected.values() for row in rows],
+    )
+
+
 def test_every_monitored_campaign_gets_a_prediction(results, odd_source):
     predicted = by_key(results["predict_completion"], "campaign_id")
     live = by_key(sql_rows(odd_source, "live_completion_features"), "campaign_id")
