@@ -13,21 +13,23 @@ span many orders of magnitude.
 Any prices give an upper bound on the optimum by duality. The iteration stops when a feasible
 allocation comes close enough to that bound, so the quality of the answer is proven on every run.
 
-Sweeps only read the edges. What they rewrite is one row per campaign or per zone, summed by partial
-aggregates, so a zone that holds a third of all edges is no more work for any one task.
+Every edge carries its margin and price. Half a sweep is one step of a salted :class:`Graph`, so it
+shuffles the edges once, and a zone that holds a third of them is no more work for any one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.config import Pricing
 from slotwise.functions.numeric import clip, or_default, ratio
-from slotwise.operators.joins import splittable_join, union_all
-from slotwise.session import run_together
+from slotwise.operators.bipartite import Graph, Totals
+from slotwise.operators.joins import union_all
+from slotwise.session import in_session, run_together
 from slotwise.sources.scratch import materialize
 
 EDGE_KEY = ["campaign_id", "zone_name"]
@@ -42,6 +44,8 @@ _LEAST_TEMPERATURE = 0.002
 _LEAST_EXPONENT = -500.0
 
 _SWEEPS_BEFORE_PROOF = 15
+# A lost executor costs at most its part of this many sweeps.
+_SWEEPS_PER_CHECKPOINT = 5
 # A need or spare room below this share of what an edge can carry is rounding noise.
 _NEGLIGIBLE_SHARE = 1e-9
 
@@ -79,26 +83,10 @@ class _Side:
     price: str
     other_price: str
 
-    def totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
-        """One row of aggregates for each campaign or zone."""
-        return edges.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
-
-    def stored_totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
-        """The :meth:`totals` as a stored table, whose size Spark knows when it plans a join."""
-        return materialize(self.totals(edges, **totals), "prices")
-
-    def attach(self, edges: DataFrame, table: DataFrame) -> DataFrame:
-        """Give each edge the row of its campaign or zone."""
-        return splittable_join(edges, table, self.key)
-
-    def with_totals(self, edges: DataFrame, **totals: Column) -> DataFrame:
-        """Give each edge aggregates over all edges of its campaign or zone."""
-        return self.attach(edges, self.totals(edges, **totals))
-
-    def worth(self, table: DataFrame) -> Column:
-        """All limits at their prices, as a scalar. A boundless limit without a price is worth 0."""
-        price = F.col(self.price)
-        return or_default(table.where(price > 0).agg(F.sum(price * F.col("limit"))).scalar(), 0.0)
+    def worth(self, edges: DataFrame) -> DataFrame:
+        """Each limit's ``worth`` at its price. A boundless limit without a price has none."""
+        priced = edges.where(F.col(self.price) > 0).groupBy(self.key)
+        return priced.agg((F.max(self.price) * F.max(self.limit)).alias("worth")).drop(self.key)
 
 
 _CAMPAIGNS = _Side("campaign_id", "planned_daily", "margin", "price")
@@ -112,126 +100,129 @@ def live_edges(edges: DataFrame) -> DataFrame:
 
 
 def solve(edges: DataFrame, pricing: Pricing) -> Solution:
-    """Allocate over the :func:`live_edges`; the others get no row.
+    """Allocate over the :func:`live_edges` of a stored table; the others get no row.
 
     ``edges`` has ``campaign_id``, ``zone_name``, a positive ``weight``, ``planned_daily`` and
     ``zone_capacity``. No campaign is left short of its plan while one of its zones has room.
     """
-    live = materialize(live_edges(edges), "edges")
-    margins = _CAMPAIGNS.totals(live, margin=F.lit(0.0))
-    # The sweep's number is data, not a literal, so that all sweeps run the same generated code.
-    prices = _ZONES.totals(live, price=F.lit(0.0), sweep=F.lit(0))
-    if live.isEmpty():
-        nothing = live.select(*EDGE_KEY, F.lit(0.0).alias("amount"))
-        return Solution(nothing, margins, value=0.0, bound=0.0, sweeps=0)
+    spark, live, zero = edges.sparkSession, live_edges(edges), F.lit(0.0)
+    if not (count := live.count()):
+        nothing = live.select(*EDGE_KEY, zero.alias("amount"))
+        return Solution(nothing, live.select("campaign_id", zero.alias("margin")), 0.0, 0.0, 0)
 
-    def priced(sweeps_ahead: int = 1) -> DataFrame:
-        joined = _ZONES.attach(_CAMPAIGNS.attach(live, margins), prices)
-        return joined.withColumn("sweep", F.col("sweep") + sweeps_ahead)
-
-    relaxation = F.when(F.max("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
-    margin, price = _next_price(_CAMPAIGNS, relaxation), _next_price(_ZONES, relaxation)
+    graph = Graph.salted(live, EDGE_KEY, count, pricing.edges_per_task)
+    # The sweep's number is data, not a literal, so that all sweeps run the same generated code.
+    graph = graph.update(margin=zero, price=zero, sweep=F.lit(0))
+    relaxation = F.when(F.col("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
+    move_margins, move_prices = _mover(_CAMPAIGNS, relaxation), _mover(_ZONES, relaxation)
     next_proof = _SWEEPS_BEFORE_PROOF
     for sweep in range(1, pricing.max_sweeps + 1):
-        margins = _CAMPAIGNS.stored_totals(priced(), margin=margin)
-        prices = _ZONES.stored_totals(priced(), price=price, sweep=F.max("sweep"))
-        if sweep in (next_proof, pricing.max_sweeps):
-            solution = _settle(priced(sweeps_ahead=0), sweep)
+        graph = move_prices(move_margins(graph.update(sweep=F.col("sweep") + 1)))
+        is_due = sweep in (next_proof, pricing.max_sweeps)
+        if is_due or sweep % _SWEEPS_PER_CHECKPOINT == 0:
+            graph = graph.stored()
+        if is_due:
+            solution = _settle(spark, graph, sweep)
             if solution.gap <= pricing.target_gap:
                 return solution
             next_proof = sweep * 4 // 3
     raise UnprovenAllocation(f"the gap is still {solution.gap:.3f} after {sweep} sweeps")
 
 
-def _next_price(side: _Side, relaxation: Column | float) -> Column:
-    """The aggregate that moves a price or margin towards the level at which its limit holds.
+def _mover(side: _Side, relaxation: Column | float) -> Callable[[Graph], Graph]:
+    """The step that moves every price or margin towards the level at which its limit holds.
 
     The move is a Newton step on the logarithm of the load. It never leaves a single edge far above
     the limit, which Newton alone would correct only slowly where weights differ widely.
     """
-    amount, temperature = _amount(), _temperature()
-    load, surplus = F.sum(amount), F.col("weight") - F.col(side.other_price)
-    step = F.log(load / F.max(side.limit)) * ratio(load, F.sum(amount / temperature), 0.0)
-    least = F.max(surplus + temperature * (F.log(_ceiling() / F.col(side.limit)) - 1))
-    return F.greatest(F.max(side.price) + relaxation * step, least, F.lit(0.0))
+    amount, temperature, limit = _amount(), _temperature(), F.col(side.limit)
+    surplus = F.col("weight") - F.col(side.other_price)
+    totals = Totals(
+        side.key,
+        load=(F.sum, amount),
+        slope=(F.sum, amount / temperature),
+        least=(F.max, surplus + temperature * (F.log(_ceiling() / limit) - 1)),
+    )
+    step = F.log(F.col("load") / limit) * ratio("load", "slope", 0.0)
+    moved = {side.price: F.greatest(F.col(side.price) + relaxation * step, "least", F.lit(0.0))}
+    return lambda graph: graph.with_totals(totals).update(*totals.names, **moved)
 
 
-def _settle(priced: DataFrame, sweeps: int) -> Solution:
+def _settle(spark: SparkSession, priced: Graph, sweeps: int) -> Solution:
     """Turn the current prices into a feasible allocation, and measure it against their bound."""
 
     def allocation() -> tuple[DataFrame, float]:
-        fitting = _CAMPAIGNS.stored_totals(priced, margin=_next_price(_CAMPAIGNS, relaxation=1.0))
-        fitted = _CAMPAIGNS.attach(priced.drop("margin"), fitting)
-        grants = _top_up(_within_limits(fitted.withColumn("amount", _amount())))
-        (value,) = grants.agg(F.sum(F.col("amount") * F.col("weight"))).first()
-        return grants.groupBy(EDGE_KEY).agg(F.sum("amount").alias("amount")), value
-
-    (edges, value), (margins, bound) = run_together(
-        priced.sparkSession, allocation, lambda: _upper_bound(priced)
-    )
-    return Solution(edges, margins, value, bound, sweeps)
+        fit_margins = _mover(_CAMPAIGNS, relaxation=1.0)
+        fitted = fit_margins(priced).update("margin", "price", "sweep", amount=_amount())
+        grants = _top_up(_within_limits(fitted))
+        amounts = grants.groupBy(*EDGE_KEY, "weight").agg(F.sum("amount").alias("amount"))
+        amounts = materialize(amounts, "amounts")
+        (value,) = amounts.agg(F.sum(F.col("amount") * F.col("weight"))).first()
+        return amounts.drop("weight"), value
+
+    (edges, value), (margins, bound) = run_together(spark, allocation, lambda: _upper_bound(priced))
+    return Solution(in_session(spark, edges), in_session(spark, margins), value, bound, sweeps)
 
 
-def _upper_bound(priced: DataFrame) -> tuple[DataFrame, float]:
+def _upper_bound(priced: Graph) -> tuple[DataFrame, float]:
     """Reprice so that margin and price cover every weight. Returns the margins and their bound.
 
     A campaign gets no margin if all zones worth their price cannot fill its plan anyway.
     """
-    surplus, plan = F.col("weight") - F.col("price"), F.max(_CAMPAIGNS.limit)
-    worthwhile = F.sum(F.when(surplus > 0, F.col(_ZONES.limit)))
-    margin = F.when(worthwhile > plan, F.max(surplus)).otherwise(0.0)
-    margins = _CAMPAIGNS.stored_totals(priced, margin=margin, limit=plan)
-    prices = _ZONES.totals(
-        _CAMPAIGNS.attach(priced.drop("margin"), margins),
-        price=F.max(F.col("weight") - F.col("margin")),
-        limit=F.max(_ZONES.limit),
-    )
-    bound = _CAMPAIGNS.worth(margins) + _ZONES.worth(prices)
-    return margins.drop("limit"), priced.sparkSession.range(1).select(bound).collect()[0][0]
+    surplus = F.col("weight") - F.col("price")
+    worthwhile = F.when(surplus > 0, F.col(_ZONES.limit))
+    totals = Totals(_CAMPAIGNS.key, room=(F.sum, worthwhile), best=(F.max, surplus))
+    margin = F.when(F.col("room") > F.col(_CAMPAIGNS.limit), F.col("best")).otherwise(0.0)
+    edges = priced.with_totals(totals).update(margin=margin, price=F.col("weight") - margin).edges
+    worths = union_all(side.worth(edges) for side in (_CAMPAIGNS, _ZONES))
+    (bound,) = worths.agg(or_default(F.sum("worth"), 0.0)).first()
+    return edges.groupBy(_CAMPAIGNS.key).agg(F.max("margin").alias("margin")), bound
+
+
+def _within_limits(graph: Graph) -> Graph:
+    """Scale the amounts of every overfull zone down to its capacity, then those of campaigns.
+
+    Every edge also learns what its campaign will still ``need``, and its zone's ``spare`` room.
+    """
+    load = F.col("load")
 
+    def loaded(graph: Graph, side: _Side) -> Graph:
+        return graph.with_totals(Totals(side.key, load=(F.sum, "amount")))
 
-def _within_limits(edges: DataFrame) -> DataFrame:
-    """Scale the amounts of every overfull zone down to its capacity, then those of campaigns."""
-    for side in (_ZONES, _CAMPAIGNS):
-        scale = clip(ratio(F.max(side.limit), F.sum("amount"), 1.0), high=1.0)
-        scaled = side.with_totals(edges, scale=scale)
-        edges = scaled.withColumn("amount", F.col("amount") * F.col("scale")).drop("scale")
-    return materialize(edges.drop("margin", "price", "sweep"), "amounts")
+    def scaled(side: _Side) -> Column:
+        return F.col("amount") * clip(ratio(side.limit, load, 1.0), high=1.0)
 
+    graph = loaded(graph, _ZONES).update("load", amount=scaled(_ZONES))
+    need, spare = F.col(_CAMPAIGNS.limit) - load, F.col(_ZONES.limit) - load
+    graph = loaded(graph, _CAMPAIGNS).update("load", amount=scaled(_CAMPAIGNS), need=need)
+    return loaded(graph, _ZONES).update("load", spare=spare).stored()
 
-def _top_up(edges: DataFrame) -> DataFrame:
+
+def _top_up(graph: Graph) -> DataFrame:
     """The edges, and further grants to them until no short campaign has a zone with room.
 
     Campaigns spread their whole need over their open zones, and zones ration what is asked of them.
     So each pass either completes a campaign or fills one of its zones, and few edges stay open.
     """
-
-    def unused(side: _Side) -> Column:
-        return F.max(side.limit) - F.sum("amount")
-
-    grants = [edges]
-    edges = _CAMPAIGNS.attach(
-        _ZONES.with_totals(edges, spare=unused(_ZONES)),
-        _CAMPAIGNS.totals(edges, need=unused(_CAMPAIGNS)),
-    )
-    while True:
-        edges = edges.where(F.least("need", "spare") > _NEGLIGIBLE_SHARE * _ceiling())
-        # Weights steer the first pass. Asking by room alone then ends in the fewest passes.
-        appeal = F.least("need", "spare") * F.col("weight") if len(grants) == 1 else F.col("spare")
-        request = F.least(F.col("need") * ratio(appeal, "appeals", 0.0), "spare")
-        asking = _CAMPAIGNS.with_totals(edges, appeals=F.sum(appeal)).withColumn("request", request)
-        rationed = _ZONES.with_totals(asking, requests=F.sum("request")).withColumns(
-            {
-                "amount": F.col("request") * clip(ratio("spare", "requests", 0.0), high=1.0),
-                "spare": F.col("spare") - F.col("requests"),
-            }
+    need, spare = F.col("need"), F.col("spare")
+    is_open = F.least(need, spare) > _NEGLIGIBLE_SHARE * _ceiling()
+    rationed = F.col("request") * clip(ratio(spare, "requests", 0.0), high=1.0)
+    # Weights steer the first pass. Asking by room alone then ends in the fewest passes.
+    appeal = F.least(need, spare) * F.col("weight")
+    grants = [graph.edges]
+    while not (graph := graph.where(is_open)).edges.isEmpty():
+        graph = (
+            graph.with_totals(Totals(_CAMPAIGNS.key, appeals=(F.sum, appeal)))
+            .update("appeals", request=F.least(need * ratio(appeal, "appeals", 0.0), spare))
+            .with_totals(Totals(_ZONES.key, requests=(F.sum, "request")))
+            .update("request", "requests", amount=rationed, spare=spare - F.col("requests"))
+            .with_totals(Totals(_CAMPAIGNS.key, granted=(F.sum, "amount")))
+            .update("granted", need=need - F.col("granted"))
+            .stored()
         )
-        granted = materialize(rationed.drop("appeals", "request", "requests"), "grants")
-        if granted.isEmpty():
-            return union_all(it.select(*EDGE_KEY, "weight", "amount") for it in grants)
-        grants.append(granted)
-        needs = _CAMPAIGNS.totals(granted, need=F.max("need") - F.sum("amount"))
-        edges = _CAMPAIGNS.attach(granted.drop("need"), needs)
+        grants.append(graph.edges)
+        appeal = spare
+    return union_all(it.select(*EDGE_KEY, "weight", "amount") for it in grants)
 
 
 def _ceiling() -> Column:

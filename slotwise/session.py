@@ -1,15 +1,16 @@
-"""The Spark session of the command line, and concurrent submission of independent jobs."""
+"""Building Spark sessions, and concurrent submission of independent jobs."""
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -48,6 +49,26 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs running beside it never see."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of its application. Nothing is computed or copied."""
+    view = f"slotwise_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from slotwise.operators.components import allocation_components
 from slotwise.operators.pricing import EDGE_KEY
 from slotwise.queries import planning
 from slotwise.sources.schemas import column_names
-from slotwise.sources.scratch import materialize
 from tests.building import CONFIG, by_key, frame, side_by_side
 from tests.comparing import sql_rows
 from tests.exact_allocation import best_value
@@ -61,6 +60,13 @@ def hot_zone_problem():
     return rows
 
 
+def edge_shuffles(plan: str) -> int:
+    """The shuffles of a physical plan, except those that move only the sums of slices."""
+    steps = [line for line in plan.splitlines() if " Project " not in line]
+    inputs = [below for step, below in pairwise(steps) if "Exchange" in step]
+    return sum("HashAggregate" not in step and "Window" not in step for step in inputs)
+
+
 def assert_near_optimal(edges, amounts, slack=0.0):
     """The amounts respect every limit and reach 98% of the optimum, up to ``slack`` each."""
     loads, value = Counter(), 0.0
@@ -92,6 +98,8 @@ PROBLEMS = {
     "sizes over many magnitudes": random_problem(2, spread=3.0),
     "hot zone": hot_zone_problem(),
 }
+# Edges per task: in the first problem nearly every key is sliced, in the second only zones are.
+SLICED = {"similar sizes": 20, "hot zone": 80}
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +108,9 @@ def solutions(spark) -> dict[str, pricing.Solution]:
         name: partial(pricing.solve, edge_table(spark, rows), CONFIG.pricing)
         for name, rows in PROBLEMS.items()
     }
+    for name, per_task in SLICED.items():
+        edges, settings = edge_table(spark, PROBLEMS[name]), Pricing(edges_per_task=per_task)
+        solves[name, "sliced"] = partial(pricing.solve, edges, settings)
     return side_by_side(spark, solves)
 
 
@@ -133,19 +144,34 @@ def test_no_campaign_is_short_while_one_of_its_zones_has_room(solutions, problem
         assert loads[number] >= plan * (1 - 1e-6) or loads[zone] >= capacity * (1 - 1e-6)
 
 
-def test_sweeps_write_only_prices_and_an_unproven_result_is_refused(spark, monkeypatch):
-    written = []
+@pytest.mark.parametrize("problem", SLICED)
+def test_slicing_hot_keys_changes_no_amount(solutions, problem):
+    whole, sliced = solutions[problem], solutions[problem, "sliced"]
+    assert (sliced.sweeps, sliced.bound) == (whole.sweeps, pytest.approx(whole.bound))
+    amounts = [{row[:2]: row.amount for row in it.edges.collect()} for it in (whole, sliced)]
+    assert amounts[1] == pytest.approx(amounts[0], rel=1e-6, abs=1e-6)
 
-    def watched(rows, purpose: str):
-        assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()
-        written.append(rows.columns)
-        return materialize(rows, purpose)
 
-    monkeypatch.setattr(pricing, "materialize", watched)
+def test_half_a_sweep_shuffles_the_edges_once_and_an_unproven_result_is_refused(
+    spark, sql_settings, monkeypatch
+):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     edges = edge_table(spark, random_problem(1, spread=0.5))
+    plans, stored_after, checkpoint = [], [], type(edges).checkpoint
+
+    def watched(rows, eager: bool = True):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        if eager:
+            stored_after.append(len(plans))
+        return checkpoint(rows, eager)
+
+    monkeypatch.setattr(type(edges), "checkpoint", watched)
     with pytest.raises(pricing.UnprovenAllocation, match="after 2 sweeps"):
         allocation.allocate(edges, Pricing(max_sweeps=2))
-    assert written[1:5] == [["campaign_id", "margin"], ["zone_name", "price", "sweep"]] * 2
+    # The first plan salts the edges, and each later one is half a sweep.
+    half_sweeps = plans[1 : stored_after[0]]
+    assert [edge_shuffles(plan) for plan in half_sweeps] == [1, 1, 1, 0]
+    assert not any("Broadcast" in plan or "parquet" in plan for plan in half_sweeps)
 
 
 def test_a_boundless_plan_takes_all_that_it_outbids(spark):
