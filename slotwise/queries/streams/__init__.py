@@ -1,4 +1,8 @@
-"""Streaming jobs run over the stored log, each returning its table after the last batch."""
+"""Streaming jobs run over the stored log, each returning its table after the last batch.
+
+``feed`` turns the source into a stream. By default it lands a copy of the log, so that there are
+several batches however the log is stored. Pass :func:`replay` to stream a large log where it lies.
+"""
 
 from __future__ import annotations
 
@@ -14,57 +18,63 @@ from slotwise.queries import DEFAULT_CONFIG
 from slotwise.queries.catalog import distinct_campaigns
 from slotwise.sources.scratch import materialize, scratch_folder, scratch_scope
 from slotwise.streaming import ingest, rollups
-from slotwise.streaming.source import replay
+from slotwise.streaming.source import LogStream, replay_copy
+
+Feed = Callable[[SparkSession, str], LogStream]
 
 
 def stream_event_ingest(
-    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG, feed: Feed = replay_copy
 ) -> DataFrame:
     """Land or quarantine every event, and count what was written by upload, outcome and date."""
-    folder = _replayed(spark, source, config, ingest.start_ingest)
+    folder = _replayed(spark, source, config, feed, ingest.start_ingest)
     written = ingest.accepted_events(spark, folder).union(ingest.quarantined_events(spark, folder))
     return written.groupBy("dt", "outcome", "event_date").agg(*event_counts())
 
 
 def stream_campaign_delivery(
-    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG, feed: Feed = replay_copy
 ) -> DataFrame:
     """The campaign, zone and day delivery table, maintained batch by batch."""
-    folder = _replayed(spark, source, config, rollups.start_campaign_delivery)
+    folder = _replayed(spark, source, config, feed, rollups.start_campaign_delivery)
     return rollups.read_live_table(spark, folder, "campaign_delivery")
 
 
 def stream_fleet_daily(
-    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG, feed: Feed = replay_copy
 ) -> DataFrame:
     """The carrier's daily traffic and exact aircraft count, maintained batch by batch."""
-    folder = _replayed(spark, source, config, rollups.start_fleet_daily)
+    folder = _replayed(spark, source, config, feed, rollups.start_fleet_daily)
     return rollups.read_live_table(spark, folder, "fleet_daily")
 
 
 def stream_zone_rates(
-    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG, feed: Feed = replay_copy
 ) -> DataFrame:
     """Each zone's daily impressions per flight, maintained batch by batch."""
-    folder = _replayed(spark, source, config, rollups.start_zone_rates)
+    folder = _replayed(spark, source, config, feed, rollups.start_zone_rates)
     return rollups.read_live_table(spark, folder, "zone_rates")
 
 
 def stream_campaign_pacing(
-    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG
+    spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG, feed: Feed = replay_copy
 ) -> DataFrame:
     """Every live campaign's pacing against the static catalog, maintained batch by batch."""
     campaigns = materialize(distinct_campaigns(spark, source, config), "campaigns")
     start = partial(rollups.start_campaign_pacing, campaigns=campaigns)
-    folder = _replayed(spark, source, config, start)
+    folder = _replayed(spark, source, config, feed, start)
     return rollups.read_live_table(spark, folder, "campaign_pacing")
 
 
 def _replayed(
-    spark: SparkSession, source: str, config: Config, start: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    source: str,
+    config: Config,
+    feed: Feed,
+    start: Callable[..., StreamingQuery],
 ) -> str:
     """Run a job over the whole log, and return the folder of its tables."""
     folder = scratch_folder(spark, "live")
     with scratch_scope(spark, "replay"):
-        start(replay(spark, source), folder, config).awaitTermination()
+        start(feed(spark, source), folder, config).awaitTermination()
     return folder

@@ -52,18 +52,18 @@ class LogStream:
 
 
 def replay(spark: SparkSession, source: str, batches: int = 3) -> LogStream:
-    """The stored log as a stream of about ``batches`` batches, to fill a job's tables from history.
+    """The stored log, streamed where it lies, to fill a job's tables from history.
 
-    The log is streamed where it lies. Since a batch is made of whole files, only a source folder
-    with fewer files than batches is first copied into smaller ones.
+    A batch is made of whole files, so there are about ``batches`` of them, or one for each file.
     """
-    log = read_log(spark, source)
-    folder, files = table_path(source, "ad_events"), len(log.inputFiles())
-    if source.startswith(DATABASE_PREFIX):
-        folder = source
-    elif files < batches:
-        folder = scratch_folder(spark, "landing")
-        writer = log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches))
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        files = len(spark.read.schema(log.schema).parquet(folder).inputFiles())
+    folder = source if source.startswith(DATABASE_PREFIX) else table_path(source, "ad_events")
+    files = len(read_log(spark, source).inputFiles())
     return LogStream(spark, folder, files_per_batch=max(round(files / batches), 1))
+
+
+def replay_copy(spark: SparkSession, source: str, batches: int = 3) -> LogStream:
+    """A :func:`replay` of a scratch copy of the whole log, which has a file for every batch."""
+    log, copy = read_log(spark, source), scratch_folder(spark, "landing")
+    writer = log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches))
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table_path(copy, "ad_events"))
+    return replay(spark, copy, batches)

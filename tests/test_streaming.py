@@ -15,7 +15,7 @@ from slotwise.queries.catalog import distinct_campaigns
 from slotwise.sources.raw import read_log
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.streaming import ingest, rollups
-from slotwise.streaming.source import LogStream, replay
+from slotwise.streaming.source import LogStream, replay, replay_copy
 from tests.building import (
     CONFIG,
     TODAY,
@@ -124,8 +124,13 @@ def test_pacing_lists_silent_campaigns_and_follows_each_batch(spark, tmp_path):
         }
 
 
-def test_a_replay_delivers_the_whole_log_in_several_batches(spark, odd_source, tmp_path):
+def test_a_log_of_one_file_is_not_copied_unless_that_is_asked_for(spark, odd_source):
     stream = replay(spark, odd_source, batches=4)
+    assert (stream.folder, stream.files_per_batch) == (f"{odd_source}/ad_events.parquet", 1)
+
+
+def test_a_replay_delivers_the_whole_log_in_several_batches(spark, odd_source, tmp_path):
+    stream = replay_copy(spark, odd_source, batches=4)
     query = stream.start(stream.read().writeStream.format("noop"), str(tmp_path), "count")
     query.awaitTermination()
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
