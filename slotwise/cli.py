@@ -17,6 +17,7 @@ from slotwise.plans.curate import curate, describe_tables, export_csv
 from slotwise.plans.daily import forecast_days, plan_day
 from slotwise.plans.refresh import backfill, refresh
 from slotwise.plans.reporting import log_report, logger
+from slotwise.plans.review import review_plan
 from slotwise.plans.training import train_capacity, train_completion, train_final_completion
 from slotwise.queries.catalog import distinct_campaigns
 from slotwise.queries.index import all_queries
@@ -105,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     command("outlook", _outlook, "curated", "models", "results").add_argument(
         "--days", nargs="+", default=(), type=date.fromisoformat, help="by default tomorrow"
     )
+    command("review", _review, "source", "results", "destination").add_argument(
+        "--target-day", required=True, type=date.fromisoformat, help="the day that was planned"
+    )
     command("refresh", _refresh, "source", "workspace").add_argument(
         "--start-over", action="store_true", help="also rerun the jobs that have finished"
     )
@@ -158,6 +162,12 @@ def _plan(spark: SparkSession, options: Options, config: Config) -> None:
     plan_day(spark, options.curated, options.models, options.results, config, options.format)
 
 
+def _review(spark: SparkSession, options: Options, config: Config) -> None:
+    """Compare a stored plan with what its target day delivered, by the uploads up to today."""
+    log, folders = read_log(spark, options.source), (options.results, options.destination)
+    review_plan(spark, log, *folders, config, options.target_day, config.today, options.format)
+
+
 def _refresh(spark: SparkSession, options: Options, config: Config) -> None:
     """Curate, train and plan in order, resuming after the last finished job."""
     resume = not options.start_over

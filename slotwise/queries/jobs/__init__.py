@@ -12,6 +12,7 @@ from slotwise.plans import incremental
 from slotwise.plans.curate import curate, describe_tables, export_csv
 from slotwise.plans.daily import forecast_days
 from slotwise.plans.refresh import backfill, refresh
+from slotwise.plans.review import review_plan
 from slotwise.plans.training import train_capacity, train_completion, train_final_completion
 from slotwise.queries import DEFAULT_CONFIG
 from slotwise.sources.files import join_path
@@ -24,6 +25,8 @@ MERGED_DAYS = 3
 RESTATED_DAYS = 7
 # How many days, from tomorrow on, the outlook covers.
 OUTLOOK_DAYS = 14
+# How many days of uploads after a plan's target day its review waits for.
+REVIEW_DELAY_DAYS = 1
 
 
 def curate_tables(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -77,9 +80,14 @@ def capacity_outlook(
 
 def daily_plan(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Run the daily plan on newly trained models, and return its pacing report."""
-    workspace = scratch_folder(spark, "workspace")
-    refresh(spark, source, workspace, config)
-    return TableFolder(spark, join_path(workspace, "results")).read("pacing")
+    return TableFolder(spark, _planned(spark, source, config)).read("pacing")
+
+
+def plan_vs_actual(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Plan tomorrow from today's uploads, then compare that with what tomorrow delivered."""
+    results, destination = _planned(spark, source, config), scratch_folder(spark, "review")
+    days = config.tomorrow, config.tomorrow + timedelta(days=REVIEW_DELAY_DAYS)
+    return review_plan(spark, read_log(spark, source), results, destination, config, *days)
 
 
 def full_refresh(spark: SparkSession, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -123,3 +131,9 @@ def _curated(spark: SparkSession, source: str, config: Config) -> str:
     folder = scratch_folder(spark, "curated")
     curate(spark, source, folder, config)
     return folder
+
+
+def _planned(spark: SparkSession, source: str, config: Config) -> str:
+    workspace = scratch_folder(spark, "workspace")
+    refresh(spark, source, workspace, config)
+    return join_path(workspace, "results")

@@ -35,6 +35,9 @@ def test_the_jobs_run_one_by_one_and_log_their_reports(spark, odd_source, tmp_pa
     run(f"fit-completion {folders} --trees 3")
     run(f"plan {folders} --results {tmp_path}/results")
     run(f"outlook {folders} --results {tmp_path}/results --days 2025-05-03 2025-06-30")
+    review = f"review --source {odd_source} --results {tmp_path}/results --destination {tmp_path}"
+    run(f"{review} --target-day 2025-05-02", today="2025-05-03")
+    assert "missing_inventory" in caplog.text
     assert "has 3 trees" in caplog.text and "2025-06-30" in caplog.text
     alert = TableFolder(spark, f"{tmp_path}/results").read("fleet_alert")
     assert_matches_sql(alert, odd_source, "fleet_alert")
@@ -98,6 +101,7 @@ def test_settings_are_parsed_by_the_type_of_their_field():
         "first_event_date=2030-01-01",
         "capacity_model.max_trees=0",
         "pricing.max_sweeps=0",
+        "pricing.edges_per_task=0",
     ],
 )
 def test_bad_settings_are_refused(assignment):

@@ -20,9 +20,11 @@ from slotwise.plans.curate import curate
 from slotwise.plans.daily import RESULT_TABLES, forecast_days, plan_day
 from slotwise.plans.facts import Facts
 from slotwise.plans.refresh import backfill, refresh
+from slotwise.plans.review import review_plan
 from slotwise.plans.training import train_final_completion
 from slotwise.queries import jobs
 from slotwise.queries.sql import sql_for
+from slotwise.sources.raw import read_log
 from slotwise.sources.tables import TableFolder
 from tests.building import (
     CONFIG,
@@ -50,9 +52,9 @@ def folder(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def young_source(folder) -> str:
-    """One live campaign with four impressions, and nothing to train on."""
+    """One live campaign with four impressions and two more tomorrow, and nothing to train on."""
     tables = simple_catalog([campaign(1)], [(1, 20.0, None)])
-    return write_source(folder / "young", ad_events=[event()] * 4, **tables)
+    return write_source(folder / "young", ad_events=[event()] * 4 + [event(day(1))] * 2, **tables)
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,7 @@ def late_source(folder) -> str:
 def runs(spark, folder, medium_source, odd_source, young_source, late_source) -> dict:
     actions = {
         "refresh": partial(refresh, spark, medium_source, str(folder / "workspace"), CONFIG),
+        "odd final model": partial(jobs.final_completion_model, spark, odd_source),
         "odd capacity": partial(jobs.train_capacity_model, spark, odd_source, FEW_TREES),
         "odd completion": partial(jobs.train_completion_model, spark, odd_source, FEW_TREES),
         "young plan": partial(jobs.daily_plan, spark, young_source),
@@ -78,7 +81,7 @@ def runs(spark, folder, medium_source, odd_source, young_source, late_source) ->
             jobs.daily_plan_backfill, spark, late_source, replace(CONFIG, first_upload=day(-3))
         ),
         "odd outlook": partial(jobs.capacity_outlook, spark, odd_source, FEW_TREES),
-        "odd final model": partial(jobs.final_completion_model, spark, odd_source, FEW_TREES),
+        "young review": partial(jobs.plan_vs_actual, spark, young_source),
         "young outlook": partial(jobs.capacity_outlook, spark, young_source),
         "young final model": partial(jobs.final_completion_model, spark, young_source),
     }
@@ -129,6 +132,26 @@ def test_a_default_fit_runs_until_its_patience_ends(spark, workspace):
     assert 20 < model.size <= settings.max_trees - settings.patience
 
 
+def test_the_saved_capacity_model_ends_at_the_least_loss_of_its_curve(spark, workspace):
+    size = TreeModel.load(spark, str(workspace / "models/capacity_model")).size
+    curve = stored(workspace, "models/capacity_learning_curve")
+    kept = [True] * size + [False] * CONFIG.capacity_model.patience
+    assert [(row["trees"], row["is_kept"]) for row in curve] == list(enumerate(kept, start=1))
+    (errors,) = stored(workspace, "models/capacity_errors")
+    losses = [row["validation_loss"] for row in curve]
+    assert min(losses) == losses[size - 1] == pytest.approx(errors["rmse"] ** 2, rel=0.01)
+
+
+def test_each_fold_is_predicted_by_the_best_first_trees_of_its_trial(spark, workspace):
+    curves = pd.DataFrame(stored(workspace, "models/completion_learning_curves"))
+    rows = pd.DataFrame(stored(workspace, "models/completion_predictions"))
+    errors = (rows.actual_ratio.map(math.log1p) - rows.unlimited_ratio.map(math.log1p)).abs()
+    least = curves.groupby("fold").validation_loss.min().to_dict()
+    assert errors.groupby(rows.fold).mean().to_dict() == pytest.approx(least)
+    final = TreeModel.load(spark, str(workspace / "models/completion_model"))
+    assert final.size == math.ceil(curves.is_kept.sum() / CONFIG.folds)
+
+
 def test_the_completion_model_is_accurate_on_held_out_campaigns(workspace):
     (errors,) = stored(workspace, "models/completion_errors")
     assert errors["mae"] < 0.6 * errors["baseline_mae"]
@@ -175,6 +198,14 @@ def test_an_outlook_repeats_tomorrows_forecast_whatever_else_is_chosen(spark, wo
     ]
 
 
+def test_an_outlook_ranks_zones_like_their_last_month(spark, workspace, tmp_path):
+    folders = str(workspace / "curated"), str(workspace / "models"), str(tmp_path)
+    forecast_days(spark, *folders, CONFIG, days=[day(ahead) for ahead in range(1, 15)])
+    outlook = stored(tmp_path, "capacity_outlook")
+    assert len({row["zone_name"] for row in outlook}) >= 50
+    assert rank_correlation(outlook, "predicted_imp_per_flight", "rolling_mean_30d") >= 0.4
+
+
 @pytest.mark.parametrize("ahead", [1, 3, 14])
 def test_each_day_of_an_outlook_has_its_own_features(runs, odd_source, ahead):
     outlook, target = runs["odd outlook"].collect(), day(ahead)
@@ -203,12 +234,12 @@ def test_a_final_model_has_the_stated_length_and_fits(spark, workspace, tmp_path
     assert error.abs().mean() < 0.5 * spread.abs().mean()
 
 
-def test_a_final_model_covers_every_snapshot(runs, odd_source):
+def test_a_final_model_has_300_trees_and_covers_every_snapshot(runs, odd_source):
     fitted = runs["odd final model"].collect()
     assert_same_rows(
         [row[:4] for row in fitted],
         [
-            (row["campaign_id"], row["snapshot_frac"], row["target"], 2)
+            (row["campaign_id"], row["snapshot_frac"], row["target"], 300)
             for row in sql_rows(odd_source, "completion_features")
         ],
     )
@@ -238,6 +269,19 @@ def test_allocation_uses_the_first_scores_and_the_stored_forecasts(workspace, on
     assert quality["value"] >= 0.98 * best_value(list(edges.values()))
 
 
+def test_a_review_of_the_stored_plan_matches_its_sql(spark, workspace, medium_source, tmp_path):
+    log, results = read_log(spark, medium_source), f"{workspace}/results"
+    review = review_plan(spark, log, results, str(tmp_path), CONFIG, day(1), day(2)).collect()
+    plan = {it: f"FROM '{results}/{it}/*.parquet'" for it in ("allocations", "zone_forecasts")}
+    with connect(medium_source) as connection:
+        assert_same_rows(review, connection.sql(sql_for("stored_plan_review", plan)).fetchall())
+    assert {row.in_plan for row in review if row.served_impressions} == {True, False}
+
+
+def test_a_review_sees_the_uploads_that_its_plan_did_not(runs):
+    assert runs["young review"].collect() == [(1, "Home_1", True, 0, 0, 2, 2, 0, 0)]
+
+
 @pytest.mark.parametrize(
     ("table", "column", "descending"),
     [
