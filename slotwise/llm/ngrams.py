@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import GOLDEN, from_binary, mix64, offsets_of, to_binary, to_struct
-from slotwise.llm.tasks import over_texts
 from slotwise.llm.words import Words, code_points
 
 FEATURE_BITS = 18
@@ -69,53 +65,6 @@ class HashedNgrams:
         )
 
 
-class Example(NamedTuple):
-    """A labelled text: its distinct features and the share of all its features that each has."""
-
-    features: np.ndarray
-    shares: np.ndarray
-    label: int
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> list[Example]:
-    """At most ``max_rows`` labelled documents in a seeded random order, each from its whole text.
-
-    ``labels`` has ``doc_id`` and an integer ``label``. Labels that are null or match no document
-    take no place in the sample. An id with several labels takes the least, and one with several
-    texts counts once.
-    """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(draw, "doc_id")
-        .limit(max_rows)
-    )
-    texts = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
-    )
-    bag = over_texts(_bags, "features binary, shares binary", "text")
-    rows = texts.select(draw.alias("draw"), "label", bag.alias("bag")).toArrow().flatten()
-    drawn = {}
-    for batch in rows.to_batches():
-        features, lengths = from_binary(batch["bag.features"], np.int32)
-        shares, _ = from_binary(batch["bag.shares"], np.float32)
-        keys = zip(batch["draw"].to_pylist(), batch["label"].to_pylist(), strict=True)
-        for (place, label), (start, end) in zip(keys, pairwise(offsets_of(lengths)), strict=True):
-            drawn[place] = Example(features[start:end], shares[start:end], label)
-    return [drawn[place] for place in sorted(drawn)]
-
-
-def _bags(texts: pa.Array) -> pa.Array:
-    return HashedNgrams(texts).bags()
-
-
 def _spelling_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a distinct word and a feature: itself, or an n-gram of it between two spaces."""
     letters = code_points(f" {'  '.join(words.vocabulary.to_numpy(zero_copy_only=False))} ")

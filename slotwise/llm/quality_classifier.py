@@ -6,7 +6,6 @@ vectors, and a softmax layer turns that into the probability of each class.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import to_lists
-from slotwise.llm.ngrams import FEATURES, Example, HashedNgrams, labelled_sample
+from slotwise.llm.labelled import LabelledSample, labelled_sample
+from slotwise.llm.ngrams import FEATURES, HashedNgrams
 from slotwise.llm.tasks import over_texts
+from slotwise.sources.scratch import scratch_scope
 
 # The output layer is touched by every example and a vector by few, so the layer moves more slowly.
 _OUTPUT_RATE_SHARE = 0.05
@@ -59,33 +60,33 @@ def fit_classifier(
     Without any label, all classes are equally likely for every text.
     """
     known = labels.where(F.col("label").between(0, training.classes - 1))
-    return _descend(labelled_sample(docs, known, training.max_rows, training.seed), training)
+    with scratch_scope(docs.sparkSession, "classifier"):
+        return _descend(labelled_sample(docs, known, training.max_rows, training.seed), training)
 
 
 def score_quality(docs: DataFrame, classifier: SubwordClassifier) -> DataFrame:
     """Each ``doc_id`` with the probability of label 1 (``score``) and the ``predicted`` label.
 
-    Every row is scored by itself, also a repeated row or one with a null id. A null or empty text
-    is scored by the end-of-text feature alone. A score of exactly 0.5 predicts 1. Other columns
-    are not read.
+    Every row is scored by itself and from its whole text, however long; so is a repeated row or one
+    with a null id. A null or empty text is scored by the end-of-text feature alone. A score of
+    exactly 0.5 predicts 1. An empty table gives no rows. Other columns are not read.
     """
     scored = docs.select("doc_id", classifier.probabilities("text")[1].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _descend(examples: Sequence[Example], training: Training) -> SubwordClassifier:
+def _descend(sample: LabelledSample, training: Training) -> SubwordClassifier:
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((FEATURES, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, training.classes), np.float32)
     output /= np.linalg.norm(output, axis=0)
     # With the bias held at the classes' frequencies, an unfamiliar text is scored by those alone.
-    labels = np.array([example.label for example in examples], int)
-    bias = np.log1p(np.bincount(labels, minlength=training.classes), dtype=np.float32)
+    bias = np.log1p(np.bincount(sample.labels, minlength=training.classes), dtype=np.float32)
 
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
-    rates = np.linspace(training.learning_rate, 0, len(order), endpoint=False, dtype=np.float32)
-    for index, rate in zip(order, rates, strict=True):
-        features, shares, label = examples[index]
+    steps = training.epochs * len(sample)
+    rates = np.linspace(training.learning_rate, 0, steps, endpoint=False, dtype=np.float32)
+    examples = sample.epochs(training.epochs, random)
+    for (features, shares, label), rate in zip(examples, rates, strict=True):
         own = vectors.take(features, axis=0)
         document = shares @ own
         step = -rate * _softmax(document @ output + bias)

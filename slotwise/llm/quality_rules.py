@@ -8,7 +8,6 @@ stays at the odds of a good label, so a text is never rejected just for being un
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import find, mix64, rolling_hashes, sorted_distinct, to_struct
-from slotwise.llm.ngrams import FEATURES, Example, HashedNgrams, labelled_sample
+from slotwise.llm.labelled import LabelledSample, labelled_sample
+from slotwise.llm.ngrams import FEATURES, HashedNgrams
 from slotwise.llm.tasks import over_texts
 from slotwise.llm.words import WORD, Words
+from slotwise.sources.scratch import scratch_scope
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -60,23 +61,8 @@ def fit_quality_model(
     See :func:`labelled_sample` for the inputs. Without examples of both kinds nothing can be told
     apart, so every text gets one probability: the smoothed share of good ones, 0.5 for no labels.
     """
-    examples = labelled_sample(docs, labels, max_rows, seed)
-    good = [example for example in examples if example.label == 1]
-    bad = [example for example in examples if example.label != 1]
-    bias = math.log((len(good) + 1) / (len(bad) + 1))
-    if not good or not bad:
-        return QualityModel(np.zeros(FEATURES, np.float32), bias)
-
-    held_good, held_bad = (int(len(kind) * _CALIBRATION_SHARE) for kind in (good, bad))
-    weights = _regress(good[held_good:] + bad[held_bad:], bias, epochs, seed)
-    # A kind with too few examples to spare any is calibrated on those that were learned from.
-    held_out = (good[:held_good] or good) + (bad[:held_bad] or bad)
-    factor = _calibrate(
-        np.array([weights[example.features] @ example.shares for example in held_out]),
-        np.array([example.label == 1 for example in held_out]),
-        bias,
-    )
-    return QualityModel((weights * factor).astype(np.float32), bias)
+    with scratch_scope(docs.sparkSession, "quality-rules"):
+        return _fit(labelled_sample(docs, labels, max_rows, seed), epochs, seed)
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits()) -> DataFrame:
@@ -87,8 +73,9 @@ def assess_quality(docs: DataFrame, model: QualityModel, limits: Limits = Limits
     counts the words in any 8-word window that the text holds more than once. ``base_failed`` marks
     texts that are too short or repetitive; the others are ``kept`` if ``probability`` suffices.
 
-    Every row is judged by itself and from its whole text, also a repeated row or one with a null
-    id. A null or empty text measures 0 and fails. Other columns are not read.
+    Every row is judged by itself and from its whole text, however long; so is a repeated row or one
+    with a null id. A null or empty text measures 0 and fails, and a value right at a limit passes.
+    An empty table gives no rows. Other columns are not read.
     """
     rows = docs.select("doc_id", _measured(model).alias("measured"))
     measured = F.col("measured")
@@ -152,16 +139,35 @@ def _repeated_words(words: Words) -> np.ndarray:
     return words.sum_by_text(words.covered(starts[is_repeated], REPEAT_WINDOW))
 
 
-def _regress(examples: Sequence[Example], bias: float, epochs: int, seed: int) -> np.ndarray:
+def _fit(sample: LabelledSample, epochs: int, seed: int) -> QualityModel:
+    is_good = sample.labels == 1
+    good, bad = np.flatnonzero(is_good), np.flatnonzero(~is_good)
+    bias = math.log((len(good) + 1) / (len(bad) + 1))
+    if not len(good) or not len(bad):
+        return QualityModel(np.zeros(FEATURES, np.float32), bias)
+
+    learned, held_out = np.zeros((2, len(sample)), bool)
+    for kind in (good, bad):
+        spared = int(len(kind) * _CALIBRATION_SHARE)
+        # A kind with too few examples to spare any is calibrated on those that were learned from.
+        learned[kind[spared:]] = held_out[kind[: spared or None]] = True
+    weights = _regress(sample, learned, bias, epochs, seed)
+    scores = np.array([weights[example.features] @ example.shares for example in sample])
+    factor = _calibrate(scores[held_out], is_good[held_out], bias)
+    return QualityModel((weights * factor).astype(np.float32), bias)
+
+
+def _regress(
+    sample: LabelledSample, learned: np.ndarray, bias: float, epochs: int, seed: int
+) -> np.ndarray:
     """Weights that lower the log loss, by stochastic gradient descent with a falling rate.
 
     A step is divided by the example's squared length, so long and short texts count alike.
     """
     weights = np.zeros(FEATURES)
-    random = np.random.default_rng(seed)
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-    for index, rate in zip(order, np.linspace(1, 0, len(order), endpoint=False), strict=True):
-        features, shares, label = examples[index]
+    examples = sample.epochs(epochs, np.random.default_rng(seed), learned)
+    rates = np.linspace(1, 0, epochs * learned.sum(), endpoint=False)
+    for (features, shares, label), rate in zip(examples, rates, strict=True):
         step = rate * ((label == 1) - _sigmoid(weights[features] @ shares + bias))
         weights[features] += step / (shares @ shares) * shares
     return weights

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import run_starts
 from slotwise.sources.files import join_path, locate
-from slotwise.sources.scratch import application_folder
+from slotwise.sources.scratch import application_folder, scratch_folder
 
 # The arrays made from a text take up to fifty times its size, so this bounds a task's memory.
 CHUNK_BYTES = 1 << 20
@@ -28,6 +28,16 @@ CHUNK_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * CHUNK_BYTES
 
+# Spark reads thousands of rows at once, but never beyond a row group.
+_WIDE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 4 * CHUNK_BYTES,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+    "parquet.enable.dictionary": False,
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 _shipping = threading.Lock()
@@ -103,6 +113,17 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[Batches]:
         yield map(itemgetter(1), parts)
 
 
+def store_wide_rows(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute large rows once, into a scratch table, and read them from there."""
+    return write_wide_rows(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def write_wide_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write and return a new Parquet table that is read a few megabytes at a time."""
+    rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _share_one_heap() -> None:
     """Let Arrow reuse the memory that NumPy has freed, instead of each keeping its own peak."""
     pa.set_memory_pool(pa.system_memory_pool())

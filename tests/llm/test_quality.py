@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
+from slotwise.llm import labelled
 from slotwise.llm.arrays import from_binary
-from slotwise.llm.ngrams import FEATURES, HashedNgrams, labelled_sample
+from slotwise.llm.labelled import labelled_sample
+from slotwise.llm.ngrams import FEATURES, HashedNgrams
 from slotwise.llm.quality_classifier import Training, fit_classifier, score_quality
 from slotwise.llm.quality_rules import QualityModel, assess_quality, fit_quality_model, keep_good
 from tests.building import by_key, frame
@@ -65,6 +71,70 @@ def plain_measures(text: str | None) -> tuple:
     )
 
 
+def chained(hashes: list[int]) -> int:
+    return reduce(lambda so_far, it: (so_far * 0x9E3779B97F4A7C15 + it) % 2**64, hashes)
+
+
+def split_mix(number: int) -> int:
+    number = (number + 0x9E3779B97F4A7C15) % 2**64
+    number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+    return number ^ number >> 31
+
+
+def plain_shares(text: str | None) -> dict[int, float]:
+    """The share of each feature in one text, found word by word."""
+    words, hashes, counts = words_of(text), [], Counter([0])
+    own = [int.from_bytes(xxhash.xxh3_128_digest(it.encode())[:8], "little") for it in words]
+    for word in words:
+        letters = [split_mix(ord(letter)) for letter in f" {word} "]
+        for width in (2, 3, 4):
+            hashes += [chained(letters[at : at + width]) for at in range(len(letters) - width + 1)]
+    for first, second in pairwise(own):
+        if first == second:
+            counts[1] += 1
+        else:
+            hashes.append(split_mix(chained([first, second])))
+    counts.update(max(it >> 46, 2) for it in own + hashes)
+    return {feature: count / counts.total() for feature, count in counts.items()}
+
+
+def test_features_and_scores_equal_those_of_one_document_at_a_time(spark, corpus, labels):
+    cases = [*ODD_TEXTS, "a a b a a", *(example(number)[0] for number in range(600, 610))]
+    docs = documents(spark, enumerate(cases))
+    own_ids = docs.selectExpr("doc_id", "doc_id AS label")
+    stored = {it.label: it for it in labelled_sample(docs, own_ids, len(cases), 0)}
+    model, classifier = fit_quality_model(corpus, labels), fit_classifier(corpus, labels)
+    assessed = by_key(assess_quality(docs, model), "doc_id")
+    scored = by_key(score_quality(docs, classifier), "doc_id")
+    for number, shares in enumerate(map(plain_shares, cases)):
+        assert dict(zip(*stored[number][:2], strict=True)) == pytest.approx(shares)
+        log_odds = model.bias + model.weights[list(shares)] @ np.array(list(shares.values()))
+        assert assessed[number].probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        vector = sum(share * classifier.vectors[it] for it, share in shares.items())
+        bad, good = np.exp(vector @ classifier.output + classifier.bias)
+        assert scored[number].score == pytest.approx(good / (good + bad), abs=1e-5)
+
+
+def test_features_larger_than_any_allowed_result_are_streamed(spark, monkeypatch):
+    docs = documents(spark, [(n, (prose if n % 2 else junk)(n, 8000)) for n in range(60)])
+    kinds = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+    monkeypatch.setattr(labelled, "BATCH_BYTES", 1 << 20)
+    assert sum(2 * it.shares.nbytes for it in labelled_sample(docs, kinds, 60, 0)) > 4 << 20
+    with_batches_kept = fit_quality_model(docs, kinds, epochs=2)
+
+    monkeypatch.setattr(labelled, "_KEPT_BATCHES", 0)
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.driver.maxResultSize", "2m")
+    try:
+        model = fit_quality_model(docs, kinds, epochs=2)
+        classifier = fit_classifier(docs, kinds, Training(epochs=2))
+    finally:
+        settings.remove("spark.driver.maxResultSize")
+    assert np.array_equal(model.weights, with_batches_kept.weights)
+    assert all(row.predicted == row.doc_id % 2 for row in score_quality(docs, classifier).collect())
+
+
 def test_measures_equal_a_plain_count(spark):
     twice = prose("twice", 15)
     cases = [
