@@ -3,12 +3,17 @@
 A vector is rotated pseudo-randomly, by sign flips and fast Hadamard transforms, and hashed to the
 signed axis nearest to it. Several such hashes name its bucket in one table. It also probes the
 buckets that it missed most narrowly. Every candidate is verified by its cosine in double precision.
+
+Real embeddings do not spread over the whole sphere. So the tables are fitted to a bounded sample:
+vectors are hashed as seen from their centre where that pays, and buckets are as fine as the
+sample's chance collisions demand.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,46 +22,72 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import mix64, to_lists, to_struct
+from slotwise.llm.arrays import mix64, sorted_distinct, to_lists, to_struct
 from slotwise.llm.links import SKETCH_SCHEMA, Similarity, link_classes
-from slotwise.llm.tasks import over_batches
+from slotwise.llm.tasks import Batches, map_batches, over_batches, sorted_groups
 
 _ROTATION_STEPS = 3
 # Below this many dimensions, three steps are a poor stand-in for a random rotation.
 _LEAST_DIMENSIONS = 32
-# A table has 2 ** this times as many buckets as there are vectors, so few meet by chance.
-_SPARE_BITS = 6
-_TRIAL_PAIRS = 4000
+# Verifying a pair that met by chance costs about as much as this many bucket entries.
+_CHANCE_COST = 16
+# Plain tables find all pairs equally well, so centred ones must cost at most this share of theirs.
+_CENTRING_GAIN = 0.8
+# Collisions are counted in a few coarse tables, where a small sample still has enough of them.
+_TRIAL_BITS, _TRIAL_TABLES, _TRIAL_PAIRS = 14, 4, 4000
 _COMPONENTS_AT_ONCE = 1 << 17
 
+_FITTED_SCHEMA = """
+    length bigint, dimensions bigint, bits bigint, tables bigint, probes bigint, seed bigint,
+    strangers double, centre array<double>"""
+
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """``tables`` hash tables of ``2 ** bits`` buckets, with ``probes`` looked at in each."""
+    """``tables`` hash tables of ``2 ** bits`` buckets, with ``probes`` looked at in each.
+
+    A vector is expected to share a bucket with ``strangers`` unrelated ones. ``centre``, unless it
+    is empty, is taken from every vector before hashing.
+    """
 
     dimensions: int
     bits: int
     tables: int
     probes: int
     seed: int
+    strangers: float = 0.0
+    centre: Sequence[float] = ()
 
     @classmethod
     def tuned(
-        cls, count: int, length: int, threshold: float, recall: float, probes: int, seed: int
+        cls,
+        count: int,
+        length: int,
+        threshold: float,
+        recall: float,
+        probes: int,
+        seed: int,
+        unrelated: np.ndarray | None = None,
     ) -> CrossPolytopes:
         """Tables for ``count`` vectors that find a pair at ``threshold`` with chance ``recall``.
 
-        What one table finds has no closed form, so it is measured on random pairs at that angle.
+        Finer buckets need more tables but hold fewer chance pairs. The cheapest balance follows
+        from how often ``unrelated`` vectors collide; without any, they count as evenly spread. What
+        one table finds has no closed form, so it is measured on random pairs at the threshold.
         """
         dimensions = max(1 << (length - 1).bit_length(), _LEAST_DIMENSIONS)
-        single = cls(dimensions, count.bit_length() + _SPARE_BITS, 1, probes, seed)
-        random, step = np.random.default_rng(seed), single.vectors_at_once
-        found = sum(
-            single._pairs_found(min(step, _TRIAL_PAIRS - done), threshold, random)
-            for done in range(0, _TRIAL_PAIRS, step)
-        )
-        chance = (found + 1) / (_TRIAL_PAIRS + 2)
-        return replace(single, tables=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
+        coarse, bits = cls(dimensions, _TRIAL_BITS, _TRIAL_TABLES, 1, seed), np.arange(1, 64)
+        found = coarse._chance_to_meet(threshold) ** (bits / _TRIAL_BITS)
+        strangers = count * coarse._collision_rate(unrelated) ** (bits / _TRIAL_BITS)
+        best = np.argmin((1 + _CHANCE_COST * strangers) / found)
+        index = replace(coarse, bits=int(bits[best]), probes=probes, strangers=strangers[best])
+        tables = math.log1p(-recall) / math.log1p(-index._chance_to_meet(threshold))
+        return replace(index, tables=math.ceil(tables))
+
+    @property
+    def cost(self) -> float:
+        """The expected work per vector, in bucket entries."""
+        return self.tables * self.probes * (1 + _CHANCE_COST * self.strangers)
 
     @property
     def vectors_at_once(self) -> int:
@@ -66,9 +97,29 @@ class CrossPolytopes:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """By vector, table and probe: the bucket. The first probe is the vector's own."""
         columns = np.zeros((self.dimensions, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = vectors.T
+        columns[: vectors.shape[1]] = (vectors - self.centre if self.centre else vectors).T
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
+    def _collision_rate(self, vectors: np.ndarray | None) -> float:
+        """The share of pairs that lie in one bucket. Few pairs leave it near an even spread's."""
+        pairs, collisions = 1 << self.bits, 1
+        if vectors is not None:
+            parts = np.array_split(vectors, math.ceil(len(vectors) / self.vectors_at_once))
+            _, sizes = np.unique(np.vstack([*map(self.buckets, parts)]), return_counts=True)
+            pairs += self.tables * math.comb(len(vectors), 2)
+            collisions += sizes @ (sizes - 1) / 2
+        return collisions / pairs
+
+    def _chance_to_meet(self, cosine: float) -> float:
+        """The chance that a pair with that cosine meets in one table."""
+        single, step = replace(self, tables=1), self.vectors_at_once
+        random = np.random.default_rng(self.seed)
+        found = sum(
+            single._pairs_found(min(step, _TRIAL_PAIRS - done), cosine, random)
+            for done in range(0, _TRIAL_PAIRS, step)
+        )
+        return (found + 1) / (_TRIAL_PAIRS + 2)
+
     def _pairs_found(self, pairs: int, cosine: float, random: np.random.Generator) -> int:
         """How many of some random pairs with that cosine meet in the first table."""
         first, aside = random.standard_normal((2, pairs, self.dimensions))
@@ -100,26 +151,34 @@ def embedding_components(
     recall: float = 0.99,
     probes: int = 4,
     seed: int = 0,
+    sample_rows: int = 2000,
 ) -> DataFrame:
     """Each ``vec_id`` with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
-    Two vectors of the column ``embedding`` are linked if their cosine reaches ``threshold``. A
-    pair right at the threshold is found with a probability of about ``recall``, a closer one more
-    surely, and equal vectors always. A component's least id names it and is the one kept.
+    Two vectors of the column ``embedding`` are linked if their cosine reaches ``threshold``; a tie
+    links. Of the pairs right at the threshold about the share ``recall`` is found, of closer ones
+    more, and equal vectors always. A component's least id names it and is the one kept.
+
+    Every vector is indexed. Those of each length have their own tables, fitted to about
+    ``sample_rows`` of them, so a very long stray vector changes nothing for the others.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing;
     nor do two of different lengths. Rows that share an id are one vector, and a row with a null id
-    is kept, with a null component. Other columns are not read.
+    is kept, with a null component. An empty table gives no rows. Other columns are not read.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1 or probes < 1:
         raise ValueError("threshold must be in (0, 1], recall in (0, 1) and probes positive")
+    if sample_rows < 100:
+        raise ValueError("sample_rows must be at least 100")
     items = embeddings.selectExpr("CAST(vec_id AS bigint) AS id", "embedding AS content")
-    count, length = items.agg(F.count("*"), F.max(F.array_size("content"))).first()
-    index = CrossPolytopes.tuned(count, length or 1, threshold, recall, probes, seed)
+    fit = partial(_fit_lengths, threshold, recall, probes, seed)
+    fitted = map_batches(_sample_by_length(items, sample_rows, seed), fit, _FITTED_SCHEMA)
+    indexes = {length: CrossPolytopes(*fields) for length, *fields in fitted.collect()}
     similarity = Similarity(
         digest=_digest,
-        sketch=partial(over_batches, partial(_sketch, index), SKETCH_SCHEMA),
+        sketch=partial(over_batches, partial(_sketch, indexes), SKETCH_SCHEMA),
         payload=lambda vector: vector,
+        size=lambda vector: 8 * F.size(vector),
         similar=partial(_similar, threshold),
     )
     return link_classes(items, similarity).selectExpr(
@@ -127,6 +186,27 @@ def embedding_components(
     )
 
 
+def fit_index(
+    sample: np.ndarray, count: int, threshold: float, recall: float, probes: int, seed: int
+) -> CrossPolytopes:
+    """The cheaper of plain and centred tables for ``count`` vectors like the unit rows given.
+
+    Centring keeps all distances but widens angles: it parts unrelated vectors, and also makes a
+    pair at the threshold harder to find. So its tables are sized for the widest angle that such a
+    pair can span, on average over the sample.
+    """
+    tune = partial(CrossPolytopes.tuned, count, sample.shape[1])
+    if not len(sample):
+        return tune(threshold, recall, probes, seed)
+    unrelated = sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+    plain, centre = tune(threshold, recall, probes, seed, unrelated), unrelated.mean(axis=0)
+    squared_gap, squared_radii = 2 * (1 - threshold), np.square(sample - centre).sum(axis=1)
+    widened = np.sqrt(1 - squared_gap / squared_radii.clip(squared_gap or 1)).mean()
+    centred = tune(widened, recall, probes, seed, unrelated - centre)
+    pays = centred.cost < _CENTRING_GAIN * plain.cost
+    return replace(centred, centre=centre.tolist()) if pays else plain
+
+
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthogonal Walsh-Hadamard transform of each column, whose length is a power of two."""
     length, count = columns.shape
@@ -171,24 +251,63 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.ldexp(matrix, -exponents), lengths
 
 
-def _sketch(index: CrossPolytopes, vectors: pa.Array) -> pa.Array:
-    step = index.vectors_at_once
-    starts = range(0, len(vectors), step)
-    return pa.concat_arrays([_sketch_some(index, vectors.slice(start, step)) for start in starts])
-
-
-def _sketch_some(index: CrossPolytopes, vectors: pa.Array) -> pa.Array:
-    matrix, lengths = _matrix(vectors)
+def _directions(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that can be linked, scaled to length 1, and which those are."""
+    matrix, _ = _matrix(vectors)
     usable = matrix.any(axis=1)
-    buckets = index.buckets(matrix)
-    homes, probes = buckets[:, :, 0], buckets[:, :, 1:]
-    return to_struct(
-        size=lengths.astype(np.int64),
-        buckets=to_lists(homes[usable].ravel(), homes[0].size * usable),
-        probes=to_lists(probes[usable].ravel(), probes[0].size * usable),
+    return _unit_rows(matrix[usable]), usable
+
+
+def _sample_by_length(items: DataFrame, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` vectors of each ``length`` with the ``count`` of all, sorted into groups."""
+    sized = items.withColumn("length", F.array_size("content")).where("length > 0").dropna()
+    counts = sized.groupBy("length").agg(F.count_distinct("id").alias("count"))
+    # The longest vector bounds the number of lengths.
+    return (
+        sized.join(F.broadcast(counts.where("count > 1")), "length")
+        .where(F.pmod(F.xxhash64(F.lit(seed), "id"), "count") < rows)
+        .groupBy("length", "count", "id")
+        .agg(F.max("content").alias("content"))
+        .repartition("length")
+        .sortWithinPartitions("length", "id")
     )
 
 
+def _fit_lengths(
+    threshold: float, recall: float, probes: int, seed: int, batches: Batches
+) -> Batches:
+    for group in sorted_groups(batches, "length"):
+        rows = pa.concat_batches(list(group))
+        sample, _ = _directions(rows["content"])
+        index = fit_index(sample, rows["count"][0].as_py(), threshold, recall, probes, seed)
+        fields = {"length": sample.shape[1], **asdict(index), "centre": np.array(index.centre)}
+        yield pa.RecordBatch.from_pylist([fields])
+
+
+def _sketch(indexes: Mapping[int, CrossPolytopes], vectors: pa.Array) -> pa.Array:
+    """Hash the vectors of each length by its own tables. The only one of its length has none."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    nowhere = to_lists(np.zeros(0, np.int64), np.zeros(1, int))
+    sketches, hashed = [to_struct(buckets=nowhere, probes=nowhere)], []
+    for length in indexes.keys() & sorted_distinct(lengths).tolist():
+        index, rows = indexes[length], np.flatnonzero(lengths == length)
+        for part in np.array_split(rows, math.ceil(len(rows) / index.vectors_at_once)):
+            directions, usable = _directions(vectors.take(part))
+            if usable.any():
+                sketches.append(_as_sketches(index.buckets(directions) ^ length))
+                hashed.extend(part[usable])
+    places = np.zeros(len(vectors), int)
+    places[hashed] = np.arange(1, len(hashed) + 1)
+    return pa.concat_arrays(sketches).take(places)
+
+
+def _as_sketches(buckets: np.ndarray) -> pa.Array:
+    def lists(names: np.ndarray) -> pa.Array:
+        return to_lists(names.ravel(), np.full(len(names), names[0].size))
+
+    return to_struct(buckets=lists(buckets[:, :, 0]), probes=lists(buckets[:, :, 1:]))
+
+
 def _similar(threshold: float, vectors: pa.Array) -> np.ndarray:
     matrix, lengths = _matrix(vectors)
     products = matrix @ matrix.T

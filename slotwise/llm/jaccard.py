@@ -2,6 +2,9 @@
 
 Documents that agree in all rows of any band of their MinHash signatures are candidates (Broder,
 1997). Candidates are then compared on their full sets of n-grams, so no link is a false one.
+
+Pages that share a template agree in some bands without being alike, and would all be compared with
+each other. Such crowded buckets are first split by the pages' rare n-grams, which loses no link.
 """
 
 from __future__ import annotations
@@ -26,9 +29,11 @@ from slotwise.llm.arrays import (
     to_lists,
     to_struct,
 )
-from slotwise.llm.links import SKETCH_SCHEMA, Similarity, link_classes
-from slotwise.llm.tasks import over_texts
+from slotwise.llm.links import CROWD, SKETCH_SCHEMA, Similarity, link_classes
+from slotwise.llm.tasks import over_batches, over_texts, store_wide_rows
 from slotwise.llm.words import WORD, Words
+from slotwise.operators.joins import splittable_join
+from slotwise.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 4096
 
@@ -66,16 +71,19 @@ def jaccard_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Data
     threshold; a tie links. Words are compared as they stand. A class holds all documents that
     links connect, and its least id names it and is the one kept.
 
-    A text with fewer words than an n-gram is one n-gram. Null, empty and blank texts link with
-    nothing. Rows that share an id are one document, and a row with a null id is kept, with a null
-    class. Other columns are not read.
+    A text with fewer words than an n-gram is one n-gram, and a very long one is hashed and compared
+    whole. Null, empty and blank texts link with nothing. Rows that share an id are one document,
+    and a row with a null id is kept, with a null class. An empty table gives no rows. Other columns
+    are not read.
     """
     sketch = partial(_sketch, shingling.width, *shingling.banding())
     similarity = Similarity(
         digest=_digest,
         sketch=partial(over_texts, sketch, SKETCH_SCHEMA),
         payload=partial(over_texts, partial(_shingle_sets, shingling.width), "binary"),
+        size=F.length,
         similar=partial(_similar, shingling.threshold),
+        traits=partial(_traits, shingling.threshold),
     )
     items = docs.selectExpr("CAST(doc_id AS bigint) AS id", "CAST(text AS string) AS content")
     return link_classes(items, similarity).selectExpr(
@@ -127,7 +135,6 @@ def _sketch(width: int, bands: int, rows: int, texts: pa.Array) -> pa.Array:
     for row in signatures.reshape(rows, bands, len(firsts)):
         buckets = mix64(buckets ^ row)
     return to_struct(
-        size=counts,
         buckets=to_lists(buckets.T.ravel().view(np.int64), bands * (counts > 0)),
         probes=to_lists(np.zeros(0, np.int64), np.zeros_like(counts)),
     )
@@ -139,6 +146,33 @@ def _shingle_sets(width: int, texts: pa.Array) -> pa.Array:
     return to_binary(np.concatenate(sets), np.array([len(it) for it in sets]))
 
 
+def _traits(threshold: float, sets: DataFrame) -> DataFrame:
+    """Traits of which any two linked texts share one: a prefix filter (Bayardo et al., 2007).
+
+    An n-gram is rare if at most ``CROWD`` of these texts hold it, and their least node is then a
+    trait of each. Two texts that share no rare n-gram can be linked only if the common ones alone
+    make up the threshold's share of both. All such texts have the null trait.
+    """
+    listed = sets.select("node", over_batches(_as_lists, "array<bigint>", "payload").alias("grams"))
+    held = store_wide_rows(listed, "grams").select(
+        "node", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
+    holders = held.groupBy("gram").agg(F.count("*").alias("count"), F.min("node").alias("least"))
+    trait = F.when(F.col("count") <= CROWD, F.col("least"))
+    shared = materialize(holders.where("count > 1").select("gram", trait.alias("trait")), "shared")
+    return (
+        splittable_join(held, shared, "gram")
+        .groupBy("node", "size", "trait")
+        .count()
+        .where(F.col("trait").isNotNull() | (F.col("count") / F.col("size") >= threshold))
+        .select("node", "trait")
+    )
+
+
+def _as_lists(sets: pa.Array) -> pa.Array:
+    return to_lists(*from_binary(sets, np.int64))
+
+
 def _similar(threshold: float, sets: pa.Array) -> np.ndarray:
     """Intersections are products of 0/1 matrices over the n-grams that several sets hold."""
     shingles, sizes = from_binary(sets, np.uint64)

@@ -3,9 +3,9 @@
 Listing every pair in a bucket would send an item's content once per partner and per bucket. Here
 exact copies are first merged into one *node*. Nodes that tend to share buckets form a *family*,
 which is split into *blocks* of bounded size, and two blocks form a *tile*. A node travels once to
-its tile with each block of a family in which it has a candidate, and a tile is verified with one
-matrix product. So every pair is judged in exactly one tile, a huge group of near copies spreads
-over many tasks, and what leaves a tile is one row per node instead of one per pair.
+its tile with each block in which it has a candidate, and a tile is verified with one matrix
+product. So every pair is judged in exactly one tile, a huge group of near copies spreads over many
+tasks, and what leaves a tile is one row per node instead of one per pair.
 """
 
 from __future__ import annotations
@@ -19,14 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.tasks import CHUNK_BYTES, Batches, map_batches, sorted_groups
+from slotwise.llm.tasks import CHUNK_BYTES, Batches, map_batches, sorted_groups, store_wide_rows
 from slotwise.operators.components import least_connected
 from slotwise.operators.joins import salted_join, splittable_join
 from slotwise.sources.scratch import materialize
 
-SKETCH_SCHEMA = "size bigint, buckets array<bigint>, probes array<bigint>"
+SKETCH_SCHEMA = "buckets array<bigint>, probes array<bigint>"
+
+# A bucket with more entries than this is crowded.
+CROWD = 64
 
 _NODES_AT_ONCE = 48
+# The Bloom filter of the candidates' ids has at most this many words of 64 bits.
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -34,18 +39,23 @@ class Similarity:
     """One kind of similarity, as functions of an item's content.
 
     ``digest`` is equal for exact copies only. ``sketch`` gives a struct of ``SKETCH_SCHEMA``: the
-    payload's number of elements, the buckets that the item lies in (none if it can have no link),
-    and further buckets that it only looks into. ``payload`` is what verification needs, and
-    ``similar`` takes several payloads and says for every two of them whether they are linked.
-    A block holds about ``block_nodes`` nodes or ``block_elements`` payload elements at most.
+    buckets that the item lies in (none if it can have no link), and further buckets that it only
+    looks into. ``payload`` is what verification needs, and ``size`` the bytes that a payload takes
+    there. ``similar`` takes several payloads and says for every two of them whether they are
+    linked. A block holds about ``block_nodes`` nodes or ``block_bytes`` of payloads at most.
+
+    ``traits`` tells apart the nodes of crowded buckets. From their ``node`` and ``payload`` it
+    gives rows of ``node`` and ``trait``, such that any two of them that are linked share a trait.
     """
 
     digest: Callable[[Column], Column]
     sketch: Callable[[Column], Column]
     payload: Callable[[Column], Column]
+    size: Callable[[Column], Column]
     similar: Callable[[pa.Array], np.ndarray]
+    traits: Callable[[DataFrame], DataFrame] | None = None
     block_nodes: int = 256
-    block_elements: int = 500_000
+    block_bytes: int = 4_000_000
 
 
 def link_classes(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -64,15 +74,14 @@ def link_classes(items: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_merge_copies(sketches), "members")
     nodes = members.where("id = node").select("id", "digest", "copies")
 
-    placed = _form_families(sketches.join(nodes, ["id", "digest"], "left_semi"), similarity)
-    candidates = nodes.join(placed.select(F.col("node").alias("id")), "id", "left_semi")
-    payloads = (
-        items.join(candidates, "id")
-        .groupBy(F.col("id").alias("node"), "copies")
-        .agg(F.max_by(content, similarity.digest(content) == F.col("digest")).alias("content"))
-        .select("node", "copies", similarity.payload(content).alias("payload"))
-    )
-    findings = materialize(_verify(_visits(placed).join(payloads, "node"), similarity), "findings")
+    own_sketches = sketches.join(nodes, ["id", "digest"], "left_semi")
+    met = _meetings(_entries(own_sketches))
+    payloads = _fetch_payloads(items, nodes, met, similarity)
+    if similarity.traits and not met.where("is_crowded").isEmpty():
+        met = _split_crowds(met, payloads, similarity.traits)
+    placed = _form_families(met, payloads, similarity)
+    visits = _visits(placed).join(payloads.drop("bytes"), "node")
+    findings = materialize(_verify(visits, similarity), "findings")
 
     roots = least_connected(findings.selectExpr("node AS high", "root AS low"))
     linked = (
@@ -101,60 +110,110 @@ def _merge_copies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _form_families(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of all buckets that hold a candidate pair, each with its node's family.
-
-    A node follows the least node that it meets. The followers of one ``leader`` are a family, which
-    has as many ``blocks`` as they fill.
-    """
-    load = F.greatest(F.lit(1 / similarity.block_nodes), F.col("size") / similarity.block_elements)
-    entries = sketches.select(
+def _entries(sketches: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``bucket`` that it lies in (``is_home``) or looks into."""
+    return sketches.select(
         F.col("id").alias("node"),
         F.size("buckets").alias("homes"),
         F.posexplode(F.concat("buckets", "probes")).alias("place", "bucket"),
     ).selectExpr("bucket", "node", "place < homes AS is_home")
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """The entries of all buckets that hold a candidate pair, each with its bucket's least node."""
     shared = (
         entries.groupBy("bucket")
         .agg(
             F.min(F.when(F.col("is_home"), F.col("node"))).alias("leader"),
             (F.min("node") < F.max("node")).alias("has_pair"),
+            (F.count("*") > CROWD).alias("is_crowded"),
         )
         .where("has_pair AND leader IS NOT NULL")
     )
-    met = materialize(splittable_join(entries, shared.drop("has_pair"), "bucket"), "buckets")
-
-    followers = (
-        met.select("node", "leader")
-        .unionByName(sketches.select(F.col("id").alias("node"), load.alias("load")), True)
-        .groupBy("node")
-        .agg(F.min("leader").alias("leader"), F.max("load").cast("decimal(20, 9)").alias("load"))
-        .where("leader IS NOT NULL")
+    return materialize(splittable_join(entries, shared.drop("has_pair"), "bucket"), "buckets")
+
+
+def _fetch_payloads(
+    items: DataFrame, nodes: DataFrame, met: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``payload``, its ``bytes`` and the ``copies`` of every ``node`` that has a candidate.
+
+    A Bloom filter of fixed size is applied to the scan, so other items are hardly ever shuffled.
+    """
+    ids, content = met.select(F.col("node").alias("id")), F.col("content")
+    word = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(_FILTER_WORDS))
+    bit = _bit("xxhash64(id)")
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    payloads = (
+        items.withColumn("word", word)
+        .join(F.broadcast(words), "word")
+        .where(bit.bitwiseAND(F.col("bits")) != 0)
+        .join(nodes.join(ids.distinct(), "id", "left_semi"), "id")
+        .groupBy(F.col("id").alias("node"), "copies")
+        .agg(F.max_by(content, similarity.digest(content) == F.col("digest")).alias("content"))
+        .select("node", "copies", similarity.payload(content).alias("payload"))
+    )
+    sized = payloads.withColumn("bytes", similarity.size(F.col("payload")))
+    return store_wide_rows(sized, "payloads")
+
+
+def _split_crowds(
+    met: DataFrame, payloads: DataFrame, traits_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace every crowded bucket by one for each trait in it. No linked pair is parted."""
+    crowded = met.where("is_crowded")
+    traits = traits_of(payloads.join(crowded.select("node").distinct(), "node", "left_semi"))
+    finer = crowded.join(traits, "node").select(
+        F.xxhash64("bucket", "trait").alias("bucket"), "node", "is_home"
     )
+    return met.where("NOT is_crowded").unionByName(_meetings(finer))
+
+
+def _form_families(met: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give every entry its node's family, and the node's ``turn``: its block within that.
+
+    A node follows the least node that it meets. The followers of one ``leader`` are a family, which
+    has as many ``blocks`` as they fill.
+    """
+    load = F.greatest(F.lit(1 / similarity.block_nodes), F.col("bytes") / similarity.block_bytes)
+    loads = payloads.select("node", load.cast("decimal(20, 9)").alias("load"))
+    followers = met.groupBy("node").agg(F.min("leader").alias("leader")).join(loads, "node")
     filled = followers.groupBy("leader").agg(F.ceil(F.sum("load")).cast("bigint").alias("blocks"))
     families = splittable_join(followers.drop("load"), filled, "leader")
-    return materialize(met.drop("leader").join(families, "node"), "families")
+    families = families.withColumn("turn", F.pmod(F.xxhash64("node"), "blocks"))
+    return materialize(met.drop("leader", "is_crowded").join(families, "node"), "families")
 
 
 def _visits(placed: DataFrame) -> DataFrame:
-    """Each node with its ``block`` and every tile, named by its two blocks, that it travels to."""
+    """Each node with its ``block`` and every tile, named by its two blocks, that it travels to.
+
+    The blocks of a family that hold a candidate are marked in one word, so a node meets a family
+    once per bucket, however large it is. Beyond 64 blocks, some share a mark and get extra visits.
+    """
     present = placed.groupBy("bucket", F.col("leader").alias("other")).agg(
         F.max("blocks").alias("other_blocks"),
+        F.bit_or(_bit("turn")).alias("marks"),
         F.max("is_home").alias("other_is_home"),
         (F.min("node") < F.max("node")).alias("has_several"),
     )
-    own = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks"))
     other = F.xxhash64("other", "turn")
     return (
         salted_join(placed, present, "bucket")
         .where("(is_home OR other_is_home) AND (leader != other OR has_several)")
-        .select("node", own.alias("block"), "other", "other_blocks")
-        .distinct()
+        .groupBy("node", F.xxhash64("leader", "turn").alias("block"), "other", "other_blocks")
+        .agg(F.bit_or("marks").alias("marks"))
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .where(_bit("turn").bitwiseAND(F.col("marks")) != 0)
         .withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
         .select("node", "block", "low", "high")
     )
 
 
+def _bit(number: str) -> Column:
+    """A word with the one bit set that the last six bits of an SQL expression name."""
+    return F.expr(f"shiftleft(1L, int({number} & 63))")
+
+
 def _verify(visits: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and each node linked in it: the ids linked, and the least node reached."""
     tiles = visits.repartition("low", "high").sortWithinPartitions("low", "high", "node")

@@ -12,7 +12,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from slotwise.llm.embedding_dedup import CrossPolytopes, embedding_components, hadamard
+from slotwise.llm import links, queries
+from slotwise.llm.embedding_dedup import CrossPolytopes, embedding_components, fit_index, hadamard
 from slotwise.llm.jaccard import Shingling, drop_near_duplicates, jaccard_classes
 from tests.building import by_key
 from tests.llm.corpus import (
@@ -25,6 +26,19 @@ from tests.llm.corpus import (
 )
 
 
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each join of one test, how many payloads it shuffles to verification."""
+    counts, verify = [], links._verify
+
+    def counted(rows, similarity):
+        counts.append(rows.count())
+        return verify(rows, similarity)
+
+    monkeypatch.setattr(links, "_verify", counted)
+    return counts
+
+
 def shingles(text: str | None) -> set[str]:
     words = words_of(text)
     starts = range(max(len(words) - 4, 1)) if words else []
@@ -75,6 +89,17 @@ def test_a_group_that_fills_several_blocks_keeps_every_link(spark, sql_settings)
     assert assert_matches_all_pairs(spark, [base] * 200 + near)[base].n_links == 899
 
 
+def test_pages_of_one_template_keep_their_links_and_are_hardly_compared(spark, visits):
+    template = prose("template", 120)
+    pages = [f"{template} {prose(number, 80)}" for number in range(1500)]
+    twins = [f"{page} twin" for page in pages[:300]]
+    # These have so little of their own that the template alone links some of them.
+    bare = [f"{template} {prose(-words, words)}" for words in range(40)]
+    rows = assert_matches_all_pairs(spark, pages + twins + bare)
+    assert [rows[it].n_links for it in (pages[0], pages[-1], bare[29], bare[30])] == [1, 0, 1, 0]
+    assert visits[0] < 2 * len(rows)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_the_banding_reaches_its_recall(threshold):
     bands, rows = Shingling(threshold=threshold, recall=0.999, max_hashes=200).banding()
@@ -169,14 +194,60 @@ def test_components_equal_those_of_all_pairs(spark):
     )
 
 
-def test_odd_vectors_link_with_nothing(spark):
+def around_one_direction(count: int, rng: np.random.Generator) -> np.ndarray:
+    """Unit vectors whose typical cosine is 0.5."""
+    vectors = rng.standard_normal((count, 64)) + 1
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_tables_are_centred_only_where_vectors_share_a_direction():
+    rng = np.random.default_rng(3)
+    shared = around_one_direction(1000, rng)
+    spread = shared * rng.choice([-1, 1], shared.shape)
+    with_copies = np.vstack([spread[:600], *[spread[:1]] * 400])
+    indexes = [fit_index(it, 10**5, 0.9, 0.99, 4, 0) for it in (shared, spread, with_copies)]
+    assert [bool(index.centre) for index in indexes] == [True, False, False]
+
+
+def test_the_query_finds_planted_links_among_vectors_of_one_direction(spark, tmp_path, visits):
+    rng = np.random.default_rng(4)
+    matrix = around_one_direction(4000, rng)
+    matrix[:1000] = [turned(it, rng.uniform(0.9001, 0.92), rng) / 3 for it in matrix[1000:2000]]
+    embeddings(spark, enumerate(matrix.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = by_key(queries.embedding_dedup(spark, str(tmp_path)), "vec_id")
+    found = np.array([rows[number].n_links for number in range(len(matrix))])
+    exact = (matrix @ matrix.T >= 0.9).sum(axis=1) - 1
+    assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum()
+    assert all(rows[1000 + n].component_id == (n if found[n] else 1000 + n) for n in range(1000))
+    assert visits[0] < 15 * len(matrix)
+
+
+def test_vectors_of_other_lengths_change_no_row(spark):
+    rng = np.random.default_rng(5)
+    firsts = rng.standard_normal((150, 64))
+    vectors = np.vstack([firsts, [turned(it, 0.9001, rng) for it in firsts]]).tolist()
+    strays = [[1.0] * 4096, [1.0] * 200, [2.0] * 200]
+    # At so low a recall, other tables would find other pairs.
+    alone, mixed = (
+        by_key(embedding_components(embeddings(spark, enumerate(it)), recall=0.5), "vec_id")
+        for it in (vectors, vectors + strays)
+    )
+    assert [mixed.pop(number).n_links for number in (300, 301, 302)] == [0, 1, 1]
+    assert mixed == alone and {row.n_links for row in alone.values()} == {0, 1}
+
+
+def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300])]
     apart = [(23, [1.0, 2.0, 0.0]), (24, [-1.0, -2.0]), (None, [1.0, 2.0])]
-    table = with_clashing_columns(embeddings(spark, [*enumerate(odd + odd), *usable, *apart]))
+    # The cosine of these two is 9 / 10, right at the threshold.
+    tied = [(25, [1.0, 0.0, 0.0, 0.0]), (26, [9.0, 3.0, 3.0, 1.0])]
+    rows = [*enumerate(odd + odd), *usable, *apart, *tied]
+    table = with_clashing_columns(embeddings(spark, rows))
     assert {n: row[1:] for n, row in by_key(embedding_components(table), "vec_id").items()} == {
         **{number: (0, number, True) for number in [*range(12), 23, 24, None]},
         **{number: (2, 20, number == 20) for number in (20, 21, 22)},
+        **{number: (1, 25, number == 25) for number in (25, 26)},
     }
 
 
