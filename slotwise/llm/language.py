@@ -43,27 +43,29 @@ class Prototypes:
     vectors: np.ndarray
 
 
-def fit_prototypes(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
+def fit_prototypes(
+    docs: DataFrame, dimensions: int = 2048, max_languages: int = MAX_LANGUAGES
+) -> Prototypes:
     """Bundle the whole ``text`` of every document into the prototype of its ``lang``.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count each time.
-    All sums are of integers, so the result does not depend on partitioning. More than
-    ``MAX_LANGUAGES`` languages raise an error, which bounds the size of the model.
+    All sums are of integers, so the result does not depend on partitioning.
+
+    The model travels to every task and takes ``8 * dimensions`` bytes a language. More than
+    ``max_languages``, as from a column of free text, raise an error; raise it to allow them.
     """
     if dimensions < 64 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
     known = docs.select(F.col("lang").cast("string"), "text").dropna()
-    per_task = map_batches(
-        known, partial(_bundle_languages, dimensions), "lang string, bundle array<bigint>"
-    )
+    bundles = partial(_bundle_languages, dimensions, max_languages)
+    per_task = map_batches(known, bundles, "lang string, bundle array<bigint>")
     totals = materialize(
         per_task.select("lang", F.posexplode("bundle").alias("place", "total"))
         .groupBy("lang", "place")
         .agg(F.sum("total").alias("total")),
         "prototypes",
     )
-    if totals.count() > MAX_LANGUAGES * dimensions:
-        raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
+    _check_languages(totals.count() // dimensions, max_languages)
     table = totals.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     vectors = table["total"].to_numpy().astype(np.float64).reshape(-1, dimensions)
     return Prototypes(tuple(table["lang"].unique().to_pylist()), _unit_rows(vectors))
@@ -74,7 +76,8 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     Only the text is read, all of it. A text that is null or has no letter is ``und`` with score 0,
     as is every text if no language was learned. A negative cosine scores 0, and a tie goes to the
-    first language. Repeated rows and rows with a null id are judged like any other.
+    first language. Repeated rows and rows with a null id are judged like any other, and an empty
+    table gives no rows.
     """
     nearest = over_texts(partial(_nearest, prototypes), "lang_pred string, score double", "text")
     return docs.select("doc_id", nearest.alias("nearest")).select("doc_id", "nearest.*")
@@ -138,7 +141,12 @@ def _folding() -> np.ndarray:
     return code_points("".join(folded))
 
 
-def _bundle_languages(dimensions: int, batches: Batches) -> Batches:
+def _check_languages(count: int, max_languages: int) -> None:
+    if count > max_languages:
+        raise ValueError(f"the documents name more than {max_languages} languages")
+
+
+def _bundle_languages(dimensions: int, max_languages: int, batches: Batches) -> Batches:
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(dimensions, np.int64))
     for chunk in text_chunks(batches):
         chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _LETTER))
@@ -148,8 +156,7 @@ def _bundle_languages(dimensions: int, batches: Batches) -> Batches:
             sums = bundle(rows["text"], languages.indices.to_numpy(), dimensions)
             for language, total in zip(languages.dictionary.to_pylist(), sums, strict=True):
                 totals[language] += total.astype(np.int64)
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
+        _check_languages(len(totals), max_languages)
     if totals:
         yield pa.record_batch({"lang": list(totals), "bundle": list(totals.values())})
 

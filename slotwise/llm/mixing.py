@@ -83,6 +83,9 @@ def plan_mix(
     Only whole documents are taken. A source misses its target by at most half of one document,
     counted with its repeated rows. A source without a positive weight gets nothing, and a budget
     beyond all caps is not used up.
+
+    A very long text is counted and taken whole, and a null or empty one has no words. A null source
+    is a source of its own. An empty table gives an empty mix.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative")

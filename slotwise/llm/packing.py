@@ -63,7 +63,10 @@ class FirstFit:
 def pack_documents(
     docs: DataFrame, encoding: Encoding, capacity: int = SEQUENCE_TOKENS, seed: int = 0
 ) -> DataFrame:
-    """The pieces of :func:`cut_pieces`, with their ids, each placed by :func:`place_pieces`."""
+    """The pieces of :func:`cut_pieces`, with their ids, each placed by :func:`place_pieces`.
+
+    A very long text fills as many sequences as it needs, and an empty table gives no pieces.
+    """
     return place_pieces(cut_pieces(docs, encoding, capacity), groups_for(docs), capacity, seed)
 
 

@@ -72,7 +72,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Null texts stay null, and texts shorter than a window stay whole. Rows that share an id are each
     returned, and take nothing from one another. A row with a null id is neither earlier nor later
-    than any other. Other columns are not read.
+    than any other. Every window of a very long text is judged. An empty table gives no rows. Other
+    columns are not read.
     """
     cut = _with_cuts(docs.select("doc_id", "text"), window)
     return cut.select(

@@ -71,7 +71,8 @@ def write_archives(
 
     Null html is an empty payload, a null or empty url is ``about:blank``, and characters that a
     url may not hold are percent-encoded. A repeated row is written again, as the same record. A
-    page with a null id is always a response. No pages give no archives. Other columns are not read.
+    page with a null id is always a response. A very long page is one record, written whole. No
+    pages give no archives. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = prepare_folder(spark, folder)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from slotwise.llm import language
 from slotwise.llm.arrays import mix64
 from slotwise.llm.language import bundle, fit_prototypes, identify_languages
 from tests.building import by_key
@@ -39,24 +39,41 @@ def prototypes(training):
     return fit_prototypes(with_clashing_columns(training))
 
 
-def test_a_profile_is_the_sum_of_its_bound_and_rotated_letters():
-    def letter(character: str) -> np.ndarray:
-        bits = np.unpackbits(mix64(ord(character) * 4 + np.arange(4)).view(np.uint8))
-        return 1 - 2 * bits.astype(int)
+def letter(character: str) -> np.ndarray:
+    bits = np.unpackbits(mix64(ord(character) * 4 + np.arange(4)).view(np.uint8))
+    return 1 - 2 * bits.astype(int)
+
+
+def profile(folded: str) -> np.ndarray:
+    grams = Counter(folded[start : start + 3] for start in range(len(folded) - 2))
+    return sum(
+        count.bit_length() * np.roll(letter(a), 128) * np.roll(letter(b), 64) * letter(c)
+        for (a, b, c), count in grams.items()
+    )
 
-    def profile(folded: str) -> np.ndarray:
-        grams = Counter(folded[start : start + 3] for start in range(len(folded) - 2))
-        return sum(
-            count.bit_length() * np.roll(letter(a), 128) * np.roll(letter(b), 64) * letter(c)
-            for (a, b, c), count in grams.items()
-        )
 
+def test_a_profile_is_the_sum_of_its_bound_and_rotated_letters():
     long = prose(0, 400)
     bundled = bundle(texts("Abab, ABAB 12 é", long, "x"), np.array([0, 1, 0]), 256)
     expected = [profile(" abab abab é ") + profile(" x "), profile(f" {long} ")]
     assert np.array_equal(bundled, expected)
 
 
+def test_predictions_and_scores_equal_those_of_one_document_at_a_time(spark):
+    def direction(values: list[str]) -> np.ndarray:
+        total = sum(profile(re.sub(r"[\W\d_]+", " ", f" {it.lower()} ")) for it in values)
+        return total / np.linalg.norm(total)
+
+    known = [sample(number) for number in range(40)]
+    mixed = [(n, f"{sample(n)[1].title()}, 12 {sample(3 * n + 1)[1]}!") for n in range(50, 70)]
+    plain = {name: direction([text for _, text, it in known if it == name]) for name in NAMES}
+    prototypes = fit_prototypes(documents(spark, known), dimensions=256)
+    rows = by_key(identify_languages(documents(spark, mixed), prototypes), "doc_id")
+    for number, text in mixed:
+        score, name = max((direction([text]) @ it, name) for name, it in plain.items())
+        assert rows[number][1:] == (name, pytest.approx(score))
+
+
 def test_held_out_texts_are_identified(spark, prototypes):
     held_out = [sample(number) for number in range(2000, 2400)]
     unlabelled = documents(spark, [(number, text.upper()) for number, text, _ in held_out])
@@ -97,7 +114,7 @@ def test_nothing_learned_means_undetermined(spark):
     assert identify_languages(documents(spark, [sample(1)]), untrained).first()[1:] == ("und", 0)
 
 
-def test_too_many_languages_are_refused(training, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 3)
+def test_too_many_languages_are_refused(training):
     with pytest.raises(ValueError, match="more than 3 languages"):
-        fit_prototypes(training)
+        fit_prototypes(training, max_languages=3)
+    assert len(fit_prototypes(training, max_languages=4).languages) == 4
