@@ -35,6 +35,11 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def sum_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact sum of each of several consecutive runs of integers."""
+    return np.diff(offsets_of(values)[offsets_of(counts)])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows that differ from the row before them in any column, and the first row."""
     is_start = np.zeros(len(columns[0]), bool)

@@ -14,15 +14,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.llm.alignment import align_documents, count_pairs
+from slotwise.llm.byte_level import ByteLevelModel
 from slotwise.llm.embedding_dedup import embedding_components
+from slotwise.llm.infilling import Infilling, fill_in_middle
 from slotwise.llm.jaccard import Shingling, drop_near_duplicates
-from slotwise.llm.language import Prototypes, fit_prototypes, identify_languages
+from slotwise.llm.language import MAX_LANGUAGES, Prototypes, fit_prototypes, identify_languages
 from slotwise.llm.mixing import fixed_weights, plan_mix
 from slotwise.llm.model_files import load_model, save_model
 from slotwise.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_documents
 from slotwise.llm.quality_classifier import SubwordClassifier, fit_classifier, score_quality
 from slotwise.llm.quality_rules import QualityModel, fit_quality_model, keep_good
+from slotwise.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
 from slotwise.llm.substrings import WINDOW_WORDS, without_repeats
+from slotwise.llm.tasks import write_wide_rows
 from slotwise.llm.token_files import write_token_files
 from slotwise.llm.tokenizing import Encoding
 from slotwise.llm.warc import read_archives, resolve_revisits, write_archives
@@ -35,12 +40,17 @@ _OPTIONS = {
     "destination": (str, "folder to create"),
     "labels": (str, "Parquet table of doc_id and quality, where 1 is good"),
     "model": (str, "folder that the matching train command wrote"),
+    "max_languages": (int, "most languages that the model may hold"),
     "threshold": (float, "least similarity of near copies"),
     "window": (int, "least number of words in a repeated passage"),
     "weights": (json.loads, 'such as {"books": 3}; a source that is not named weighs 1'),
     "budget": (float, "words of the mix, as a multiple of all words"),
     "max_epochs": (float, "most times that a source is read"),
     "tokenizer": (Path, "tokenizer file of the tokenizers library"),
+    "pieces": (Path, "SentencePiece model file"),
+    "rate_pct": (int, "percent of the texts to rearrange"),
+    "spm_pct": (int, "percent of those that begin with their suffix"),
+    "seed": (int, "changes every draw"),
     "end_id": (int, "id that follows each document"),
     "capacity": (int, "tokens in a sequence"),
     "captured": (datetime.fromisoformat, "when the pages were fetched"),
@@ -71,9 +81,12 @@ def apply_classifier(spark: SparkSession, source: str, model: str, destination:
     score_quality(spark.read.parquet(source), fitted).write.parquet(destination)
 
 
-def train_languages(spark: SparkSession, source: str, destination: str) -> None:
+def train_languages(
+    spark: SparkSession, source: str, destination: str, max_languages: int = MAX_LANGUAGES
+) -> None:
     """Fit and save a prototype for each value of the column lang."""
-    save_model(spark, fit_prototypes(spark.read.parquet(source)), destination)
+    prototypes = fit_prototypes(spark.read.parquet(source), max_languages=max_languages)
+    save_model(spark, prototypes, destination)
 
 
 def apply_languages(spark: SparkSession, source: str, model: str, destination: str) -> None:
@@ -138,6 +151,44 @@ def tokenize(
     write_token_files(spark.read.parquet(source), destination, _encoding(tokenizer, end_id))
 
 
+def encode_pieces(spark: SparkSession, source: str, destination: str, pieces: Path) -> None:
+    """Store the SentencePiece ids of every document."""
+    write_wide_rows(encode_documents(spark.read.parquet(source), _pieces(pieces)), destination)
+
+
+def decode_pieces(spark: SparkSession, source: str, destination: str, pieces: Path) -> None:
+    """Turn stored SentencePiece ids back into texts."""
+    decoded = decode_documents(spark.read.parquet(source), _pieces(pieces))
+    decoded.drop("ids").write.parquet(destination)
+
+
+def infill(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    rate_pct: int = Infilling.rate_pct,
+    spm_pct: int = Infilling.spm_pct,
+    seed: int = Infilling.seed,
+) -> None:
+    """Move the middle of some texts behind their end."""
+    infilling = Infilling(rate_pct, spm_pct, seed)
+    fill_in_middle(spark.read.parquet(source), infilling).write.parquet(destination)
+
+
+def align(
+    spark: SparkSession, source: str, destination: str, tokenizer: Path, pieces: Path
+) -> None:
+    """Align every document's tokens under a byte-level tokenizer and a SentencePiece model."""
+    byte_level = ByteLevelModel.from_file(tokenizer.name, str(tokenizer.parent), lead=" ")
+    aligned = align_documents(spark.read.parquet(source), byte_level, _pieces(pieces))
+    write_wide_rows(aligned, destination)
+
+
+def map_tokens(spark: SparkSession, source: str, destination: str) -> None:
+    """From stored alignments, count every linked pair of ids and mark each id's best partners."""
+    count_pairs(spark.read.parquet(source)).write.parquet(destination)
+
+
 def archive(spark: SparkSession, source: str, destination: str, captured: datetime) -> None:
     """Write pages as WARC archives."""
     write_archives(spark.read.parquet(source), destination, captured)
@@ -162,6 +213,11 @@ _COMMANDS = (
     mix,
     pack,
     tokenize,
+    encode_pieces,
+    decode_pieces,
+    infill,
+    align,
+    map_tokens,
     archive,
     unarchive,
 )
@@ -206,3 +262,7 @@ def _read_labels(spark: SparkSession, path: str) -> DataFrame:
 
 def _encoding(tokenizer: Path, end_id: int) -> Encoding:
     return Encoding.from_file(tokenizer.name, end_id, str(tokenizer.parent))
+
+
+def _pieces(path: Path) -> PieceModel:
+    return PieceModel.from_file(path.name, str(path.parent))

@@ -11,23 +11,29 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.llm.alignment import align_documents, count_pairs, score_links, spelled_groups
+from slotwise.llm.byte_level import ByteLevelModel
 from slotwise.llm.embedding_dedup import embedding_components
+from slotwise.llm.infilling import fill_in_middle, restored
 from slotwise.llm.jaccard import jaccard_classes
 from slotwise.llm.language import fit_prototypes, identify_languages
 from slotwise.llm.mixing import Mix, cycling_weights, plan_mix
 from slotwise.llm.packing import cut_pieces, groups_for, place_pieces
 from slotwise.llm.quality_classifier import fit_classifier, score_quality
 from slotwise.llm.quality_rules import QualityModel, assess_quality, fit_quality_model
+from slotwise.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
 from slotwise.llm.substrings import cut_repeats
-from slotwise.llm.tasks import text_or_empty
+from slotwise.llm.tasks import store_wide_rows, text_or_empty
 from slotwise.llm.token_files import read_token_files, write_token_files
 from slotwise.llm.tokenizing import Encoding
 from slotwise.llm.warc import read_archives, write_archives
 from slotwise.llm.words import WHITE_SPACE
 from slotwise.sources.raw import table_path
-from slotwise.sources.scratch import scratch_folder
+from slotwise.sources.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 FILE_END_ID = 1
 PACKING_END_ID = 2
 
@@ -109,6 +115,38 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text decoded from them."""
+    docs, model = read_table(spark, source, "documents"), PieceModel.from_file(PIECE_MODEL_FILE)
+    return decode_documents(encode_documents(docs, model), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, and digests of the new and old text."""
+    examples = fill_in_middle(read_table(spark, source, "documents"))
+    texts = {"output_sha256": "text", "restored_sha256": restored(F.col("text"), F.col("form"))}
+    return examples.withColumns({name: F.sha2(it, 256) for name, it in texts.items()}).drop("text")
+
+
+def token_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual that is."""
+    byte_level = ByteLevelModel.from_file(BYTE_LEVEL_FILE, lead=" ")
+    pieces = PieceModel.from_file(PIECE_MODEL_FILE)
+    aligned = align_documents(read_table(spark, source, "documents"), byte_level, pieces)
+    # Once stored, this number tells rows apart even where ids repeat or are null.
+    aligned = store_wide_rows(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    scores = score_links(aligned, materialize(count_pairs(aligned), "pairs"), key="row")
+    digest = F.when(F.col("n_links") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
+    described = aligned.select("row", *sizes, digest.alias("groups_sha256"))
+    return described.join(scores, "row").select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the source folder, with all its columns."""
     return spark.read.parquet(table_path(source, name))

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from slotwise.llm.arrays import from_binary
+from slotwise.llm.arrays import from_binary, offsets_of, sum_runs, to_binary
 from slotwise.llm.words import Words
 
 # A document's ids are exchanged as the bytes of little-endian unsigned 32-bit integers.
@@ -25,6 +25,7 @@ ID_TYPE = "<u4"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED_WORD = 100
 
 # The text preparation of a lower-casing word tokenizer, as its file states it. No token of such a
 # tokenizer depends on anything beyond its own word, so a word's ids can be remembered.
@@ -58,7 +59,7 @@ _WORD_BY_WORD = {
 _MARKER_TOKEN = re.compile(r"<\|\w+\|>")
 
 # Latin and Cyrillic letters, which that preparation only puts in lower case, one for one.
-_PLAIN_LETTERS = "".join(
+PLAIN_LETTERS = "".join(
     letter
     for letter in map(chr, [*range(0x180), *range(0x400, 0x460)])
     if letter.isalpha() and len(letter.lower()) == 1
@@ -66,7 +67,7 @@ _PLAIN_LETTERS = "".join(
 # A byte-level vocabulary spells each byte as its Latin-1 character, but counts the invisible ones
 # on from 256.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLINGS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+BYTE_SPELLINGS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -79,10 +80,7 @@ class Encoding:
     @classmethod
     def from_file(cls, name: str, end_id: int, folder: str | None = None) -> Encoding:
         """Read the tokenizer ``name`` from ``folder``, by default the one in ``TOKENIZER_DIR``."""
-        folder = folder or os.environ.get(FOLDER_VARIABLE)
-        if not folder:
-            raise ValueError(f"name the folder of {name}, or set {FOLDER_VARIABLE}")
-        return cls(Path(folder, name).read_text(encoding="utf-8"), end_id)
+        return cls(tokenizer_path(name, folder).read_text(encoding="utf-8"), end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has.
@@ -94,6 +92,14 @@ class Encoding:
         return ended.astype(ID_TYPE, copy=False), counts + 1
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """Where the file ``name`` lies in ``folder``, by default the one in ``TOKENIZER_DIR``."""
+    folder = folder or os.environ.get(FOLDER_VARIABLE)
+    if not folder:
+        raise ValueError(f"name the folder of {name}, or set {FOLDER_VARIABLE}")
+    return Path(folder, name)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Kept for the life of a Python worker, so that later tasks find its words remembered."""
@@ -103,20 +109,22 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     is_word_by_word = all(layout[step] == _WORD_BY_WORD[step] for step in _WORD_BY_WORD)
     only_markers = all(_MARKER_TOKEN.fullmatch(it["content"]) for it in layout["added_tokens"])
     if is_word_by_word and only_markers:
-        stem_ids = _Remembered(partial(_merge_letters, tokenizer.model.tokenize))
-        return partial(_encode_words, stem_ids, _Remembered(partial(_encode_text, tokenizer)))
+        stem_ids = Remembered(partial(_merge_letters, tokenizer.model.tokenize))
+        return partial(_encode_words, stem_ids, Remembered(partial(_encode_text, tokenizer)))
     return partial(_encode_texts, tokenizer)
 
 
-class _Remembered(dict):
-    """The ids of a bounded number of spellings."""
+class Remembered(dict):
+    """The ids of a bounded number of short spellings."""
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
         self._encode = encode
 
     def __missing__(self, spelling: str) -> bytes:
-        self[spelling] = ids = self._encode(spelling)
+        ids = self._encode(spelling)
+        if len(spelling) <= _LONGEST_REMEMBERED_WORD:
+            self[spelling] = ids
         return ids
 
     def look_up(self, spellings: pa.Array) -> pa.Array:
@@ -128,9 +136,27 @@ class _Remembered(dict):
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(encoded.indices)
 
+    def encode_parts(
+        self, texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and how many each has, from parts that are encoded by themselves.
+
+        ``may_cut`` takes the texts' bytes and says for all but the first whether a part may begin.
+        It may look one byte ahead, so its answer for the last byte of a text is not used.
+        """
+        data, sizes = from_binary(texts, np.uint8)
+        is_bound, text_bounds = np.zeros(len(data) + 1, bool), offsets_of(sizes)
+        is_bound[1:-1] = may_cut(data)
+        is_bound[text_bounds - 1] = False
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        parts = to_binary(data, np.diff(bounds)).view(pa.string())
+        ids, counts = from_binary(self.look_up(parts), np.uint32)
+        return ids, sum_runs(counts, np.diff(np.searchsorted(bounds, text_bounds)))
+
 
 def _encode_words(
-    stem_ids: _Remembered, other_ids: _Remembered, texts: pa.Array
+    stem_ids: Remembered, other_ids: Remembered, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encode each distinct word once. Most are plain letters, perhaps followed by punctuation.
 
@@ -138,7 +164,7 @@ def _encode_words(
     """
     words = Words(texts)
     stems = pc.ascii_rtrim(words.vocabulary, string.punctuation)
-    tails = pc.utf8_ltrim(words.vocabulary, _PLAIN_LETTERS)
+    tails = pc.utf8_ltrim(words.vocabulary, PLAIN_LETTERS)
     both = pc.add(pc.binary_length(stems), pc.binary_length(tails))
     is_plain = pc.equal(both, pc.binary_length(words.vocabulary))
     per_word = pc.binary_join_element_wise(
@@ -161,5 +187,5 @@ def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
 
 def _merge_letters(merge: Callable[[str], list], stem: str) -> bytes:
     """Plain letters in lower case need no preparation, which costs more than merging them does."""
-    spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+    spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_SPELLINGS)
     return array("I", [token.id for token in merge(spelled)]).tobytes()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations
 
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ ODD_TEXTS = [
 ]
 
 
+# Short texts of what trips tokenizers: runs of white space, marks, contractions and rare scripts.
+_TRICKY_PARTS = [
+    *"  \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\ufeff\ufffd.,'-=<_19aaeinrstTéßяж漢字😀",
+    *["    ", " the", "ing", "'s", "'re", "<s>", "<0x41>", "<unk>", "<|endoftext|>", "e\u0301"],
+]
+TRICKY_TEXTS = st.lists(st.sampled_from(_TRICKY_PARTS), max_size=40).map("".join) | st.text()
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """From an id and a text, and optionally a language and a source."""
     full = [(*row, *(None, "web")[len(row) - 2 :], len(row[1] or "")) for row in rows]
@@ -63,6 +73,10 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def texts(*values: str) -> pa.Array:
     return pa.array(values, pa.string())
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import shlex
 from collections import Counter
 from functools import partial
@@ -12,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotwise.llm.cli import main
-from slotwise.llm.queries import TOKENIZER_FILE
-from slotwise.llm.tokenizing import FOLDER_VARIABLE
+from slotwise.llm.queries import BYTE_LEVEL_FILE, PIECE_MODEL_FILE, TOKENIZER_FILE
+from slotwise.llm.tokenizing import tokenizer_path
 from tests.building import arrow_table, side_by_side
 from tests.llm.corpus import junk, prose
 
@@ -35,6 +34,9 @@ CHAINS = [
     ["dedup-passages"],
     ["pack --tokenizer {1} --end-id 2 --capacity 100"],
     ["tokenize --tokenizer {1} --end-id 2"],
+    ["encode-pieces --pieces {2}", "decode-pieces --pieces {2} --source {0}/encode-pieces"],
+    ["infill --rate-pct 100 --spm-pct 0"],
+    ["align --pieces {2} --tokenizer {3}", "map-tokens --source {0}/align"],
 ]
 
 
@@ -48,8 +50,8 @@ def folder(spark, tmp_path_factory) -> Path:
     pq.write_table(arrow_table("page_id bigint, url string, html string", PAGES), path / "pages")
     vectors = "VALUES (1, array(1d, 0)), (2, array(2d, 1)), (3, array(-1d, 0)) t(vec_id, embedding)"
     spark.sql(vectors).write.parquet(f"{path}/embeddings")
-    tokenizer = Path(os.environ[FOLDER_VARIABLE], TOKENIZER_FILE)
-    quoted = [shlex.quote(str(it)) for it in (path, tokenizer)]
+    tokenizers = map(tokenizer_path, (TOKENIZER_FILE, PIECE_MODEL_FILE, BYTE_LEVEL_FILE))
+    quoted = [shlex.quote(str(it)) for it in (path, *tokenizers)]
 
     def run(chain: list[str]) -> None:
         for line in chain:
@@ -91,6 +93,21 @@ def test_sequences_and_token_files_hold_the_same_tokens(folder):
     assert max(len(ids) for _, ids in sequences) == 4 * 100
 
 
+def test_texts_come_back_from_their_stored_pieces(folder):
+    originals = stored(folder / "docs", "doc_id", "text")
+    assert stored(folder / "decode-pieces", "doc_id", "text") == originals
+
+
+def test_infilling_follows_its_options(folder):
+    examples = stored(folder / "infill", "form", "text")
+    assert Counter((form, text[:3]) for form, text in examples) == {("psm", "<P>"): 42}
+
+
+def test_every_aligned_id_has_a_best_partner(folder):
+    pairs = stored(folder / "map-tokens", "a_id", "is_best")
+    assert {number for number, is_best in pairs if is_best} == dict(pairs).keys() != set()
+
+
 def test_pages_come_back_from_their_archives(folder):
     restored = stored(folder / "unarchive", "page_id", "url", "payload")
     assert restored == [(number, url, html.encode()) for number, url, html in PAGES]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from functools import partial
@@ -11,9 +12,11 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from slotwise.llm import queries, sql
+from slotwise.llm.tokenizing import tokenizer_path
 from slotwise.sources.scratch import materialize
 from tests.building import by_key, side_by_side
 from tests.comparing import assert_same_rows
@@ -36,6 +39,12 @@ COLUMNS = {
     queries.warc_round_trip: """page_id bigint, payload_bytes bigint, payload_digest string,
         record_type string, refers_to bigint""",
     queries.substring_dedup: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
+    queries.sentencepiece_round_trip: """doc_id bigint, n_tokens bigint, ids_sha256 string,
+        decoded_sha256 string""",
+    queries.infilling: """doc_id bigint, n bigint, form string, prefix_chars bigint,
+        middle_chars bigint, output_sha256 string, restored_sha256 string""",
+    queries.token_alignment: """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint,
+        n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string""",
 }
 
 
@@ -79,6 +88,7 @@ def test_each_query_has_its_columns(results, query):
         (queries.jaccard_join, sql.SHINGLE_CLASSES),
         (queries.warc_round_trip, sql.ARCHIVED_PAGES),
         (queries.substring_dedup, sql.WITHOUT_REPEATED_PASSAGES),
+        (queries.infilling, sql.INFILLED_TEXTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -118,6 +128,23 @@ def test_files_and_sequences_hold_the_same_number_of_tokens(results):
     assert_same_rows(packed, results[queries.token_files].select("doc_id", "n_tokens").collect())
 
 
+def test_checksums_are_those_of_the_tokenizers_own_ids(results, docs):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path("word_bpe_49k.json")))
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    ids = {number: encode(row.text or "").ids for number, row in docs.items()}
+
+    def checksum(numbers: list[int]) -> int:
+        return zlib.crc32(np.array(numbers, "<u4").tobytes())
+
+    start = 0
+    for number, row in sorted(by_key(results[queries.token_files], "doc_id").items()):
+        assert row[1:] == (start, len(ids[number]) + 1, checksum([*ids[number], 1]))
+        start += row.n_tokens
+    for piece in results[queries.packing].collect():
+        own = [*ids[piece.doc_id], 2][piece.start : piece.start + piece.length]
+        assert (piece.length, piece.ids_crc32) == (len(own), checksum(own))
+
+
 def test_the_pipeline_packs_only_documents_that_the_rules_keep(results):
     pieces = results[corpus_pipeline.run].collect()
     assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
@@ -139,7 +166,10 @@ def test_each_stage_acts_on_planted_cases_and_passes_odd_rows(spark, medium_sour
     alone = results[queries.substring_dedup].where("n_removed = 0")
     chosen = sorted(set(by_key(sound, "doc_id")) & set(by_key(alone, "doc_id")))[:4]
     first, second, third, fourth = (docs[number].text for number in chosen)
+    words = words_of(f"{first} {second} {third} {fourth}")
+    very_long = " ".join(random.Random(0).choices(words, k=200_000))
     rows = [
+        *[(6, very_long), (7, f"{very_long} more"), (8, " ".join(very_long.split()[:90_000]))],
         *[(1, first), (1, first), (2, first), (3, f"{first} more"), (4, second, None, None)],
         (5, f"{third}\n{' '.join(words_of(second)[40:110])}"),
         (None, fourth),
@@ -151,9 +181,10 @@ def test_each_stage_acts_on_planted_cases_and_passes_odd_rows(spark, medium_sour
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     _, good, distinct, cut, mixed, packed = (table.collect() for table in tables)
-    assert Counter(row.doc_id for row in good) == Counter([1, 1, 2, 3, 4, 5, None])
-    assert Counter(row.doc_id for row in distinct) == Counter([1, 4, 5, None])
-    assert dict(row[:2] for row in cut) == {1: first, 4: second, 5: third, None: fourth}
+    assert Counter(row.doc_id for row in good) == Counter([1, 1, 2, 3, 4, 5, 6, 7, 8, None])
+    assert Counter(row.doc_id for row in distinct) == Counter([1, 4, 5, 6, 8, None])
+    left = {1: first, 4: second, 5: third, 6: very_long, None: fourth}
+    assert dict(row[:2] for row in cut) == left
     assert len(mixed) > len(cut) and set(mixed) <= set(cut)
     starts = Counter(row.doc_id for row in packed if row.start == 0)
     assert starts == Counter(row.doc_id for row in mixed)
