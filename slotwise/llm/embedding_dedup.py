@@ -29,8 +29,9 @@ from slotwise.llm.tasks import Batches, map_batches, over_batches, sorted_groups
 _ROTATION_STEPS = 3
 # Below this many dimensions, three steps are a poor stand-in for a random rotation.
 _LEAST_DIMENSIONS = 32
-# Verifying a pair that met by chance costs about as much as this many bucket entries.
-_CHANCE_COST = 16
+# A stranger in a bucket costs about as much as this many entries: both vectors' probes find more
+# of them, and each pair passes several joins before its two payloads are shuffled.
+_CHANCE_COST = 48
 # Plain tables find all pairs equally well, so centred ones must cost at most this share of theirs.
 _CENTRING_GAIN = 0.8
 # Collisions are counted in a few coarse tables, where a small sample still has enough of them.
