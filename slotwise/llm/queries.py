@@ -21,7 +21,7 @@ from slotwise.llm.mixing import Mix, cycling_weights, plan_mix
 from slotwise.llm.packing import cut_pieces, groups_for, place_pieces
 from slotwise.llm.quality_classifier import fit_classifier, score_quality
 from slotwise.llm.quality_rules import QualityModel, assess_quality, fit_quality_model
-from slotwise.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
+from slotwise.llm.sentence_pieces import PieceModel, encode_documents
 from slotwise.llm.substrings import cut_repeats
 from slotwise.llm.tasks import store_wide_rows, text_or_empty
 from slotwise.llm.token_files import read_token_files, write_token_files
@@ -118,7 +118,7 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text decoded from them."""
     docs, model = read_table(spark, source, "documents"), PieceModel.from_file(PIECE_MODEL_FILE)
-    return decode_documents(encode_documents(docs, model), model).select(
+    return encode_documents(docs, model, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -77,16 +77,20 @@ class PieceModel:
         return pc.if_else(was_added, pc.utf8_replace_slice(texts, 0, 1, ""), texts)
 
 
-def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
     """Each ``doc_id`` with the ``ids`` that SentencePiece gives its ``text``, without sampling.
 
     Every row is encoded by itself and whole, in time linear in its length; so is a repeated row or
     one with a null id. A null or empty text has no ids. Of merges with equal scores the leftmost
     comes first, and a character without a piece becomes the ids of its bytes. An empty table gives
     no rows. Other columns are not read.
+
+    ``decode`` adds the ``text`` of :func:`decode_documents` in the same pass, which spares every
+    task a second Python worker.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return map_batches(texts, partial(_encode_batches, model), "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", text string" if decode else "")
+    return map_batches(texts, partial(_encode_batches, model, decode), schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -154,11 +158,12 @@ class _Tables:
 _tables = lru_cache(maxsize=2)(_Tables)
 
 
-def _encode_batches(model: PieceModel, batches: Batches) -> Batches:
+def _encode_batches(model: PieceModel, decode: bool, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         ids, counts = model.encode(chunk["text"])
         lists = to_lists(ids.view(np.int32), counts)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+        encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+        yield encoded.append_column("text", model.decode(lists)) if decode else encoded
 
 
 def _as_text(stretches: pa.Array) -> pa.Array:

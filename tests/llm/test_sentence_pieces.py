@@ -115,10 +115,10 @@ def test_models_that_would_be_encoded_wrongly_are_refused(model, tmp_path):
 def test_odd_repeated_and_very_long_rows_make_the_round_trip(spark, model, library):
     very_long = [prose(0, 300_000), "the" * 100_000, " " * 50_000, "漢" * 100_000]
     rows = [*enumerate([*ODD_TEXTS, *very_long, "a▁b"]), (3, "one"), (None, "no id")]
-    ids = encode_documents(with_clashing_columns(documents(spark, rows)), model)
+    at_once = encode_documents(with_clashing_columns(documents(spark, rows)), model, decode=True)
     assert_same_rows(
-        decode_documents(ids, model).collect(),
-        [(n, library.encode(text or ""), (text or "").replace("▁", " ")) for n, text in rows],
+        decode_documents(at_once.withColumnRenamed("text", "at_once"), model).collect(),
+        [(n, library.encode(it or ""), *[(it or "").replace("▁", " ")] * 2) for n, it in rows],
     )
 
 
