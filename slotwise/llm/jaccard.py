@@ -32,7 +32,7 @@ from slotwise.llm.arrays import (
 from slotwise.llm.links import CROWD, SKETCH_SCHEMA, Similarity, link_classes
 from slotwise.llm.tasks import over_batches, over_texts, store_wide_rows
 from slotwise.llm.words import WORD, Words
-from slotwise.operators.joins import splittable_join
+from slotwise.operators.joins import splittable_join, union_all
 from slotwise.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 4096
@@ -154,19 +154,28 @@ def _traits(threshold: float, sets: DataFrame) -> DataFrame:
     make up the threshold's share of both. All such texts have the null trait.
     """
     listed = sets.select("node", over_batches(_as_lists, "array<bigint>", "payload").alias("grams"))
-    held = store_wide_rows(listed, "grams").select(
-        "node", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
-    holders = held.groupBy("gram").agg(F.count("*").alias("count"), F.min("node").alias("least"))
-    trait = F.when(F.col("count") <= CROWD, F.col("least"))
-    shared = materialize(holders.where("count > 1").select("gram", trait.alias("trait")), "shared")
-    return (
-        splittable_join(held, shared, "gram")
-        .groupBy("node", "size", "trait")
-        .count()
-        .where(F.col("trait").isNotNull() | (F.col("count") / F.col("size") >= threshold))
-        .select("node", "trait")
+    listed = store_wide_rows(listed, "grams")
+    held = listed.select("node", F.explode("grams").alias("gram"))
+    # An n-gram with one holder need not be joined back, so of those only the number is kept.
+    rare = materialize(
+        held.groupBy("gram")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("trait"))
+        .where(F.col("holders") <= CROWD)
+        .groupBy("trait", F.when(F.col("holders") > 1, F.col("gram")).alias("gram"))
+        .count(),
+        "rare",
     )
+    unshared = rare.where("gram IS NULL")
+    parts = [
+        listed.selectExpr("node", "NULL AS trait", "size(grams) AS size", "0 AS count"),
+        unshared.selectExpr("trait AS node", "NULL AS trait", "0 AS size", "count"),
+        splittable_join(held, rare, "gram").selectExpr("node", "trait", "0 AS size", "count"),
+    ]
+    is_common = (F.sum("size") - F.sum("count")) / F.sum("size") >= threshold
+    own = F.collect_set("trait")
+    traits = F.when(is_common, F.array_append(own, F.lit(None).cast("bigint"))).otherwise(own)
+    by_node = union_all(parts).groupBy("node").agg(traits.alias("traits"))
+    return by_node.select("node", F.explode("traits").alias("trait"))
 
 
 def _as_lists(sets: pa.Array) -> pa.Array:
