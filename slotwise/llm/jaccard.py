@@ -76,7 +76,8 @@ def jaccard_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Data
     and a row with a null id is kept, with a null class. An empty table gives no rows. Other columns
     are not read.
     """
-    sketch = partial(_sketch, shingling.width, *shingling.banding())
+    bands, rows = shingling.banding()
+    sketch = partial(_sketch, shingling.width, bands, rows)
     similarity = Similarity(
         digest=_digest,
         sketch=partial(over_texts, sketch, SKETCH_SCHEMA),
@@ -84,6 +85,7 @@ def jaccard_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> Data
         size=F.length,
         similar=partial(_similar, shingling.threshold),
         traits=partial(_traits, shingling.threshold),
+        linked_buckets=bands * shingling.threshold**rows,
     )
     items = docs.selectExpr("CAST(doc_id AS bigint) AS id", "CAST(text AS string) AS content")
     return link_classes(items, similarity).selectExpr(

@@ -46,6 +46,8 @@ class Similarity:
 
     ``traits`` tells apart the nodes of crowded buckets. From their ``node`` and ``payload`` it
     gives rows of ``node`` and ``trait``, such that any two of them that are linked share a trait.
+    It is used where most nodes lie in fewer further crowds than the ``linked_buckets`` that a pair
+    right at the threshold is expected to share.
     """
 
     digest: Callable[[Column], Column]
@@ -54,6 +56,7 @@ class Similarity:
     size: Callable[[Column], Column]
     similar: Callable[[pa.Array], np.ndarray]
     traits: Callable[[DataFrame], DataFrame] | None = None
+    linked_buckets: float = 0.0
     block_nodes: int = 256
     block_bytes: int = 4_000_000
 
@@ -77,8 +80,8 @@ def link_classes(items: DataFrame, similarity: Similarity) -> DataFrame:
     own_sketches = sketches.join(nodes, ["id", "digest"], "left_semi")
     met = _meetings(_entries(own_sketches))
     payloads = _fetch_payloads(items, nodes, met, similarity)
-    if similarity.traits and not met.where("is_crowded").isEmpty():
-        met = _split_crowds(met, payloads, similarity.traits)
+    if similarity.traits:
+        met = _split_crowds(met, payloads, similarity)
     placed = _form_families(met, payloads, similarity)
     visits = _visits(placed).join(payloads.drop("bytes"), "node")
     findings = materialize(_verify(visits, similarity), "findings")
@@ -157,16 +160,24 @@ def _fetch_payloads(
     return store_wide_rows(sized, "payloads")
 
 
-def _split_crowds(
-    met: DataFrame, payloads: DataFrame, traits_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Replace every crowded bucket by one for each trait in it. No linked pair is parted."""
-    crowded = met.where("is_crowded")
-    traits = traits_of(payloads.join(crowded.select("node").distinct(), "node", "left_semi"))
-    finer = crowded.join(traits, "node").select(
+def _split_crowds(met: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace crowded buckets by one for each trait in them. No linked pair is parted.
+
+    A crowd that mostly holds true near copies stays whole, since no trait would tell those apart.
+    """
+    crowded, rows = met.where("is_crowded"), F.count("*")
+    nodes = crowded.groupBy("node").agg((rows - 1 < similarity.linked_buckets).alias("is_unlike"))
+    mostly_unlike = (2 * F.count_if("is_unlike") >= rows).alias("is_loose")
+    judged = crowded.join(nodes, "node").groupBy("bucket").agg(mostly_unlike)
+    loose = materialize(judged.where("is_loose").select("bucket"), "crowds")
+    if loose.isEmpty():
+        return met
+    split = splittable_join(crowded, loose, "bucket", "left_semi")
+    traits = similarity.traits(payloads.join(split.select("node").distinct(), "node", "left_semi"))
+    finer = split.join(traits, "node").select(
         F.xxhash64("bucket", "trait").alias("bucket"), "node", "is_home"
     )
-    return met.where("NOT is_crowded").unionByName(_meetings(finer))
+    return splittable_join(met, loose, "bucket", "left_anti").unionByName(_meetings(finer))
 
 
 def _form_families(met: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
