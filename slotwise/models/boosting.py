@@ -28,6 +28,7 @@ _GROWTH = 3
 # Merging one task's histograms costs about as much as counting this many rows into them.
 _ROWS_PER_MERGE = 5000
 _MOST_ROWS_PER_TASK = 1_000_000
+_LEAST_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class Booster:
 def tasks_for(rows: int) -> int:
     """The tasks of a fit: as many as balance counting against merging, and none too large."""
     balanced = math.isqrt(rows // _ROWS_PER_MERGE) + 1
-    return max(balanced, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return max(balanced, math.ceil(rows / _MOST_ROWS_PER_TASK), _LEAST_TASKS)
 
 
 def best_size(losses: Sequence[float], patience: int) -> tuple[int, bool]:
