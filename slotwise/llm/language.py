@@ -33,6 +33,8 @@ _SPACE = ord(" ")
 _GRAM_LETTERS, _LETTER_BITS, _TEXT_BITS = 3, 18, 9
 # Texts and trigrams per matrix product: few enough to stay dense and within the processor's cache.
 _TEXTS_AT_ONCE, _GRAMS_AT_ONCE = 24, 128
+# A task hands its sums on once it holds those of more languages than this.
+_LANGUAGES_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def fit_prototypes(
     if dimensions < 64 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
     known = docs.select(F.col("lang").cast("string"), "text").dropna()
-    bundles = partial(_bundle_languages, dimensions, max_languages)
+    bundles = partial(_bundle_languages, dimensions)
     per_task = map_batches(known, bundles, "lang string, bundle array<bigint>")
     totals = materialize(
         per_task.select("lang", F.posexplode("bundle").alias("place", "total"))
@@ -65,7 +67,8 @@ def fit_prototypes(
         .agg(F.sum("total").alias("total")),
         "prototypes",
     )
-    _check_languages(totals.count() // dimensions, max_languages)
+    if totals.count() > max_languages * dimensions:
+        raise ValueError(f"the documents name more than {max_languages} languages")
     table = totals.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     vectors = table["total"].to_numpy().astype(np.float64).reshape(-1, dimensions)
     return Prototypes(tuple(table["lang"].unique().to_pylist()), _unit_rows(vectors))
@@ -141,12 +144,7 @@ def _folding() -> np.ndarray:
     return code_points("".join(folded))
 
 
-def _check_languages(count: int, max_languages: int) -> None:
-    if count > max_languages:
-        raise ValueError(f"the documents name more than {max_languages} languages")
-
-
-def _bundle_languages(dimensions: int, max_languages: int, batches: Batches) -> Batches:
+def _bundle_languages(dimensions: int, batches: Batches) -> Batches:
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(dimensions, np.int64))
     for chunk in text_chunks(batches):
         chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _LETTER))
@@ -156,9 +154,15 @@ def _bundle_languages(dimensions: int, max_languages: int, batches: Batches) ->
             sums = bundle(rows["text"], languages.indices.to_numpy(), dimensions)
             for language, total in zip(languages.dictionary.to_pylist(), sums, strict=True):
                 totals[language] += total.astype(np.int64)
-        _check_languages(len(totals), max_languages)
+        if len(totals) > _LANGUAGES_AT_ONCE:
+            yield _as_rows(totals)
+            totals.clear()
     if totals:
-        yield pa.record_batch({"lang": list(totals), "bundle": list(totals.values())})
+        yield _as_rows(totals)
+
+
+def _as_rows(totals: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"lang": list(totals), "bundle": list(totals.values())})
 
 
 def _nearest(prototypes: Prototypes, texts: pa.Array) -> pa.Array:
