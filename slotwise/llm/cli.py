@@ -28,7 +28,7 @@ from slotwise.llm.quality_rules import QualityModel, fit_quality_model, keep_goo
 from slotwise.llm.sentence_pieces import PieceModel, decode_documents, encode_documents
 from slotwise.llm.substrings import WINDOW_WORDS, without_repeats
 from slotwise.llm.tasks import write_wide_rows
-from slotwise.llm.token_files import write_token_files
+from slotwise.llm.token_files import FILE_BYTES, write_token_files
 from slotwise.llm.tokenizing import Encoding
 from slotwise.llm.warc import read_archives, resolve_revisits, write_archives
 from slotwise.session import build_session
@@ -52,6 +52,7 @@ _OPTIONS = {
     "spm_pct": (int, "percent of those that begin with their suffix"),
     "seed": (int, "changes every draw"),
     "end_id": (int, "id that follows each document"),
+    "file_bytes": (int, "size at which a token file is closed"),
     "capacity": (int, "tokens in a sequence"),
     "captured": (datetime.fromisoformat, "when the pages were fetched"),
 }
@@ -145,10 +146,16 @@ def pack(
 
 
 def tokenize(
-    spark: SparkSession, source: str, destination: str, tokenizer: Path, end_id: int
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    tokenizer: Path,
+    end_id: int,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write the token ids of all documents as binary files."""
-    write_token_files(spark.read.parquet(source), destination, _encoding(tokenizer, end_id))
+    encoding = _encoding(tokenizer, end_id)
+    write_token_files(spark.read.parquet(source), destination, encoding, file_bytes)
 
 
 def encode_pieces(spark: SparkSession, source: str, destination: str, pieces: Path) -> None:

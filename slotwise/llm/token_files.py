@@ -13,11 +13,13 @@ unfinished.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ from slotwise.sources.tables import TableFolder
 MAGIC = b"S8BTOK01"
 SUFFIX = ".s8b"
 
+FILE_BYTES = 256 << 20
+IDS_PER_TASK = 1 << 24
+
+# Coded ids take about half the room of their text, so this much text nearly fills one file.
+_TEXT_PER_FILE_BYTE = 1.5
+
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file string, documents bigint, tokens bigint, bytes bigint"
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -73,71 +81,108 @@ class TokenFile:
         decoded = simple8b.decode(simple8b.Blocks(coded, np.diff(words), np.diff(ids)))
         return decoded[start - ids[0] : end - ids[0]]
 
+    def documents(self, start: int, end: int) -> Batches:
+        """The whole documents that begin from id ``start`` up to ``end``, a few at a time."""
+        starts = self.doc_offsets[:-1]
+        low, high = np.searchsorted(starts, [start, end]).tolist()
+        firsts = low + run_starts(starts[low:high] // _IDS_AT_ONCE) if low < high else []
+        for first, last in pairwise([*firsts, high]):
+            bounds = self.doc_offsets[first : last + 1]
+            ids = self.read(bounds[0], bounds[-1]).astype(ID_TYPE, copy=False)
+            yield pa.record_batch(
+                {
+                    "doc_id": self.doc_ids[first:last],
+                    "start": bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": to_binary(ids, np.diff(bounds)),
+                }
+            )
+
     def _integers(self, position: int, count: int) -> np.ndarray:
         return np.frombuffer(self._stream.read_at(8 * int(count), int(position)), "<i8")
 
 
-def write_token_files(docs: DataFrame, folder: str, encoding: Encoding) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, encoding: Encoding, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Tokenize every whole text into files in the empty or new ``folder``. Returns the manifest.
 
-    Documents are range-sorted by id and each partition becomes one file. A null or empty text is
-    its end id alone. Rows with a null id come first, and rows that share an id are all written, in
-    the order of their texts. No documents give no files. Other columns are not read.
+    Documents are range-sorted by id, in as many tasks as their bytes need and at least one a core.
+    A task begins a new file once ``file_bytes`` are reached, which it checks after each megabyte of
+    text. A document is never split, so a very long one can make its file larger.
+
+    A null or empty text is its end id alone. Rows with a null id come first, and rows that share an
+    id are all written, in the order of their texts. No documents give no files. Other columns are
+    not read.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
     spark = docs.sparkSession
     folder = prepare_folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = map_batches(ordered, partial(_write_file, folder, encoding), _MANIFEST_SCHEMA)
+    (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    needed = math.ceil((text_bytes or 0) / (_TEXT_PER_FILE_BYTE * max(file_bytes, FILE_BYTES)))
+    ranges = texts.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), "doc_id")
+    write = partial(_write_files, folder, encoding, file_bytes)
+    written = map_batches(ranges.sortWithinPartitions("doc_id", "text"), write, _MANIFEST_SCHEMA)
     return TableFolder(spark, folder).write(_MANIFEST, written)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` among all stored ids, ``n_tokens`` and ``ids``."""
-    manifest = TableFolder(spark, folder).read(_MANIFEST, _MANIFEST_SCHEMA)
-    tokens_so_far = F.sum("tokens").over(Window.orderBy("file"))
-    files = manifest.select("file", (tokens_so_far - F.col("tokens")).alias("start"))
-    read = partial(_read_files, full_uri(spark, folder))
-    return map_batches(one_task_each(files, "file"), read, _DOCUMENT_SCHEMA)
-
-
-def _write_file(folder: str, encoding: Encoding, batches: Batches) -> Batches:
-    first = next(batches, None)
-    if first is None:
-        return
-    name, blocks, documents = task_file_name(SUFFIX), [], []
-    with create_file(folder, name) as stream:
-        for chunk in text_chunks(chain([first], batches)):
-            ids, counts = encoding.encode(chunk["text"])
-            coded = simple8b.encode(ids)
-            stream.write(coded.words.astype("<u8").tobytes())
-            blocks.append([coded.word_counts, coded.id_counts])
-            is_null = chunk["doc_id"].is_null().to_numpy(zero_copy_only=False)
-            documents.append(np.stack([chunk["doc_id"].fill_null(0).to_numpy(), is_null, counts]))
-        word_offsets, id_offsets = map(offsets_of, np.hstack(blocks))
-        index = np.hstack(documents)
-        totals = [word_offsets[-1], len(word_offsets) - 1, index.shape[1]]
-        footer = np.concatenate([word_offsets, id_offsets, index.ravel(), totals])
-        stream.write(footer.astype("<i8").tobytes() + MAGIC)
-        size = stream.tell()
-    yield pa.record_batch(
-        {"file": [name], "documents": [index.shape[1]], "tokens": id_offsets[-1:], "bytes": [size]}
-    )
-
-
-def _read_files(folder: str, batches: Batches) -> Batches:
-    for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with open_file(join_path(folder, listed["file"])) as stream:
-            file = TokenFile(stream)
-            groups = run_starts(file.doc_offsets[:-1] // _IDS_AT_ONCE).tolist()
-            for first, end in pairwise([*groups, len(file.doc_ids)]):
-                bounds = file.doc_offsets[first : end + 1]
-                ids = file.read(bounds[0], bounds[-1]).astype(ID_TYPE, copy=False)
-                yield pa.record_batch(
-                    {
-                        "doc_id": file.doc_ids[first:end],
-                        "start": listed["start"] + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": to_binary(ids, np.diff(bounds)),
-                    }
-                )
+def read_token_files(
+    spark: SparkSession, folder: str, ids_per_task: int = IDS_PER_TASK
+) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` among all stored ids, ``n_tokens`` and ``ids``.
+
+    Files are divided into spans of ``ids_per_task``. A task returns the documents that begin in its
+    span, and decodes only their blocks. The result does not depend on the spans.
+    """
+    if ids_per_task < 1:
+        raise ValueError("ids_per_task must be positive")
+    manifest, tokens = TableFolder(spark, folder).read(_MANIFEST, _MANIFEST_SCHEMA), F.col("tokens")
+    files = manifest.withColumn("before", F.sum(tokens).over(Window.orderBy("file")) - tokens)
+    firsts = F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(ids_per_task)))
+    spans = files.select("file", "before", firsts.alias("first"))
+    spans = spans.withColumn("start", F.col("before") + F.col("first"))
+    read = partial(_read_spans, full_uri(spark, folder), ids_per_task)
+    return map_batches(one_task_each(spans, "start"), read, _DOCUMENT_SCHEMA)
+
+
+def _write_files(folder: str, encoding: Encoding, file_bytes: int, batches: Batches) -> Batches:
+    chunks = text_chunks(batches)
+    for number, first in enumerate(chunks):
+        name = task_file_name(f"-{number:06d}{SUFFIX}")
+        with create_file(folder, name) as stream:
+            documents, tokens = _fill(stream, encoding, file_bytes, chain([first], chunks))
+            listed = {"file": name, "documents": documents, "tokens": tokens}
+            listed["bytes"] = stream.tell()
+        yield pa.RecordBatch.from_pylist([listed])
+
+
+def _fill(
+    stream: pa.NativeFile, encoding: Encoding, file_bytes: int, chunks: Batches
+) -> tuple[int, int]:
+    """Write one file from as many chunks as fill it. Returns its numbers of documents and ids."""
+    blocks, documents, footer_bytes = [], [], 0
+    for chunk in chunks:
+        ids, counts = encoding.encode(chunk["text"])
+        coded = simple8b.encode(ids)
+        stream.write(coded.words.astype("<u8").tobytes())
+        blocks.append(np.stack([coded.word_counts, coded.id_counts]))
+        is_null = chunk["doc_id"].is_null().to_numpy(zero_copy_only=False)
+        documents.append(np.stack([chunk["doc_id"].fill_null(0).to_numpy(), is_null, counts]))
+        footer_bytes += 8 * (blocks[-1].size + documents[-1].size)
+        if stream.tell() + footer_bytes >= file_bytes:
+            break
+    word_offsets, id_offsets = map(offsets_of, np.hstack(blocks))
+    index = np.hstack(documents)
+    totals = [word_offsets[-1], len(word_offsets) - 1, index.shape[1]]
+    footer = np.concatenate([word_offsets, id_offsets, index.ravel(), totals])
+    stream.write(footer.astype("<i8").tobytes() + MAGIC)
+    return index.shape[1], int(id_offsets[-1])
+
+
+def _read_spans(folder: str, ids_per_task: int, batches: Batches) -> Batches:
+    for span in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with open_file(join_path(folder, span["file"])) as stream:
+            for found in TokenFile(stream).documents(span["first"], span["first"] + ids_per_task):
+                yield found.set_column(1, "start", pc.add(found["start"], span["before"]))

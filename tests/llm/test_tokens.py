@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from slotwise.llm import simple8b, tokenizing
@@ -89,6 +90,49 @@ def test_documents_come_back_from_the_files_in_order(spark, sql_settings, encodi
     assert sum(file.bytes for file in manifest) < 2.2 * sum(file.tokens for file in manifest)
 
 
+def test_files_follow_their_target_size_and_not_the_shuffle_setting(
+    spark, sql_settings, encoding, tmp_path
+):
+    # All rows of id 7 meet in one task, which must spread them over several files.
+    rows = [(7, text) for text in sorted(prose(n, 4000) for n in range(250))]
+    rows += [(10 + n, prose(n, 30)) for n in range(20)]
+    docs, expected = documents(spark, rows), library_ids(encoding, [text for _, text in rows])
+    sql_settings({"spark.sql.shuffle.partitions": "1"})
+    whole = write_token_files(docs, str(tmp_path / "whole"), encoding).collect()
+    parts = write_token_files(docs, str(tmp_path / "parts"), encoding, file_bytes=1000).collect()
+    assert len(parts) >= len(whole) + 3
+    assert max(file.bytes for file in parts) < max(file.bytes for file in whole) / 3
+    assert {file.file: file.bytes for file in parts} == {
+        path.name: path.stat().st_size for path in (tmp_path / "parts").glob("*.s8b")
+    }
+    stored = read_token_files(spark, str(tmp_path / "parts")).collect()
+    stored.sort(key=lambda row: row.start)
+    assert [np.frombuffer(row.ids, ID_TYPE).tolist() for row in stored] == expected
+    assert [row.start + row.n_tokens for row in stored] == list(accumulate(map(len, expected)))
+
+
+def test_several_tasks_share_one_file_and_return_each_document_once(spark, encoding, tmp_path):
+    # Some spans lie wholly inside the long text, and begin no document.
+    rows = [(1, prose(n, 3000 if n == 5 else n)) for n in range(60)]
+    (listed,) = write_token_files(documents(spark, rows), str(tmp_path), encoding).collect()
+    spread = read_token_files(spark, str(tmp_path), ids_per_task=listed.tokens // 7)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(spread.collect()) == sorted(read_token_files(spark, str(tmp_path)).collect())
+
+    file = TokenFile(pa.BufferReader((tmp_path / listed.file).read_bytes()))
+    for cut in (0, *file.doc_offsets[1:4], *(file.doc_offsets[1:4] + 1), listed.tokens):
+        batches = [*file.documents(0, cut), *file.documents(cut, listed.tokens)]
+        starts = pa.Table.from_batches(batches)["start"].to_pylist()
+        assert starts == file.doc_offsets[:-1].tolist()
+
+
+def test_sizes_of_files_and_spans_must_be_positive(spark, encoding, tmp_path):
+    with pytest.raises(ValueError, match="file_bytes"):
+        write_token_files(documents(spark, []), str(tmp_path), encoding, file_bytes=0)
+    with pytest.raises(ValueError, match="ids_per_task"):
+        read_token_files(spark, str(tmp_path), ids_per_task=0)
+
+
 def test_any_range_of_a_file_can_be_read_and_a_cut_file_is_refused(spark, encoding, tmp_path):
     text = prose(0, 3000)
     (listed,) = write_token_files(documents(spark, [(1, text)]), str(tmp_path), encoding).collect()
