@@ -41,7 +41,7 @@ from slotwise.sources.tables import TableFolder
 MAGIC = b"S8BTOK01"
 SUFFIX = ".s8b"
 
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20
 IDS_PER_TASK = 1 << 24
 
 # Coded ids take about half the room of their text, so this much text nearly fills one file.
