@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.numeric import or_default
-from slotwise.session import in_session, sibling_session
+from slotwise.session import in_session, run_together, sibling_session
 from slotwise.sources.scratch import shared_folder
 
 # A task holds several slices, so that a few which hash to the same one do not overload it.
@@ -24,6 +26,8 @@ _SLICES_PER_TASK = 8
 # No slice is meant for less than this share of all edges, which bounds the number of hot keys.
 _MOST_HOT_KEYS = 200_000
 
+Result = TypeVar("Result")
+
 
 class Totals:
     """Named totals over all edges that share a ``key``. Built once, they serve any number of steps.
@@ -89,9 +93,17 @@ class Graph:
         """Only the edges that meet a condition. No edge moves."""
         return replace(self, edges=self.edges.where(condition))
 
-    def stored(self) -> Graph:
-        """Run the steps so far, and keep the edges in the shared folder as they are partitioned."""
-        return replace(self, edges=self.edges.checkpoint())
+    def stored_during(self, work: Callable[[Graph], Result]) -> tuple[Graph, Result]:
+        """Run the steps so far, and keep the edges in the shared folder as they are partitioned.
+
+        Returns the stored graph, and what ``work`` has made of it in the meantime. So the driver
+        can plan further steps while the executors still run the earlier ones.
+        """
+        marked = replace(self, edges=self.edges.checkpoint(eager=False))
+        # The smallest action is enough to make Spark write the whole checkpoint.
+        store = marked.edges.isEmpty
+        _, result = run_together(self.edges.sparkSession, store, partial(work, marked))
+        return marked, result
 
 
 def slice_of(key: str) -> str:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,18 +116,23 @@ def solve(edges: DataFrame, pricing: Pricing) -> Solution:
     graph = graph.update(margin=zero, price=zero, sweep=F.lit(0))
     relaxation = F.when(F.col("sweep") > 1, _OVER_RELAXATION).otherwise(1.0)
     move_margins, move_prices = _mover(_CAMPAIGNS, relaxation), _mover(_ZONES, relaxation)
-    next_proof = _SWEEPS_BEFORE_PROOF
-    for sweep in range(1, pricing.max_sweeps + 1):
-        graph = move_prices(move_margins(graph.update(sweep=F.col("sweep") + 1)))
-        is_due = sweep in (next_proof, pricing.max_sweeps)
-        if is_due or sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            graph = graph.stored()
-        if is_due:
-            solution = _settle(spark, graph, sweep)
-            if solution.gap <= pricing.target_gap:
-                return solution
-            next_proof = sweep * 4 // 3
-    raise UnprovenAllocation(f"the gap is still {solution.gap:.3f} after {sweep} sweeps")
+    next_sweep = F.col("sweep") + 1
+
+    def swept(times: int, graph: Graph) -> Graph:
+        for _ in range(min(times, _SWEEPS_PER_CHECKPOINT)):
+            graph = move_prices(move_margins(graph.update(sweep=next_sweep)))
+        return graph
+
+    done, due = 0, min(_SWEEPS_BEFORE_PROOF, pricing.max_sweeps)
+    while done < due:
+        graph = swept(due - done, graph)
+        for start in range(done + _SWEEPS_PER_CHECKPOINT, due, _SWEEPS_PER_CHECKPOINT):
+            _, graph = graph.stored_during(partial(swept, due - start))
+        graph, solution = graph.stored_during(partial(_settle, spark, sweeps=due))
+        if solution.gap <= pricing.target_gap:
+            return solution
+        done, due = due, min(due * 4 // 3, pricing.max_sweeps)
+    raise UnprovenAllocation(f"the gap is still {solution.gap:.3f} after {done} sweeps")
 
 
 def _mover(side: _Side, relaxation: Column | float) -> Callable[[Graph], Graph]:
@@ -195,7 +201,7 @@ def _within_limits(graph: Graph) -> Graph:
     graph = loaded(graph, _ZONES).update("load", amount=scaled(_ZONES))
     need, spare = F.col(_CAMPAIGNS.limit) - load, F.col(_ZONES.limit) - load
     graph = loaded(graph, _CAMPAIGNS).update("load", amount=scaled(_CAMPAIGNS), need=need)
-    return loaded(graph, _ZONES).update("load", spare=spare).stored()
+    return loaded(graph, _ZONES).update("load", spare=spare)
 
 
 def _top_up(graph: Graph) -> DataFrame:
@@ -207,21 +213,24 @@ def _top_up(graph: Graph) -> DataFrame:
     need, spare = F.col("need"), F.col("spare")
     is_open = F.least(need, spare) > _NEGLIGIBLE_SHARE * _ceiling()
     rationed = F.col("request") * clip(ratio(spare, "requests", 0.0), high=1.0)
-    # Weights steer the first pass. Asking by room alone then ends in the fewest passes.
-    appeal = F.least(need, spare) * F.col("weight")
-    grants = [graph.edges]
-    while not (graph := graph.where(is_open)).edges.isEmpty():
-        graph = (
-            graph.with_totals(Totals(_CAMPAIGNS.key, appeals=(F.sum, appeal)))
+
+    def granted(appeal: Column, graph: Graph) -> Graph:
+        return (
+            graph.where(is_open)
+            .with_totals(Totals(_CAMPAIGNS.key, appeals=(F.sum, appeal)))
             .update("appeals", request=F.least(need * ratio(appeal, "appeals", 0.0), spare))
             .with_totals(Totals(_ZONES.key, requests=(F.sum, "request")))
             .update("request", "requests", amount=rationed, spare=spare - F.col("requests"))
             .with_totals(Totals(_CAMPAIGNS.key, granted=(F.sum, "amount")))
             .update("granted", need=need - F.col("granted"))
-            .stored()
         )
+
+    # Weights steer the first pass. Asking by room alone then ends in the fewest passes.
+    graph, planned = graph.stored_during(partial(granted, F.least(need, spare) * F.col("weight")))
+    grants = [graph.edges]
+    while not graph.where(is_open).edges.isEmpty():
+        graph, planned = planned.stored_during(partial(granted, spare))
         grants.append(graph.edges)
-        appeal = spare
     return union_all(it.select(*EDGE_KEY, "weight", "amount") for it in grants)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import Pricing
 from slotwise.operators import allocation, pricing
+from slotwise.operators.bipartite import Graph
 from slotwise.operators.components import allocation_components
 from slotwise.operators.pricing import EDGE_KEY
 from slotwise.queries import planning
@@ -157,15 +158,18 @@ def test_half_a_sweep_shuffles_the_edges_once_and_an_unproven_result_is_refused(
 ):
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     edges = edge_table(spark, random_problem(1, spread=0.5))
-    plans, stored_after, checkpoint = [], [], type(edges).checkpoint
+    plans, stored_after, checkpoint, store = [], [], type(edges).checkpoint, Graph.stored_during
 
     def watched(rows, eager: bool = True):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        if eager:
-            stored_after.append(len(plans))
         return checkpoint(rows, eager)
 
+    def watched_store(graph: Graph, work):
+        stored_after.append(len(plans) + 1)
+        return store(graph, work)
+
     monkeypatch.setattr(type(edges), "checkpoint", watched)
+    monkeypatch.setattr(Graph, "stored_during", watched_store)
     with pytest.raises(pricing.UnprovenAllocation, match="after 2 sweeps"):
         allocation.allocate(edges, Pricing(max_sweeps=2))
     # The first plan salts the edges, and each later one is half a sweep.
@@ -174,6 +178,26 @@ def test_half_a_sweep_shuffles_the_edges_once_and_an_unproven_result_is_refused(
     assert not any("Broadcast" in plan or "parquet" in plan for plan in half_sweeps)
 
 
+def test_sweeps_go_on_after_a_failed_proof_and_are_stored_every_few(spark, monkeypatch):
+    stored_at, proofs, store = [], [], Graph.stored_during
+
+    def watched_store(graph: Graph, work):
+        stored, result = store(graph, work)
+        stored_at.append(stored.edges.first().sweep)
+        return stored, result
+
+    def unproven(_, graph: Graph, sweeps: int) -> pricing.Solution:
+        proofs.append(sweeps)
+        return pricing.Solution(graph.edges, graph.edges, 1.0, 2.0, sweeps)
+
+    monkeypatch.setattr(Graph, "stored_during", watched_store)
+    monkeypatch.setattr(pricing, "_settle", unproven)
+    monkeypatch.setattr(pricing, "_SWEEPS_BEFORE_PROOF", 6)
+    with pytest.raises(pricing.UnprovenAllocation, match="after 9 sweeps"):
+        pricing.solve(edge_table(spark, GREEDY_TRAP), Pricing(max_sweeps=9))
+    assert (stored_at, proofs) == ([5, 6, 8, 9], [6, 8, 9])
+
+
 def test_a_boundless_plan_takes_all_that_it_outbids(spark):
     rows = [(1, "z1", 90, math.inf, 100), (1, "z2", 10, math.inf, 50), (2, "z2", 80, 20, 50)]
     solution = pricing.solve(edge_table(spark, rows), CONFIG.pricing)

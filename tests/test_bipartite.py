@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,8 +42,11 @@ def test_a_hot_key_is_spread_over_tasks_and_still_gets_its_exact_totals(graph, k
 
 
 def test_stored_edges_move_only_when_the_key_changes(graph):
-    stored = graph.with_totals(Totals("left", total=(F.sum, "id"))).update("total").stored()
-    same, other = (stored.with_totals(Totals(key, total=(F.sum, "id"))) for key in KEYS)
+    def by_both_keys(graph: Graph) -> list[Graph]:
+        return [graph.with_totals(Totals(key, total=(F.sum, "id"))) for key in KEYS]
+
+    by_left = graph.with_totals(Totals("left", total=(F.sum, "id"))).update("total")
+    stored, (same, other) = by_left.stored_during(by_both_keys)
     # The sums of slices travel to their key and back; the edges lie behind a checkpoint.
     assert exchanges(same) == exchanges(other) == 2
 
@@ -52,6 +56,15 @@ def test_stored_edges_move_only_when_the_key_changes(graph):
     assert tasks(same) == tasks(stored) != tasks(other)
 
 
+def test_every_partition_is_stored_while_other_work_reads_the_graph(graph):
+    by_left = graph.with_totals(Totals("left", total=(F.sum, "id")))
+    stored, count = by_left.stored_during(lambda it: it.edges.count())
+    rows = stored.edges._jdf.queryExecution().analyzed().rdd()
+    folder = Path(rows.getCheckpointFile().get().removeprefix("file:"))
+    assert len(list(folder.glob("part-*"))) == rows.getNumPartitions() == COUNT // PER_TASK
+    assert count == stored.edges.count() == COUNT
+
+
 def test_size_estimates_stay_small_over_many_steps(graph):
     # Were they multiplied at every join, their digits would double and planning would stall.
     for step in range(12):
