@@ -10,7 +10,6 @@ its likeliest partners in B, as needed to move embeddings or to distil between v
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from typing import Protocol
 
@@ -21,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.numeric import or_default
 from slotwise.llm.arrays import (
     find,
     from_binary,
@@ -31,16 +31,23 @@ from slotwise.llm.arrays import (
     to_lists,
     to_struct,
 )
-from slotwise.llm.tasks import Batches, map_batches, over_batches, text_chunks, text_or_empty
+from slotwise.llm.tasks import (
+    Batches,
+    map_batches,
+    over_batches,
+    store_wide_rows,
+    text_chunks,
+    text_or_empty,
+)
 from slotwise.llm.tokenizing import ID_TYPE
-from slotwise.operators.joins import union_all
+from slotwise.operators.joins import splittable_join
 
 # The bits of a step.
 A_ENDS, B_ENDS = 1, 2
 CUT = A_ENDS | B_ENDS
 
-# A shard of the pair counts is broadcast at 17 bytes a pair.
-PAIRS_PER_SHARD = 4_000_000
+# The most pair counts that are broadcast, at 17 bytes a pair.
+BROADCAST_PAIRS = 4_000_000
 
 _ALIGNMENT = ("a_ids", "b_ids", "steps")
 _ALIGNED_SCHEMA = """
@@ -48,6 +55,9 @@ _ALIGNED_SCHEMA = """
     a_ids binary, b_ids binary, steps binary"""
 _LINK_SCHEMA = """
     doc_id bigint, group bigint, a_place bigint, b_place bigint, a_id bigint, b_id bigint"""
+# By score: the column of the pair counts that it sums over a document's links.
+_SCORES = {"n_best": "is_best", "count_sum": "documents"}
+_SCORED_SCHEMA = "n_best bigint, count_sum bigint, rare array<struct<pair: bigint, links: bigint>>"
 
 # A longer document gets several pairs of pointers, so that it is never walked all alone.
 _TOKENS_PER_LANE = 1024
@@ -105,27 +115,52 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(
-    aligned: DataFrame, counts: DataFrame, key: str = "doc_id", per_shard: int = PAIRS_PER_SHARD
+    aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS
 ) -> DataFrame:
-    """By ``key``: how many links are best ones (``n_best``), and the ``count_sum`` over all links.
+    """Replace each alignment by its number of best links, ``n_best``, and its ``count_sum``.
+
+    ``counts`` should be a stored table. It may come from another corpus; a pair that it lacks adds
+    nothing. The alignments are read once. At most ``broadcast_pairs`` of the commonest pairs, which
+    hold most links and would be hot keys, are looked up on the spot. A document's other pairs are
+    joined with their counts, so the scores are exact whatever that limit is.
 
-    Both inputs should be stored tables. The counts may come from another corpus; a pair that they
-    lack adds nothing. Links are far too many to shuffle, so the counts go to them instead: in as
-    many shards of about ``per_shard`` pairs as they fill, each with its own pass over the links.
+    Every row is scored by itself, also a repeated one or one with a null id, and a row without
+    links gets zeros. An empty table gives no rows. Other columns stay, but earlier scores do not.
     """
-    shards = max(math.ceil(counts.count() / per_shard), 1)
-    pairs = counts.selectExpr("shiftleft(a_id, 32) | b_id AS pair", "is_best", "documents")
+    pairs = counts.selectExpr("shiftleft(a_id, 32) | b_id AS pair", *_SCORES.values())
+    is_common = F.col("documents") >= least_common_count(counts, broadcast_pairs)
+    common = [it.to_numpy() for it in pairs.where(is_common).toArrow().sort_by("pair").columns]
+    score = partial(_score, aligned.sparkSession.sparkContext.broadcast(common))
+    scored = aligned.select(
+        # Once stored, this number tells rows apart even where ids repeat or are null.
+        F.monotonically_increasing_id().alias("row"),
+        F.struct("*").dropFields(*_ALIGNMENT, *_SCORES).alias("kept"),
+        over_batches(score, _SCORED_SCHEMA, *_ALIGNMENT).alias("so_far"),
+    )
+    scored = store_wide_rows(scored, "scored")
+
+    rare = splittable_join(
+        scored.select("row", F.inline("so_far.rare")), pairs.where(~is_common), "pair"
+    )
+    rest = rare.groupBy("row").agg(
+        *(F.sum(F.col(it).cast("bigint") * F.col("links")).alias(to) for to, it in _SCORES.items())
+    )
+    totals = ((F.col("so_far")[name] + or_default(name, 0)).alias(name) for name in _SCORES)
+    return scored.join(rest, "row", "left").select("kept.*", *totals)
 
-    def scored(shard: int) -> DataFrame:
-        table = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(shards)) == shard).toArrow()
-        columns = [column.to_numpy() for column in table.sort_by("pair").columns]
-        score = partial(_score, aligned.sparkSession.sparkContext.broadcast(columns))
-        sums = over_batches(score, "n_best bigint, count_sum bigint", *_ALIGNMENT)
-        return aligned.select(F.col(key).alias("key"), sums.alias("sums"))
 
-    passes = union_all(map(scored, range(shards)))
-    totals = (F.sum(f"sums.{name}").alias(name) for name in ("n_best", "count_sum"))
-    return passes.groupBy(F.col("key").alias(key)).agg(*totals)
+def least_common_count(counts: DataFrame, most_pairs: int) -> int:
+    """The least power of two that at most ``most_pairs`` pairs reach in their ``documents``.
+
+    Only the number of pairs for each bit length comes to the driver.
+    """
+    by_bits = counts.groupBy(F.length(F.bin("documents")).alias("bits")).count()
+    reached = 0
+    for bits, pairs in sorted(by_bits.collect(), reverse=True):
+        reached += pairs
+        if reached > most_pairs:
+            return 1 << bits
+    return 1
 
 
 def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, a_counts: np.ndarray) -> np.ndarray:
@@ -249,8 +284,9 @@ def _count_pairs(batches: Batches) -> Batches:
         yield pa.record_batch({"pair": pairs, "documents": np.bincount(once_each)})
 
 
-def _score(shard: Broadcast, *alignment: pa.Array) -> pa.Array:
-    known, is_best, documents = shard.value
+def _score(common: Broadcast, *alignment: pa.Array) -> pa.Array:
+    """Each row's scores over the common pairs, and its other pairs with their number of links."""
+    known, *values = common.value
     links = _Links(*alignment)
     pairs, codes = links.pairs()
     found, places = find(known, pairs)
@@ -260,4 +296,9 @@ def _score(shard: Broadcast, *alignment: pa.Array) -> pa.Array:
         by_pair[found] = values[places]
         return sum_runs(by_pair[codes], links.counts)
 
-    return to_struct(n_best=summed(is_best), count_sum=summed(documents))
+    missed = np.flatnonzero(~found[codes])
+    owners = np.searchsorted(offsets_of(links.counts)[1:], missed, side="right")
+    owned, repeats = np.unique(owners << 32 | codes[missed], return_counts=True)
+    rare = to_struct(pair=pairs[owned & 0xFFFFFFFF], links=repeats)
+    by_row = to_lists(rare, np.bincount(owned >> 32, minlength=len(links.counts)))
+    return to_struct(**dict(zip(_SCORES, map(summed, values), strict=True)), rare=by_row)

@@ -138,13 +138,12 @@ def token_alignment(spark: SparkSession, source: str) -> DataFrame:
     byte_level = ByteLevelModel.from_file(BYTE_LEVEL_FILE, lead=" ")
     pieces = PieceModel.from_file(PIECE_MODEL_FILE)
     aligned = align_documents(read_table(spark, source, "documents"), byte_level, pieces)
-    # Once stored, this number tells rows apart even where ids repeat or are null.
-    aligned = store_wide_rows(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    scores = score_links(aligned, materialize(count_pairs(aligned), "pairs"), key="row")
+    aligned = store_wide_rows(aligned, "aligned")
+    counts = materialize(count_pairs(aligned), "pairs")
     digest = F.when(F.col("n_links") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
-    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
-    described = aligned.select("row", *sizes, digest.alias("groups_sha256"))
-    return described.join(scores, "row").select(*sizes, "n_best", "count_sum", "groups_sha256")
+    return score_links(aligned.withColumn("groups_sha256", digest), counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
