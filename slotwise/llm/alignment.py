@@ -11,6 +11,7 @@ its likeliest partners in B, as needed to move embeddings or to distil between v
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 from typing import Protocol
 
 import numpy as np
@@ -98,6 +99,14 @@ def spelled_groups() -> Column:
     return over_batches(_spell, "string", *_ALIGNMENT)
 
 
+def groups_digest() -> Column:
+    """The hexadecimal SHA-256 of :func:`spelled_groups`; empty if there are no tokens.
+
+    The groups take several times the bytes of their text, so they are hashed where they are made.
+    """
+    return over_batches(_digest, "string", *_ALIGNMENT)
+
+
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """Every linked ``a_id`` and ``b_id`` with the number of ``documents``, or rows, that link them.
 
@@ -276,6 +285,11 @@ def _spell(*alignment: pa.Array) -> pa.Array:
     return pc.binary_join(to_lists(groups, sum_runs(is_cut, links.counts)), ";")
 
 
+def _digest(*alignment: pa.Array) -> pa.Array:
+    spelled = _spell(*alignment).cast(pa.binary()).to_pylist()
+    return pa.array([sha256(it).hexdigest() if it else "" for it in spelled], pa.string())
+
+
 def _count_pairs(batches: Batches) -> Batches:
     for batch in batches:
         links = _Links(*batch.columns)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm.alignment import align_documents, count_pairs, score_links, spelled_groups
+from slotwise.llm.alignment import align_documents, count_pairs, groups_digest, score_links
 from slotwise.llm.byte_level import ByteLevelModel
 from slotwise.llm.embedding_dedup import embedding_components
 from slotwise.llm.infilling import fill_in_middle, restored
@@ -140,8 +140,7 @@ def token_alignment(spark: SparkSession, source: str) -> DataFrame:
     aligned = align_documents(read_table(spark, source, "documents"), byte_level, pieces)
     aligned = store_wide_rows(aligned, "aligned")
     counts = materialize(count_pairs(aligned), "pairs")
-    digest = F.when(F.col("n_links") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
-    return score_links(aligned.withColumn("groups_sha256", digest), counts).select(
+    return score_links(aligned.withColumn("groups_sha256", groups_digest()), counts).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 
