@@ -24,6 +24,8 @@ from slotwise.sources.scratch import shared_folder
 
 # An ensemble that was still improving at its end is fitted again at this many times the length.
 _GROWTH = 3
+# From this many rows for each tree that a model may have, short trial fits are not risked.
+_AMPLE_ROWS_PER_TREE = 1000
 
 # Merging one task's histograms costs about as much as counting this many rows into them.
 _ROWS_PER_MERGE = 5000
@@ -67,22 +69,21 @@ class Booster:
         """Fit on ``train`` until ``validation`` stops improving, and keep the best first trees.
 
         Only an ensemble that proves too short is fitted again, since MLlib cannot continue one.
-        Fits of any length begin with the same trees, so ``likely_size`` only saves work; it never
-        changes the result.
+        Fits of any length begin with the same trees, so ``likely_size`` and the
+        :func:`trial_lengths` only save work; they never change the result.
         """
         settings = self.settings
-        trees = min((likely_size or settings.patience) + 2 * settings.patience, settings.max_trees)
         held_out = self._in_key_order(validation, validation.count())
-        while True:
+        for trees in trial_lengths(settings, train.count(), likely_size):
             model = self.fit(train, trees)
             if model.ensemble is None:
                 return model
             losses = model.ensemble.evaluateEachIteration(held_out, settings.loss)
             size, stopped = best_size(losses, settings.patience)
-            if stopped or trees == settings.max_trees:
-                tried = tuple(losses[: size + settings.patience])
-                return replace(model.first(train.sparkSession, size), losses=tried)
-            trees = min(_GROWTH * trees, settings.max_trees)
+            if stopped:
+                break
+        tried = tuple(losses[: size + settings.patience])
+        return replace(model.first(train.sparkSession, size), losses=tried)
 
     def run_trials(
         self, trials: Sequence[tuple[DataFrame, DataFrame]], likely_size: int = 0
@@ -105,6 +106,22 @@ class Booster:
         return assemble(ordered, self.features)
 
 
+def trial_lengths(settings: Boosting, rows: int, likely_size: int = 0) -> list[int]:
+    """The numbers of trees to fit in turn until boosting stops; the last is ``max_trees``.
+
+    A fit that proves too short is lost work. Boosting tends to gain for longer on more rows, where
+    each tree also costs more, so a large table tries no short fit but that of ``likely_size``.
+    """
+    is_large = rows >= _AMPLE_ROWS_PER_TREE * settings.max_trees
+    trees, lengths = (likely_size or settings.patience) + 2 * settings.patience, []
+    while trees < settings.max_trees:
+        lengths.append(trees)
+        trees *= _GROWTH
+    if is_large:
+        lengths = lengths[:1] if likely_size else []
+    return [*lengths, settings.max_trees]
+
+
 def tasks_for(rows: int) -> int:
     """The tasks of a fit: as many as balance counting against merging, and none too large."""
     balanced = math.isqrt(rows // _ROWS_PER_MERGE) + 1
