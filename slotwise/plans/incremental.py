@@ -19,7 +19,7 @@ from slotwise.config import Config
 from slotwise.functions.dates import day_text
 from slotwise.operators import rollups
 from slotwise.operators.events import COUNTERS, dated_events
-from slotwise.sources.dated import RunningTable, read_dates
+from slotwise.sources.dated import RunningTable, in_date_ranges, read_dates
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS
 from slotwise.sources.scratch import materialize, scratch_scope
@@ -55,12 +55,13 @@ def merge_uploads(log: DataFrame, folder: str, upload_days: Iterable[date], conf
     last_dt = F.max("last_dt").alias("last_dt")
     # Spark sorts its input to take the maximum of a text, so the events are first summed by upload.
     uploads = rollups.per_day(events, [*rollups.BY_DELIVERY, "dt"], *rollups.sums(COUNTERS))
-    rows = rollups.keyed_delivery(uploads.withColumnRenamed("dt", "last_dt"), last_dt)
+    # In key order, repeated names compress well when they are shuffled.
+    uploads = uploads.withColumnRenamed("dt", "last_dt").sortWithinPartitions(*rollups.BY_DELIVERY)
     with scratch_scope(log.sparkSession, "merge"):
+        rows = materialize(uploads, "upload")
         if merged:
-            new = materialize(rows, "upload")
-            stored = table.read(rollups.observed_dates(new))
-            rows = rollups.keyed_delivery(stored.unionByName(new), last_dt)
+            rows = table.read(rollups.observed_dates(rows)).unionByName(rows)
+        rows = rollups.keyed_delivery(in_date_ranges(rows, rollups.BY_PLACEMENT), last_dt)
         days = sorted(day.isoformat() for day in merged | offered)
         table.commit(rows, progress={"carrier": config.carrier, "days": days})
 
@@ -92,7 +93,8 @@ def restate_zone_daily(log: DataFrame, folder: str, config: Config) -> DataFrame
     touched = rollups.observed_dates(new)
     replaced = materialize(history(touched), "zone-daily-before")
     if last_dt < today:
-        merged = per_placement(table.read(touched).unionByName(new))
+        rows = table.read(touched).unionByName(new)
+        merged = per_placement(in_date_ranges(rows, rollups.BY_PLACEMENT))
         table.commit(merged, progress={"carrier": config.carrier, "last_dt": today})
     after = history()
     return _compare(replaced.unionByName(after.where(~F.col("event_date").isin(touched))), after)

@@ -11,22 +11,30 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.session import run_together
+from slotwise.session import run_together, sibling_session
 from slotwise.sources.files import exists, join_path, read_note, write_note
 from slotwise.sources.schemas import column_names
 from slotwise.sources.tables import TableFolder, literal_table
 
 
+def in_date_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each task a run of dates, or of ``keys`` within a date that is too large for one task.
+
+    Grouping these rows by date and keys needs no further shuffle, and nor does writing the result
+    with few files for each date.
+    """
+    return rows.repartitionByRange(*dict.fromkeys(["event_date", *keys]))
+
+
 def replace_dates(rows: DataFrame, path: str) -> None:
     """Replace the event dates that occur in ``rows``, in a Parquet table with a folder per date.
 
-    Rebalancing gives each date few files, yet splits a very large date over several tasks. A table
-    without dates is replaced whole.
+    Each task writes one file for each of its dates. A table without dates is replaced whole.
     """
     if "event_date" not in rows.columns:
         rows.write.parquet(path, mode="overwrite")
         return
-    writer = rows.hint("rebalance", "event_date").write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="event_date")
 
 
@@ -74,7 +82,10 @@ class RunningTable:
         return latest and latest["progress"]
 
     def commit(self, rows: DataFrame, progress: Any) -> None:
-        """Replace the dates that ``rows`` cover. ``progress`` must differ from the last one."""
+        """Replace the dates that ``rows`` cover. ``progress`` must differ from the last one.
+
+        The rows are not shuffled again, so they should have been grouped :func:`in_date_ranges`.
+        """
         note = {"progress": progress}
         self._journal.write("rows", rows)
         self._write_note("staged", note)
@@ -82,7 +93,8 @@ class RunningTable:
 
     def _publish(self, note: dict[str, Any]) -> None:
         rows = self._journal.read("rows", self.schema)
-        tables = {self.name: rows, **{name: view(rows) for name, view in self.views.items()}}
+        views = {name: _rebalanced(view(rows)) for name, view in self.views.items()}
+        tables = {self.name: self._staged_by_file(), **views}
         writes = (
             partial(replace_dates, table, join_path(self.folder, name))
             for name, table in tables.items()
@@ -90,6 +102,12 @@ class RunningTable:
         run_together(self.spark, *writes)
         self._write_note("published", note)
 
+    def _staged_by_file(self) -> DataFrame:
+        """The staged rows, one file to a task, so that none sorts more rows than one has staged."""
+        split_bytes = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        session = sibling_session(self.spark, {"spark.sql.files.openCostInBytes": split_bytes})
+        return TableFolder(session, self._journal.path).read("rows", self.schema)
+
     @property
     def _journal(self) -> TableFolder:
         return TableFolder(self.spark, join_path(self.folder, "_journal", self.name))
@@ -99,3 +117,8 @@ class RunningTable:
 
     def _write_note(self, state: str, note: dict[str, Any]) -> None:
         write_note(self.spark, join_path(self._journal.path, f"{state}.json"), note)
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Give each date few tasks, yet split a very large date over several."""
+    return rows.hint("rebalance", "event_date") if "event_date" in rows.columns else rows

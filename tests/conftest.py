@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrameWriter
 
 from slotwise.session import build_session
 from tests.building import write_source
@@ -77,6 +78,26 @@ def fit_lengths(monkeypatch) -> list[int]:
     return lengths
 
 
+@pytest.fixture
+def delivery_shuffles(monkeypatch) -> list[int]:
+    """The shuffles of every write of one test that reads stored or staged delivery rows."""
+    shuffles = []
+
+    def counting(write):
+        def counted(writer: DataFrameWriter, *arguments, **options):
+            rows = writer._df
+            if any("/campaign_delivery/" in path for path in rows.inputFiles()):
+                plan = rows._jdf.queryExecution().executedPlan().toString()
+                shuffles.append(plan.count("Exchange"))
+            return write(writer, *arguments, **options)
+
+        return counted
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, counting(getattr(DataFrameWriter, name)))
+    return shuffles
+
+
 def _sample_tables(scale: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

@@ -55,6 +55,24 @@ def test_a_merge_leaves_other_dates_alone_and_a_repeat_leaves_all(spark, log, tm
     assert served_by_date(spark, tmp_path) == {day(-9): 1, day(-2): 2, TODAY: 1}
 
 
+def test_a_merge_shuffles_the_stored_rows_once(log, tmp_path, delivery_shuffles):
+    incremental.merge_uploads(log, str(tmp_path), [day(-9), day(-2)], CONFIG)
+    incremental.merge_uploads(log, str(tmp_path), [TODAY], CONFIG)
+    # The first change is copied in; the second is staged and then copied in.
+    assert delivery_shuffles == [0, 1, 0]
+
+
+def test_only_a_large_date_is_split_over_many_files(spark, sql_settings, tmp_path):
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    events = [event(day(-offset), zone_id=zone) for offset in (1, 2, 3) for zone in range(10)]
+    events += [event(zone_id=zone) for zone in range(370)]
+    log = frame(spark, RAW_SCHEMAS["ad_events"], events)
+    incremental.merge_uploads(log, str(tmp_path), date_range(day(-3), TODAY), CONFIG)
+    files = [len(files_of(tmp_path / "campaign_delivery", day(-offset))) for offset in range(4)]
+    assert files == [8, 1, 1, 1]
+    assert incremental.delivery_table(spark, str(tmp_path)).read().count() == len(events)
+
+
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_stopped_merge_neither_loses_nor_doubles_its_upload(spark, log, tmp_path, stop):
     incremental.merge_uploads(log, str(tmp_path), [day(-9), day(-2)], CONFIG)
