@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.config import Config
 from slotwise.operators import pacing, rollups, zone_history
 from slotwise.operators.events import COUNTERS, dated_events
-from slotwise.sources.dated import RunningTable, read_dates, replace_dates
+from slotwise.sources.dated import RunningTable, in_date_ranges, read_dates, replace_dates
 from slotwise.sources.files import join_path
 from slotwise.sources.schemas import CURATED_SCHEMAS, column_names
 from slotwise.streaming.source import LogStream
@@ -111,8 +111,12 @@ def add_batch(table: RunningTable, sums: DataFrame, counters: Sequence[str], bat
     keys = [name for name in columns if name not in counters]
     sums = sums.persist()
     try:
-        stored = table.read(rollups.observed_dates(sums) if "event_date" in keys else None)
-        merged = stored.unionByName(sums).groupBy(keys).agg(*rollups.sums(counters))
+        if "event_date" in keys:
+            rows = in_date_ranges(table.read(rollups.observed_dates(sums)).unionByName(sums), keys)
+        else:
+            rows = table.read().unionByName(sums)
+        # In key order, repeated names compress well, both in the files and in the next shuffle.
+        merged = rows.groupBy(keys).agg(*rollups.sums(counters)).sortWithinPartitions(keys)
         table.commit(merged.select(columns), progress=batch_id)
     finally:
         sums.unpersist()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotwise.queries.catalog import distinct_campaigns
+from slotwise.sources.dated import RunningTable
 from slotwise.sources.raw import read_log
 from slotwise.sources.schemas import RAW_SCHEMAS
 from slotwise.streaming import ingest, rollups
@@ -24,6 +25,7 @@ from tests.building import (
     campaign,
     day,
     event,
+    frame,
     simple_catalog,
     write_source,
 )
@@ -77,6 +79,17 @@ def test_delivery_merges_spellings_and_null_keys_even_from_an_old_file(spark, tm
     assert (row.campaign_revenue_type, row.served_impressions, row.clicks) == ("paid", 1, 1)
 
 
+def test_a_batch_shuffles_the_stored_rows_once(spark, tmp_path, delivery_shuffles):
+    schema = "zone_id bigint, event_date date, clicks bigint"
+    table = RunningTable(spark, str(tmp_path), "campaign_delivery", schema)
+    for batch_id, zones in enumerate([(None, 1), (None, 2)]):
+        sums = frame(spark, schema, [(zone, TODAY, 1) for zone in zones])
+        rollups.add_batch(table, sums, ["clicks"], batch_id)
+    # The first change is copied in; the second is staged and then copied in.
+    assert delivery_shuffles == [0, 1, 0]
+    assert {row.zone_id: row.clicks for row in table.read().collect()} == {None: 2, 1: 1, 2: 1}
+
+
 @pytest.mark.parametrize("stop", STOPS)
 def test_an_aircraft_counts_once_even_if_its_batch_is_stopped(spark, tmp_path, stop):
     job = Job(spark, tmp_path, rollups.start_fleet_daily)
