@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import run_starts
-from slotwise.sources.files import join_path, locate
-from slotwise.sources.scratch import application_folder, scratch_folder
+from slotwise.sources.scratch import scratch_folder
+from slotwise.sources.shipping import ship_library
 
 # The arrays made from a text take up to fifty times its size, so this bounds a task's memory.
 CHUNK_BYTES = 1 << 20
@@ -40,9 +36,6 @@ _WIDE_ROW_OPTIONS = {
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -132,32 +125,4 @@ def _share_one_heap() -> None:
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks, even where it is not installed on the executors.
-
-    A library that is already an archive was handed out by spark-submit.
-    """
-    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
-    with _shipping:
-        if application in _shipped_to or not package.is_dir():
-            return
-        path = join_path(application_folder(spark), f"{package.name}-{application}.zip")
-        file_system, location = locate(spark, path)
-        stream = file_system.create(location)
-        try:
-            stream.write(_zipped(package))
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(file_system.makeQualified(location).toUri().toString())
-        _shipped_to.add(application)
-
-
-def _zipped(package: Path) -> bytes:
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
-        for module in sorted(package.rglob("*.py")):
-            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return archive.getvalue()
+    ship_library(spark)

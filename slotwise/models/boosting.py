@@ -1,6 +1,9 @@
-"""Fitting MLlib's gradient-boosted trees, with the number of trees chosen on held-out rows.
+"""Fitting gradient-boosted trees, with the number of trees chosen on held-out rows.
 
-MLlib samples rows, for each tree and for the split points, by their partition and their place in
+MLlib fits a small table. It visits rows one by one, so a large table is boosted in column blocks
+by :mod:`slotwise.models.histograms`, from the same samples and by the same rules.
+
+Rows are sampled, for each tree and for the split points, by their partition and their place in
 it. Here both follow from the rows' keys and their number alone. So a model never depends on how
 its input was partitioned, on the session's settings or on the cluster, and yet a larger table is
 fitted in more tasks.
@@ -10,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import mean
@@ -18,6 +22,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from slotwise.config import Boosting
+from slotwise.models.export import as_ensemble
+from slotwise.models.histograms import MAX_BINS, MAX_DEPTH, boost
 from slotwise.models.trees import LABEL, VECTOR, TreeModel, assemble
 from slotwise.session import run_together
 from slotwise.sources.scratch import shared_folder
@@ -32,6 +38,9 @@ _ROWS_PER_MERGE = 5000
 _MOST_ROWS_PER_TASK = 1_000_000
 _LEAST_TASKS = 4
 
+# From this many rows, counting them in blocks saves more than its Python tasks cost.
+_LEAST_ROWS_IN_BLOCKS = 100_000
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -40,27 +49,17 @@ class Booster:
     features: tuple[str, ...]
     key: Sequence[str]
     settings: Boosting
+    least_rows_in_blocks: int = _LEAST_ROWS_IN_BLOCKS
 
     def fit(self, rows: DataFrame, trees: int) -> TreeModel:
         """Exactly ``trees`` trees, or an untrained model if there are no rows."""
         if not (count := rows.count()):
             return TreeModel()
+        if self._suits_blocks(count):
+            return self._fit_in_blocks(rows, count, trees)
         # With a checkpoint folder set, MLlib cuts its lineage there every few trees.
         shared_folder(rows.sparkSession)
-        settings = self.settings
-        estimator = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            lossType=settings.loss,
-            maxIter=trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        )
+        estimator = self._estimator(trees)
         return TreeModel(self.features, estimator.fit(self._in_key_order(rows, count)))
 
     def fit_until_no_gain(
@@ -68,13 +67,17 @@ class Booster:
     ) -> TreeModel:
         """Fit on ``train`` until ``validation`` stops improving, and keep the best first trees.
 
-        Only an ensemble that proves too short is fitted again, since MLlib cannot continue one.
+        A table that is boosted in blocks is validated as its trees grow. For another, only an
+        ensemble that proves too short is fitted again, since MLlib cannot continue one.
         Fits of any length begin with the same trees, so ``likely_size`` and the
         :func:`trial_lengths` only save work; they never change the result.
         """
         settings = self.settings
-        held_out = self._in_key_order(validation, validation.count())
-        for trees in trial_lengths(settings, train.count(), likely_size):
+        count, held_out_count = train.count(), validation.count()
+        held_out = self._in_key_order(validation, held_out_count)
+        if held_out_count and self._suits_blocks(count):
+            return self._fit_in_blocks(train, count, settings.max_trees, held_out)
+        for trees in trial_lengths(settings, count, likely_size):
             model = self.fit(train, trees)
             if model.ensemble is None:
                 return model
@@ -100,6 +103,45 @@ class Booster:
         sizes = [trial.size for trial in trials if trial.size]
         return math.ceil(mean(sizes)) if sizes else self.settings.max_trees
 
+    def _estimator(self, trees: int) -> GBTRegressor:
+        settings = self.settings
+        return GBTRegressor(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            lossType=settings.loss,
+            maxIter=trees,
+            maxDepth=settings.depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.bins,
+            seed=settings.seed,
+        )
+
+    def _suits_blocks(self, count: int) -> bool:
+        fits_a_byte = 0 < self.settings.depth <= MAX_DEPTH and self.settings.bins <= MAX_BINS
+        return fits_a_byte and count >= self.least_rows_in_blocks
+
+    def _fit_in_blocks(
+        self, rows: DataFrame, count: int, most_trees: int, held_out: DataFrame | None = None
+    ) -> TreeModel:
+        settings, tasks = replace(self.settings, max_trees=most_trees), block_tasks_for(count)
+        train = self._in_key_order(rows, count)
+        trees, losses, size = [], [], most_trees
+        with closing(boost(train, held_out, self.features, LABEL, settings, count, tasks)) as fit:
+            for more_trees, more_losses in fit:
+                trees += more_trees
+                losses += more_losses
+                if losses:
+                    size, stopped = best_size(losses, settings.patience)
+                    if stopped:
+                        break
+        ensemble = as_ensemble(
+            rows.sparkSession, trees[:size], len(self.features), self._estimator(size), settings
+        )
+        return TreeModel(self.features, ensemble, tuple(losses[: size + settings.patience]))
+
     def _in_key_order(self, rows: DataFrame, count: int) -> DataFrame:
         """The feature vectors in an order that a rerun, or a lost partition's, repeats."""
         ordered = rows.repartition(tasks_for(count), *self.key).sortWithinPartitions(*self.key)
@@ -128,6 +170,11 @@ def tasks_for(rows: int) -> int:
     return max(balanced, math.ceil(rows / _MOST_ROWS_PER_TASK), _LEAST_TASKS)
 
 
+def block_tasks_for(rows: int) -> int:
+    """Rows in blocks are counted faster, so fewer tasks strike the balance of :func:`tasks_for`."""
+    return max(round(tasks_for(rows) / 4), math.ceil(rows / _MOST_ROWS_PER_TASK), 2)
+
+
 def best_size(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     """The best number of trees given the loss after each, and whether patience ran out."""
     best = 0
