@@ -128,3 +128,19 @@ def test_the_sample_for_split_points_has_its_share_of_the_rows(share):
     places = list(takewhile(lambda place: place < 100_000, sampled_places(3, share, seed=42)))
     assert places == sorted(set(places))
     assert len(places) == pytest.approx(100_000 * share, rel=0.05)
+
+
+def test_folds_fitted_side_by_side_equal_those_fitted_alone(spark, fit_lengths):
+    booster = replace(IN_BLOCKS, settings=replace(SETTINGS, loss="absolute", max_trees=2))
+    rows, fold = planted(spark, 2000), F.col("id") % 2
+    trials = [(rows.where(fold != number), rows.where(fold == number)) for number in range(2)]
+    alone = [booster.fit_until_no_gain(*trial).losses for trial in trials]
+    assert [model.losses for model in booster.run_trials(trials)] == alone
+    assert alone[0] != alone[1] and not fit_lengths
+
+
+def test_a_fit_that_holds_nothing_out_has_every_tree(spark, fit_lengths):
+    booster = replace(IN_BLOCKS, settings=replace(SETTINGS, loss="absolute", depth=1))
+    model = booster.fit(planted(spark, 500), 500)
+    assert model.ensemble.treeWeights == [1.0] + [SETTINGS.learning_rate] * 499
+    assert not fit_lengths
