@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from dataclasses import replace
 from itertools import takewhile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import Boosting
 from slotwise.models import histograms
-from slotwise.models.binning import Layout
+from slotwise.models.binning import Layout, binned
 from slotwise.models.boosting import Booster
 from slotwise.models.draws import sampled_places
 from slotwise.models.trees import TreeModel
@@ -144,3 +145,30 @@ def test_a_fit_that_holds_nothing_out_has_every_tree(spark, fit_lengths):
     model = booster.fit(planted(spark, 500), 500)
     assert model.ensemble.treeWeights == [1.0] + [SETTINGS.learning_rate] * 499
     assert not fit_lengths
+
+
+@pytest.mark.parametrize("batch_rows", [999, 2**16, 200_000])
+def test_rows_reach_python_as_whole_blocks(spark, sql_settings, monkeypatch, batch_rows):
+    sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    rows = spark.range(0, 140_000, 1, 1).withColumn("weekday", F.col("id") % 7)
+    handed_over, as_rdd = [], type(rows).rdd
+
+    def counted(table):
+        handed_over.append(table.count())
+        return as_rdd.__get__(table)
+
+    monkeypatch.setattr(type(rows), "rdd", property(counted))
+    blocks = binned(rows, ["weekday"], "id", [np.arange(6) + 0.5], [F.col("id") % 11]).collect()
+    ids = np.arange(140_000)
+    assert [len(block.targets) for block in blocks] == [65_536, 65_536, 8928]
+    assert (np.hstack([block.targets for block in blocks]) == ids).all()
+    assert (np.hstack([block.columns[0] for block in blocks]) == ids % 7).all()
+    assert (np.hstack([block.draws[0] for block in blocks]) == ids % 11).all()
+    assert handed_over == [3]
+
+
+def test_counting_tasks_keep_loaded_modules_out_of_garbage_collection(spark):
+    rows = histograms._Cache()
+    rows.keep(spark.sparkContext.parallelize(range(3), 3))
+    assert rows.total(lambda _: gc.get_freeze_count() > 10_000) == 3
+    rows.close()
