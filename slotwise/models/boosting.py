@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import Future
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
@@ -95,6 +96,31 @@ class Booster:
         fits = [partial(self.fit_until_no_gain, *trial, likely_size) for trial in trials]
         return run_together(trials[0][0].sparkSession, *fits) if trials else []
 
+    def run_trials_beside(
+        self, rows: DataFrame, trials: Sequence[tuple[DataFrame, DataFrame]], likely_size: int = 0
+    ) -> tuple[list[TreeModel], TreeModel | None]:
+        """:meth:`run_trials`, and the model of all ``rows`` at the size that the trials choose.
+
+        Its trees grow while theirs do, and are then cut to that size. MLlib needs the size first,
+        so for a table that is not boosted in blocks the model is None.
+        """
+        if not self._suits_blocks(count := rows.count()):
+            return self.run_trials(trials, likely_size), None
+        chosen: Future[int] = Future()
+
+        def choose() -> list[TreeModel]:
+            try:
+                models = self.run_trials(trials, likely_size)
+                chosen.set_result(self.size_after(models))
+                return models
+            finally:
+                # After a failed trial, the other fit must not wait for its size.
+                chosen.cancel()
+
+        fit = partial(self._fit_in_blocks, rows, count, self.settings.max_trees, chosen=chosen)
+        models, model = run_together(rows.sparkSession, choose, fit)
+        return models, model
+
     def size_after(self, trials: Sequence[TreeModel]) -> int:
         """The number of trees for a fit that holds nothing out: what did best on average.
 
@@ -124,7 +150,12 @@ class Booster:
         return fits_a_byte and count >= self.least_rows_in_blocks
 
     def _fit_in_blocks(
-        self, rows: DataFrame, count: int, most_trees: int, held_out: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        count: int,
+        most_trees: int,
+        held_out: DataFrame | None = None,
+        chosen: Future[int] | None = None,
     ) -> TreeModel:
         settings, tasks = replace(self.settings, max_trees=most_trees), block_tasks_for(count)
         train = self._in_key_order(rows, count)
@@ -137,6 +168,10 @@ class Booster:
                     size, stopped = best_size(losses, settings.patience)
                     if stopped:
                         break
+                if chosen is not None and chosen.done() and len(trees) >= chosen.result():
+                    break
+        if chosen is not None:
+            size = chosen.result()
         ensemble = as_ensemble(
             rows.sparkSession, trees[:size], len(self.features), self._estimator(size), settings
         )

@@ -30,23 +30,31 @@ MAX_PREDICTED_RATIO = 5.0
 class CrossValidation:
     """Snapshots with their folds and out-of-fold predictions, and the best number of trees.
 
-    ``curves`` holds every fold's learning curve.
+    ``curves`` holds every fold's learning curve. ``final`` is the model of all snapshots with that
+    number of trees, if it was grown beside the folds.
     """
 
     folded: DataFrame
     predictions: DataFrame
     curves: DataFrame
     trees: int
+    final: TreeModel | None = None
 
 
-def cross_validate(features: DataFrame, config: Config, likely_size: int = 0) -> CrossValidation:
+def cross_validate(
+    features: DataFrame, config: Config, likely_size: int = 0, with_final: bool = False
+) -> CrossValidation:
     """Predict each fold of campaigns with the best first trees of a model of the other folds.
 
-    A single campaign has no other folds to learn from, so it gets no predictions.
+    A single campaign has no other folds to learn from, so it gets no predictions. ``with_final``
+    lets a large table's final model grow at the same time.
     """
     folded, trials = _fold_trials(features, config)
     booster = _booster(config)
-    fold_models = booster.run_trials(trials, likely_size)
+    if with_final:
+        fold_models, final = booster.run_trials_beside(folded, trials, likely_size)
+    else:
+        fold_models, final = booster.run_trials(trials, likely_size), None
     held_out = [
         fold_model.predict(validation)
         for fold_model, (_, validation) in zip(fold_models, trials, strict=True)
@@ -63,7 +71,7 @@ def cross_validate(features: DataFrame, config: Config, likely_size: int = 0) ->
         model.learning_curve(folded.sparkSession).select(F.lit(fold).alias("fold"), "*")
         for fold, model in enumerate(fold_models or [TreeModel()])
     )
-    return CrossValidation(folded, predictions, curves, booster.size_after(fold_models))
+    return CrossValidation(folded, predictions, curves, booster.size_after(fold_models), final)
 
 
 def fit_completion_model(

@@ -74,7 +74,7 @@ def train_completion(
     facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
     folder = TableFolder(spark, models)
     features = facts.completion_features(folder.read(CAPACITY_HOLDOUT, HOLDOUT_SCHEMA))
-    outcome = cross_validate(features, config, likely_size=_longest_fold(folder))
+    outcome = cross_validate(features, config, likely_size=_longest_fold(folder), with_final=True)
 
     def evaluate() -> DataFrame:
         predictions = folder.write(COMPLETION_PREDICTIONS, outcome.predictions)
@@ -86,7 +86,7 @@ def train_completion(
         publish_reports(folder, reports)
         return predictions
 
-    fit = partial(_fit_and_save, outcome.folded, config, outcome.trees, folder)
+    fit = partial(_fit_and_save, outcome.folded, config, outcome.trees, folder, outcome.final)
     write_curves = partial(folder.write, COMPLETION_CURVES, outcome.curves)
     predictions, *_ = run_together(spark, evaluate, fit, write_curves)
     return predictions
@@ -131,8 +131,10 @@ def _longest_fold(folder: TableFolder) -> int:
     return folder.read(COMPLETION_CURVES).where("is_kept").agg(F.max("trees")).first()[0] or 0
 
 
-def _fit_and_save(rows: DataFrame, config: Config, trees: int, folder: TableFolder) -> TreeModel:
-    model = fit_completion_model(rows, config, trees)
+def _fit_and_save(
+    rows: DataFrame, config: Config, trees: int, folder: TableFolder, grown: TreeModel | None = None
+) -> TreeModel:
+    model = grown or fit_completion_model(rows, config, trees)
     logger.info("the completion model has %d trees", model.size)
     model.save(folder.spark, join_path(folder.path, COMPLETION_MODEL), check_on=rows)
     publish_reports(folder, {"completion_importances": model.importances(folder.spark)})

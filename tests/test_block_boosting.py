@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import math
+import threading
 from dataclasses import replace
 from itertools import takewhile
 
@@ -172,3 +173,30 @@ def test_counting_tasks_keep_loaded_modules_out_of_garbage_collection(spark):
     rows.keep(spark.sparkContext.parallelize(range(3), 3))
     assert rows.total(lambda _: gc.get_freeze_count() > 10_000) == 3
     rows.close()
+
+
+@pytest.mark.parametrize("best", [3, 17])
+def test_the_model_of_all_rows_grows_beside_its_trials_to_their_size(spark, monkeypatch, best):
+    booster = replace(IN_BLOCKS, settings=replace(SETTINGS, max_trees=40, depth=1))
+    rows, train = planted(spark, 2000), planted(spark, 1500)
+    exact = booster.fit(train, best).predict(train)
+    trial = train, exact.drop("target").withColumnRenamed("prediction", "target")
+    expected, grow, both = booster.fit(rows, best), histograms._grow, threading.Barrier(2)
+
+    def meeting(blocks, number, *arguments):
+        if not number:
+            both.wait(timeout=120)
+        return grow(blocks, number, *arguments)
+
+    monkeypatch.setattr(histograms, "_grow", meeting)
+    (fold,), model = booster.run_trials_beside(rows, [trial])
+    assert (fold.size, model.size) == (best, best)
+    assert greatest_difference(model, expected, rows) == 0
+
+
+def test_a_failed_trial_ends_the_fit_beside_it(spark):
+    booster = replace(IN_BLOCKS, settings=replace(SETTINGS, max_trees=2, depth=1))
+    rows, cached = planted(spark, 200), cached_rdds(spark)
+    with pytest.raises(Exception, match="must be finite"):
+        booster.run_trials_beside(rows, [(rows.withColumn("signal", F.lit(math.nan)), rows)])
+    assert cached_rdds(spark) <= cached
