@@ -251,15 +251,32 @@ def _histograms(
     places[counted] = range(len(counted))
     places = places.take(_nodes(splits, block))
     rows = np.flatnonzero((places >= 0) & (block.draws[0] & (1 << number % _STRETCH) > 0))
-    residuals = block.targets.take(rows)
+    groups, residuals = places.take(rows).astype(np.intp), block.targets.take(rows)
+    columns = (column.take(rows) for column in block.columns)
     if number:
-        errors = residuals - block.predictions.take(rows)
-        residuals = 2 * errors if settings.loss == "squared" else 1.0 - 2.0 * (errors < 0)
-    widest, powers, parts = max(sizes), (None, residuals, residuals * residuals), []
-    starts = places.take(rows).astype(np.intp) * widest
-    for column, size in zip(block.columns, sizes, strict=True):
-        cells = starts + column.take(rows)
-        sums = (np.bincount(cells, power, len(counted) * widest) for power in powers)
+        residuals = 2 * (residuals - block.predictions.take(rows))
+    if not number or settings.loss == "squared":
+        powers = None, residuals, residuals * residuals
+        return _group_sums(columns, sizes, groups, len(counted), powers)
+    # Absolute loss learns only the signs, so counting each sign gives all three moments.
+    signs = _group_sums(columns, sizes, 2 * groups + (residuals < 0), 2 * len(counted), [None])
+    above, below = signs[::2], signs[1::2]
+    return np.concatenate([above + below, above - below, above + below], axis=1)
+
+
+def _group_sums(
+    columns: Iterable[np.ndarray],
+    sizes: Sequence[int],
+    groups: np.ndarray,
+    count: int,
+    weights: Sequence[np.ndarray | None],
+) -> np.ndarray:
+    """For ``count`` groups, each of ``weights`` summed by every column's value. None counts."""
+    widest, parts = max(sizes), []
+    starts = groups * widest
+    for column, size in zip(columns, sizes, strict=True):
+        cells = starts + column
+        sums = (np.bincount(cells, weight, count * widest) for weight in weights)
         parts.append(np.stack([part.reshape(-1, widest)[:, :size] for part in sums], axis=1))
     return np.concatenate(parts, axis=2, dtype=float)
 

@@ -7,6 +7,7 @@ import math
 import threading
 from dataclasses import replace
 from itertools import takewhile
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotwise.config import Boosting
 from slotwise.models import histograms
-from slotwise.models.binning import Layout, binned
+from slotwise.models.binning import Block, Layout, binned
 from slotwise.models.boosting import Booster
 from slotwise.models.draws import sampled_places
 from slotwise.models.trees import TreeModel
@@ -200,3 +201,12 @@ def test_a_failed_trial_ends_the_fit_beside_it(spark):
     with pytest.raises(Exception, match="must be finite"):
         booster.run_trials_beside(rows, [(rows.withColumn("signal", F.lit(math.nan)), rows)])
     assert cached_rdds(spark) <= cached
+
+
+def test_signs_are_counted_in_one_pass_over_each_column(monkeypatch):
+    bins, targets = np.uint8([0, 0, 0, 1, 1, 1]), np.array([3.0, 1.0, 0.5, 0.0, 0.9, 7.0])
+    block = Block([bins], targets, np.ones(6), np.uint16([[2, 2, 2, 2, 2, 1]]))
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    moments = histograms._histograms([], [1], [2], 1, replace(SETTINGS, loss="absolute"), block)
+    assert moments.tolist() == [[[3, 2], [1, -2], [3, 2]]]
+    assert np.bincount.call_count == 1
