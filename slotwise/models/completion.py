@@ -79,10 +79,11 @@ def fit_completion_model(
 ) -> TreeModel:
     """Fit on all snapshots. Unless ``trees`` is given, all folds together decide their number."""
     booster = _booster(config)
-    if trees is None:
-        features, trials = _fold_trials(features, config)
-        trees = booster.size_after(booster.run_trials(trials))
-    return booster.fit(features, trees)
+    if trees is not None:
+        return booster.fit(features, trees)
+    folded, trials = _fold_trials(features, config)
+    fold_models, final = booster.run_trials_beside(folded, trials)
+    return final or booster.fit(folded, booster.size_after(fold_models))
 
 
 def predict_completion(model: TreeModel, live_features: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise.config import Boosting
-from slotwise.models import histograms
+from slotwise.models import completion, histograms
 from slotwise.models.binning import Block, Layout, binned
 from slotwise.models.boosting import Booster
 from slotwise.models.draws import sampled_places
 from slotwise.models.trees import TreeModel
+from slotwise.queries import DEFAULT_CONFIG
 
 SETTINGS = Boosting(loss="squared", max_trees=18, depth=3, min_leaf_rows=50, patience=2, bins=32)
 BOOSTER = Booster(("signal", "weekday", "flag", "constant", "noise"), ["id"], SETTINGS)
@@ -210,3 +211,17 @@ def test_signs_are_counted_in_one_pass_over_each_column(monkeypatch):
     moments = histograms._histograms([], [1], [2], 1, replace(SETTINGS, loss="absolute"), block)
     assert moments.tolist() == [[[3, 2], [1, -2], [3, 2]]]
     assert np.bincount.call_count == 1
+
+
+def test_the_completion_model_needs_no_fit_after_its_folds(spark, monkeypatch):
+    booster = replace(IN_BLOCKS, settings=replace(SETTINGS, loss="absolute", max_trees=3))
+    monkeypatch.setattr(completion, "_booster", lambda config: booster)
+    keys = {"campaign_id": F.col("id") % 100, "snapshot_frac": F.col("id") / 1000}
+    rows = planted(spark, 1000).withColumns({**keys, "target_raw": F.expm1("target")})
+    config = replace(DEFAULT_CONFIG, folds=2)
+    outcome = completion.cross_validate(rows, config, with_final=True)
+    expected = booster.fit(rows, outcome.trees)
+    monkeypatch.setattr(Booster, "fit", Mock(side_effect=AssertionError("fitted afterwards")))
+    for model in (outcome.final, completion.fit_completion_model(rows, config)):
+        assert model.size == expected.size
+        assert greatest_difference(model, expected, rows) == 0
