@@ -19,13 +19,18 @@ def merge_renamed(totals: DataFrame) -> DataFrame:
     )
 
 
+def finished_campaigns(campaigns: DataFrame, today: date) -> DataFrame:
+    """The campaigns that had a plan and have ended."""
+    return campaigns.where((F.col("end_date") <= today) & (F.col("planned_impression") > 0))
+
+
 def label_completed(served: DataFrame, campaigns: DataFrame, today: date) -> DataFrame:
     """Label the campaigns that had a plan and have ended: 1 if they missed it, else 0.
 
     ``served`` has one row per campaign with ``total_served_impressions``; its columns are kept.
     """
     plan, total = F.col("planned_impression"), F.col("total_served_impressions")
-    finished = campaigns.where((F.col("end_date") <= today) & (plan > 0)).select(
+    finished = finished_campaigns(campaigns, today).select(
         "campaign_id", "planned_impression", "end_date", "revenue_type", "goal_type"
     )
     return served.join(finished, "campaign_id").withColumns(

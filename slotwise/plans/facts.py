@@ -23,7 +23,7 @@ from slotwise.operators import (
     supply,
     zone_history,
 )
-from slotwise.operators.labels import label_completed
+from slotwise.operators.labels import finished_campaigns, label_completed
 from slotwise.operators.rollups import BY_CAMPAIGN, BY_PLACEMENT, BY_ZONE, Grain
 from slotwise.session import run_together
 from slotwise.sources.raw import read_log, read_sources
@@ -200,17 +200,24 @@ class Facts:
             self.traffic.rates, demand.zone_demand(outstanding, self.placements), days
         )
 
+    @cached_property
+    def finished_daily(self) -> DataFrame:
+        """Impressions for each finished campaign and day, stored since snapshots reread them."""
+        finished = finished_campaigns(self.campaigns, self.config.today).select("campaign_id")
+        days = self.traffic.campaign_daily.join(finished, "campaign_id", "left_semi")
+        return materialize(days, "finished-days")
+
     def snapshots(self) -> DataFrame:
         """Every finished campaign at each tenth of its life."""
         completed = label_completed(self.traffic.lifetime, self.campaigns, self.config.today)
         return completion_features.lifecycle_snapshots(
-            completed, self.campaigns, self.traffic.campaign_daily
+            completed, self.campaigns, self.finished_daily
         )
 
     def snapshots_per_flight(self) -> DataFrame:
         """The snapshots with their impressions per flight."""
         return completion_features.snapshot_per_flight(
-            self.snapshots(), self.traffic.campaign_daily, self.traffic.fleet_daily
+            self.snapshots(), self.finished_daily, self.traffic.fleet_daily
         )
 
     def completion_features(self, holdout: DataFrame) -> DataFrame:

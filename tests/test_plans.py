@@ -87,3 +87,9 @@ def test_a_scan_reads_only_its_columns_and_filters_in_parquet(plans_of):
 def test_only_the_latest_rows_of_a_zone_name_are_shuffled(plans_of):
     lines = plans_of(capacity.baseline_capacity)
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in lines)
+
+
+def test_snapshots_sum_the_days_of_their_campaigns_once(plans_of):
+    lines = plans_of(completion.snapshot_per_flight)
+    read = [it.split("ReadSchema: ")[1] for it in lines if "FileScan" in it and "/log-" in it]
+    assert sum("campaign_id" in columns and "event_date" in columns for columns in read) == 1
