@@ -32,6 +32,8 @@ MAX_DEPTH = 7
 # Trees are grown in stretches: their rows are drawn together, and they are validated together.
 _STRETCH = 16
 _MERGED_AT_ONCE = 64
+# Caching blocks anew costs about as much as sending their rows through this many splits.
+_SPLITS_PER_REWRITE = 400
 
 
 class Node(NamedTuple):
@@ -63,10 +65,16 @@ class _Step(NamedTuple):
 
 
 class _Cache:
-    """Blocks that change between jobs. An earlier state is released once a later one is stored."""
+    """Blocks that change between jobs. An earlier state is released once a later one is stored.
+
+    Every job adds the latest trees to the predictions itself, until that has cost as much as
+    caching the blocks anew.
+    """
 
     def __init__(self) -> None:
         self._states: list[RDD[Block]] = []
+        self._latest: list[_Step] = []
+        self._replayed = 0
 
     @property
     def blocks(self) -> RDD[Block]:
@@ -74,9 +82,16 @@ class _Cache:
 
     def keep(self, blocks: RDD[Block]) -> None:
         self._states.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._latest, self._replayed = [], 0
+
+    def advance(self, step: _Step, jobs: int) -> None:
+        self._latest = [*self._latest, step]
+        self._replayed += jobs * sum(len(latest.splits) + 1 for latest in self._latest)
+        if self._replayed > _SPLITS_PER_REWRITE:
+            self.keep(self.blocks.map(partial(_advanced, self._latest)))
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-        parts = self.blocks.mapPartitions(partial(_summed, measure))
+        parts = self.blocks.mapPartitions(partial(_summed, self._latest, measure))
         depth = math.ceil(math.log(parts.getNumPartitions(), _MERGED_AT_ONCE))
         return parts.treeReduce(add, depth) if depth > 1 else sum(parts.collect())
 
@@ -122,7 +137,7 @@ def boost(
             working.keep(stored.blocks.map(lambda block: block._replace(draws=block.draws[:1])))
             for number in stretch:
                 if steps:
-                    working.keep(working.blocks.map(partial(_advanced, steps[-1:])))
+                    working.advance(steps[-1], settings.depth)
                 trees.append(_grow(working, number, edges, settings))
                 steps.append(_step(trees[-1], layout, tree_weight(number, settings)))
                 working.release_earlier()
@@ -214,9 +229,11 @@ def _step(tree: Tree, layout: Layout, weight: float) -> _Step:
     return _Step(_splits(tree, layout), increments)
 
 
-def _summed(measure: Callable[[Block], np.ndarray], blocks: Iterable[Block]) -> list[np.ndarray]:
+def _summed(
+    steps: Sequence[_Step], measure: Callable[[Block], np.ndarray], blocks: Iterable[Block]
+) -> list[np.ndarray]:
     _spare_modules()
-    return [sum(map(measure, blocks))]
+    return [sum(measure(_advanced(steps, block) if steps else block) for block in blocks)]
 
 
 @cache

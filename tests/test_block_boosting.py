@@ -11,6 +11,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from slotwise.config import Boosting
@@ -225,3 +226,18 @@ def test_the_completion_model_needs_no_fit_after_its_folds(spark, monkeypatch):
     for model in (outcome.final, completion.fit_completion_model(rows, config)):
         assert model.size == expected.size
         assert greatest_difference(model, expected, rows) == 0
+
+
+def test_blocks_are_not_cached_anew_for_every_tree(spark, monkeypatch):
+    rows, cached, persist = planted(spark, 2000), [], RDD.persist
+
+    def counted(rdd, level):
+        cached.append(rdd)
+        return persist(rdd, level)
+
+    monkeypatch.setattr(RDD, "persist", counted)
+    model = IN_BLOCKS.fit(rows, 10)
+    # The stored blocks before and after the stretch, the working ones, and one rewrite of those.
+    assert len(cached) == 4
+    monkeypatch.setattr(histograms, "_SPLITS_PER_REWRITE", 0)
+    assert greatest_difference(model, IN_BLOCKS.fit(rows, 10), rows) == 0
