@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from functools import cache, partial
@@ -16,6 +17,7 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
@@ -93,7 +95,9 @@ class _Cache:
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         parts = self.blocks.mapPartitions(partial(_summed, self._latest, measure))
         depth = math.ceil(math.log(parts.getNumPartitions(), _MERGED_AT_ONCE))
-        return parts.treeReduce(add, depth) if depth > 1 else sum(parts.collect())
+        if depth > 1:
+            return parts.treeReduce(add, depth)
+        return sum(map(_unpacked, parts.map(_packed).collect()))
 
     def release_earlier(self) -> None:
         while len(self._states) > 1:
@@ -236,6 +240,16 @@ def _summed(
     return [sum(measure(_advanced(steps, block) if steps else block) for block in blocks)]
 
 
+def _packed(sums: np.ndarray) -> tuple[bytes, int]:
+    """Histograms are mostly zeros and small counts, and a long reply holds its job up."""
+    plain = pickle.dumps(sums)
+    return pa.compress(plain, "zstd", asbytes=True), len(plain)
+
+
+def _unpacked(reply: tuple[bytes, int]) -> np.ndarray:
+    return pickle.loads(pa.decompress(*reply, "zstd"))
+
+
 @cache
 def _spare_modules() -> None:
     """Leave what a worker has loaded out of the garbage collection that follows each task.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import math
+import pickle
 import threading
 from dataclasses import replace
 from itertools import takewhile
@@ -241,3 +242,20 @@ def test_blocks_are_not_cached_anew_for_every_tree(spark, monkeypatch):
     assert len(cached) == 4
     monkeypatch.setattr(histograms, "_SPLITS_PER_REWRITE", 0)
     assert greatest_difference(model, IN_BLOCKS.fit(rows, 10), rows) == 0
+
+
+def test_sparse_histograms_travel_compressed_and_arrive_exact(spark, monkeypatch):
+    histogram, sent, collect = np.zeros((16, 3, 2000)), [], RDD.collect
+    histogram[3, :, ::50] = np.random.default_rng(1).normal(size=(3, 40))
+
+    def measured(rdd):
+        replies = collect(rdd)
+        sent.append(len(pickle.dumps(replies)))
+        return replies
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    rows = histograms._Cache()
+    rows.keep(spark.sparkContext.parallelize(range(2), 2))
+    assert (rows.total(lambda _: histogram) == 2 * histogram).all()
+    assert 0 < sum(sent) < histogram.nbytes / 100
+    rows.close()
