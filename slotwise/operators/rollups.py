@@ -41,11 +41,13 @@ def roll_up_log(
     Events without a believable date are kept under a null ``event_date``, since lifetime totals
     count them; :func:`dated` leaves them out.
     """
-    summed = sum_by_grains(count_events(scope_events(log, config)), grains, counters)
+    # All events are one carrier's, so its name is neither hashed nor shuffled with them.
+    varying = [tuple(key for key in grain if key != "icao_airline") for grain in grains]
+    summed = sum_by_grains(count_events(scope_events(log, config)), varying, counters)
     day = F.col("event_date")
     believable = F.when(day.between(config.first_event_date, config.last_event_date), day)
     stored = materialize(summed.withColumn("event_date", believable), "log")
-    return split_grains(stored, grains, counters)
+    return split_grains(stored.withColumn("icao_airline", F.lit(config.carrier)), grains, counters)
 
 
 def by_upload(grain: Grain) -> Grain:

@@ -93,3 +93,8 @@ def test_snapshots_sum_the_days_of_their_campaigns_once(plans_of):
     lines = plans_of(completion.snapshot_per_flight)
     read = [it.split("ReadSchema: ")[1] for it in lines if "FileScan" in it and "/log-" in it]
     assert sum("campaign_id" in columns and "event_date" in columns for columns in read) == 1
+
+
+def test_the_carrier_of_a_run_is_no_key_of_its_shuffles(plans_of):
+    shuffles = [line for line in plans_of(capacity.zone_rates) if "hashpartitioning" in line]
+    assert shuffles and not any("icao_airline" in line for line in shuffles)
