@@ -220,10 +220,22 @@ class Facts:
             self.snapshots(), self.finished_daily, self.traffic.fleet_daily
         )
 
+    @cached_property
+    def stored_snapshots(self) -> DataFrame:
+        """:meth:`snapshots_per_flight`, stored since their zone performance rereads them."""
+        return materialize(self.snapshots_per_flight(), "snapshots")
+
+    def baseline_completion_features(self) -> DataFrame:
+        """:meth:`completion_features` by the moving average, which is made beside the snapshots."""
+        spark = self.campaigns.sparkSession
+        holdout, _ = run_together(
+            spark, self.traffic.baseline_holdout, lambda: self.stored_snapshots
+        )
+        return self.completion_features(holdout)
+
     def completion_features(self, holdout: DataFrame) -> DataFrame:
         """The completion model's training table, with zone performance taken from ``holdout``."""
-        snapshots = materialize(self.snapshots_per_flight(), "snapshots")
         delivery = self.traffic.delivery(BY_PLACEMENT)
         return completion_features.training_features(
-            completion_features.snapshot_zpr(snapshots, delivery, holdout)
+            completion_features.snapshot_zpr(self.stored_snapshots, delivery, holdout)
         )

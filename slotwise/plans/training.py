@@ -112,7 +112,7 @@ def train_final_completion(
         raise ValueError("trees must be positive")
     facts = Facts.from_curated(TableFolder(spark, curated, table_format), config)
     folder = TableFolder(spark, models)
-    features = materialize(facts.completion_features(facts.traffic.baseline_holdout()), "features")
+    features = materialize(facts.baseline_completion_features(), "features")
     model = _fit_and_save(features, config, trees, folder)
     fitted = model.predict(features).select(
         *SNAPSHOT_KEY,

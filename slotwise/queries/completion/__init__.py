@@ -128,7 +128,7 @@ def completion_feature_importance(
 
 
 def _training_features(facts: Facts) -> DataFrame:
-    return facts.completion_features(facts.traffic.baseline_holdout())
+    return facts.baseline_completion_features()
 
 
 def _live_features(facts: Facts) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 
 import pytest
@@ -10,10 +11,11 @@ import pytest
 from slotwise.operators import completion_features, zone_history
 from slotwise.operators.capacity_features import history_features, time_split
 from slotwise.operators.completion_features import SNAPSHOT_KEY
-from slotwise.operators.rollups import BY_ZONE
+from slotwise.operators.rollups import BY_PLACEMENT, BY_ZONE
 from slotwise.plans.facts import Facts
 from slotwise.queries import completion
 from slotwise.sources.schemas import CURATED_SCHEMAS
+from slotwise.sources.scratch import materialize
 from tests.building import CONFIG, by_key, campaign, day, event, frame, simple_catalog, write_source
 from tests.comparing import sql_rows
 
@@ -117,3 +119,22 @@ def test_every_snapshot_gets_a_fold_that_does_not_follow_the_ids(spark, odd_sour
     folds = {row.campaign_id: row.fold for row in folded.values()}
     in_id_order = [folds[number] for number in sorted(folds)]
     assert in_id_order not in (sorted(in_id_order), [n % 5 for n in range(len(in_id_order))])
+
+
+def test_snapshots_and_zone_history_are_stored_side_by_side(spark, tmp_path, monkeypatch):
+    finished = [campaign(1, start_date=day(-40), end_date=day(0))]
+    events = [event(day(-offset)) for offset in range(40) for _ in range(1 + offset % 3)]
+    source = write_source(tmp_path, ad_events=events, **simple_catalog(finished, [(1, 90.0, None)]))
+    facts = Facts.from_raw(spark, source, CONFIG, BY_PLACEMENT)
+    expected = by_key(facts.completion_features(facts.traffic.baseline_holdout()), *SNAPSHOT_KEY)
+    both, met = threading.Barrier(2), []
+
+    def meeting(rows, purpose):
+        if purpose in ("history", "snapshots"):
+            both.wait(timeout=60)
+            met.append(purpose)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("slotwise.plans.facts.materialize", meeting)
+    assert by_key(completion.completion_features(spark, source), *SNAPSHOT_KEY) == expected
+    assert (len(expected), sorted(met)) == (9, ["history", "snapshots"])
