@@ -46,8 +46,9 @@ def roll_up_log(
     summed = sum_by_grains(count_events(scope_events(log, config)), varying, counters)
     day = F.col("event_date")
     believable = F.when(day.between(config.first_event_date, config.last_event_date), day)
-    stored = materialize(summed.withColumn("event_date", believable), "log")
-    return split_grains(stored.withColumn("icao_airline", F.lit(config.carrier)), grains, counters)
+    named = summed.withColumn("icao_airline", F.lit(config.carrier))
+    stored = materialize(named.withColumn("event_date", believable), "log")
+    return split_grains(stored, grains, counters)
 
 
 def by_upload(grain: Grain) -> Grain:

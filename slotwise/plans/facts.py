@@ -47,9 +47,14 @@ class Traffic:
     @classmethod
     def from_raw(cls, spark: SparkSession, source: str, config: Config, *grains: Grain) -> Traffic:
         """Sum the log's impressions at the given grains, and count its aircraft, in one scan."""
-        *sums, flights = rollups.roll_up_log(
+        stored = rollups.roll_up_log(
             read_log(spark, source), config, [*grains, rollups.BY_FLIGHT], ["served_impressions"]
         )
+        # As a constant, the carrier drops out of the keys of later shuffles.
+        carrier = {"icao_airline": F.lit(config.carrier)}
+        *sums, flights = (
+            rows.withColumns(carrier) if "icao_airline" in rows.columns else rows for rows in stored
+        )
         fleet_daily = rollups.fleet_size(rollups.dated(flights))
         return cls(config, dict(zip(grains, sums, strict=True)), fleet_daily)
 
